@@ -69,10 +69,11 @@ def with_running_sum(
     *,
     keys: Sequence[str],
     position: ColumnOrName,
+    then_by: Sequence[ColumnOrName] = (),
     block_length: int = BLOCK_LENGTH,
 ) -> DataFrame:
     """Add `running`, the key's sum of `value` up to and including the row, and `overall`."""
-    return _running(rows, value, keys, position, block_length, F.sum, _add)
+    return _running(rows, value, keys, [position, *then_by], block_length, F.sum, _add)
 
 
 def with_running_max(
@@ -81,10 +82,11 @@ def with_running_max(
     *,
     keys: Sequence[str],
     position: ColumnOrName,
+    then_by: Sequence[ColumnOrName] = (),
     block_length: int = BLOCK_LENGTH,
 ) -> DataFrame:
     """Add `running`, the key's largest `value` up to and including the row, and `overall`."""
-    return _running(rows, value, keys, position, block_length, F.max, F.greatest)
+    return _running(rows, value, keys, [position, *then_by], block_length, F.max, F.greatest)
 
 
 def _add(own: Column, carried: Column) -> Column:
@@ -95,14 +97,14 @@ def _running(
     rows: DataFrame,
     value: str,
     keys: Sequence[str],
-    position: ColumnOrName,
+    order: Sequence[ColumnOrName],
     block_length: int,
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """A prefix scan: within each block, then combined with the total of the blocks before."""
     block = [*keys, "_block"]
-    rows = rows.withColumn("_block", floor_to(position, block_length))
+    rows = rows.withColumn("_block", floor_to(order[0], block_length))
     blocks_of_key = Window.partitionBy(*keys).orderBy("_block")
     earlier = blocks_of_key.rowsBetween(Window.unboundedPreceding, -1)
     every = blocks_of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -115,7 +117,7 @@ def _running(
             aggregate("_total").over(every).alias("overall"),
         )
     )
-    own = aggregate(value).over(Window.partitionBy(*block).orderBy(position))
+    own = aggregate(value).over(Window.partitionBy(*block).orderBy(*order))
     return (
         rows.withColumn("running", own)
         .join(carried, block)

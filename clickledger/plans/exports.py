@@ -10,10 +10,7 @@ from clickledger.sources.topics import Topic
 
 
 def extract_brands(events: DataFrame, listed: DataFrame, path: str) -> Table:
-    """Write the events of the listed brands as CSV files, replacing an earlier extract.
-
-    Other jobs find the files at the returned table's `location()`.
-    """
+    """Write the events of the listed brands as CSV files, replacing an earlier extract."""
     extract = csv_event_table(events.sparkSession, path)
     extract.replace(for_brands(events, listed))
     return extract

@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickledger.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -14,6 +17,7 @@ _SETTINGS = {
     # Split hot join keys even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_scratch_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
 
 def build_session(
@@ -47,7 +51,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_space.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made inside a `with` block when it ends.
+
+    Frames built in the block may read them, so their rows must be stored before that.
+    """
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        token = _scratch_space.set(folder.path)
+        try:
+            yield
+        finally:
+            _scratch_space.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickledger.schema import CELL_SCHEMA, DEFAULT_BRANDS, EVENT_SCHEMA
+from clickledger.sources.folders import current_files
 from clickledger.sources.topics import FolderTopic
 
 
@@ -54,6 +55,12 @@ class ShopData:
         return f"{self.folder}/{name}.parquet"
 
 
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The nine event columns of Parquet files, or of a table written by this library."""
+    stored = spark.read.schema(EVENT_SCHEMA).parquet(current_files(spark, path))
+    return stored.select(EVENT_SCHEMA.names)
+
+
 def brand_list(spark: SparkSession, brands: Sequence[str] = DEFAULT_BRANDS) -> DataFrame:
     """Brand names as a list of `list_position` and `brand`, numbered from 1."""
     names = F.lit(list(brands)).cast("array<string>")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clickledger.functions.events import parsed_numbers
 from clickledger.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from clickledger.sources.folders import current_files
 from clickledger.sources.tables import Table
 
 _RAGGED = "_ragged_line"
@@ -26,7 +27,7 @@ def read_events_csv(spark: SparkSession, path: str, multiline: bool = False) ->
     null, surplus fields are ignored, and blank lines are skipped. A large file is read by many
     tasks, unless `multiline` allows line breaks inside quoted values.
     """
-    return _typed(_read_text_fields(spark.read, path, multiline))
+    return _typed(_read_text_fields(spark.read, current_files(spark, path), multiline))
 
 
 def stream_events_csv(
@@ -49,7 +50,7 @@ def read_checked_events_csv(spark: SparkSession, path: str, multiline: bool = Fa
     for name, number in numbers.items():
         malformed |= F.col(name).isNotNull() & number.isNull()
     return (
-        _read_text_fields(spark.read, path, multiline)
+        _read_text_fields(spark.read, current_files(spark, path), multiline)
         .withColumns(
             {"source_file": F.col("_metadata.file_path"), "malformed": malformed, **numbers}
         )
@@ -63,7 +64,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     The file id is the file's path. Files are split across tasks as usual; the header is the
     first row of the split that starts at byte 0.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = spark.read.text(current_files(spark, path), recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("position"),

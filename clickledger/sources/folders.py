@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +44,19 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator["Folder"]:
+        """A new subfolder with a random name, removed at the end of the `with` block."""
+        made = self / f"tmp-{uuid.uuid4().hex}"
+        made.create()
+        try:
+            yield made
+        finally:
+            made._remove()
+
+    def _remove(self) -> None:
+        self._files.delete(self._location, True)
+
 
 class Generations:
     """Numbered subfolders, of which the newest published one is current.
@@ -86,11 +101,16 @@ class Generations:
         Generations from other runs are never removed.
         """
         while len(self._made_here) > keep:
-            superseded = self._made_here.pop(0)
-            superseded._files.delete(superseded._location, True)
+            self._made_here.pop(0)._remove()
 
     def _numbers(self) -> list[int]:
         return [int(value) for value in self.root.partition_values(_GENERATION)]
 
     def _numbered(self, number: int) -> Folder:
         return self.root / f"{_GENERATION}={number}"
+
+
+def current_files(spark: SparkSession, path: str) -> str:
+    """Where to read `path`: its current generation if it has any, else the path itself."""
+    current = Generations(Folder(spark, path)).current()
+    return current.path if current else str(path)

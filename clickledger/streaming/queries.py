@@ -90,13 +90,13 @@ def stream_listed_brand_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per type in two-second windows of event time, with late messages counted apart."""
     job = EventTimeCounts(spark, scratch_folder(spark, "event-clock"))
-    return job.catch_up(_event_stream(spark, data_dir)).counts.read()
+    return job.catch_up(_event_stream(spark, data_dir)).counts()
 
 
 def stream_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per type in two-second windows of event time, kept open until a watermark passes."""
     job = WatermarkedCounts(spark, scratch_folder(spark, "watermarked"))
-    return job.catch_up(_event_stream(spark, data_dir)).counts.read()
+    return job.catch_up(_event_stream(spark, data_dir)).counts()
 
 
 def stream_trending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
