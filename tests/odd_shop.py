@@ -64,9 +64,10 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
 
 
 def _event(rng: random.Random) -> tuple:
-    time = time_text(rng.choice(_DAYS) * DAY + rng.choice(_SECONDS))
-    user = rng.choice(_IDS)
-    session = rng.choice([f"s{user}-{rng.randrange(3)}"] * 12 + [None, "", f"shared-{user or 0:.0e}"])
+    day, user = rng.choice(_DAYS), rng.choice(_IDS)
+    time = time_text(day * DAY + rng.choice(_SECONDS))
+    lasting, daily, shared = f"s{user}-{rng.randrange(3)}", f"d{user}-{day}", f"x{(user or 0) // 3}"
+    session = rng.choice([lasting] * 9 + [daily] * 3 + [shared, None, ""])
     return (
         rng.choice(_BAD_TIMES + _FAR_TIMES) if rng.random() < 0.06 else time,
         rng.choice(_TYPES),
