@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from clickledger.functions.events import is_type
 from clickledger.functions.text import is_filled
 from clickledger.operators.counting import having
-from clickledger.operators.fan_out import shared_groups
+from clickledger.operators.fan_out import shared_groups, shared_small_groups
 from clickledger.operators.ordered import top_k
+from clickledger.operators.skew import split_huge_keys
 from clickledger.schema import CART, PURCHASE, VIEW
 from clickledger.session import materialize, shuffle_partitions
 
@@ -40,7 +41,7 @@ def purchase_pairs(events: DataFrame) -> DataFrame:
 
 
 def similar_products(
-    events: DataFrame, places: int = 5, min_shared: int = 2, long_session: int = 256
+    events: DataFrame, places: int = 5, min_shared: int = 2, long_session: int = 1000
 ) -> DataFrame:
     """For each product, the most alike by the Jaccard similarity of their viewing sessions.
 
@@ -53,13 +54,12 @@ def similar_products(
         .agg(F.count("*").alias("sessions"))
         .where(F.col("sessions") >= min_shared)
     )
-    views = views.join(reach, "product_id", "left_semi")
-    long = materialize(views.groupBy("user_session").count().where(F.col("count") > long_session))
-    short_views = views.join(long, "user_session", "left_anti")
-    pairs = _both_ways(shared_groups(short_views, "user_session", "product_id"))
-    if not long.isEmpty():
-        long_views = views.join(long, "user_session", "left_semi")
-        pairs = _with_long_sessions(pairs, long_views, reach, places, min_shared)
+    short_views, long_views = split_huge_keys(
+        views.join(reach, "product_id", "left_semi"), "user_session", long_session
+    )
+    pairs = _both_ways(shared_small_groups(short_views, "user_session", "product_id"))
+    if long_views is not None:
+        pairs = _with_long_sessions(pairs, materialize(long_views), reach, places, min_shared)
 
     shared = F.col("shared")
     scored = (
@@ -101,9 +101,8 @@ def _with_long_sessions(
         .union(products.select("class", "class", "long_sessions").distinct())
         .toDF("class_a", "class_b", "overlap")
     )
-    side_a, side_b = (
-        products.select("product_id", "class").toDF(f"item_{side}", f"class_{side}") for side in "ab"
-    )
+    classes = products.select("product_id", "class")
+    side_a, side_b = classes.toDF("item_a", "class_a"), classes.toDF("item_b", "class_b")
     completed = (
         short_pairs.join(side_a, "item_a", "left")
         .join(side_b, "item_b", "left")
@@ -113,12 +112,9 @@ def _with_long_sessions(
 
     rarest_first = ["sessions", "product_id"]
     rarest = top_k(products, ["class"], rarest_first, places + 1)
-    contenders = top_k(
-        overlaps.where(F.col("overlap") >= min_shared).join(rarest, F.col("class_b") == F.col("class")),
-        ["class_a", "overlap"],
-        rarest_first,
-        places + 1,
-    )
+    close = overlaps.where(F.col("overlap") >= min_shared)
+    offers = close.join(rarest.withColumnRenamed("class", "class_b"), "class_b")
+    contenders = top_k(offers, ["class_a", "overlap"], rarest_first, places + 1)
     long_only = (
         side_a.join(contenders, "class_a")
         .where(F.col("item_a") != F.col("product_id"))
@@ -167,7 +163,8 @@ def frequent_sets(
     product_ids = F.sort_array(F.array_append("prefix", F.col("product_id")))
     return (
         reduce(DataFrame.union, found)
-        .select(product_ids.alias("product_ids"), F.size(product_ids).alias("set_size"), "basket_count")
+        .withColumns({"product_ids": product_ids, "set_size": F.size(product_ids)})
+        .select("product_ids", "set_size", "basket_count")
         .where(F.col("set_size") > 1)
     )
 
@@ -184,7 +181,8 @@ def _extensions(occurrences: DataFrame) -> DataFrame:
         .agg(siblings.alias("siblings"))
         .select("*", F.posexplode("siblings").alias("index", "head"))
         .where(F.col("index") + 1 < F.size("siblings"))
-        .select("user_session", F.array_append("prefix", F.col("head")).alias("prefix"), later.alias("later"))
+        .withColumn("prefix", F.array_append("prefix", F.col("head")))
+        .select("user_session", "prefix", later.alias("later"))
         .repartition(shuffle_partitions(occurrences.sparkSession), "user_session", "prefix")
     )
     return heads.select("user_session", "prefix", F.explode("later").alias("product_id"))

@@ -36,19 +36,15 @@ def weekly_revenue(events: DataFrame) -> DataFrame:
 
 
 def category_cube(events: DataFrame) -> DataFrame:
-    """Counts and exact visitors by brand and top category, by each, and overall (`grain`).
-
-    Events are reduced to one row per visitor and group before they are copied to the four grains.
-    """
+    """Counts and exact visitors by brand and top category, by each, and overall (`grain`)."""
     grains = F.lit(["brand_category", "brand", "category", "total"])
     return (
         events.where(is_type(*SHOP_TYPES))
-        .groupBy("brand", top_category().alias("category"), "user_id")
-        .agg(*type_counts())
+        .withColumn("category", top_category())
         .cube("brand", "category")
         .agg(
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-            *sums(*COUNT_COLUMNS),
+            *type_counts(),
             F.count_distinct("user_id").alias("user_count"),
         )
         .select("grain", "brand", "category", *COUNT_COLUMNS, "user_count")
@@ -58,32 +54,38 @@ def category_cube(events: DataFrame) -> DataFrame:
 def funnel(events: DataFrame) -> DataFrame:
     """Per brand, the sessions that view it, then put it in the cart, then buy it.
 
-    A session is reduced to one row per brand and hour, which lists at most 3,600 cart seconds.
+    The first view and the last cart addition settle the first two stages. Only sessions with a
+    purchase go back to the events, to look for a cart addition between the view and it.
     """
-    time = F.col("time_ms")
-    hours = (
-        timed(events.where(is_type(*SHOP_TYPES) & is_filled("brand") & is_filled("user_session")))
-        .groupBy("brand", "user_session", floor_to(time, HOUR_MS))
+    time, first_view = F.col("time_ms"), F.col("first_view")
+    journey = ["brand", "user_session"]
+    used = events.where(is_filled("brand") & is_filled("user_session"))
+    bought_later = F.when(
+        F.col("last_purchase") >= first_view, F.struct("user_session", first_view, "last_purchase")
+    )
+    stages = materialize(
+        timed(used.where(is_type(*SHOP_TYPES)))
+        .groupBy(journey)
         .agg(
             F.min(F.when(is_type(VIEW), time)).alias("first_view"),
-            F.collect_set(F.when(is_type(CART), time)).alias("carts"),
+            F.max(F.when(is_type(CART), time)).alias("last_cart"),
             F.max(F.when(is_type(PURCHASE), time)).alias("last_purchase"),
         )
-    )
-    journey = Window.partitionBy("brand", "user_session")
-    carts_after_view = F.filter("carts", lambda cart: cart >= F.col("first_view"))
-    return (
-        having(hours.withColumn("first_view", F.min("first_view").over(journey)), "first_view")
-        .groupBy("brand", "user_session")
+        .where(first_view.isNotNull())
+        .groupBy("brand", bought_later.alias("buyer"))
         .agg(
-            F.min(F.array_min(carts_after_view)).alias("first_cart"),
-            F.max("last_purchase").alias("last_purchase"),
+            F.count("*").alias("viewed_sessions"),
+            F.count_if(F.col("last_cart") >= first_view).alias("carted_sessions"),
         )
+    )
+    carts = timed(used.where(is_type(CART)).join(stages.select("brand", "buyer.*"), journey))
+    completed = carts.where(time.between(first_view, F.col("last_purchase")))
+    return (
+        stages.unionByName(completed.select(journey).distinct(), allowMissingColumns=True)
         .groupBy("brand")
         .agg(
-            F.count("*").alias("viewed_sessions"),
-            F.count("first_cart").alias("carted_sessions"),
-            F.count_if(F.col("last_purchase") >= F.col("first_cart")).alias("purchased_sessions"),
+            *sums("viewed_sessions", "carted_sessions"),
+            F.count("user_session").alias("purchased_sessions"),
         )
         .withColumns(
             {
@@ -122,9 +124,8 @@ def view_spikes(events: DataFrame, min_views: int = 10, factor: int = 3) -> Data
         .groupBy("brand", floor_to("time_ms", HOUR_MS).alias("hour_start_ms"))
         .agg(F.count("*").alias("view_count"))
     )
-    days_before = (
-        Window.partitionBy("brand", F.pmod(hour, DAY_MS)).orderBy(hour).rangeBetween(-history_ms, -1)
-    )
+    same_hour = Window.partitionBy("brand", F.pmod(hour, DAY_MS))
+    days_before = same_hour.orderBy(hour).rangeBetween(-history_ms, -1)
     # Hours without views have no row. They would sort last, so a missing middle value is 0.
     falling = F.sort_array(F.collect_list(views).over(days_before), asc=False)
     return (

@@ -26,7 +26,7 @@ PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 def visitor_summary_table(spark: SparkSession, path: str) -> DailyTable:
     """One sketch of user ids per brand and day."""
     schema = "brand STRING, event_date DATE, event_count BIGINT, users BINARY"
-    return DailyTable(spark, path, schema, cluster_by=["brand"])
+    return DailyTable(spark, path, schema, sort_by=["brand"])
 
 
 def summarize_visitors(events: DataFrame, table: DailyTable) -> None:

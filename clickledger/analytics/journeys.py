@@ -1,5 +1,7 @@
 """Where browsing leads, by following shoppers' moves from one event to the next."""
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,16 @@ def rank_products(events: DataFrame, iterations: int = 20, damping: float = 0.85
         steps.groupBy(came_from.alias("source"), F.col("step").alias("target")).count()
     )
     moves = having(arrivals, "source")
+    departures = moves.groupBy(source.alias("node")).agg(F.sum("count").alias("moves_out"))
     products = materialize(
         arrivals.groupBy(target.alias("node"))
         .agg(sum_if(source.isNotNull(), "count").alias("moves_in"))
-        .join(moves.groupBy(source.alias("node")).agg(F.sum("count").alias("moves_out")), "node", "left")
+        .join(departures, "node", "left")
     )
     total, dead_ends = products.agg(F.count("*"), F.count_if(F.isnull("moves_out"))).first()
     even = 1 / max(total, 1)
 
-    pool = F.lit(None).cast("long")
+    pool = F.lit(_unused_id(products.select("node"))).cast("long")
     along_moves = moves.join(products, source == F.col("node")).select(
         source, target, (damping * F.col("count") / F.col("moves_out")).alias("weight")
     )
@@ -54,6 +57,12 @@ def rank_products(events: DataFrame, iterations: int = 20, damping: float = 0.85
     )
 
 
+def _unused_id(ids: DataFrame) -> int:
+    """A 64-bit number that is not in the column `node`."""
+    unused = random.getrandbits(63)
+    return unused if ids.where(F.col("node") == unused).isEmpty() else _unused_id(ids)
+
+
 def purchase_probability(events: DataFrame, max_moves: int = 20) -> DataFrame:
     """For a view or cart addition in each category, the chance of a purchase within `max_moves`.
 

@@ -58,8 +58,9 @@ def attribute_purchases(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame
 
     Views and purchases are ordered together rather than joined, so no pairs of them are formed.
     """
+    bought = materialize(events.where(is_type(PURCHASE)).select(*_PAIR).distinct())
     seconds = (
-        timed(having(events, *_PAIR).where(is_type(VIEW, PURCHASE)))
+        timed(events.where(is_type(VIEW, PURCHASE)).join(bought, list(_PAIR), "left_semi"))
         .groupBy(*_PAIR, "time_ms")
         .agg(
             F.count_if(is_type(VIEW)).alias("views"),

@@ -15,4 +15,5 @@ SELECT weeks.*,
        coalesce(earlier.revenue, 0) AS previous_revenue
 FROM weeks
 LEFT JOIN weeks AS earlier
-       ON earlier.brand IS NOT DISTINCT FROM weeks.brand AND earlier.week_start = weeks.week_start - 7
+       ON earlier.brand IS NOT DISTINCT FROM weeks.brand
+      AND earlier.week_start = weeks.week_start - 7

@@ -5,8 +5,10 @@ WITH days AS (
     GROUP BY ALL
 ), weeks AS (
     SELECT category, days.event_date, days.view_count,
-           sum(other.view_count) FILTER (days.event_date - other.event_date BETWEEN 0 AND 6) AS latest,
-           sum(other.view_count) FILTER (days.event_date - other.event_date BETWEEN 7 AND 13) AS earlier
+           sum(other.view_count) FILTER (days.event_date - other.event_date BETWEEN 0 AND 6)
+               AS latest,
+           sum(other.view_count) FILTER (days.event_date - other.event_date BETWEEN 7 AND 13)
+               AS earlier
     FROM days JOIN days AS other USING (category)
     GROUP BY 1, 2, 3
 )

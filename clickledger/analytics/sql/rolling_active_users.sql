@@ -1,5 +1,6 @@
 WITH active AS (
-    SELECT user_id, event_date AS active_date, min(event_date) OVER (PARTITION BY user_id) AS first_date
+    SELECT user_id, event_date AS active_date,
+           min(event_date) OVER (PARTITION BY user_id) AS first_date
     FROM timed_events
     WHERE user_id IS NOT NULL
     GROUP BY user_id, event_date

@@ -8,8 +8,9 @@ from clickledger.functions import ColumnOrName, as_column
 # Any character but Unicode white space. The three no-break spaces count as text.
 _VISIBLE = r"[\P{IsWhite_Space}\u00A0\u2007\u202F]"
 
-# One RFC 4180 field and its comma. Possessive, so that long fields never backtrack.
-_CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# One RFC 4180 field and its comma, capturing what lies inside any quotes. The quantifiers are
+# possessive, so that long fields never backtrack.
+_CSV_FIELD = r'"?((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?,'
 
 
 def is_filled(text: ColumnOrName) -> Column:
@@ -43,13 +44,6 @@ def csv_fields(line: ColumnOrName) -> Column:
     `from_csv` needs the width in advance and cannot tell a missing field from an empty one.
     """
     line = as_column(line)
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
-    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(
-        F.split(line, ",")
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    escaped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    unescaped = F.transform(escaped, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(line.contains('"'), unescaped).otherwise(F.split(line, ","))

@@ -31,7 +31,8 @@ def score_sessions(sessions: DataFrame, histograms: Histograms) -> DataFrame:
     """Add each session's `oddness`, and as `oddest_trait` the trait that adds most to it."""
     surprises = {trait: _surprise(value, histograms[trait]) for trait, value in _bins().items()}
     labelled = [
-        F.struct(bits.alias("bits"), F.lit(trait).alias("trait")) for trait, bits in surprises.items()
+        F.struct(bits.alias("bits"), F.lit(trait).alias("trait"))
+        for trait, bits in surprises.items()
     ]
     return sessions.withColumns(
         {"oddness": sum(surprises.values()), "oddest_trait": F.greatest(*labelled)["trait"]}

@@ -24,21 +24,21 @@ def infer_categories(events: DataFrame) -> DataFrame:
     products = materialize(known_categories(events))
     sizes = materialize(_per_category(products).withColumnRenamed("products", "category_size"))
     contexts = materialize(_contexts(events).join(products, "product_id"))
-    company = materialize(_per_category(contexts, "kind", "context"))
+    company = materialize(_per_category(contexts, "context"))
 
     own = F.col("known_category").eqNullSafe(F.col("category")).cast("int")
-    others_known = sizes.agg(F.sum("category_size")).scalar() - F.isnotnull("known_category").cast("int")
+    all_known = sizes.agg(F.sum("category_size")).scalar()
+    others_known = all_known - F.isnotnull("known_category").cast("int")
     prior = (F.col("category_size") - own + 1) / (others_known + 1)
-    smoothing = F.create_map(*[F.lit(x) for pair in SMOOTHING.items() for x in pair])[F.col("kind")]
     evidence = (
-        contexts.join(company, ["kind", "context"])
+        contexts.join(company, "context")
         .where(F.col("products") > own)
         .join(sizes, "category")
         .select(
             "product_id",
             "category",
             F.log(prior).alias("prior"),
-            F.log1p((F.col("products") - own) / (smoothing * prior)).alias("evidence"),
+            F.log1p((F.col("products") - own) / (F.col("smoothing") * prior)).alias("evidence"),
         )
         .groupBy("product_id", "category")
         .agg((F.max("prior") + F.sum("evidence")).alias("score"))
@@ -62,12 +62,19 @@ def known_categories(events: DataFrame) -> DataFrame:
 
 
 def _contexts(events: DataFrame) -> DataFrame:
+    """Each product's contexts, as 64-bit hashes that are cheap to shuffle and join."""
     values = {
         "session": null_if_empty("user_session"),
         "brand": null_if_empty("brand"),
-        "price": F.floor(F.log2(usable_price()) * _PRICE_BANDS_PER_DOUBLING).cast("string"),
+        "price": F.floor(F.log2(usable_price()) * _PRICE_BANDS_PER_DOUBLING),
     }
-    kinds = [F.struct(F.lit(kind).alias("kind"), v.alias("context")) for kind, v in values.items()]
+    kinds = [
+        F.struct(
+            F.when(value.isNotNull(), F.xxhash64(F.lit(kind), value)).alias("context"),
+            F.lit(SMOOTHING[kind]).alias("smoothing"),
+        )
+        for kind, value in values.items()
+    ]
     return having(events.select("product_id", F.inline(F.array(*kinds))), "context").distinct()
 
 

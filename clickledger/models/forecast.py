@@ -24,7 +24,9 @@ _WEEKDAY_DAYS = 14
 _SERIES = ["brand", "event_type"]
 
 
-def forecast_hours(events: DataFrame, listed: DataFrame, cutoff: date, hours: int = 336) -> DataFrame:
+def forecast_hours(
+    events: DataFrame, listed: DataFrame, cutoff: date, hours: int = 336
+) -> DataFrame:
     """The `forecast` for each of the `hours` from `cutoff` on, beside the `actual_count`."""
     start_ms = midnight_ms(cutoff)
     hour = F.floor((F.col("time_ms") - start_ms) / HOUR_MS).alias("hour")
@@ -36,7 +38,7 @@ def forecast_hours(events: DataFrame, listed: DataFrame, cutoff: date, hours: in
         hourly.where(F.col("hour") < 0).withColumn("volume", F.least("event_count", ceiling))
     )
     all_volume = past.agg(F.sum("volume")).scalar()
-    shares = past.groupBy(*_SERIES).agg(*sums("volume")).withColumn("share", F.col("volume") / all_volume)
+    shares = past.groupBy(*_SERIES).agg((F.sum("volume") / all_volume).alias("share"))
     return (
         listed.select("brand", F.explode(F.lit(list(SHOP_TYPES))).alias("event_type"))
         .join(shares, _SERIES, "left")

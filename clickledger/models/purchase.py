@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import is_type
-from clickledger.functions.text import is_filled
 from clickledger.functions.times import MINUTE_MS, floor_to, midnight_ms
-from clickledger.operators.counting import timed
+from clickledger.operators.journeys import with_session_start
 from clickledger.schema import CART, PURCHASE, VIEW
 from clickledger.session import materialize
 
@@ -25,11 +24,10 @@ def session_openings(events: DataFrame, cutoff: date | None = None) -> DataFrame
     A session that starts before `cutoff` is described as it stood at the cutoff.
     """
     time = F.col("time_ms")
-    in_sessions = timed(events.where(is_filled("user_session")))
-    starts = materialize(in_sessions.groupBy("user_session").agg(F.min(time).alias("start_ms")))
-    known = in_sessions.join(starts, "user_session")
+    known = with_session_start(events)
     if cutoff:
-        known = known.where((F.col("start_ms") >= midnight_ms(cutoff)) | (time < midnight_ms(cutoff)))
+        cutoff_ms = midnight_ms(cutoff)
+        known = known.where((F.col("start_ms") >= cutoff_ms) | (time < cutoff_ms))
     elapsed = floor_to(time - F.col("start_ms"), _TIME_STEP_MS)
     early = elapsed < OPENING_MS
     return known.groupBy("user_session", "start_ms").agg(

@@ -36,10 +36,7 @@ def recommend(events: DataFrame, cutoff: date | None = None, places: int = 10) -
         )
     )
     known = interests.drop("category_id").join(products, "product_id")
-    wanted = explode_range(_tastes(known), "rank", F.lit(1), F.col("known") + places)
-    candidates = wanted.join(materialize(_shelves(products)), ["shelf", "rank"]).select(
-        "user_id", "product_id", (F.col("taste") * F.col("appeal")).alias("score")
-    )
+    candidates = _candidates(_tastes(known), materialize(_shelves(products)), places)
     new = (
         candidates.groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))
@@ -49,6 +46,32 @@ def recommend(events: DataFrame, cutoff: date | None = None, places: int = 10) -
     return ranked.select("user_id", "place", "product_id", "score")
 
 
+def _candidates(tastes: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
+    """The scored products that can make a user's list, including some they already know.
+
+    A shelf that reaches the needed depth has `places` new products that score at least as well
+    as its last. Nothing below the best such guarantee has to be shuffled.
+    """
+    score = F.col("taste") * F.col("appeal")
+    depths = (
+        tastes.withColumn("rank", F.col("known") + places)
+        .join(shelves, ["shelf", "rank"], "left")
+        .select(
+            "user_id",
+            "shelf",
+            "taste",
+            F.col("rank").alias("depth"),
+            F.zeroifnull(F.max(score).over(Window.partitionBy("user_id"))).alias("guaranteed"),
+        )
+    )
+    return (
+        explode_range(depths, "rank", F.lit(1), "depth")
+        .join(shelves, ["shelf", "rank"])
+        .where(score >= F.col("guaranteed"))
+        .select("user_id", "product_id", score.alias("score"))
+    )
+
+
 def _interests(events: DataFrame, cutoff: date | None) -> DataFrame:
     """Per user and product, how far it got: 1 for a view, 2 for the cart, 3 for a purchase."""
     shopping = timed(having(events, "user_id", "product_id").where(is_type(*SHOP_TYPES)))

@@ -6,6 +6,9 @@ That makes the result repeatable, never worse than those groups, and safe from a
 a segment for itself by the luck of a random start.
 """
 
+import json
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +20,18 @@ from clickledger.session import materialize
 
 Centres = list[list[float]]
 
+_AXES = range(len(COUNT_COLUMNS))
 _MAX_ITERATIONS = 200
 
 
+class _Step(NamedTuple):
+    """An assignment's means, the share of users that it moved, and whether no segment is empty."""
+
+    means: Centres
+    moved: float
+    all_used: bool
+
+
 def segment_shoppers(events: DataFrame, segments: int = 5, tolerance: float = 0.005) -> DataFrame:
     """Each user's counts and `segment`, numbered from 0.
 
@@ -31,19 +43,22 @@ def segment_shoppers(events: DataFrame, segments: int = 5, tolerance: float = 0.
     if segments < 2:
         return users.withColumn("segment", F.lit(0))
 
-    centres = _equal_groups(points, segments)
-    means, _, all_used = _improve(points, centres, centres)
+    located = points.withColumn("point", _point())
+    segment = _nearest(_equal_groups(located, segments))
+    step = _improve(located, segment, segment, segments)
     for _ in range(_MAX_ITERATIONS):
-        next_means, moved, next_all_used = _improve(points, means, centres)
-        if all_used and moved <= tolerance:
+        next_segment = _nearest(step.means)
+        next_step = _improve(located, next_segment, segment, segments)
+        if step.all_used and next_step.moved <= tolerance:
             break
-        centres, means, all_used = means, next_means, next_all_used
-    return users.withColumn("segment", _nearest(centres))
+        segment, step = next_segment, next_step
+    number = segment["number"].alias("segment")
+    return users.withColumn("point", _point()).select(*users.columns, number)
 
 
 def _equal_groups(points: DataFrame, groups: int) -> Centres:
     """The means of equally large groups of users. A point on a boundary is shared out."""
-    activity = F.floor(sum(_coordinates()) * 1_000_000)
+    activity = F.floor(sum(F.col("point")[axis] for axis in _AXES) * 1_000_000)
     ranked = with_running_sum(points, "users", keys=[], position=activity, then_by=COUNT_COLUMNS)
     size, end = F.col("overall") / groups, F.col("running")
 
@@ -54,47 +69,46 @@ def _equal_groups(points: DataFrame, groups: int) -> Centres:
     return list(ranked.agg(*[_mean(members(group)) for group in range(groups)]).first())
 
 
-def _improve(points: DataFrame, centres: Centres, earlier: Centres) -> tuple[Centres, float, bool]:
-    """One step of Lloyd's algorithm.
-
-    Returns the means of the segments around `centres`, the share of users who were in another
-    segment around `earlier`, and whether every segment has users. An empty segment restarts at
-    the point that is served worst.
-    """
+def _improve(points: DataFrame, segment: Column, earlier: Column, segments: int) -> _Step:
+    """One step of Lloyd's algorithm. An empty segment restarts at the worst served point."""
     users = F.col("users")
-    cost = F.struct(users * F.array_min(_distances(centres)), F.array(*_coordinates()))
     found = (
-        points.withColumn("segment", _nearest(centres))
-        .groupBy("segment")
+        points.select("*", segment.alias("segment"), earlier.alias("earlier"))
+        .groupBy("segment.number")
         .agg(
             _mean(users).alias("mean"),
             F.sum(users).alias("users"),
-            sum_if(F.col("segment") != _nearest(earlier), users).alias("moved"),
-            F.max(cost).alias("worst"),
+            sum_if(F.col("segment.number") != F.col("earlier.number"), users).alias("moved"),
+            F.max(F.struct(users * F.col("segment.distance"), "point")).alias("worst"),
         )
         .collect()
     )
-    means = {row.segment: row.mean for row in found}
+    means = {row.number: row.mean for row in found}
     _, worst_served = max(row.worst for row in found)
-    moved = sum(row.moved for row in found) / sum(row.users for row in found)
-    return [means.get(n, worst_served) for n in range(len(centres))], moved, len(means) == len(centres)
+    return _Step(
+        means=[means.get(number, worst_served) for number in range(segments)],
+        moved=sum(row.moved for row in found) / sum(row.users for row in found),
+        all_used=len(means) == segments,
+    )
 
 
-def _coordinates() -> list[Column]:
-    return [F.log1p(name) for name in COUNT_COLUMNS]
+def _point() -> Column:
+    return F.array(*map(F.log1p, COUNT_COLUMNS))
 
 
 def _mean(weight: Column) -> Column:
-    return F.array(*[F.sum(weight * value) / F.sum(weight) for value in _coordinates()])
-
+    point, total = F.col("point"), F.sum(weight)
+    return F.array(*[F.sum(weight * point[axis]) / total for axis in _AXES])
 
-def _distances(centres: Centres) -> Column:
-    def squared_distance(centre: Column) -> Column:
-        return sum((value - centre[axis]) ** 2 for axis, value in enumerate(_coordinates()))
 
-    return F.transform(F.lit(centres), squared_distance)
+def _nearest(centres: Centres) -> Column:
+    """The `number` of the centre nearest to `point`, and the squared `distance` to it."""
+    point = F.col("point")
 
+    def measured(centre: Column, number: Column) -> Column:
+        distance = sum((point[axis] - centre[axis]) ** 2 for axis in _AXES)
+        return F.struct(distance.alias("distance"), number.alias("number"))
 
-def _nearest(centres: Centres) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    # As one constant, new centres need neither many calls into the JVM nor newly compiled code.
+    constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.array_min(F.transform(constant, measured))

@@ -1,9 +1,10 @@
 """Steps whose output is much larger than their input, spread over tasks before it is made."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions import ColumnOrName, as_column
+from clickledger.operators.skew import split_huge_keys
 from clickledger.session import materialize, shuffle_partitions
 
 
@@ -29,40 +30,46 @@ def explode_range(
 def shared_groups(members: DataFrame, group: str, item: str, tile: int = 256) -> DataFrame:
     """How many groups each two items share: `item_a` below `item_b`, and `shared`.
 
-    `members` has each (`group`, `item`) once, and is read twice. A group's work is quadratic in
-    its size, so a large one is cut into tiles of about `tile` items, and each two tiles meet
-    under a shuffle key of their own. Pairs are counted as they are formed, and never stored.
+    `members` has each (`group`, `item`) once. A group's work is quadratic in its size, so one of
+    over `tile` items is cut into tiles, and each two tiles meet under a shuffle key of their own.
     """
-    large = materialize(members.groupBy(group).count().where(F.col("count") > tile))
-    tiles = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1))
-    own, other = F.col("_own"), F.col("_other")
-    meeting = [group, "_low", "_high"]
-    tiled = (
-        members.join(large, group, "left")
-        .withColumn("_own", F.pmod(F.xxhash64(item), tiles))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(
-            group,
-            F.least(own, other).alias("_low"),
-            F.greatest(own, other).alias("_high"),
-            own,
-            item,
-        )
-        .repartition(shuffle_partitions(members.sparkSession), *meeting)
-    )
+    small, large = split_huge_keys(members, group, tile)
+    pairs = _pairs_in_groups(small, group, item)
+    if large is not None:
+        pairs = pairs.union(_pairs_in_tiles(large, group, item, tile))
+    return _counted(pairs)
 
-    def side(suffix: str) -> DataFrame:
-        return tiled.withColumnsRenamed({item: f"item_{suffix}", "_own": f"_tile_{suffix}"})
 
-    return (
-        side("a")
-        .join(side("b").hint("shuffle_hash"), meeting)
-        .where((F.col("item_a") < F.col("item_b")) & _from_both_tiles())
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"))
+def shared_small_groups(members: DataFrame, group: str, item: str) -> DataFrame:
+    """`shared_groups` for groups that the caller has found to be small."""
+    return _counted(_pairs_in_groups(members, group, item))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.where(F.col("item_a") < F.col("item_b"))
+    return ordered.groupBy("item_a", "item_b").agg(F.count("*").alias("shared"))
+
+
+def _pairs_in_groups(members: DataFrame, group: str, item: str) -> DataFrame:
+    return _meet(members.select(group, item), members.select(group, item), [group], item)
+
+
+def _pairs_in_tiles(members: DataFrame, group: str, item: str, tile: int) -> DataFrame:
+    tiles = materialize(members.groupBy(group).agg(F.ceil(F.count("*") / tile).alias("tiles")))
+    copies = members.join(tiles, group).select(
+        group,
+        F.pmod(F.xxhash64(item), F.col("tiles")),
+        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),
+        item,
     )
+    rows = copies.toDF(group, "row", "column", item)
+    columns = copies.toDF(group, "column", "row", item)
+    return _meet(rows, columns, [group, "row", "column"], item)
 
 
-def _from_both_tiles() -> Column:
-    """Two items of one tile are paired only where that tile meets itself."""
-    return F.col("_tile_a") + F.col("_tile_b") == F.col("_low") + F.col("_high")
+def _meet(left: DataFrame, right: DataFrame, keys: list[str], item: str) -> DataFrame:
+    """Pair items with equal keys. Tasks are not merged, as the input understates the work."""
+    tasks = shuffle_partitions(left.sparkSession)
+    left = left.repartition(tasks, *keys).withColumnRenamed(item, "item_a")
+    right = right.repartition(tasks, *keys).withColumnRenamed(item, "item_b")
+    return left.join(right.hint("merge"), keys).select("item_a", "item_b")

@@ -8,7 +8,8 @@ from clickledger.session import cached, materialize, shuffle_partitions
 # A node with its value takes well under 100 bytes in a broadcast hash table.
 BROADCAST_NODES = 500_000
 EDGES_PER_SHARD = 100_000
-_STEPS_PER_CUT = 5
+_EDGES_PER_TASK = 40_000
+_STEPS_PER_CUT = 7
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def iterate_linear(
 ) -> DataFrame:
     """Repeat `value[target] = constant[target] + sum(weight * value[source])` for `steps` steps.
 
-    `nodes` has `node`, its starting `value` and its `constant`; null is a node like any other.
+    `nodes` has `node`, its starting `value` and its `constant`.
     `edges` has `source`, `target` and `weight`. The result has `node` and `value`.
 
     The edges are partitioned once and stay where they are. Up to `broadcast_nodes` nodes, the
@@ -66,15 +67,11 @@ def iterate_linear(
     shuffled to them, with the edges of a busy source cut into shards.
     """
     # A loop of weight 0 brings each node its constant, and keeps it when nothing points to it.
-    loops = nodes.select(
-        _key("node", "source"), _key("node", "target"), F.lit(0.0).alias("weight"), "constant"
-    )
-    moves = edges.select(
-        _key("source", "source"), _key("target", "target"), "weight", F.lit(0.0).alias("constant")
-    )
-    terms = materialize(moves.unionByName(loops))
-    values = nodes.select(_key("node", "source"), "value")
-    tasks = shuffle_partitions(nodes.sparkSession)
+    source, target = F.col("node").alias("source"), F.col("node").alias("target")
+    loops = nodes.select(source, target, F.lit(0.0).alias("weight"), "constant")
+    terms = materialize(edges.withColumn("constant", F.lit(0.0)).unionByName(loops))
+    values = nodes.select(source, "value")
+    tasks = min(terms.count() // _EDGES_PER_TASK + 1, shuffle_partitions(nodes.sparkSession))
     if nodes.count() <= broadcast_nodes:
         step, terms = _broadcast_step, terms.repartition(tasks, "target")
     else:
@@ -90,12 +87,7 @@ def iterate_linear(
             values = step(terms, values).withColumnRenamed("target", "source")
             if done % _STEPS_PER_CUT == 0 or done == steps:
                 values = materialize(values)
-    return values.select(F.col("source.id").alias("node"), "value")
-
-
-def _key(column: str, name: str) -> Column:
-    """A node as a join key. Inside a struct, null compares equal to itself."""
-    return F.struct(F.col(column).alias("id")).alias(name)
+    return values.select(F.col("source").alias("node"), "value")
 
 
 def _next_value() -> Column:

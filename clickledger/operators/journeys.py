@@ -1,6 +1,6 @@
 """Sessions as sequences of steps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickledger.functions import ColumnOrName, as_column
@@ -8,23 +8,55 @@ from clickledger.functions.text import is_filled
 from clickledger.functions.times import MINUTE_MS
 from clickledger.operators.counting import timed
 from clickledger.operators.ordered import with_previous
+from clickledger.operators.skew import HUGE_KEY_ROWS, split_huge_keys
+from clickledger.session import materialize
 
-_BLOCK_MS = 20 * MINUTE_MS
+_BLOCK_MS = 5 * MINUTE_MS
 
 
-def session_steps(events: DataFrame, step: ColumnOrName) -> DataFrame:
+def with_session_start(events: DataFrame, huge_session: int = HUGE_KEY_ROWS) -> DataFrame:
+    """The events that have a session and a `time_ms`, with the session's earliest as `start_ms`."""
+    in_sessions = events.where(is_filled("user_session"))
+    ordinary, huge = split_huge_keys(in_sessions, "user_session", huge_session)
+    start = F.min("time_ms")
+    started = timed(ordinary).withColumn("start_ms", start.over(Window.partitionBy("user_session")))
+    if huge is None:
+        return started
+    starts = materialize(timed(huge).groupBy("user_session").agg(start.alias("start_ms")))
+    return started.unionByName(timed(huge).join(starts, "user_session"))
+
+
+def session_steps(
+    events: DataFrame, step: ColumnOrName, huge_session: int = HUGE_KEY_ROWS
+) -> DataFrame:
     """Order each session by time, then by the non-null value `step`, and link the neighbours.
 
-    There is one row per `user_session`, `time_ms` and `step`, with the number of its `repeats`
-    and the `previous` step, which is null at the start of a session.
+    A row has `user_session`, `time_ms` and `step`, the number of equal events that it stands for
+    (`repeats`), and the `previous` step, which is null at the start of a session.
+
+    Ordinary sessions take one shuffle. Those of over `huge_session` events are reduced and cut
+    into blocks, which costs two more but keeps them out of a single task.
     """
-    steps = (
-        timed(events.where(is_filled("user_session")))
-        .groupBy("user_session", "time_ms", as_column(step).alias("step"))
-        .agg(F.count("*").alias("repeats"))
+
+    def steps(rows: DataFrame) -> DataFrame:
+        return timed(rows).select("user_session", "time_ms", as_column(step).alias("step"))
+
+    in_sessions = events.where(is_filled("user_session"))
+    ordinary, huge = split_huge_keys(in_sessions, "user_session", huge_session)
+    linked = _link_whole(steps(ordinary))
+    return linked if huge is None else linked.unionByName(_link_in_blocks(steps(huge)))
+
+
+def _link_whole(steps: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("user_session").orderBy("time_ms", "step")
+    return steps.withColumns(
+        {"repeats": F.lit(1).cast("long"), "previous": F.lag("step").over(in_order)}
     )
+
+
+def _link_in_blocks(steps: DataFrame) -> DataFrame:
     return with_previous(
-        steps,
+        steps.groupBy(*steps.columns).agg(F.count("*").alias("repeats")),
         "previous",
         "step",
         keys=["user_session"],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickledger.functions import ColumnOrName, as_column
 from clickledger.functions.times import floor_to
 
-BLOCK_LENGTH = 1 << 16
+BLOCK_LENGTH = 1 << 14
 
 
 def top_k(

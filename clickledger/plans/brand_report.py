@@ -17,7 +17,11 @@ logger = logging.getLogger(__name__)
 
 
 def refresh_report(
-    spark: SparkSession, csv_path: str, report: CellTable, show: bool = True, multiline: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    report: CellTable,
+    show: bool = True,
+    multiline: bool = False,
 ) -> int:
     """Rebuild the report from the CSV files under `csv_path`, which are scanned once.
 

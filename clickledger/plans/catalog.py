@@ -1,6 +1,6 @@
 """The product table: each product's last known category, brand and price."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.numbers import usable_price
@@ -52,12 +52,13 @@ def _sightings(events: DataFrame) -> DataFrame:
         "price": usable_price(),
     }
     seen = F.col("time_ms")
+
+    def sighting(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(seen.alias("seen_ms"), value.alias("value")))
+
     return timed(having(events, "product_id")).select(
         "product_id",
         seen.alias("first_seen_ms"),
         seen.alias("last_seen_ms"),
-        *[
-            F.when(value.isNotNull(), F.struct(seen.alias("seen_ms"), value.alias("value"))).alias(name)
-            for name, value in usable.items()
-        ],
+        *[sighting(value).alias(name) for name, value in usable.items()],
     )

@@ -16,12 +16,16 @@ _DATED_EVENTS = StructType([*EVENT_SCHEMA, StructField("event_date", DateType())
 
 
 def event_table(spark: SparkSession, path: str) -> Table:
-    """The event log laid out by `event_date`. It takes rows from `with_event_date`."""
+    """The event log laid out by `event_date`, which is null where the time is unreadable."""
     return Table(spark, path, _DATED_EVENTS, partition_by="event_date")
 
 
-def with_event_date(events: DataFrame) -> DataFrame:
-    """Add `event_date`, the UTC date of `event_time`; null where that is unreadable."""
+def append_events(table: Table, events: DataFrame) -> None:
+    """Add events to an `event_table`. A day gets as many files and tasks as its size needs."""
+    table.append(_dated(events).hint("rebalance", "event_date"))
+
+
+def _dated(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date(event_time_ms()))
 
 
@@ -53,18 +57,18 @@ def merge_events(table: Table, offered: DataFrame) -> DataFrame:
     table's `rows_before`, `rows_added` and `rows_after`.
     """
     before = table.read()
-    offered = materialize(with_event_date(offered))
+    offered = materialize(_dated(offered))
     days = [row.event_date for row in offered.select("event_date").distinct().collect()]
     overlap = before.where(F.col("event_date").isin(days) | F.col("event_date").isNull())
-    added = materialize(with_event_date(missing_events(overlap, offered)))
-    table.append(added)
+    append_events(table, missing_events(overlap, offered))
+    rows_before, rows_after = F.count_if(~F.col("after")), F.count_if("after")
     return (
-        before.select("event_date", F.lit(False).alias("added"))
-        .unionByName(added.select("event_date", F.lit(True).alias("added")))
+        before.select("event_date", F.lit(False).alias("after"))
+        .union(table.read().select("event_date", F.lit(True)))
         .groupBy("event_date")
         .agg(
-            F.count_if(~F.col("added")).alias("rows_before"),
-            F.count_if("added").alias("rows_added"),
-            F.count("*").alias("rows_after"),
+            rows_before.alias("rows_before"),
+            (rows_after - rows_before).alias("rows_added"),
+            rows_after.alias("rows_after"),
         )
     )

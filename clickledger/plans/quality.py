@@ -1,14 +1,15 @@
 """Checks of the inputs and outputs: what is missing, broken, late or counted twice."""
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions import evaluated_once
-from clickledger.functions.events import sum_if, sums
+from clickledger.functions.events import is_type, sum_if, sums
 from clickledger.functions.numbers import usable_price
-from clickledger.functions.text import empty_if_null
+from clickledger.functions.text import empty_if_null, is_filled
 from clickledger.functions.times import event_time_ms, floor_to
 from clickledger.operators.counting import having
 from clickledger.operators.export_lines import fields_by_position
@@ -20,7 +21,7 @@ from clickledger.operators.messages import (
 )
 from clickledger.operators.ordered import exact_quantiles, with_running_max
 from clickledger.plans.history import stored_counts
-from clickledger.schema import EVENT_COLUMNS, EVENT_SCHEMA, SHOP_TYPES, WINDOW_MS
+from clickledger.schema import EVENT_COLUMNS, ID_COLUMNS, SHOP_TYPES, WINDOW_MS
 from clickledger.session import materialize
 from clickledger.sources.tables import Table
 
@@ -47,46 +48,31 @@ def quarantine_messages(messages: DataFrame, quarantine: Table, strict: bool = F
 def profile_events(events: DataFrame) -> DataFrame:
     """Per column: nulls, different values, the commonest value's rows, and invalid rows.
 
-    One scan counts the values of all columns, and the rules then run once per different value.
+    Each column is read and counted on its own, so a columnar log is read once in all. Its rule
+    then runs once per different value.
     """
-    weighted = events.select(*EVENT_COLUMNS, F.lit(1).alias("rows"))
-    # A row of weight 0 gives every column a result even if the log is empty.
-    weightless = events.sparkSession.range(1).select(F.lit(0).alias("rows"))
-    values = (
-        weighted.unionByName(weightless, allowMissingColumns=True)
-        .select(F.inline(F.array(*map(_typed_value, EVENT_COLUMNS))), "rows")
-        .groupBy("column_name", "string", "bigint", "double")
-        .agg(*sums("rows"))
-    )
-    is_null = F.col("string").isNull() & F.col("bigint").isNull() & F.col("double").isNull()
-    return values.groupBy("column_name").agg(
-        F.sum("rows").alias("row_count"),
-        sum_if(is_null, "rows").alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.max(F.when(is_null, 0).otherwise(F.col("rows"))).alias("top_value_rows"),
-        sum_if(~is_null & ~_is_valid_value(), "rows").alias("invalid_count"),
-    )
-
-
-def _typed_value(name: str) -> Column:
-    """A column's name, and its value in the one of three fields that has its type."""
-    own_type = EVENT_SCHEMA[name].dataType.simpleString()
-    fields = [
-        (F.col(name) if kind == own_type else F.lit(None)).cast(kind).alias(kind)
-        for kind in ("string", "bigint", "double")
-    ]
-    return F.struct(F.lit(name).alias("column_name"), *fields)
-
-
-def _is_valid_value() -> Column:
-    column, text = F.col("column_name"), F.col("string")
-    return (
-        F.when(column == "event_time", event_time_ms(text).isNotNull())
-        .when(column == "event_type", text.isin(*SHOP_TYPES))
-        .when(column == "category_code", ~F.array_contains(F.split(text, r"\."), ""))
-        .when(column == "price", usable_price("double").isNotNull())
-        .when(column.isin("brand", "user_session"), text != "")
-        .otherwise(F.col("bigint") > 0)
+    rules = {
+        "event_time": event_time_ms().isNotNull(),
+        "event_type": is_type(*SHOP_TYPES),
+        "category_code": ~F.array_contains(F.split("category_code", r"\."), ""),
+        "brand": is_filled("brand"),
+        "price": usable_price().isNotNull(),
+        "user_session": is_filled("user_session"),
+    } | {name: F.col(name) > 0 for name in ID_COLUMNS}
+    profiles = [_profile_column(events, name, rules[name]) for name in EVENT_COLUMNS]
+    return reduce(DataFrame.union, profiles)
+
+
+def _profile_column(events: DataFrame, name: str, is_valid: Column) -> DataFrame:
+    present, rows = F.col(name).isNotNull(), F.col("count")
+    values = events.groupBy(name).count()
+    return values.agg(
+        F.lit(name).alias("column_name"),
+        F.zeroifnull(F.sum(rows)).alias("row_count"),
+        sum_if(~present, rows).alias("null_count"),
+        F.count(name).alias("distinct_count"),
+        F.zeroifnull(F.max(F.when(present, rows))).alias("top_value_rows"),
+        sum_if(present & ~is_valid, rows).alias("invalid_count"),
     )
 
 
@@ -108,7 +94,8 @@ def reconcile(lines: DataFrame, messages: DataFrame) -> DataFrame:
         .agg(*sums("exported", "received"))
         .groupBy(F.substring("event_time", 1, 13).alias("hour_text"), "event_type")
         .agg(*sums("exported", "received"), F.sum(F.least("exported", "received")).alias("matched"))
-        .withColumns({"missing": F.col("exported") - matched, "surplus": F.col("received") - matched})
+        .withColumn("missing", F.col("exported") - matched)
+        .withColumn("surplus", F.col("received") - matched)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.export_lines import events_by_position, validate_lines
-from clickledger.operators.messages import count_points, encode_events
+from clickledger.operators.messages import count_points, decode_events, encode_events
 from clickledger.plans import adhoc, brand_report, event_log, exports, history, quality
 from clickledger.plans.catalog import ProductCatalog
 from clickledger.schema import PURCHASE, VIEW
@@ -42,7 +42,7 @@ def merge_export_into_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to a copy of the event log the exported events it lacks, and count them per day."""
     data = ShopData(spark, data_dir)
     table = event_log.event_table(spark, scratch_folder(spark, "events"))
-    table.replace(event_log.with_event_date(data.events()))
+    event_log.append_events(table, data.events())
     return event_log.merge_events(table, events_by_position(data.export_lines()))
 
 
@@ -70,6 +70,11 @@ def encode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read().select("msg_key", "msg_value")
 
 
+def decode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retained event topic as a typed event log, on which every report can run."""
+    return decode_events(ShopData(spark, data_dir).event_topic().read())
+
+
 def decode_count_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole count topic as a dense series of views, cart additions and purchases."""
     return count_points(ShopData(spark, data_dir).count_topic().read())
@@ -143,7 +148,7 @@ def upsert_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount the event topic into a copy of the count history, and return all its cells."""
     data = ShopData(spark, data_dir)
     table = HistoryTable(spark, scratch_folder(spark, "history"))
-    table.replace(data.history_cells())
+    history.compact(data.history_cells(), table)
     history.recount_messages(data.event_topic().read(), table)
     return current_values(table.read())
 
@@ -151,7 +156,8 @@ def upsert_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_count_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the count history by date, without superseded versions and retried writes."""
     table = HistoryTable(spark, scratch_folder(spark, "history"))
-    return history.compact(ShopData(spark, data_dir).history_cells(), table)
+    history.compact(ShopData(spark, data_dir).history_cells(), table)
+    return table.read()
 
 
 def backfill_count_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@ WITH deliveries AS (
     SELECT msg_partition, msg_offset, time_ms,
            arrived_ms - time_ms AS delay_ms,
            max(time_ms) OVER (PARTITION BY msg_partition ORDER BY msg_offset) AS latest_ms,
-           count(time_ms) OVER (PARTITION BY msg_partition ORDER BY arrived_ms - time_ms) AS no_slower,
+           count(time_ms) OVER (PARTITION BY msg_partition ORDER BY arrived_ms - time_ms)
+               AS no_slower,
            count(time_ms) OVER (PARTITION BY msg_partition) AS timed
     FROM parsed_messages
 )

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.sources.folders import Folder
@@ -16,6 +18,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of each column slows plans that are built once per batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _scratch_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
@@ -89,3 +93,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], None]]) -> None:
+    """Submit independent actions at once. A failure is raised when all of them have ended."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

@@ -9,15 +9,16 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from clickledger.functions import ColumnOrName, as_column
 from clickledger.functions.numbers import parse_count
-from clickledger.functions.times import time_key_ms, utc_date
+from clickledger.functions.times import HOUR_MS, floor_to, time_key_ms, utc_date
 from clickledger.schema import CELL_KEY, CELL_SCHEMA
+from clickledger.session import shuffle_partitions
 from clickledger.sources.tables import Table
 
 _HIGHEST_VERSION = 2**63 - 1
+_UNDATED_FILES = 8
 
 
 def count_cells(
@@ -58,11 +59,6 @@ def current_counts(cells: DataFrame, family: str) -> DataFrame:
     )
 
 
-def with_history_date(cells: DataFrame) -> DataFrame:
-    """Add `history_date`, the UTC date of a time key; null for other keys."""
-    return cells.withColumn("history_date", utc_date(time_key_ms()))
-
-
 class CellTable:
     """A stored table of cells, such as the brand report. It takes one writer at a time."""
 
@@ -81,7 +77,7 @@ class CellTable:
         """Empty the table and store `cells`, in one step. Cells without a version get one."""
         if "version_ms" not in cells.columns:
             cells = _stamped(cells, _now_ms())
-        self._table.replace(self._laid_out(cells), tag)
+        self._table.replace(self._laid_out(cells, shuffle_partitions(cells.sparkSession)), tag)
 
     def has_tag(self, tag: str) -> bool:
         """Whether the last `replace` carried this tag."""
@@ -105,19 +101,30 @@ class CellTable:
     def _open(self, spark: SparkSession, path: str) -> Table:
         return Table(spark, path, CELL_SCHEMA)
 
-    def _laid_out(self, cells: DataFrame) -> DataFrame:
+    def _laid_out(self, cells: DataFrame, tasks: int | None = None) -> DataFrame:
+        """The rows to write for `cells`. A bulk write says over how many `tasks`."""
         return cells
 
 
 class HistoryTable(CellTable):
-    """The count history: cells keyed by time and laid out by `history_date`."""
+    """The count history: cells keyed by time.
 
-    def _open(self, spark: SparkSession, path: str) -> Table:
-        schema = StructType([*CELL_SCHEMA, StructField("history_date", DateType())])
-        return Table(spark, path, schema, partition_by="history_date", cluster_by=["row_key"])
+    They are laid out by `history_date`, the UTC date of the key, which is null for a key of
+    another form. `rows_dropped` is set on the cells that a compaction wrote.
+    """
 
-    def _laid_out(self, cells: DataFrame) -> DataFrame:
-        return with_history_date(cells)
+    def _open(self, spark: SparkSession, path: str) -> Table:
+        schema = f"{CELL_SCHEMA.toDDL()}, history_date DATE, rows_dropped BIGINT"
+        return Table(spark, path, schema, partition_by="history_date")
+
+    def _laid_out(self, cells: DataFrame, tasks: int | None = None) -> DataFrame:
+        """At most four sorted files per date. A day has only so many windows, so none is large."""
+        time_ms = time_key_ms()
+        part = F.coalesce(floor_to(time_ms, 6 * HOUR_MS), F.pmod(F.hash("row_key"), _UNDATED_FILES))
+        dated = cells.withColumn("history_date", utc_date(time_ms))
+        keys = ["history_date", part]
+        files = dated.repartition(tasks, *keys) if tasks else dated.repartition(*keys)
+        return files.sortWithinPartitions("history_date", "row_key")
 
 
 def _stamped(cells: DataFrame, version_ms: int) -> DataFrame:

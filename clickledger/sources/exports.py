@@ -1,11 +1,13 @@
 """The shop's CSV exports: files with a header line and RFC 4180 quoting."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from clickledger.functions.events import parsed_numbers
+from clickledger.operators.fan_out import explode_range
 from clickledger.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from clickledger.session import materialize
 from clickledger.sources.folders import current_files
 from clickledger.sources.tables import Table
 
@@ -59,25 +61,40 @@ def read_checked_events_csv(spark: SparkSession, path: str, multiline: bool = Fa
 
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files under `path`, unparsed: `file_id`, `is_header` and `line_text`.
+    """The lines of the files under `path`, unparsed: `file_id`, `is_header` and `line_text`.
 
-    The file id is the file's path. Files are split across tasks as usual; the header is the
-    first row of the split that starts at byte 0.
+    The file id is the file's path. As in `read_events_csv`, a line of only white space counts as
+    empty, the header is the first other line, and a large file is read by many tasks.
     """
-    lines = spark.read.text(current_files(spark, path), recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
-    )
-    first_lines = (
-        lines.where(F.col("split_start") == 0)
+    path = current_files(spark, path)
+    file_id, text = F.col("_metadata.file_path").alias("file_id"), F.col("value")
+
+    def lines(rows: DataFrame, is_header: bool, line_text: Column) -> DataFrame:
+        return rows.select("file_id", F.lit(is_header), line_text)
+
+    # With no quoting and a separator that no line contains, the CSV reader gives whole lines.
+    data = spark.read.csv(
+        path, "value STRING", sep="\r", quote="", header=True, recursiveFileLookup=True
+    ).select(file_id, text)
+
+    # It skips the header and the blank lines, so a second scan sums those up per file.
+    is_blank = ~text.rlike(r"[^\x00-\x20]")
+    in_first_split = F.col("_metadata.file_block_start") == 0
+    files = materialize(
+        spark.read.text(path, recursiveFileLookup=True)
+        .select(
+            file_id,
+            text,
+            F.when(in_first_split & ~is_blank, F.monotonically_increasing_id()).alias("position"),
+        )
         .groupBy("file_id")
-        .agg(F.min("position").alias("header_position"))
+        .agg(F.min_by(text, "position").alias("header"), F.count_if(is_blank).alias("blanks"))
     )
-    is_header = F.col("position") == F.col("header_position")
-    return lines.join(first_lines, "file_id").select(
-        "file_id", is_header.alias("is_header"), "line_text"
+    return (
+        lines(data, False, text)
+        .union(lines(files.where(F.isnotnull("header")), True, F.col("header")))
+        .union(lines(explode_range(files, "blank", F.lit(1), "blanks"), False, F.lit("")))
+        .toDF("file_id", "is_header", "line_text")
     )
 
 

@@ -9,6 +9,7 @@ WITH objects AS (
 SELECT msg_partition, msg_offset, arrived_at,
        epoch_us(arrived_at) // 1000 AS received_ms,
        CASE WHEN len([member FOR member IN json_extract(object, '$.*')
-                      IF try_cast(regexp_extract(member::VARCHAR, '^-?\d+$') AS BIGINT) IS NULL]) = 0
+                      IF try_cast(regexp_extract(member::VARCHAR, '^-?\d+$') AS BIGINT) IS NULL
+                     ]) = 0
             THEN object END AS payload
 FROM objects

@@ -30,7 +30,6 @@ class _FileTable:
         schema: StructType | str | None = None,
         *,
         partition_by: str | None = None,
-        cluster_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str | bool] | None = None,
     ):
@@ -39,40 +38,28 @@ class _FileTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._generations = Generations(Folder(spark, path))
         self._partition_by = partition_by
-        self._cluster_by = cluster_by
         self._format = file_format
         self._options = dict(options or {})
 
-    def _load(self, paths: Sequence[str], **options: str | None) -> DataFrame:
-        if paths:
-            return self.spark.read.load(paths, self._format, self.schema, **self._options, **options)
-        if self.schema is None:
+    def _load(self, paths: Sequence[str], **options: str) -> DataFrame:
+        if not paths and self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return no_rows(self.spark, self.schema)
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        rows = self.spark.read.load(paths, self._format, self.schema, **self._options, **options)
+        return rows.select(self.schema.names) if self.schema else rows
 
     def _write(self, rows: DataFrame, generation: Folder) -> None:
-        rows = self._arrange(rows.to(self.schema) if self.schema else rows)
-        rows.write.save(
-            generation.path, self._format, "append", self._partition_by, **self._options
-        )
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of a partition together, in as few tasks as its size allows."""
-        if self._partition_by is None:
-            return rows
-        if not self._cluster_by:
-            return rows.hint("rebalance", self._partition_by)
-        order = [self._partition_by, *self._cluster_by]
-        ranges = rows.repartitionByRange(shuffle_partitions(self.spark), *order)
-        return ranges.sortWithinPartitions(*order)
+        writer = (rows.to(self.schema) if self.schema else rows).write
+        writer.save(generation.path, self._format, "append", self._partition_by, **self._options)
 
 
 class Table(_FileTable):
     """A folder of data files, Parquet unless another format is given.
 
-    With `partition_by`, files are laid out by that column, and a large partition is written by
-    several tasks. `cluster_by` sorts each partition by further columns, so that lookups on them
-    skip most files. The schema may be left out for an unpartitioned Parquet table.
+    With `partition_by`, files are laid out by that column. Each task writes a file for every
+    partition that it holds, so callers arrange their rows first. The schema may be left out for
+    an unpartitioned Parquet table.
     """
 
     def location(self) -> str | None:
@@ -90,11 +77,13 @@ class Table(_FileTable):
         current = self._generations.current()
         return current.partition_values(self._partition_by) if current else []
 
-    def read_partitions(self, values: Iterable[str]) -> DataFrame:
-        """Some of `partitions()`, without listing the files of the others."""
-        location = self.location()
-        paths = [f"{location}/{self._partition_by}={value}" for value in values]
-        return self._load(paths, basePath=location)
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """Those of the given partitions that exist, without listing the others."""
+        current = self._generations.current()
+        if current is None:
+            return self._load([])
+        folders = (current / f"{self._partition_by}={value}" for value in values)
+        return self._load([each.path for each in folders if each.exists()], basePath=current.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
@@ -123,14 +112,16 @@ class Table(_FileTable):
 
 
 class DailyTable(_FileTable):
-    """A Parquet table laid out by `event_date`, in which each day is replaced on its own.
+    """Summaries laid out by `event_date`, of which each day is replaced on its own.
 
     A write makes a generation that holds only the days it covers, and a read takes each day
-    from the newest generation that has it.
+    from the newest generation that has it. A day is one file, which suits rows whose number
+    does not grow with the traffic.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, cluster_by: Sequence[str]):
-        super().__init__(spark, path, schema, partition_by="event_date", cluster_by=cluster_by)
+    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str]):
+        super().__init__(spark, path, schema, partition_by="event_date")
+        self._sort_by = sort_by
 
     def replace_days(self, rows: DataFrame, days: Sequence[date] | None = None) -> None:
         """Replace the days that occur in `rows`, or else exactly the given `days`."""
@@ -139,7 +130,8 @@ class DailyTable(_FileTable):
             rows = rows.where(F.col("event_date").isin(*days))
             for day in days:
                 (generation / f"event_date={day.isoformat()}").create()
-        self._write(rows, generation)
+        by_day = rows.repartition(shuffle_partitions(self.spark), "event_date")
+        self._write(by_day.sortWithinPartitions("event_date", *self._sort_by), generation)
         self._generations.publish(generation)
 
     def read(self) -> DataFrame:
@@ -148,4 +140,4 @@ class DailyTable(_FileTable):
         for generation in self._generations.published():
             for day in generation.partition_values("event_date"):
                 newest.setdefault(day, f"{generation.path}/event_date={day}")
-        return self._load(list(newest.values()), basePath=self.path).select(self.schema.names)
+        return self._load(list(newest.values()), basePath=self.path)

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickledger.sources.folders import Folder, Generations
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class StreamJob(ABC):
     """A streaming job whose progress and tables live together under `folder`.
@@ -61,4 +63,9 @@ class MicroBatchJob(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(self.process)
+        return writer.foreachBatch(self._handle)
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        # The stream has a session of its own. There, let a small cached result have few partitions.
+        batch.sparkSession.conf.set(_COALESCE_CACHES, True)
+        self.process(batch, batch_id)

@@ -5,12 +5,15 @@ laid out by time needs neither: a batch reads back only the slots that it touche
 does not depend on the age of the stream, and a row may come however late.
 """
 
+import math
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.times import HOUR_MS, floor_to
+from clickledger.session import cached
 from clickledger.sources.tables import Table
 
 _BOOKKEEPING = ("batch_id", "present", "slot")
@@ -42,6 +45,14 @@ class KeyedTable:
         """The current rows."""
         return self._current(self._table.read())
 
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return self._table.location() is None
+
+    def holding(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Cache `rows` for a merge, which uses them several times unless the table is new."""
+        return nullcontext(rows) if self.is_new() else cached(rows)
+
     def upsert(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> None:
         """Store `rows`. Keys of `replacing` that are not among them are removed."""
         changes = rows.select(*self._columns, F.lit(True).alias("present"))
@@ -52,20 +63,19 @@ class KeyedTable:
 
     def near(self, rows: DataFrame, batch_id: int, reach: int = 0) -> DataFrame:
         """The slots within `reach` of the times in `rows`, as they were before this batch."""
-        slots = self._slots()
-        if slots:
-            touched = {row.slot for row in rows.select(self._slot()).distinct().collect()}
-            margin = -(-reach // self._slot_length) * self._slot_length
-            steps = range(-margin, margin + 1, self._slot_length)
-            slots &= {slot + step for slot in touched for step in steps}
-        return self._before(batch_id, slots)
+        if self.is_new():
+            return self._before(batch_id, [])
+        touched = [row.slot for row in rows.select(self._slot()).distinct().collect()]
+        margin = math.ceil(reach / self._slot_length) * self._slot_length
+        steps = range(-margin, margin + 1, self._slot_length)
+        return self._before(batch_id, {slot + step for slot in touched for step in steps})
 
     def since(self, rows: DataFrame, earliest: Column, batch_id: int) -> DataFrame:
         """The rows from the least `earliest` of `rows` onwards, as they were before this batch."""
-        slots = self._slots()
-        start = rows.agg(F.min(earliest)).first()[0] if slots else None
+        start = None if self.is_new() else rows.agg(F.min(earliest)).first()[0]
         if start is None:
             return self._before(batch_id, [])
+        slots = map(int, self._table.partitions())
         later = [slot for slot in slots if slot + self._slot_length > start]
         return self._before(batch_id, later).where(F.col(self._time) >= start)
 
@@ -74,6 +84,11 @@ class KeyedTable:
         stored = self.near(partial, batch_id).join(partial, self._time, "left_semi")
         return partial.unionByName(stored).groupBy(*self._keys).agg(*merge)
 
+    def add(self, partial: DataFrame, batch_id: int, merge: Sequence[Column]) -> None:
+        """Merge a batch's `partial` aggregates into the stored ones."""
+        with self.holding(partial):
+            self.upsert(self.totals_with(partial, batch_id, merge), batch_id)
+
     def compact(self) -> None:
         """Rewrite the table without superseded rows, while its job is stopped.
 
@@ -86,9 +101,6 @@ class KeyedTable:
             settled = self._stamped(settled.withColumn("present", F.lit(True)), last - 1)
             self._table.replace(settled.unionByName(stored.where(F.col("batch_id") == last)))
 
-    def _slots(self) -> set[int]:
-        return {int(value) for value in self._table.partitions()}
-
     def _slot(self) -> Column:
         return (floor_to(self._time, self._slot_length) if self._time else F.lit(0)).alias("slot")
 
@@ -96,7 +108,7 @@ class KeyedTable:
         return rows.select("*", F.lit(batch_id).alias("batch_id"), self._slot())
 
     def _before(self, batch_id: int, slots: Iterable[int]) -> DataFrame:
-        stored = self._table.read_partitions(map(str, slots))
+        stored = self._table.read_partitions(slots)
         return self._current(stored.where(F.col("batch_id") < batch_id))
 
     def _current(self, stored: DataFrame) -> DataFrame:

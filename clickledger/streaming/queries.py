@@ -7,6 +7,7 @@ The job's progress and tables are new, and lie in the session's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators.messages import last_count_messages
+from clickledger.plans.history import compact
 from clickledger.schema import HISTORY_FAMILY
 from clickledger.session import scratch_folder
 from clickledger.sources.cells import HistoryTable, current_counts
@@ -58,7 +59,7 @@ def live_counts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "live")
     history = HistoryTable(spark, f"{folder}/history")
-    history.replace(ShopData(spark, data_dir).history_cells())
+    compact(ShopData(spark, data_dir).history_cells(), history)
     job = LiveCounts(spark, f"{folder}/job", history, wall_clock=True, show=False, fresh=True)
     query = job.start(_event_stream(spark, data_dir))
     try:

@@ -4,6 +4,7 @@ import itertools
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from statistics import fmean
 from types import SimpleNamespace
 
 from clickledger.schema import EVENT_COLUMNS, SHOP_TYPES
@@ -78,7 +79,8 @@ def browse_rank(events: list) -> list[tuple]:
 
 
 def purchase_chances(events: list) -> list[tuple]:
-    used = [e for e in events if e.event_type in SHOP_TYPES and e.time and e.category_id is not None]
+    shopping = [e for e in events if e.event_type in SHOP_TYPES]
+    used = [e for e in shopping if e.time and e.category_id is not None]
     targets = defaultdict(list)
     for path in _sessions(used, lambda e: (e.time, SHOP_TYPES.index(e.event_type), e.category_id)):
         states = [(SHOP_TYPES[stage], category) for _, stage, category in path] + [("left", 0)]
@@ -88,7 +90,7 @@ def purchase_chances(events: list) -> list[tuple]:
     chances = {}
     for _ in range(20):
         chances = {
-            state: sum(1.0 if t[0] == "purchase" else chances.get(t, 0.0) for t in moves) / len(moves)
+            state: fmean(1 if move[0] == "purchase" else chances.get(move, 0) for move in moves)
             for state, moves in targets.items()
         }
     return [(*state, len(targets[state]), chance) for state, chance in chances.items()]

@@ -9,6 +9,9 @@ from clickledger.session import build_session, scratch_space
 from tests import odd_shop
 from tests.samples import write_data_folder
 
+# Tests run many small plans, which never repay the JVM's optimizing compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -21,8 +24,7 @@ def spark() -> Iterator[SparkSession]:
             # Far from UTC, so that a result which depends on the session's zone fails.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "4g",
-            # Tests run many small plans, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -110,7 +110,8 @@ def _texts(rng: random.Random, row: tuple) -> list[str]:
 def _export_lines(rng: random.Random, events: list[tuple]) -> list[tuple]:
     swapped = HEADER.replace("category_code,brand", "brand,category_code")
     quoted = ",".join(f'"{name}"' for name in EVENT_COLUMNS)
-    headers = [HEADER, swapped, quoted, f'{HEADER},"a ""b"""', "x,event_type", "a,a", "a,,b", "", " "]
+    headers = [HEADER, swapped, quoted, f'{HEADER},"a ""b"""']
+    headers += ["x,event_type", "a,a", "a,,b", "", " "]
     lines = [(-1, 1, HEADER)] + [(n, 1, header) for n, header in enumerate(headers)]
     records = [_record(rng, row) for row in events]
     records += ["", "", " ", "\t", '""', ",", "# a remark", HEADER, HEADER, ",,,,,,,,"]
@@ -131,7 +132,8 @@ def _record(rng: random.Random, row: tuple) -> str:
 def _payload(rng: random.Random, row: tuple) -> str:
     members: dict[str, object] = dict(zip(EVENT_COLUMNS, _texts(rng, row), strict=True))
     if rng.random() < 0.5:
-        members["event_time"] = time_text(DAY + rng.choice([-3600, -1801, -1800, -2, -1, 0, 1, 1800]))
+        second = DAY + rng.choice([-3600, -1801, -1800, -2, -1, 0, 1, 1800])
+        members["event_time"] = time_text(second)
         members["user_id"] = rng.choice([1, "1", "2", 2**63 - 1])
     if rng.random() < 0.1:
         del members[rng.choice(EVENT_COLUMNS)]
@@ -142,11 +144,11 @@ def _payload(rng: random.Random, row: tuple) -> str:
 
 def _messages(rng: random.Random, values: list, keys: tuple = (None,)) -> list[tuple]:
     arrivals = [-600, -2, -0.001, 0, 0, 1.999, 2, 4, 4.000001, 6, 600, 600.000001, 1200, 1801]
-    return [
-        (rng.choice([0, 0, 1, 7]), 3 * n + rng.randrange(3), at(DAY + rng.choice(arrivals)), key, value)
-        for n, value in enumerate(values + rng.choices(values, k=len(values) // 2))
-        for key in [rng.choice(keys)]
-    ] + [(8, 5, at(DAY), None, None)]
+    rows = [(8, 5, at(DAY), None, None)]
+    for n, value in enumerate(values + rng.choices(values, k=len(values) // 2)):
+        partition, offset = rng.choice([0, 0, 1, 7]), 300 * n + rng.randrange(3)
+        rows.append((partition, offset, at(DAY + rng.choice(arrivals)), rng.choice(keys), value))
+    return rows
 
 
 def _count_messages(rng: random.Random) -> list[tuple]:
@@ -156,13 +158,9 @@ def _count_messages(rng: random.Random) -> list[tuple]:
     return _messages(rng, [json.dumps(count) for count in counts] + _BAD_COUNTS * 2, keys)
 
 
-def _cells(rng: random.Random, keys: list[str], families: list[str], names: list[str]) -> list[tuple]:
-    versions = {
-        (rng.choice(keys), rng.choice(families), rng.choice(names), rng.choice([-1, 5, 6, 2**62])): (
-            rng.choice(_CELL_VALUES)
-        )
-        for _ in range(150)
-    }
+def _cells(rng: random.Random, keys: list, families: list, names: list) -> list[tuple]:
+    parts = [keys, families, names, [-1, 5, 6, 2**62]]
+    versions = {tuple(map(rng.choice, parts)): rng.choice(_CELL_VALUES) for _ in range(150)}
     cells = [(*version, value) for version, value in versions.items()]
     return cells + rng.choices(cells, k=20)
 

@@ -20,12 +20,12 @@ HEADER = ",".join(EVENT_COLUMNS)
 
 _SCHEMAS = {
     "shop_events": to_arrow_schema(EVENT_SCHEMA),
-    "export_lines": pa.schema({"file_id": pa.int64(), "line_no": pa.int64(), "line_text": "string"}),
+    "export_lines": pa.schema({"file_id": "int64", "line_no": "int64", "line_text": "string"}),
     "event_messages": to_arrow_schema(MESSAGE_SCHEMA[:5]),
     "count_messages": to_arrow_schema(MESSAGE_SCHEMA[:5]),
     "history_cells": to_arrow_schema(CELL_SCHEMA),
     "report_cells": to_arrow_schema(CELL_SCHEMA),
-    "listed_brands": pa.schema({"list_position": pa.int64(), "brand": "string"}),
+    "listed_brands": pa.schema({"list_position": "int64", "brand": "string"}),
 }
 
 

@@ -43,7 +43,8 @@ def test_one_column_is_refreshed_and_served_in_list_order(spark, csv_path, repor
     events = events_frame(spark, [event(brand=b) for b in brands] + [event(0, "cart", brand="msi")])
     for _ in range(2):
         assert brand_report.refresh_column(events, report, "view") == 2
-    served = brand_report.lookup_report(report.read(), brand_list(spark, ["sony", "samsung", "msi"]))
+    listed = brand_list(spark, ["sony", "samsung", "msi"])
+    served = brand_report.lookup_report(report.read(), listed)
     assert served.collect() == [(1, "sony", 0, 0, 0), (2, "samsung", 9, 1, 1), (3, "msi", 1, 1, 0)]
     with pytest.raises(ValueError, match="wishlist"):
         brand_report.refresh_column(events, report, "wishlist")
@@ -77,7 +78,7 @@ def test_each_file_is_published_under_its_own_header(spark, tmp_path):
 def test_a_merge_adds_only_surplus_copies_and_a_second_adds_nothing(spark, tmp_path):
     held, undated, new = event(0, brand=""), event(event_time="soon"), event(DAY)
     table = event_log.event_table(spark, tmp_path)
-    table.replace(event_log.with_event_date(events_frame(spark, [held, undated, undated])))
+    event_log.append_events(table, events_frame(spark, [held, undated, undated]))
     offered = events_frame(spark, [event(0)] * 3 + [undated, new, new])
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     merged = event_log.merge_events(table, offered)
@@ -100,8 +101,8 @@ def test_compacting_in_place_changes_no_value(spark, odd_dir, tmp_path):
     table.replace(ShopData(spark, odd_dir).history_cells())
     stored, values = table.read().count(), current_values(table.read()).collect()
     for dropped in (stored - len(values), 0):
-        kept = history.compact(table.read(), table)
-        assert kept.agg(F.sum("rows_dropped")).first()[0] == dropped
+        history.compact(table.read(), table)
+        assert table.read().agg(F.sum("rows_dropped")).first()[0] == dropped
         assert_rows(table.read().select("row_key", "family", "qualifier", "cell_value"), values)
     assert all("/history_date=" in file for file in table.read().inputFiles())
 
@@ -109,7 +110,7 @@ def test_compacting_in_place_changes_no_value(spark, odd_dir, tmp_path):
 def test_a_backfill_of_one_day_replaces_that_day_only(spark, tmp_path):
     table = history.backfill_table(spark, str(tmp_path))
     history.backfill(events_frame(spark, [event(DAY - 1), event(DAY), event(DAY, "cart")]), table)
-    corrected = events_frame(spark, [event(5), event(2 * DAY - 1), event(2 * DAY - 2), event(2 * DAY)])
+    corrected = events_frame(spark, map(event, [5, 2 * DAY - 1, 2 * DAY - 2, 2 * DAY]))
     history.backfill(corrected, table, days=[date(2024, 1, 2)])
     assert_rows(
         table.read(),

@@ -57,7 +57,8 @@ def test_from_csv_files_through_both_topics(run):
 
 def test_loaded_events_can_be_queried_and_replayed(run):
     run("load @csv @events")
-    totals = run("sql --view log --output @out @events", "SELECT event_type, count(*) n FROM log GROUP BY 1")
+    text = "SELECT event_type, count(*) AS n FROM log GROUP BY event_type"
+    totals = run("sql --view log --output @out @events", text)
     assert_rows(totals, small_export.TYPE_TOTALS.items())
     run("replay @events @topic")
     live = run("live-brands @topic @job --once --output @out --brands msi")

@@ -9,7 +9,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.operators import fan_out, graphs, ordered, spans
+from clickledger.operators import fan_out, graphs, journeys, ordered, spans
+from clickledger.sources.dataset import ShopData
 from tests import brute_force
 from tests.comparing import assert_rows
 from tests.samples import frame
@@ -68,7 +69,8 @@ def test_looking_back_across_blocks(rows, reach, block_length):
         return max((t for k, t, v in ROWS if k == key and v < 0 <= at - t <= reach), default=None)
 
     wanted = [
-        (k, at, v, sum(values_between(k, at - reach, at)), last_negative(k, at)) for k, at, v in ROWS
+        (k, at, v, sum(values_between(k, at - reach, at)), last_negative(k, at))
+        for k, at, v in ROWS
     ]
     assert_rows(result, wanted)
 
@@ -103,6 +105,21 @@ def test_spans_inside_a_longer_one_do_not_end_it(spark):
     assert_rows(merged, [("a", 1, 0, 102), ("a", 2, 104, 104)])
 
 
+def test_starts_and_moves_do_not_depend_on_which_sessions_are_huge(spark, odd_dir):
+    events = ShopData(spark, odd_dir).events().where("brand IS NOT NULL")
+
+    def moves(huge_session):
+        arrivals = journeys.step_arrivals(journeys.session_steps(events, "brand", huge_session))
+        return arrivals.groupBy("user_session", "source", "target").sum("moves")
+
+    def starts(huge_session):
+        started = journeys.with_session_start(events, huge_session)
+        return started.select("user_session", "time_ms", "start_ms")
+
+    for result in (starts, moves):
+        assert_rows(result(huge_session=12), result(huge_session=10_000).collect())
+
+
 def test_a_long_range_is_spread_over_tasks(spark):
     ends = frame(spark, [(-3, 96), (5, 5), (2, 1), (None, 4)], "first long, last long")
     exploded = fan_out.explode_range(ends, "n", "first", "last", chunk=7)
@@ -112,9 +129,10 @@ def test_a_long_range_is_spread_over_tasks(spark):
 
 def test_tiles_count_each_pair_once(spark):
     groups = {"large": range(23), "exact": range(4), "small": [2, 40], "single": [3]}
-    members = frame(spark, [(g, i) for g, items in groups.items() for i in items], "g string, i long")
+    members = [(name, item) for name, items in groups.items() for item in items]
     pairs = Counter(pair for items in groups.values() for pair in itertools.combinations(items, 2))
-    assert_rows(fan_out.shared_groups(members, "g", "i", tile=4), [(*p, n) for p, n in pairs.items()])
+    shared = fan_out.shared_groups(frame(spark, members, "g string, i long"), "g", "i", tile=4)
+    assert_rows(shared, [(*pair, count) for pair, count in pairs.items()])
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
@@ -134,7 +152,7 @@ def test_linear_iteration(spark, broadcast_nodes):
     values = {node: value for node, value, _ in nodes}
     for _ in range(7):
         values = {
-            node: constant + sum(w * values[source] for source, target, w in edges if target == node)
+            node: constant + sum(weight * values[a] for a, b, weight in edges if b == node)
             for node, _, constant in nodes
         }
     result = graphs.iterate_linear(

@@ -57,7 +57,7 @@ def test_a_table_removes_only_versions_of_its_own(spark, tmp_path, monkeypatch):
 def test_days_are_replaced_one_by_one(spark, tmp_path):
     schema = "event_date DATE, n BIGINT"
     one, two, three = (date(2024, 1, day) for day in (1, 2, 3))
-    table = tables.DailyTable(spark, str(tmp_path), schema, cluster_by=["n"])
+    table = tables.DailyTable(spark, str(tmp_path), schema, sort_by=["n"])
     table.replace_days(frame(spark, [(one, 1), (two, 2), (two, 3), (three, 4)], schema))
     table.replace_days(frame(spark, [(two, 20)], schema))
     assert_rows(table.read(), [(one, 1), (two, 20), (three, 4)])
@@ -146,13 +146,13 @@ def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
     write_csv(tmp_path / "below" / "small one.csv", "a,b", "1,2")
     lines = exports.read_export_lines(small_splits, str(tmp_path))
     data = [(False, "row", 40), (False, HEADER, 40), (False, "", 40), (False, "1,2", 1)]
-    assert_rows(
-        lines.groupBy("is_header", "line_text").count(), [(True, HEADER, 1), (True, "a,b", 1), *data]
-    )
+    headers = [(True, HEADER, 1), (True, "a,b", 1)]
+    assert_rows(lines.groupBy("is_header", "line_text").count(), headers + data)
 
 
 def test_any_text_survives_a_csv_table(spark, tmp_path):
-    texts = ["a\r\nb", "\r", "\n", " a ", "\t", '"', '""', "a\\", '\\"', "#a", "null", "a,b", "\x00"]
+    texts = ["a\r\nb", "\r", "\n", " a ", "\t", '"', '""', "a\\", '\\"']
+    texts += ["#a", "null", "a,b", "\x00"]
     rows = [(text, text, 2**63 - 1, None, text, text, 0.1 + 0.2, -1, text) for text in texts]
     table = exports.csv_event_table(spark, tmp_path)
     table.replace(events_frame(spark, rows))

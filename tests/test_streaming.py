@@ -107,7 +107,8 @@ def test_all_live_outputs_survive_disorder(spark, feed, odd_dir, history, counts
     )
     stored = current_counts(history.read(), "events").withColumnRenamed("qualifier", "event_type")
     assert_matches_sql(stored, odd_dir, statement("live_counts_job"))
-    assert_matches_sql(last_count_messages(counts.read()), odd_dir, statement("live_count_messages"))
+    published = last_count_messages(counts.read())
+    assert_matches_sql(published, odd_dir, statement("live_count_messages"))
     assert_matches_sql(job.category_views(), odd_dir, statement("live_category_views"))
     assert_matches_sql(job.rejected.read(), odd_dir, REJECTED)
 
