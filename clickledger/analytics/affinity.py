@@ -155,8 +155,9 @@ def frequent_sets(
             .where(F.col("basket_count") >= needed)
         )
         found.append(frequent)
-        # A frequent set of one more product would have this many frequent subsets, and one more.
-        if frequent.count() <= len(found):
+        # A frequent set of n products needs n frequent subsets with one product less.
+        next_size = len(found) + 1
+        if frequent.count() < next_size:
             break
         candidates = _extensions(candidates.join(frequent, ["prefix", "product_id"]))
 

@@ -78,8 +78,13 @@ def funnel(events: DataFrame) -> DataFrame:
             F.count_if(F.col("last_cart") >= first_view).alias("carted_sessions"),
         )
     )
-    carts = timed(used.where(is_type(CART)).join(stages.select("brand", "buyer.*"), journey))
-    completed = carts.where(time.between(first_view, F.col("last_purchase")))
+    completed = (
+        timed(used.where(is_type(CART)))
+        .select(*journey, time)
+        .distinct()
+        .join(stages.select("brand", "buyer.*"), journey)
+        .where(time.between(first_view, F.col("last_purchase")))
+    )
     return (
         stages.unionByName(completed.select(journey).distinct(), allowMissingColumns=True)
         .groupBy("brand")

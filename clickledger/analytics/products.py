@@ -59,9 +59,10 @@ def attribute_purchases(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame
     Views and purchases are ordered together rather than joined, so no pairs of them are formed.
     """
     bought = materialize(events.where(is_type(PURCHASE)).select(*_PAIR).distinct())
+    # Grouping by the join's own columns would stop adaptive execution from splitting a hot pair.
     seconds = (
         timed(events.where(is_type(VIEW, PURCHASE)).join(bought, list(_PAIR), "left_semi"))
-        .groupBy(*_PAIR, "time_ms")
+        .groupBy(F.struct(*_PAIR).alias("pair"), "time_ms")
         .agg(
             F.count_if(is_type(VIEW)).alias("views"),
             F.count_if(is_type(PURCHASE)).alias("purchase_count"),
@@ -69,7 +70,7 @@ def attribute_purchases(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame
     )
     with_views = look_back(
         seconds,
-        keys=_PAIR,
+        keys=["pair"],
         position="time_ms",
         reach=reach_ms,
         block_length=reach_ms,
@@ -78,7 +79,7 @@ def attribute_purchases(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame
     )
     waited = (F.col("time_ms") - F.col("last_view_ms")) / SECOND_MS
     return with_views.where(F.col("purchase_count") > 0).select(
-        *_PAIR,
+        "pair.*",
         F.col("time_ms").alias("purchase_ms"),
         "purchase_count",
         "view_count",

@@ -30,7 +30,7 @@ from clickledger.streaming.brand_reports import IncrementalReport, ListedBrandRe
 from clickledger.streaming.conversion import CartConversion
 from clickledger.streaming.end_to_end import run_all
 from clickledger.streaming.event_clock import EventTimeCounts
-from clickledger.streaming.job import StreamJob
+from clickledger.streaming.job import MicroBatchJob, StreamJob
 from clickledger.streaming.landing import EventLanding
 from clickledger.streaming.live_counts import LiveCounts
 from clickledger.streaming.recent_activity import RecentActivity
@@ -219,6 +219,12 @@ def result(spark: SparkSession, job: str, folder: str) -> DataFrame:
     return read(make(spark, folder))
 
 
+def compact_job(spark: SparkSession, job: str, folder: str) -> None:
+    """Rewrite the tables of a stopped job, live-counts or one of `follow`, in few files."""
+    jobs = {name: make for name, (make, _) in FOLLOWERS.items() if issubclass(make, MicroBatchJob)}
+    _choose(jobs | {"live-counts": LiveCounts}, job)(spark, folder).compact()
+
+
 def _run(job: StreamJob, stream: DataFrame, once: bool) -> None:
     if once:
         job.catch_up(stream)
@@ -256,4 +262,5 @@ COMMANDS = (
     watch_exports,
     follow,
     result,
+    compact_job,
 )

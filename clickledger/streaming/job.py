@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickledger.sources.folders import Folder, Generations
+from clickledger.streaming.keyed_table import KeyedTable
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
@@ -61,6 +62,12 @@ class MicroBatchJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch. Spark repeats the last batch after a failure, so this is idempotent."""
 
+    def compact(self) -> None:
+        """Rewrite the job's keyed tables without superseded rows. The job must not be running."""
+        for table in vars(self).values():
+            if isinstance(table, KeyedTable):
+                table.compact()
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return writer.foreachBatch(self._handle)

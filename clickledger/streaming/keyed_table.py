@@ -99,7 +99,8 @@ class KeyedTable:
         if last is not None:
             settled = self._current(stored.where(F.col("batch_id") < last))
             settled = self._stamped(settled.withColumn("present", F.lit(True)), last - 1)
-            self._table.replace(settled.unionByName(stored.where(F.col("batch_id") == last)))
+            kept = settled.unionByName(stored.where(F.col("batch_id") == last))
+            self._table.replace(kept.hint("rebalance", "slot"))
 
     def _slot(self) -> Column:
         return (floor_to(self._time, self._slot_length) if self._time else F.lit(0)).alias("slot")

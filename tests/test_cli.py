@@ -51,6 +51,7 @@ def test_from_csv_files_through_both_topics(run):
     run("compact-history @history")
     assert_rows(run("show-history @history --output @out").drop("window_end_ms"), [(5, 2, 2, 1, 0)])
     run("follow recent-activity @counts @chart --once")
+    run("compact-job recent-activity @chart")
     chart = run("result recent-activity @chart --output @out")
     assert_rows(chart.drop("received_ms"), [(1, 5, 2, 2)])
 

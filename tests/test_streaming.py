@@ -100,6 +100,15 @@ def test_order_batching_and_retries_do_not_matter(spark, feed, odd_dir, job, res
     assert_matches_sql(getattr(finished, result)(), odd_dir, statement(name))
 
 
+def test_a_late_event_unites_two_visits_also_after_compaction(spark, feed):
+    job = UserVisits(spark, feed.job_folder)
+    for seconds in ([0, 5400, 20_000], [1800], [3600]):
+        feed.deliver([message(second, 0, payload(second, user_id=7)) for second in seconds])
+        lose_last_commit(job.catch_up(feed.stream()))
+        job.compact()
+    assert_rows(job.visits(), [(7, ms(0), ms(5400), 4, 0), (7, ms(20_000), ms(20_000), 1, 0)])
+
+
 def test_all_live_outputs_survive_disorder(spark, feed, odd_dir, history, counts):
     job = feed.in_disorder(
         lambda folder: LiveCounts(spark, folder, history, counts, show=False),
