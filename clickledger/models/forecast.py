@@ -18,6 +18,8 @@ from clickledger.session import materialize
 
 # An hour counts for at most this many times its series' median, so a promotion is not learned.
 SPIKE_FACTOR = 5
+# The level and its trend follow the last twelve weeks, which also keeps a wrong clock out of them.
+LEVEL_DAYS = 84
 # A trend needs this many days of history, and a weekday pattern two weeks.
 _TREND_DAYS = 21
 _WEEKDAY_DAYS = 14
@@ -59,7 +61,7 @@ def _day() -> Column:
 
 def _day_volume(past: DataFrame) -> Column:
     """The expected events of all series on the day of `hour`: a line times a weekday factor."""
-    daily = past.groupBy(_day().alias("day")).agg(*sums("volume"))
+    daily = past.where(_day() >= -LEVEL_DAYS).groupBy(_day().alias("day")).agg(*sums("volume"))
     every_day = explode_range(daily.agg(F.min("day").alias("first")), "day", "first", F.lit(-1))
     volume, day = F.zeroifnull("volume"), F.col("day")
     days, mean, middle, slope, *by_weekday = (

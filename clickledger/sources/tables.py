@@ -1,9 +1,10 @@
 """File tables that can be replaced while they are being read."""
 
+import secrets
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,16 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns).limit(0)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds `rows` to a folder, and nothing else.
+
+    Writes to a folder normally share one staging area, so a commit would also publish whatever
+    a crashed write left there. A new attempt id gives this write an area of its own.
+    """
+    attempt = secrets.randbelow(2**31 - 1) + 1
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 class _FileTable:
     """How the files of a table are written and read."""
 
@@ -50,8 +61,8 @@ class _FileTable:
         return rows.select(self.schema.names) if self.schema else rows
 
     def _write(self, rows: DataFrame, generation: Folder) -> None:
-        writer = (rows.to(self.schema) if self.schema else rows).write
-        writer.save(generation.path, self._format, "append", self._partition_by, **self._options)
+        writer = appending(rows.to(self.schema) if self.schema else rows)
+        writer.save(generation.path, self._format, partitionBy=self._partition_by, **self._options)
 
 
 class Table(_FileTable):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickledger.schema import MESSAGE_SCHEMA
 from clickledger.sources.folders import Folder
-from clickledger.sources.tables import no_rows
+from clickledger.sources.tables import appending, no_rows
 
 _HEADERS_TYPE = MESSAGE_SCHEMA["headers"].dataType
 
@@ -73,7 +73,7 @@ class FolderTopic(Topic):
 
     def store(self, messages: DataFrame) -> None:
         """Add messages that already have their partition, offset and arrival time."""
-        _with_headers(messages).to(MESSAGE_SCHEMA).write.parquet(self._folder.path, mode="append")
+        appending(_with_headers(messages).to(MESSAGE_SCHEMA)).parquet(self._folder.path)
 
 
 class KafkaTopic(Topic):

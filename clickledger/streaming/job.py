@@ -50,7 +50,11 @@ class StreamJob(ABC):
 
 
 class MicroBatchJob(StreamJob):
-    """A job that merges each batch into its tables itself."""
+    """A job that merges each batch into its tables itself.
+
+    Its results can be read while it runs. Where a reader takes `since_ms`, that leaves out what
+    ended earlier without opening its files.
+    """
 
     output_mode = "append"
 

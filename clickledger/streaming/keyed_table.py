@@ -6,7 +6,7 @@ does not depend on the age of the stream, and a row may come however late.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.times import HOUR_MS, floor_to
 from clickledger.session import cached
-from clickledger.sources.tables import Table
+from clickledger.sources.tables import Table, no_rows
 
 _BOOKKEEPING = ("batch_id", "present", "slot")
 
@@ -41,9 +41,9 @@ class KeyedTable:
         self._time = time
         self._slot_length = slot_length
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._table.read())
+    def read(self, start: int | None = None) -> DataFrame:
+        """The current rows, or those from the time `start` on, which leaves older files unread."""
+        return self._current(self._table.read() if start is None else self._stored_from(start))
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -64,20 +64,19 @@ class KeyedTable:
     def near(self, rows: DataFrame, batch_id: int, reach: int = 0) -> DataFrame:
         """The slots within `reach` of the times in `rows`, as they were before this batch."""
         if self.is_new():
-            return self._before(batch_id, [])
+            return self._no_rows()
         touched = [row.slot for row in rows.select(self._slot()).distinct().collect()]
         margin = math.ceil(reach / self._slot_length) * self._slot_length
         steps = range(-margin, margin + 1, self._slot_length)
-        return self._before(batch_id, {slot + step for slot in touched for step in steps})
+        slots = {slot + step for slot in touched for step in steps}
+        return self._before(batch_id, self._table.read_partitions(slots))
 
     def since(self, rows: DataFrame, earliest: Column, batch_id: int) -> DataFrame:
         """The rows from the least `earliest` of `rows` onwards, as they were before this batch."""
         start = None if self.is_new() else rows.agg(F.min(earliest)).first()[0]
         if start is None:
-            return self._before(batch_id, [])
-        slots = map(int, self._table.partitions())
-        later = [slot for slot in slots if slot + self._slot_length > start]
-        return self._before(batch_id, later).where(F.col(self._time) >= start)
+            return self._no_rows()
+        return self._before(batch_id, self._stored_from(start))
 
     def totals_with(self, partial: DataFrame, batch_id: int, merge: Sequence[Column]) -> DataFrame:
         """All rows of the times in `partial`, with `partial` merged into what was stored."""
@@ -108,8 +107,15 @@ class KeyedTable:
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select("*", F.lit(batch_id).alias("batch_id"), self._slot())
 
-    def _before(self, batch_id: int, slots: Iterable[int]) -> DataFrame:
-        stored = self._table.read_partitions(slots)
+    def _no_rows(self) -> DataFrame:
+        return no_rows(self._table.spark, self._table.schema).select(self._columns)
+
+    def _stored_from(self, start: int) -> DataFrame:
+        slots = map(int, self._table.partitions())
+        later = [slot for slot in slots if slot + self._slot_length > start]
+        return self._table.read_partitions(later).where(F.col(self._time) >= start)
+
+    def _before(self, batch_id: int, stored: DataFrame) -> DataFrame:
         return self._current(stored.where(F.col("batch_id") < batch_id))
 
     def _current(self, stored: DataFrame) -> DataFrame:

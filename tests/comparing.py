@@ -39,16 +39,17 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     expected = connection.sql(statement)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_rows(result, expected.fetchall())
+    assert_rows(result, expected.fetchall(), f" on {data_dir}")
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame, expected: Iterable[tuple], where: str = "") -> None:
     """The result has these rows in any order. Floats may differ by summation order."""
     got = sorted(map(tuple, result.collect()), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     differences = [(a, b) for a, b in zip(got, wanted, strict=False) if not _same_row(a, b)]
-    assert not differences[:3], f"got, wanted: {differences[:3]}"
-    assert len(got) == len(wanted), f"unmatched: {(got[len(wanted) :] or wanted[len(got) :])[:3]}"
+    assert not differences[:3], f"got, wanted{where}: {differences[:3]}"
+    unmatched = got[len(wanted) :] + wanted[len(got) :]
+    assert not unmatched[:3], f"{len(got)} rows instead of {len(wanted)}{where}: {unmatched[:3]}"
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -26,6 +26,7 @@ _BAD_TIMES = [
     "２０２４-01-01 00:00:00 UTC",
 ]
 _FAR_TIMES = ["1969-12-31 23:59:59 UTC", "1970-01-01 00:00:00 UTC", "2024-02-29 12:00:00 UTC"]
+_FAR_TIMES += ["1000-01-01 00:00:00 UTC", "1582-10-10 00:00:00 UTC", "9999-12-31 23:59:59 UTC"]
 _DAYS = [0, 1, 6, 7, 8, 14, 27, 28, 62, 63, 70]
 _SECONDS = [0, 0, 1, 2, 59, 60, 119, 120, 1199, 1200, 1800, 1801, 3600, 3602, DAY - 1]
 _TYPES = ["view"] * 8 + ["cart"] * 4 + ["purchase"] * 3 + [None, "", "VIEW", "cart ", "😀", "ﬁ"]

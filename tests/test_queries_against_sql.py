@@ -1,9 +1,12 @@
 """Every query with an exact result equals its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clickledger.portable_sql import load_sql, sql_names
 from clickledger.registry import QUERIES
+from clickledger.session import scratch_space
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -15,13 +18,17 @@ UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPanda
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("data", ["odd_dir", "shop_dir", "empty_dir"])
-def test_query_equals_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, STATEMENTS[name])
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_query_equals_its_statement(spark, name, odd_dir, shop_dir, empty_dir):
+    def compare(data_dir):
+        with scratch_space(spark):
+            result = QUERIES[name](spark.newSession(), data_dir)
+            assert_matches_sql(result, data_dir, STATEMENTS[name])
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    # Such small inputs leave most cores idle, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [odd_dir, shop_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))

@@ -43,6 +43,14 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [(5,)])
 
 
+def test_an_append_does_not_publish_what_a_crashed_one_staged(spark, tmp_path):
+    table = tables.Table(spark, tmp_path)
+    table.append(spark.range(1))
+    spark.range(7, 8).write.parquet(f"{table.location()}/_temporary/0/task_20240101_0001_m_000000")
+    table.append(spark.range(1, 2))
+    assert_rows(table.read(), [(0,), (1,)])
+
+
 def test_a_table_removes_only_versions_of_its_own(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "KEPT_GENERATIONS", 2)
     (tmp_path / "notes.txt").write_text("not part of the table")

@@ -231,6 +231,7 @@ def test_a_keyed_table_reads_back_only_nearby_slots_and_compacts_safely(spark, t
     table.upsert(rows((5, 3)), 2)
     table.compact()
     assert_rows(table.read(), [(-5, 1), (5, 3), (15, 1), (95, 1)])
+    assert_rows(table.read(start=16), [(95, 1)])
     nearby = table.near(rows((7, 0)), batch_id=2)
     assert_rows(nearby, [(5, 2)])
     assert all("/slot=0/" in file for file in nearby.inputFiles())
