@@ -18,7 +18,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command, output = arguments.pop("command"), arguments.pop("output", None)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("clickledger").setLevel(logging.INFO)
     spark = build_session()
+    spark.sparkContext.setLogLevel(arguments.pop("log_level"))
     with scratch_space(spark):
         result = command(spark, **arguments)
         if result is not None:
@@ -28,6 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """A parameter without a default is a positional argument; any other is an option."""
     parser = argparse.ArgumentParser("clickledger", description="Shop event analytics on Spark.")
+    parser.add_argument("--log-level", default="ERROR", help="of Spark; default: %(default)s")
     subcommands = parser.add_subparsers(metavar="COMMAND", required=True)
     for command in COMMANDS:
         text = inspect.getdoc(command)

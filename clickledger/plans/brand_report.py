@@ -9,7 +9,7 @@ from clickledger.functions.events import is_type, sum_if
 from clickledger.functions.text import empty_if_null, is_filled
 from clickledger.operators.counting import count_by_brand, ranked_brands
 from clickledger.schema import COUNT_COLUMNS, LEADERBOARD_SIZE, REPORT_FAMILY, SHOP_TYPES
-from clickledger.session import cached
+from clickledger.session import materialize
 from clickledger.sources.cells import CellTable, count_cells, current_counts
 from clickledger.sources.exports import read_events_csv
 
@@ -30,13 +30,13 @@ def refresh_report(
     Returns the number of counted events that had no brand to be stored under.
     """
     events = read_events_csv(spark, csv_path, multiline)
-    with cached(count_by_brand(events)) as counts:
-        report.replace(report_cells(counts))
-        if show:
-            events.printSchema()
-            for column in COUNT_COLUMNS:
-                ranked_brands(counts, column).show(LEADERBOARD_SIZE)
-        return _count_unbranded(counts)
+    counts = materialize(count_by_brand(events))
+    report.replace(report_cells(counts))
+    if show:
+        events.printSchema()
+        for column in COUNT_COLUMNS:
+            ranked_brands(counts, column).show(LEADERBOARD_SIZE)
+    return _count_unbranded(counts)
 
 
 def refresh_column(events: DataFrame, report: CellTable, event_type: str) -> int:
@@ -47,9 +47,9 @@ def refresh_column(events: DataFrame, report: CellTable, event_type: str) -> int
     """
     if event_type not in SHOP_TYPES:
         raise ValueError(f"The report has no column for {event_type!r}")
-    with cached(count_by_brand(events.where(is_type(event_type)))) as counts:
-        report.upsert(report_cells(counts))
-        return _count_unbranded(counts)
+    counts = materialize(count_by_brand(events.where(is_type(event_type))))
+    report.upsert(report_cells(counts))
+    return _count_unbranded(counts)
 
 
 def report_cells(counts: DataFrame) -> DataFrame:
@@ -86,6 +86,6 @@ def report_series(report: DataFrame) -> DataFrame:
 def _count_unbranded(counts: DataFrame) -> int:
     total = sum(F.col(name) for name in COUNT_COLUMNS)
     unbranded = counts.agg(sum_if(empty_if_null("brand") == "", total)).first()[0]
-    if unbranded:
-        logger.warning("%d counted events had no brand and are not in the report", unbranded)
+    level = logging.WARNING if unbranded else logging.INFO
+    logger.log(level, "%d counted events had no brand and are not in the report", unbranded)
     return unbranded
