@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions import evaluated_once
 from clickledger.functions.events import parsed_numbers
-from clickledger.functions.text import csv_fields, empty_if_null, is_filled, null_if_empty
+from clickledger.functions.text import csv_fields, empty_if_null, is_filled
 from clickledger.functions.times import event_time_ms
 from clickledger.operators.messages import keyless
 from clickledger.schema import EVENT_COLUMNS, SHOP_TYPES
@@ -13,9 +13,9 @@ from clickledger.schema import EVENT_COLUMNS, SHOP_TYPES
 
 def fields_by_position(lines: DataFrame) -> DataFrame:
     """The nine event columns of each data line as text; null where empty or missing."""
-    return _with_fields(lines.where(_is_data())).select(
-        [null_if_empty(_field(name)).alias(name) for name in EVENT_COLUMNS]
-    )
+    schema = ", ".join(f"{name} STRING" for name in EVENT_COLUMNS)
+    record = evaluated_once(F.from_csv("line_text", schema, {"escape": '"'}))
+    return lines.where(_is_data()).select(record.alias("record")).select("record.*")
 
 
 def events_by_position(lines: DataFrame) -> DataFrame:
