@@ -12,7 +12,12 @@ from clickledger.functions.text import is_filled
 from clickledger.operators.counting import having
 from clickledger.operators.fan_out import shared_groups, shared_small_groups
 from clickledger.operators.ordered import top_k
-from clickledger.operators.skew import split_huge_keys
+from clickledger.operators.skew import (
+    BROADCAST_ROWS,
+    broadcast_if_small,
+    lookup_table,
+    split_huge_keys,
+)
 from clickledger.schema import CART, PURCHASE, VIEW
 from clickledger.session import materialize, shuffle_partitions
 
@@ -27,7 +32,7 @@ def purchase_pairs(events: DataFrame) -> DataFrame:
     """The pairs of products bought in one session, and their `lift` over chance."""
     baskets = session_products(events, PURCHASE)
     all_baskets = baskets.agg(F.count_distinct("user_session")).scalar()
-    per_product = materialize(baskets.groupBy("product_id").count())
+    per_product = lookup_table(baskets.groupBy("product_id").count())
     pairs = shared_groups(baskets, "user_session", "product_id")
     lift = (F.col("pair_baskets") / F.col("baskets_a")) * (all_baskets / F.col("baskets_b"))
     return (
@@ -49,7 +54,7 @@ def similar_products(
     amount per view. Longer sessions count in full, by way of `_with_long_sessions`.
     """
     views = session_products(events, VIEW)
-    reach = materialize(
+    reach = lookup_table(
         views.groupBy("product_id")
         .agg(F.count("*").alias("sessions"))
         .where(F.col("sessions") >= min_shared)
@@ -95,18 +100,18 @@ def _with_long_sessions(
         .agg(signature.alias("class"), F.count("*").alias("long_sessions"))
         .join(reach, "product_id")
     )
-    class_views = long_views.join(products, "product_id").select("user_session", "class").distinct()
+    classes = broadcast_if_small(products.select("product_id", "class"))
+    class_views = long_views.join(classes, "product_id").select("user_session", "class").distinct()
     overlaps = materialize(
         _both_ways(shared_groups(materialize(class_views), "user_session", "class"))
         .union(products.select("class", "class", "long_sessions").distinct())
         .toDF("class_a", "class_b", "overlap")
     )
-    classes = products.select("product_id", "class")
     side_a, side_b = classes.toDF("item_a", "class_a"), classes.toDF("item_b", "class_b")
     completed = (
         short_pairs.join(side_a, "item_a", "left")
         .join(side_b, "item_b", "left")
-        .join(overlaps, ["class_a", "class_b"], "left")
+        .join(broadcast_if_small(overlaps), ["class_a", "class_b"], "left")
         .select("item_a", "item_b", (F.col("shared") + F.zeroifnull("overlap")).alias("shared"))
     )
 
@@ -156,9 +161,11 @@ def frequent_sets(
         )
         found.append(frequent)
         # A frequent set of n products needs n frequent subsets with one product less.
-        next_size = len(found) + 1
-        if frequent.count() < next_size:
+        count, next_size = frequent.count(), len(found) + 1
+        if count < next_size:
             break
+        if count * next_size <= BROADCAST_ROWS:
+            frequent = F.broadcast(frequent)
         candidates = _extensions(candidates.join(frequent, ["prefix", "product_id"]))
 
     product_ids = F.sort_array(F.array_append("prefix", F.col("product_id")))

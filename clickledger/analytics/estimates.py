@@ -16,6 +16,7 @@ from clickledger.functions.sketches import (
 from clickledger.functions.text import is_filled
 from clickledger.functions.times import utc_date, week_start
 from clickledger.operators.counting import having, timed
+from clickledger.operators.skew import broadcast_if_small
 from clickledger.schema import SHOP_TYPES
 from clickledger.session import materialize
 from clickledger.sources.tables import DailyTable
@@ -98,7 +99,7 @@ def audience_overlap(events: DataFrame, listed: DataFrame) -> DataFrame:
     The log is scanned once into a sketch per brand; only the sketches are paired.
     """
     # The list itself, with no user, gives a brand without visitors an empty sketch.
-    visits = events.join(listed, "brand").select(*listed.columns, "user_id")
+    visits = events.join(broadcast_if_small(listed), "brand").select(*listed.columns, "user_id")
     audiences = materialize(
         visits.unionByName(listed, allowMissingColumns=True)
         .groupBy("list_position", "brand")

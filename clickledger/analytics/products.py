@@ -8,6 +8,7 @@ from clickledger.functions.numbers import usable_price
 from clickledger.functions.times import DAY_MS, SECOND_MS, WEEK_MS
 from clickledger.operators.counting import having, timed
 from clickledger.operators.ordered import look_back, with_previous
+from clickledger.operators.skew import fits_broadcast
 from clickledger.schema import CART, PURCHASE, VIEW
 from clickledger.session import materialize
 
@@ -59,10 +60,13 @@ def attribute_purchases(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame
     Views and purchases are ordered together rather than joined, so no pairs of them are formed.
     """
     bought = materialize(events.where(is_type(PURCHASE)).select(*_PAIR).distinct())
-    # Grouping by the join's own columns would stop adaptive execution from splitting a hot pair.
+    relevant = having(events, *_PAIR).where(is_type(VIEW, PURCHASE))
+    if fits_broadcast(bought):
+        # Most views lead to no purchase, and this drops them before any shuffle.
+        relevant = relevant.join(F.broadcast(bought), list(_PAIR), "left_semi")
     seconds = (
-        timed(events.where(is_type(VIEW, PURCHASE)).join(bought, list(_PAIR), "left_semi"))
-        .groupBy(F.struct(*_PAIR).alias("pair"), "time_ms")
+        timed(relevant)
+        .groupBy(*_PAIR, "time_ms")
         .agg(
             F.count_if(is_type(VIEW)).alias("views"),
             F.count_if(is_type(PURCHASE)).alias("purchase_count"),
@@ -70,7 +74,7 @@ def attribute_purchases(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame
     )
     with_views = look_back(
         seconds,
-        keys=["pair"],
+        keys=_PAIR,
         position="time_ms",
         reach=reach_ms,
         block_length=reach_ms,
@@ -79,7 +83,7 @@ def attribute_purchases(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame
     )
     waited = (F.col("time_ms") - F.col("last_view_ms")) / SECOND_MS
     return with_views.where(F.col("purchase_count") > 0).select(
-        "pair.*",
+        *_PAIR,
         F.col("time_ms").alias("purchase_ms"),
         "purchase_count",
         "view_count",

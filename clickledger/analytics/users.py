@@ -11,6 +11,7 @@ from clickledger.functions.times import HOUR_MS, MINUTE_MS, utc_date, week_start
 from clickledger.operators.counting import having, timed
 from clickledger.operators.graphs import connected_components
 from clickledger.operators.ordered import exact_quantiles, look_back
+from clickledger.operators.skew import lookup_table
 from clickledger.schema import CART, PURCHASE, SHOP_TYPES, VIEW
 from clickledger.session import materialize
 
@@ -123,7 +124,7 @@ def find_crawlers(events: DataFrame, min_peak: int = 20, within_ms: int = MINUTE
     )
     views = materialize(
         shopping.where(is_type(VIEW))
-        .join(materialize(suspects.select("user_id")), "user_id", "left_semi")
+        .join(lookup_table(suspects.select("user_id")), "user_id", "left_semi")
         .select("user_id", "time_ms", "product_id", "user_session")
     )
     bursts = look_back(
@@ -146,7 +147,7 @@ def link_identities(events: DataFrame) -> DataFrame:
     """Group the user ids that share sessions, directly or through others, under the smallest."""
     users = having(events, "user_id")
     in_sessions = users.where(is_filled("user_session"))
-    shared = materialize(
+    shared = lookup_table(
         in_sessions.groupBy("user_session")
         .agg(F.min("user_id").alias("smallest"), F.max("user_id").alias("largest"))
         .where(F.col("smallest") < F.col("largest"))
@@ -154,7 +155,7 @@ def link_identities(events: DataFrame) -> DataFrame:
     # Linking each id to its session's smallest connects as much as linking all pairs would.
     links = in_sessions.join(shared, "user_session").select("user_id", "smallest")
     roots = connected_components(links.toDF("a", "b")).toDF("user_id", "visitor_id")
-    sizes = materialize(roots.groupBy("visitor_id").agg((F.count("*") + 1).alias("group_size")))
+    sizes = lookup_table(roots.groupBy("visitor_id").agg((F.count("*") + 1).alias("group_size")))
     return (
         users.select("user_id", F.col("user_id").alias("visitor_id"))
         .unionByName(roots)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.numbers import usable_price
 from clickledger.functions.text import null_if_empty, top_category
 from clickledger.operators.counting import having
+from clickledger.operators.skew import broadcast_if_small, lookup_table
 from clickledger.session import materialize
 
 # Per kind of context, how many products it takes to outweigh the overall shares of categories.
@@ -23,8 +24,8 @@ def infer_categories(events: DataFrame) -> DataFrame:
     events = having(events, "product_id")
     products = materialize(known_categories(events))
     sizes = materialize(_per_category(products).withColumnRenamed("products", "category_size"))
-    contexts = materialize(_contexts(events).join(products, "product_id"))
-    company = materialize(_per_category(contexts, "context"))
+    contexts = materialize(_contexts(events).join(broadcast_if_small(products), "product_id"))
+    company = lookup_table(_per_category(contexts, "context"))
 
     own = F.col("known_category").eqNullSafe(F.col("category")).cast("int")
     all_known = sizes.agg(F.sum("category_size")).scalar()
@@ -33,7 +34,7 @@ def infer_categories(events: DataFrame) -> DataFrame:
     evidence = (
         contexts.join(company, "context")
         .where(F.col("products") > own)
-        .join(sizes, "category")
+        .join(broadcast_if_small(sizes), "category")
         .select(
             "product_id",
             "category",

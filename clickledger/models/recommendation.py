@@ -19,6 +19,7 @@ from clickledger.functions.times import midnight_ms
 from clickledger.operators.counting import having, timed
 from clickledger.operators.fan_out import explode_range
 from clickledger.operators.ordered import top_k, with_running_sum
+from clickledger.operators.skew import broadcast_if_small, lookup_table
 from clickledger.schema import SHOP_TYPES
 from clickledger.session import materialize
 
@@ -35,8 +36,8 @@ def recommend(events: DataFrame, cutoff: date | None = None, places: int = 10) -
             F.count("*").alias("users"), F.max("category_id").alias("category_id")
         )
     )
-    known = interests.drop("category_id").join(products, "product_id")
-    candidates = _candidates(_tastes(known), materialize(_shelves(products)), places)
+    known = interests.drop("category_id").join(broadcast_if_small(products), "product_id")
+    candidates = _candidates(_tastes(known), lookup_table(_shelves(products)), places)
     new = (
         candidates.groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))
@@ -112,7 +113,7 @@ def _shelves(products: DataFrame) -> DataFrame:
     ranked = with_running_sum(
         shelved, "one", keys=["shelf"], position=position, then_by=["product_id"], block_length=1
     )
-    totals = materialize(shelved.groupBy("shelf").agg(F.sum("users").alias("shelf_users")))
+    totals = lookup_table(shelved.groupBy("shelf").agg(F.sum("users").alias("shelf_users")))
     return ranked.join(totals, "shelf").select(
         "shelf",
         F.col("running").alias("rank"),

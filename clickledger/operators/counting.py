@@ -7,6 +7,7 @@ from clickledger.functions import ColumnOrName, evaluated_once
 from clickledger.functions.events import is_type, type_counts
 from clickledger.functions.text import has_text, top_category
 from clickledger.functions.times import event_time_ms
+from clickledger.operators.skew import broadcast_if_small
 from clickledger.schema import SHOP_TYPES, VIEW
 
 
@@ -25,8 +26,8 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def for_brands(events: DataFrame, listed: DataFrame) -> DataFrame:
-    """The events whose brand is listed. Spark broadcasts the list if its size allows."""
-    return events.join(listed, "brand", "left_semi").select(events.columns)
+    """The events whose brand is listed."""
+    return events.join(broadcast_if_small(listed), "brand", "left_semi").select(events.columns)
 
 
 def count_event_types(events: DataFrame, *by: ColumnOrName) -> DataFrame:

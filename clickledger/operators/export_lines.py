@@ -8,6 +8,7 @@ from clickledger.functions.events import parsed_numbers
 from clickledger.functions.text import csv_fields, empty_if_null, is_filled
 from clickledger.functions.times import event_time_ms
 from clickledger.operators.messages import keyless
+from clickledger.operators.skew import lookup_table
 from clickledger.schema import EVENT_COLUMNS, SHOP_TYPES
 
 
@@ -30,7 +31,7 @@ def messages_by_header(lines: DataFrame) -> DataFrame:
     empty or repeated name, gives nothing. The header `file_id` tells where a message came from.
     """
     names = F.col("names")
-    usable_headers = (
+    usable_headers = lookup_table(
         lines.where("is_header")
         .select("file_id", csv_fields("line_text").alias("names"))
         .where(~F.array_contains(names, "") & (F.array_distinct(names) == names))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions import ColumnOrName, as_column
-from clickledger.operators.skew import split_huge_keys
-from clickledger.session import materialize, shuffle_partitions
+from clickledger.operators.skew import lookup_table, split_huge_keys
+from clickledger.session import shuffle_partitions
 
 
 def explode_range(
@@ -55,7 +55,7 @@ def _pairs_in_groups(members: DataFrame, group: str, item: str) -> DataFrame:
 
 
 def _pairs_in_tiles(members: DataFrame, group: str, item: str, tile: int) -> DataFrame:
-    tiles = materialize(members.groupBy(group).agg(F.ceil(F.count("*") / tile).alias("tiles")))
+    tiles = lookup_table(members.groupBy(group).agg(F.ceil(F.count("*") / tile).alias("tiles")))
     copies = members.join(tiles, group).select(
         group,
         F.pmod(F.xxhash64(item), F.col("tiles")),

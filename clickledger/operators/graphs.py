@@ -1,18 +1,19 @@
 """Iterative graph computations as joins and aggregates, with lineage cut by written tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickledger.operators.skew import BROADCAST_ROWS
 from clickledger.session import cached, materialize, shuffle_partitions
 
-# A node with its value takes well under 100 bytes in a broadcast hash table.
-BROADCAST_NODES = 500_000
 EDGES_PER_SHARD = 100_000
 _EDGES_PER_TASK = 40_000
 _STEPS_PER_CUT = 7
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, broadcast_edges: int = BROADCAST_ROWS) -> DataFrame:
     """Map each linked `node` to its `root`, the smallest node of its component.
 
     `links` has the columns `a` and `b`. Roots themselves have no row. This is the alternating
@@ -21,23 +22,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")]
     edges = materialize(links.where(F.col("a") != F.col("b")).select(ends).distinct())
+    # The smaller side of each join has at most a row per edge. Stored, it lets hubs be split.
+    as_side = F.broadcast if edges.count() <= broadcast_edges else materialize
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges, as_side), as_side))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, as_side: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Move each edge's lower end on to that end's own smallest neighbour."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    moved = edges.join(materialize(lowest), "root", "left")
+    moved = edges.join(as_side(lowest), "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, as_side: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connect each node and all its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     upper = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(materialize(lowest), "node")
+    moved = edges.join(as_side(lowest), "node")
     return moved.select(upper.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
@@ -54,7 +57,7 @@ def iterate_linear(
     nodes: DataFrame,
     edges: DataFrame,
     steps: int,
-    broadcast_nodes: int = BROADCAST_NODES,
+    broadcast_nodes: int = BROADCAST_ROWS,
     edges_per_shard: int = EDGES_PER_SHARD,
 ) -> DataFrame:
     """Repeat `value[target] = constant[target] + sum(weight * value[source])` for `steps` steps.

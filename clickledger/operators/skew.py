@@ -1,4 +1,4 @@
-"""Separate routes for ordinary keys and for the few that are too large for one task."""
+"""Joins and routes that keep the rows of one key from piling up in one task."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,31 @@ from clickledger.session import materialize
 
 HUGE_KEY_ROWS = 20_000
 
+# What may be broadcast: a measured size, or a number of rows that hold only a few numbers each.
+BROADCAST_BYTES = 32 << 20
+BROADCAST_ROWS = 500_000
+_ROW_OVERHEAD_BYTES = 48
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are small enough to send to every executor. They are read to find out."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored frame as the smaller side of a join.
+
+    If it fits, it is broadcast, and the other side is not shuffled whatever its skew. If not,
+    both sides are shuffled afresh, which adaptive execution needs in order to split a hot key.
+    """
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store `rows`, then `broadcast_if_small`. The result is meant for joins only."""
+    return broadcast_if_small(materialize(rows))
+
 
 def split_huge_keys(
     rows: DataFrame, key: str, limit: int = HUGE_KEY_ROWS
@@ -14,9 +39,15 @@ def split_huge_keys(
     """The rows of keys with at most `limit` rows, and those of larger keys if there are any.
 
     This costs a count over one column. It lets ordinary keys take the cheapest plan, while only
-    the huge ones pay for a plan that divides them.
+    the huge ones pay for a plan that divides them. Keys are counted by hash, so now and then an
+    ordinary key may go along with the huge ones.
     """
-    huge = materialize(rows.groupBy(key).count().where(F.col("count") > limit))
-    if huge.isEmpty():
+    hashed = F.xxhash64(key)
+    huge = materialize(rows.groupBy(hashed.alias("_hash")).count().where(F.col("count") > limit))
+    huge_keys = huge.count()
+    if huge_keys == 0:
         return rows, None
-    return rows.join(huge, key, "left_anti"), rows.join(huge, key, "left_semi")
+    if huge_keys <= BROADCAST_ROWS:
+        huge = F.broadcast(huge)
+    is_huge = hashed == F.col("_hash")
+    return rows.join(huge, is_huge, "left_anti"), rows.join(huge, is_huge, "left_semi")

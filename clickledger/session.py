@@ -73,12 +73,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a table in the shared folder that outlives any executor.
-
-    Besides cutting lineage, this prepares the small side of a join. Spark sees the table's real
-    size and broadcasts it only below its threshold. Above it, both sides are shuffled afresh,
-    which is what adaptive execution needs in order to split a hot key.
-    """
+    """Compute `rows` once and cut their lineage, with a table that outlives any executor."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)

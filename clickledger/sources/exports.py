@@ -51,8 +51,10 @@ def read_checked_events_csv(spark: SparkSession, path: str, multiline: bool = Fa
     malformed = F.col(_RAGGED).isNotNull()
     for name, number in numbers.items():
         malformed |= F.col(name).isNotNull() & number.isNull()
+    # A parser that skips unused fields could not tell how many a line has.
+    reader = spark.read.option("columnPruning", False)
     return (
-        _read_text_fields(spark.read, current_files(spark, path), multiline)
+        _read_text_fields(reader, current_files(spark, path), multiline)
         .withColumns(
             {"source_file": F.col("_metadata.file_path"), "malformed": malformed, **numbers}
         )

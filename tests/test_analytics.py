@@ -5,6 +5,7 @@ import random
 import pytest
 
 from clickledger.analytics import affinity, queries
+from clickledger.operators import skew
 from clickledger.portable_sql import load_sql
 from clickledger.sources.dataset import ShopData
 from tests import brute_force
@@ -64,6 +65,17 @@ def test_similar_products_do_not_depend_on_which_sessions_are_long(spark, shop_d
     assert_matches_sql(result, shop_dir, ALSO_VIEWED)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.purchase_last_view, queries.crawler_users, queries.bought_together]
+)
+def test_results_hold_when_no_side_is_small_enough_to_broadcast(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    statement = load_sql("clickledger.analytics", query.__name__)
+    assert_matches_sql(query(shuffling, odd_dir), odd_dir, statement)
+
+
 def test_brands_come_most_viewed_first(spark, shop_dir):
     for query in (queries.brand_event_counts, queries.views_per_brand):
         views = [row.view_count for row in query(spark, shop_dir).collect()]

@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.operators import fan_out, graphs, journeys, ordered, spans
+from clickledger.operators import fan_out, graphs, journeys, ordered, skew, spans
 from clickledger.sources.dataset import ShopData
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -120,6 +120,14 @@ def test_starts_and_moves_do_not_depend_on_which_sessions_are_huge(spark, odd_di
         assert_rows(result(huge_session=12), result(huge_session=10_000).collect())
 
 
+def test_only_a_side_of_measured_size_is_broadcast(spark):
+    few_but_wide = spark.range(40).select(F.repeat(F.lit("x"), 1 << 20))
+    assert skew.fits_broadcast(spark.range(0))
+    assert skew.fits_broadcast(spark.range(1000))
+    assert not skew.fits_broadcast(spark.range(1_000_000))
+    assert skew.broadcast_if_small(few_but_wide) is few_but_wide
+
+
 def test_a_long_range_is_spread_over_tasks(spark):
     ends = frame(spark, [(-3, 96), (5, 5), (2, 1), (None, 4)], "first long, last long")
     exploded = fan_out.explode_range(ends, "n", "first", "last", chunk=7)
@@ -135,12 +143,13 @@ def test_tiles_count_each_pair_once(spark):
     assert_rows(shared, [(*pair, count) for pair, count in pairs.items()])
 
 
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
+@pytest.mark.parametrize("broadcast_edges", [0, 1000], ids=["shuffled", "broadcast"])
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark, broadcast_edges):
     chain = random.Random(1).sample(range(-50, 50), 100)
     links = [*itertools.pairwise(chain), *[(500, n) for n in range(400, 600)]]
     links += [(701, 702), (702, 703), (703, 701), (702, 701), (900, 900)]
     roots = brute_force.components(links)
-    found = graphs.connected_components(frame(spark, links, "a long, b long"))
+    found = graphs.connected_components(frame(spark, links, "a long, b long"), broadcast_edges)
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 

@@ -7,7 +7,7 @@ import pytest
 from clickledger.portable_sql import load_sql, sql_names
 from clickledger.registry import QUERIES
 from clickledger.session import scratch_space
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, sql_rows
 
 STATEMENTS = {
     name: load_sql(package, name)
@@ -26,6 +26,7 @@ def test_query_equals_its_statement(spark, name, odd_dir, shop_dir, empty_dir):
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
+    assert sql_rows(odd_dir, STATEMENTS[name])
     # Such small inputs leave most cores idle, so the three run side by side.
     with ThreadPoolExecutor() as pool:
         list(pool.map(compare, [odd_dir, shop_dir, empty_dir]))

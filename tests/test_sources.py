@@ -135,8 +135,10 @@ def test_csv_fields_bind_by_position_and_faults_are_marked(spark, tmp_path):
         "t,cart",
         "t,cart,1,2,c,b,3,4,s,surplus",
     )
+    events = exports.read_checked_events_csv(spark, folder)
+    assert events.where("malformed").count() == 3
     assert_rows(
-        exports.read_checked_events_csv(spark, folder).drop("source_file"),
+        events.drop("source_file"),
         [
             ("t", "view", 1, 2**63 - 1, "a,b", 'say "hi"', 100.0, -3, " s ", False),
             ("t", "cart", None, None, None, "b", None, 3, "s", True),
