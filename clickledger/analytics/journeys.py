@@ -1,7 +1,5 @@
 """Where browsing leads, by following shoppers' moves from one event to the next."""
 
-import random
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +33,13 @@ def rank_products(events: DataFrame, iterations: int = 20, damping: float = 0.85
     total, dead_ends = products.agg(F.count("*"), F.count_if(F.isnull("moves_out"))).first()
     even = 1 / max(total, 1)
 
-    pool = F.lit(_unused_id(products.select("node"))).cast("long")
+    pool = F.lit(_unused_id(products))
     along_moves = moves.join(products, source == F.col("node")).select(
         source, target, (damping * F.col("count") / F.col("moves_out")).alias("weight")
     )
-    from_pool = products.select(pool, "node", F.lit(damping * even))
-    into_products = along_moves.union(from_pool)
+    from_pool = products.select(pool, "node", F.lit(damping * even)).toDF(*along_moves.columns)
+    into_products = along_moves.unionByName(from_pool)
+    # Whatever flows into a dead end also flows into the pool.
     into_pool = (
         into_products.join(products.where(F.isnull("moves_out")), target == F.col("node"))
         .groupBy(source, pool.alias("target"))
@@ -58,9 +57,11 @@ def rank_products(events: DataFrame, iterations: int = 20, damping: float = 0.85
 
 
 def _unused_id(ids: DataFrame) -> int:
-    """A 64-bit number that is not in the column `node`."""
-    unused = random.getrandbits(63)
-    return unused if ids.where(F.col("node") == unused).isEmpty() else _unused_id(ids)
+    """The largest 64-bit number that is not in the column `node`."""
+    unused = 2**63 - 1
+    while not ids.where(F.col("node") == unused).isEmpty():
+        unused -= 1
+    return unused
 
 
 def purchase_probability(events: DataFrame, max_moves: int = 20) -> DataFrame:

@@ -18,8 +18,11 @@ from clickledger.session import materialize
 
 # An hour counts for at most this many times its series' median, so a promotion is not learned.
 SPIKE_FACTOR = 5
-# The level and its trend follow the last twelve weeks, which also keeps a wrong clock out of them.
-LEVEL_DAYS = 84
+# A day this far above its weekday's median counts as that median. The allowance is for chance.
+SALE_DAY_FACTOR = 1.25
+_SALE_DAY_ALLOWANCE = 20
+# The level and its trend follow the last eight weeks, which also keeps a wrong clock out of them.
+LEVEL_DAYS = 56
 # A trend needs this many days of history, and a weekday pattern two weeks.
 _TREND_DAYS = 21
 _WEEKDAY_DAYS = 14
@@ -63,9 +66,13 @@ def _day_volume(past: DataFrame) -> Column:
     """The expected events of all series on the day of `hour`: a line times a weekday factor."""
     daily = past.where(_day() >= -LEVEL_DAYS).groupBy(_day().alias("day")).agg(*sums("volume"))
     every_day = explode_range(daily.agg(F.min("day").alias("first")), "day", "first", F.lit(-1))
-    volume, day = F.zeroifnull("volume"), F.col("day")
+    volume, day = F.col("volume"), F.col("day")
+    usual = F.median(volume).over(Window.partitionBy(F.pmod(day, 7)))
+    is_sale = volume > SALE_DAY_FACTOR * usual + _SALE_DAY_ALLOWANCE
     days, mean, middle, slope, *by_weekday = (
         every_day.join(daily, "day", "left")
+        .fillna(0, ["volume"])
+        .withColumn("volume", F.when(is_sale, usual).otherwise(volume))
         .agg(
             F.count("*"),
             F.avg(volume),
