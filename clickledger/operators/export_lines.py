@@ -9,13 +9,13 @@ from clickledger.functions.text import csv_fields, empty_if_null, is_filled
 from clickledger.functions.times import event_time_ms
 from clickledger.operators.messages import keyless
 from clickledger.operators.skew import lookup_table
-from clickledger.schema import EVENT_COLUMNS, SHOP_TYPES
+from clickledger.schema import CSV_DIALECT, EVENT_COLUMNS, SHOP_TYPES
 
 
 def fields_by_position(lines: DataFrame) -> DataFrame:
     """The nine event columns of each data line as text; null where empty or missing."""
     schema = ", ".join(f"{name} STRING" for name in EVENT_COLUMNS)
-    record = evaluated_once(F.from_csv("line_text", schema, {"escape": '"'}))
+    record = evaluated_once(F.from_csv("line_text", schema, CSV_DIALECT))
     return lines.where(_is_data()).select(record.alias("record")).select("record.*")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clickledger.functions.events import parsed_numbers
 from clickledger.operators.fan_out import explode_range
-from clickledger.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from clickledger.schema import CSV_DIALECT, EVENT_COLUMNS, EVENT_SCHEMA
 from clickledger.session import materialize
 from clickledger.sources.folders import current_files
 from clickledger.sources.tables import Table
@@ -15,8 +15,8 @@ _RAGGED = "_ragged_line"
 _TEXT_SCHEMA = ", ".join(f"{name} STRING" for name in (*EVENT_COLUMNS, _RAGGED))
 
 _CSV_OPTIONS = {
+    **CSV_DIALECT,
     "header": True,
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
