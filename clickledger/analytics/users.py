@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from clickledger.functions.events import is_type, sum_if, sums
 from clickledger.functions.text import is_filled, null_if_empty
-from clickledger.functions.times import HOUR_MS, MINUTE_MS, utc_date, week_start
+from clickledger.functions.times import HOUR_MS, MINUTE_MS, event_time_ms, utc_date, week_start
 from clickledger.operators.counting import having, timed
 from clickledger.operators.graphs import connected_components
 from clickledger.operators.ordered import exact_quantiles, look_back
 from clickledger.operators.skew import lookup_table
-from clickledger.schema import CART, PURCHASE, SHOP_TYPES, VIEW
+from clickledger.schema import CART, PURCHASE, VIEW
 from clickledger.session import materialize
 
 ACTIVE_SPANS = (1, 7, 28)
@@ -116,17 +116,16 @@ def score_buyers(events: DataFrame) -> DataFrame:
 
 def find_crawlers(events: DataFrame, min_peak: int = 20, within_ms: int = MINUTE_MS) -> DataFrame:
     """The users who make `min_peak` views inside `within_ms`, and never use the cart or buy."""
-    shopping = timed(having(events, "user_id").where(is_type(*SHOP_TYPES)))
-    suspects = (
-        shopping.groupBy("user_id")
-        .agg(F.count("*").alias("events"), F.bool_or(is_type(CART, PURCHASE)).alias("shops"))
-        .where((F.col("events") >= min_peak) & ~F.col("shops"))
-    )
-    views = materialize(
-        shopping.where(is_type(VIEW))
-        .join(lookup_table(suspects.select("user_id")), "user_id", "left_semi")
-        .select("user_id", "time_ms", "product_id", "user_session")
+    shops = is_type(CART, PURCHASE) & event_time_ms().isNotNull()
+    suspects = lookup_table(
+        having(events, "user_id")
+        .groupBy("user_id")
+        .agg(F.count_if(is_type(VIEW)).alias("views"), F.count_if(shops).alias("shopping"))
+        .where((F.col("views") >= min_peak) & (F.col("shopping") == 0))
+        .select("user_id")
     )
+    suspect_views = timed(events.where(is_type(VIEW)).join(suspects, "user_id", "left_semi"))
+    views = materialize(suspect_views.select("user_id", "time_ms", "product_id", "user_session"))
     bursts = look_back(
         views.groupBy("user_id", "time_ms").agg(F.count("*").alias("view_count")),
         keys=["user_id"],

@@ -45,20 +45,24 @@ class ProductCatalog:
 
 
 def _sightings(events: DataFrame) -> DataFrame:
+    """When each product was seen with each combination of attributes.
+
+    Merging has to sort its rows, so this cheaper aggregate leaves it only a few per product.
+    """
     usable = {
         "category_id": F.col("category_id"),
         "category_code": null_if_empty("category_code"),
         "brand": null_if_empty("brand"),
         "price": usable_price(),
     }
-    seen = F.col("time_ms")
+    seen = F.col("last_seen_ms").alias("seen_ms")
 
     def sighting(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.struct(seen.alias("seen_ms"), value.alias("value")))
+        return F.when(value.isNotNull(), F.struct(seen, value.alias("value")))
 
-    return timed(having(events, "product_id")).select(
-        "product_id",
-        seen.alias("first_seen_ms"),
-        seen.alias("last_seen_ms"),
-        *[sighting(value).alias(name) for name, value in usable.items()],
+    return (
+        timed(having(events, "product_id"))
+        .groupBy("product_id", *_ATTRIBUTES)
+        .agg(F.min("time_ms").alias("first_seen_ms"), F.max("time_ms").alias("last_seen_ms"))
+        .withColumns({name: sighting(value) for name, value in usable.items()})
     )

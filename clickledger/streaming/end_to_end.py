@@ -1,6 +1,7 @@
 """The whole chain in one call: from CSV files to the data behind the dashboard."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from clickledger.plans.brand_report import lookup_report, refresh_report
 from clickledger.plans.exports import publish_exports
 from clickledger.schema import COUNT_COLUMNS
+from clickledger.session import run_together
 from clickledger.sources.cells import CellTable, HistoryTable
 from clickledger.sources.folders import Folder, Generations
 from clickledger.sources.topics import FolderTopic
@@ -44,8 +46,11 @@ def run_all(spark: SparkSession, csv_path: str, folder: str, show: bool = True)
     events = FolderTopic(spark, f"{run}/event-topic")
     counts = FolderTopic(spark, f"{run}/count-topic")
 
-    refresh_report(spark, csv_path, report, show)
-    publish_exports(spark, csv_path, events)
+    batch_jobs = [
+        partial(refresh_report, spark, csv_path, report, show),
+        partial(publish_exports, spark, csv_path, events),
+    ]
+    run_together(spark, batch_jobs)
     LiveCounts(spark, f"{run}/live", history, counts, show=show).catch_up(events.stream())
     activity = RecentActivity(spark, f"{run}/activity").catch_up(counts.stream())
     return Dashboard(report, history, activity)
