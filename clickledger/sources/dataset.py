@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickledger.schema import CELL_SCHEMA, DEFAULT_BRANDS, EVENT_SCHEMA
-from clickledger.sources.folders import current_files
+from clickledger.sources.folders import Folder, current_files
 from clickledger.sources.topics import FolderTopic
 
 
@@ -30,11 +30,11 @@ class ShopData:
 
     def event_topic(self) -> FolderTopic:
         """The archived topic of raw events."""
-        return FolderTopic(self.spark, self._path("event_messages"))
+        return self._archive("event_messages")
 
     def count_topic(self) -> FolderTopic:
         """The archived topic of live counts."""
-        return FolderTopic(self.spark, self._path("count_messages"))
+        return self._archive("count_messages")
 
     def history_cells(self) -> DataFrame:
         """All versions of the cells of the count history."""
@@ -51,6 +51,12 @@ class ShopData:
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 
+    def _archive(self, name: str) -> FolderTopic:
+        # A topic that does not exist yet is just empty, but a missing archive is a mistake.
+        if not Folder(self.spark, self._path(name)).exists():
+            raise FileNotFoundError(self._path(name))
+        return FolderTopic(self.spark, self._path(name))
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -79,7 +79,7 @@ class FolderTopic(Topic):
 class KafkaTopic(Topic):
     """A Kafka topic. The session needs the `spark-sql-kafka` package.
 
-    `options` go to the connector, for example `maxOffsetsPerTrigger` or `minPartitions`.
+    `options` go to the connector, for example `maxOffsetsPerTrigger`.
     """
 
     def __init__(
@@ -87,7 +87,13 @@ class KafkaTopic(Topic):
     ):
         self.spark = spark
         shared = {"kafka.bootstrap.servers": servers, "includeHeaders": "true", **(options or {})}
-        self.read_options = {"subscribe": name, "startingOffsets": "earliest", **shared}
+        self.read_options = {
+            "subscribe": name,
+            "startingOffsets": "earliest",
+            # Lets several tasks share the offsets of one busy topic partition.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **shared,
+        }
         self.write_options = {"topic": name, **shared}
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from clickledger import session
 from clickledger.schema import CELL_SCHEMA, DEFAULT_BRANDS
 from clickledger.sources import exports, tables, topics
 from clickledger.sources.cells import CellTable, current_values
-from clickledger.sources.dataset import brand_list
+from clickledger.sources.dataset import ShopData, brand_list
 from clickledger.sources.folders import Folder
 from tests.comparing import assert_rows
 from tests.samples import HEADER, events_frame, frame, write_csv
@@ -92,6 +92,11 @@ def test_messages_in_a_folder_have_different_ids(spark, tmp_path):
     assert ids.count() == topic.read().count() == 6
 
 
+def test_a_missing_archive_is_not_taken_for_an_empty_topic(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="event_messages"):
+        ShopData(spark, str(tmp_path)).event_topic()
+
+
 def test_a_kafka_address_becomes_connector_options(spark):
     topic = topics.open_topic(spark, "kafka://one:9092,two:9092/events?maxOffsetsPerTrigger=5")
     wanted = {
