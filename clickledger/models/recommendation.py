@@ -43,7 +43,7 @@ def recommend(events: DataFrame, cutoff: date | None = None, places: int = 10) -
         .agg(F.max("score").alias("score"))
         .join(interests, ["user_id", "product_id"], "left_anti")
     )
-    ranked = top_k(new, ["user_id"], [F.desc("score"), "product_id"], places)
+    ranked = top_k(new, ["user_id"], [F.desc("score"), _tie_breaker(), "product_id"], places)
     return ranked.select("user_id", "place", "product_id", "score")
 
 
@@ -93,6 +93,11 @@ def _is_shop() -> Column:
     return F.col("shelf") == "shop"
 
 
+def _tie_breaker() -> Column:
+    """Most products have few users. A hash spreads those ties over the blocks of the ranking."""
+    return F.pmod(F.xxhash64("product_id"), _TIE_SPREAD)
+
+
 def _tastes(known: DataFrame) -> DataFrame:
     """Per user and shelf, their `taste` for it and how many of its products they know."""
     overall = F.max("interest").over(Window.partitionBy("user_id"))
@@ -107,8 +112,7 @@ def _tastes(known: DataFrame) -> DataFrame:
 
 def _shelves(products: DataFrame) -> DataFrame:
     """Each shelf's products with their `rank` and `appeal`."""
-    # Most products have few users. A hash spreads those ties over the blocks of the ranking.
-    position = F.pmod(F.xxhash64("product_id"), _TIE_SPREAD) - F.col("users") * _TIE_SPREAD
+    position = _tie_breaker() - F.col("users") * _TIE_SPREAD
     shelved = _on_shelves(products).withColumn("one", F.lit(1))
     ranked = with_running_sum(
         shelved, "one", keys=["shelf"], position=position, then_by=["product_id"], block_length=1

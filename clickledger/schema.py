@@ -33,7 +33,7 @@ NUMBER_COLUMNS = (*ID_COLUMNS, "price")
 TEXT_COLUMNS = tuple(name for name in EVENT_COLUMNS if name not in NUMBER_COLUMNS)
 
 # RFC 4180 quoting. A line with more fields than `maxColumns` stops a job, so that is set high.
-CSV_DIALECT = {"escape": '"', "maxColumns": "1000000"}
+CSV_DIALECT = {"escape": '"', "maxColumns": "100000"}
 
 MESSAGE_SCHEMA = _record(
     msg_partition=LongType(),

@@ -1,6 +1,7 @@
 """Streaming jobs under disorder, restarts and repeated batches."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from clickledger.sources.cells import CellTable, HistoryTable, current_counts
 from clickledger.sources.dataset import ShopData
 from clickledger.sources.exports import stream_events_csv
 from clickledger.sources.topics import FolderTopic
+from clickledger.streaming import queries
 from clickledger.streaming.brand_reports import IncrementalReport, ListedBrandReport
 from clickledger.streaming.conversion import CartConversion
 from clickledger.streaming.event_clock import EventTimeCounts, WatermarkedCounts
@@ -25,7 +27,7 @@ from clickledger.streaming.recent_activity import RecentActivity
 from clickledger.streaming.sessions import ResendFilter, UserVisits
 from clickledger.streaming.traffic import ActiveUsers, TrendingCategories
 from tests import odd_shop, small_export
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, sql_rows
 from tests.samples import HEADER, frame, message, ms, payload, write_csv, write_rows
 
 REJECTED = load_sql("clickledger.plans", "quarantine_event_messages")
@@ -195,6 +197,36 @@ def test_a_fresh_start_replays_everything_on_the_wall_clock(spark, feed, history
     assert stored_counts(history.read()).agg(F.min("window_end_ms")).first()[0] > ms(1000)
 
 
+def test_a_rebuild_leaves_nothing_of_the_old_history(spark, odd_dir):
+    landed = sql_rows(odd_dir, statement("land_event_messages"))
+    totals = Counter(event_type for _, _, _, _, event_type, *_ in landed)
+    rebuilt = queries.live_counts_rebuild(spark, odd_dir)
+    assert_rows(rebuilt, [(event_type, total, 1) for event_type, total in totals.items()])
+
+
+@pytest.mark.parametrize("data", ["odd_dir", "shop_dir"])
+def test_active_users_lie_close_to_the_exact_counts(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    exact = f"""
+        SELECT epoch_us(arrived_at) // 60000000 * 60000, count(*), count(DISTINCT user_id)
+        FROM ({statement("land_event_messages")}) NATURAL JOIN event_messages
+        WHERE user_id IS NOT NULL
+        GROUP BY 1
+    """
+    assert sorted(queries.stream_approx_active_users(spark, data_dir).collect()) == [
+        (minute, messages, pytest.approx(users, rel=0.05))
+        for minute, messages, users in sorted(sql_rows(data_dir, exact))
+    ]
+
+
+def test_a_chain_of_resends_lasts_while_each_follows_within_ten_minutes(spark, feed):
+    arrivals = [0, 600, 1200, 1800.001, 9000]
+    feed.deliver([message(n, arrived, payload()) for n, arrived in enumerate(arrivals)])
+    job = ResendFilter(spark, feed.job_folder).catch_up(feed.stream())
+    assert_rows(job.kept().select("msg_offset", "resends"), [(0, 2), (3, 0), (4, 0)])
+    assert_rows(job.kept(since_ms=ms(1800)).select("msg_offset"), [(3,), (4,)])
+
+
 def test_a_republished_window_replaces_its_point(spark, feed, counts):
     schema = "window_end_ms long, event_type string, event_count long"
     job = RecentActivity(spark, feed.job_folder)
