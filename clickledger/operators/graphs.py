@@ -5,13 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.operators.skew import BROADCAST_ROWS
+from clickledger.operators.skew import BROADCAST_ROWS, salted_join
 from clickledger.session import cached, materialize, shuffle_partitions
 
 EDGES_PER_SHARD = 100_000
 _EDGES_PER_TASK = 40_000
 _STEPS_PER_CUT = 7
 
+_Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def connected_components(links: DataFrame, broadcast_edges: int = BROADCAST_ROWS) -> DataFrame:
     """Map each linked `node` to its `root`, the smallest node of its component.
@@ -22,25 +24,32 @@ def connected_components(links: DataFrame, broadcast_edges: int = BROADCAST_ROWS
     """
     ends = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")]
     edges = materialize(links.where(F.col("a") != F.col("b")).select(ends).distinct())
-    # The smaller side of each join has at most a row per edge. Stored, it lets hubs be split.
-    as_side = F.broadcast if edges.count() <= broadcast_edges else materialize
+    # The smaller side of each join has at most a row per edge.
+    join = _broadcast_join if edges.count() <= broadcast_edges else _hub_splitting_join
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges, as_side), as_side))
+        edges = materialize(_small_star(_large_star(edges, join), join))
     return edges
 
 
-def _large_star(edges: DataFrame, as_side: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _broadcast_join(edges: DataFrame, lowest: DataFrame, end: str) -> DataFrame:
+    return edges.join(F.broadcast(lowest), end, "left")
+
+
+def _hub_splitting_join(edges: DataFrame, lowest: DataFrame, end: str) -> DataFrame:
+    return salted_join(edges, lowest, [end], "left")
+
+
+def _large_star(edges: DataFrame, join: _Join) -> DataFrame:
     """Move each edge's lower end on to that end's own smallest neighbour."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    moved = edges.join(as_side(lowest), "root", "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
+    return join(edges, lowest, "root").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame, as_side: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _small_star(edges: DataFrame, join: _Join) -> DataFrame:
     """Connect each node and all its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     upper = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    moved = edges.join(as_side(lowest), "node")
+    moved = join(edges, lowest, "node")
     return moved.select(upper.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -1,9 +1,11 @@
 """Joins and routes that keep the rows of one key from piling up in one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickledger.session import materialize
+from clickledger.session import materialize, shuffle_partitions
 
 HUGE_KEY_ROWS = 20_000
 
@@ -11,20 +13,23 @@ HUGE_KEY_ROWS = 20_000
 BROADCAST_BYTES = 32 << 20
 BROADCAST_ROWS = 500_000
 _ROW_OVERHEAD_BYTES = 48
+_SHARES_PER_TASK = 8
+
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored frame is small enough to send to every executor.
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are small enough to send to every executor. They are read to find out."""
+    Large files rule it out unread. Small ones are measured, as they may be well compressed.
+    """
+    file_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(file_bytes)) > BROADCAST_BYTES:
+        return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """A stored frame as the smaller side of a join.
-
-    If it fits, it is broadcast, and the other side is not shuffled whatever its skew. If not,
-    both sides are shuffled afresh, which adaptive execution needs in order to split a hot key.
-    """
+    """A stored frame as the smaller side of a join whose other side has no hot key."""
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
@@ -33,6 +38,43 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
+def spread_join(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, of which one key may hold any share, to a stored frame of any size.
+
+    A small frame is broadcast, so that `rows` stay where they are. A large one is salted.
+    """
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals the hot keys of `rows` over many tasks.
+
+    The keys are counted first. One that exceeds an eighth of a task's load is cut into shares of
+    that size, and its rows of `side` are copied to each. A row's share follows from its content,
+    so a retried task deals alike; rows that repeat very often should be aggregated beforehand.
+    """
+    hashed = F.xxhash64(*keys)
+    sizes = materialize(rows.groupBy(hashed.alias("_hot")).count())
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    share = total // (_SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)) + 1
+    # Fewer than `_SHARES_PER_TASK` keys per task can exceed a share, whatever the data.
+    hot = sizes.where(F.col("count") > share)
+    hot = F.broadcast(hot.select("_hot", F.ceil(F.col("count") / share).alias("_shares")))
+
+    is_hot, shares = hashed == F.col("_hot"), F.coalesce("_shares", F.lit(1))
+    own_share = F.pmod(F.xxhash64(F.lit("share"), *rows.columns), shares)
+    every_share = F.explode(F.sequence(F.lit(0), shares - 1))
+    dealt = rows.join(hot, is_hot, "left").select(*rows.columns, own_share.alias("_share"))
+    copied = side.join(hot, is_hot, "left").select(*side.columns, every_share.alias("_share"))
+    return dealt.join(copied, [*keys, "_share"], how).drop("_share")
+
+
 def split_huge_keys(
     rows: DataFrame, key: str, limit: int = HUGE_KEY_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:

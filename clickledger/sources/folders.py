@@ -36,6 +36,16 @@ class Folder:
         """Put an empty marker file in the folder."""
         self._files.createNewFile((self / name)._location)
 
+    def write(self, name: str, content: bytes) -> str:
+        """Put a new small file in the folder, and return its path."""
+        file = self / name
+        stream = self._files.create(file._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file.path
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the `column=value` folders directly below this one."""
         if not self.exists():
