@@ -43,13 +43,18 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     If the table holds class numbers, a run also ends where the class changes. 0 is in no word.
     """
     data, offsets = flat_bytes(texts)
-    kinds = look_up(word_bytes, data)
+    return split_runs(data, look_up(word_bytes, data), offsets)
+
+
+def split_runs(data: np.ndarray, kinds: np.ndarray, offsets: np.ndarray) -> Words:
+    """The longest runs of one kind, other than 0, within each sequence of `data`."""
     is_edge = np.ones(len(data) + 1, bool)
     np.not_equal(kinds[1:], kinds[:-1], out=is_edge[1:-1])
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     runs = np.flatnonzero(kinds[edges[:-1]] > 0)
     starts = edges[runs]
+    edges *= data.itemsize
     return Words(binary_array(data, edges).take(runs), starts, np.searchsorted(starts, offsets))
 
 
