@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -77,6 +77,11 @@ def as_tuples(batches: Batches) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
 
 
+def as_columns(rows: Sequence[Mapping[str, object]]) -> Columns:
+    """Rows with the same names, at least one, as what a kernel yields."""
+    return {name: [row[name] for row in rows] for name in rows[0]}
+
+
 def in_groups[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive items, in lists that end as soon as their sizes add up to `limit`."""
     group, total = [], 0
