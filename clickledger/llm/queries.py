@@ -1,10 +1,13 @@
 """Each operator applied to the whole tables of a corpus folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm import (
     embedding_dedup,
+    language_id,
+    language_model,
+    licenses,
     packing,
     quality_classifier,
     quality_rules,
@@ -13,6 +16,7 @@ from clickledger.llm import (
 )
 from clickledger.llm.byte_pairs import BytePairs, tokenizer_file
 from clickledger.llm.corpus import Corpus, in_fold
+from clickledger.llm.license_notices import LICENSE_NAMES
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 MODEL_FILE = "byte_bpe_50k.json"
@@ -27,6 +31,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-likelihood of every document, under a model trained on four fifths of them."""
+    documents, held_out = Corpus(spark, data_dir).documents(), in_fold(1, 5)
+    model = language_model.train_language_model(documents.where(~held_out))
+    return language_model.score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of its ids and of the bytes."""
     vocabulary = BytePairs.from_ranks(tokenizer_file(RANKS_FILE))
@@ -51,6 +70,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every document, learned from two thirds of them."""
+    documents, held_out = Corpus(spark, data_dir).documents(), in_fold(1, 3)
+    profiles = language_id.train_profiles(documents.where(~held_out))
+    return language_id.identify_languages(documents, profiles).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector with its number of near copies under the same label, and their group."""
     return embedding_dedup.near_duplicate_vectors(Corpus(spark, data_dir).embeddings())
@@ -61,3 +89,25 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = BytePairs.from_json(tokenizer_file(MODEL_FILE))
     pieces = packing.cut_pieces(Corpus(spark, data_dir).documents(), vocabulary, END_OF_DOCUMENT)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes, and where the three common names stand."""
+    documents = Corpus(spark, data_dir).documents()
+    scanned = licenses.scan_documents(documents, licenses.build_index(documents))
+    names = [template.name for template in LICENSE_NAMES]
+    base = F.filter("matches", lambda match: match["template"].isin(names))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.col("matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
+def _listed(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
