@@ -115,6 +115,7 @@ class Network:
         np.multiply(to_candidate, reset, out=deltas[2])
         np.multiply(deltas[2] * recalled, 1 - reset, out=deltas[1])
         np.multiply(before - candidate, update * (1 - update), out=deltas[0])
+        deltas[:2] *= 2
         backwards = np.ascontiguousarray(self.from_state.mT)
         for step in reversed(range(len(inputs))):
             deltas[:, step] *= errors[step]
