@@ -19,10 +19,13 @@ SPREAD_FLOORS = {
     "symbols": 0.06,
     "duplicate_lines": 0.12,
     "repeats": 0.12,
+    "stutters": 0.07,
     "capitals": 0.06,
     "digits": 0.08,
     "punctuation": 0.05,
 }
+# Shares are taken as if each text had so much more plain text, since a short one is mostly chance.
+_PADDING = {"n_words": 20, "word_chars": 100, "n_lines": 4}
 
 
 def judge_documents(
@@ -76,13 +79,14 @@ def _features() -> dict[str, Column]:
     """Ratios under a logarithm or square root, which evens out their variance."""
 
     def ratio(part: str, whole: str) -> Column:
-        return F.col(part) / F.greatest(whole, F.lit(1))
+        return F.col(part) / (F.col(whole) + _PADDING[whole])
 
     return {
-        "word_length": F.log(F.greatest(ratio("word_chars", "n_words"), F.lit(1.0))),
+        "word_length": F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)),
         "symbols": F.sqrt(F.log1p(ratio("n_symbols", "n_words"))),
         "duplicate_lines": F.sqrt(ratio("n_dup_lines", "n_lines")),
         "repeats": F.sqrt(ratio("n_repeat_words", "n_words")),
+        "stutters": F.sqrt(ratio("n_stutters", "n_words")),
         "capitals": F.sqrt(ratio("n_capitals", "word_chars")),
         "digits": F.sqrt(ratio("n_digits", "word_chars")),
         "punctuation": F.sqrt(ratio("n_punctuation", "word_chars")),

@@ -66,9 +66,9 @@ def fit_estimates(
         return np.maximum(is_inside, nearest(distances, rows))
 
     while True:
-        estimates = _refit(vectors, estimates, floors, nearest)
+        estimates = _refit(vectors, estimates, floors, nearest, support)
         if estimates.where(F.col("gain") > tolerance).isEmpty():
-            return _refit(vectors, estimates, floors, inliers).drop("gain")
+            return _refit(vectors, estimates, floors, inliers, _REWEIGHTING_QUANTILE).drop("gain")
 
 
 def squared_distance(features: Sequence[str]) -> Column:
@@ -87,9 +87,21 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return degrees * (1 - variance + NormalDist().inv_cdf(share) * math.sqrt(variance)) ** 3
 
 
+def _consistency_factor(share: float, degrees: int) -> float:
+    """By how much the covariance of normal data exceeds that of its most central `share`."""
+    variance = 2 / (9 * (degrees + 2))
+    root = (chi_square_quantile(share, degrees) / (degrees + 2)) ** (1 / 3)
+    return share / NormalDist(1 - variance, math.sqrt(variance)).cdf(root)
+
+
 def _refit(
-    vectors: DataFrame, estimates: DataFrame, floors: Mapping[str, float], select: _Selection
+    vectors: DataFrame,
+    estimates: DataFrame,
+    floors: Mapping[str, float],
+    select: _Selection,
+    share: float,
 ) -> DataFrame:
+    """New estimates from the rows that `select` takes, which are the `share` of normal data."""
     shell = F.floor(F.log(squared_distance(list(floors)) + _INNERMOST_SHELL) * _SHELLS_PER_E_FOLD)
     products = combinations_with_replacement(["1D", *floors], 2)
     moments = F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in products)})")
@@ -100,11 +112,14 @@ def _refit(
         .repartition("stratum")
         .sortWithinPartitions("stratum", "shell")
     )
-    kernel = partial(_estimate, np.array(list(floors.values())), select)
+    factor = _consistency_factor(share, len(floors))
+    kernel = partial(_estimate, np.array(list(floors.values())), select, factor)
     return materialize(tasks.map_partitions(shells, kernel, _ESTIMATES))
 
 
-def _estimate(floors: np.ndarray, select: _Selection, batches: Batches) -> Iterator[Columns]:
+def _estimate(
+    floors: np.ndarray, select: _Selection, factor: float, batches: Batches
+) -> Iterator[Columns]:
     upper = np.triu_indices(len(floors) + 1)
     for shells in tasks.by_key(batches, "stratum"):
         sums = shells["moments"].flatten().to_numpy().reshape(len(shells), -1)
@@ -113,7 +128,8 @@ def _estimate(floors: np.ndarray, select: _Selection, batches: Batches) -> Itera
         moments = np.zeros((len(floors) + 1,) * 2)
         moments[upper] = moments.T[upper] = selected / selected[0]
         center = moments[0, 1:]
-        root = np.linalg.cholesky(moments[1:, 1:] - np.outer(center, center) + np.diag(floors**2))
+        covariance = factor * (moments[1:, 1:] - np.outer(center, center))
+        root = np.linalg.cholesky(covariance + np.diag(floors**2))
         log_det = 2 * np.log(np.diag(root)).sum()
         yield {
             "stratum": shells["stratum"][:1],

@@ -15,6 +15,7 @@ COUNTS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
+    "n_stutters",
     "n_lines",
     "n_capitals",
     "n_digits",
@@ -39,6 +40,7 @@ def text_statistics(documents: DataFrame, *carried: str) -> DataFrame:
     - `n_symbols`: characters of `#*$%&|<>`
     - `n_lines`, `n_dup_lines`: lines with a word, and those of them that equal an earlier one
     - `n_repeat_words`: words in any window of eight that the text holds more than once
+    - `n_stutters`: words that equal the one before
     - `n_capitals`, `n_digits`, `n_punctuation`: such characters within ASCII
     """
 
@@ -50,7 +52,13 @@ def text_statistics(documents: DataFrame, *carried: str) -> DataFrame:
         for name, kind in _CHARACTER_KINDS.items():
             columns[name] = ragged.sum_each(ragged.look_up(kind, data), offsets)
         columns["n_lines"], columns["n_dup_lines"] = _count_lines(texts, words)
-        return columns | {"n_words": words.counts, "n_repeat_words": _count_repeats(words)}
+        # Equal only for equal words of one text.
+        keys = ragged.owners(words.offsets) << 32 | ragged.factorize(words.values)[0]
+        return columns | {
+            "n_words": words.counts,
+            "n_repeat_words": ragged.sum_each(_in_repeated_window(keys), words.offsets),
+            "n_stutters": ragged.sum_each(np.diff(keys, prepend=-1) == 0, words.offsets),
+        }
 
     fields = ["doc_id BIGINT", *(f"{name} STRING" for name in carried)]
     schema = ", ".join(fields + [f"{name} BIGINT" for name in COUNTS])
@@ -66,23 +74,21 @@ def _count_lines(texts: pa.Array, words: ragged.Words) -> tuple[np.ndarray, np.n
     return counts, counts - np.bincount(distinct >> 32, minlength=len(texts))
 
 
-def _count_repeats(words: ragged.Words) -> np.ndarray:
+def _in_repeated_window(keys: np.ndarray) -> np.ndarray:
     """Find repeated windows by doubling: a window repeats only if both its halves do."""
-    starts = np.arange(len(words.values))
-    windows = ragged.owners(words.offsets) << 32 | ragged.factorize(words.values)[0]
-    width = 1
+    starts, windows, width = np.arange(len(keys)), keys, 1
     while True:
         numbers, _ = ragged.factorize(windows)
         repeats = np.bincount(numbers)[numbers] > 1
         starts, numbers = starts[repeats], numbers[repeats]
         if width == _REPEAT_WORDS:
             break
-        by_start = np.full(len(words.values) + width, -1)
+        by_start = np.full(len(keys) + width, -1)
         by_start[starts] = numbers
         starts = starts[by_start[starts + width] >= 0]
         windows = by_start[starts] << 32 | by_start[starts + width]
         width *= 2
-    is_covered = np.zeros(len(words.values), bool)
+    is_covered = np.zeros(len(keys), bool)
     for place in range(_REPEAT_WORDS):
         is_covered[starts + place] = True
-    return ragged.sum_each(is_covered, words.offsets)
+    return is_covered
