@@ -1,17 +1,23 @@
-"""Text tests, category paths and CSV records."""
+"""Text tests, category paths, CSV records and JSON text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickledger.functions import ColumnOrName, as_column
 
-# Any character but Unicode white space. The three no-break spaces count as text.
-_VISIBLE = r"[\P{IsWhite_Space}\u00A0\u2007\u202F]"
+# Any character but white space as Java defines it. U+0085 and the no-break spaces count as text.
+_VISIBLE = r"\P{javaWhitespace}"
 
 # One RFC 4180 field and its comma, capturing what lies inside any quotes. The quantifiers are
 # possessive, so that long fields never backtrack.
 _CSV_FIELD = r'"?((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?,'
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_FLAT_OBJECT = rf'\A[ \t\r\n]*+\{{(?:[^"{{}}]++|{_JSON_STRING})*+\}}[ \t\r\n]*+\z'
+# From the end of the last match: all up to the next number outside a string, and that number.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?!\s*+:)'
+
 
 def is_filled(text: ColumnOrName) -> Column:
     """Filter condition: the text is neither null nor empty."""
@@ -47,3 +53,16 @@ def csv_fields(line: ColumnOrName) -> Column:
     escaped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
     unescaped = F.transform(escaped, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
     return F.when(line.contains('"'), unescaped).otherwise(F.split(line, ","))
+
+
+def is_one_flat_object(json: ColumnOrName) -> Column:
+    """Whether JSON text has one pair of braces outside its strings, and nothing around them.
+
+    `from_json` stops at the end of the first value, so it does not see what follows.
+    """
+    return as_column(json).rlike(_FLAT_OBJECT)
+
+
+def with_quoted_numbers(json: ColumnOrName) -> Column:
+    """JSON text with its numbers as strings, which a parser leaves as they are spelled."""
+    return F.regexp_replace(json, _NEXT_NUMBER, '$1"$2"')

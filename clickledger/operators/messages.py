@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickledger.functions import evaluated_once
 from clickledger.functions.events import parsed_numbers, wire_text
+from clickledger.functions.text import is_one_flat_object
 from clickledger.schema import COUNT_COLUMNS, COUNT_MESSAGE_KEY, EVENT_COLUMNS, SHOP_TYPES
 
 _UNPARSED = "_unparsed"
@@ -105,14 +106,15 @@ def last_count_messages(messages: DataFrame) -> DataFrame:
 def decode_counts(messages: DataFrame) -> DataFrame:
     """Keep the count messages and add the map `counts`.
 
-    It is null unless the payload is a JSON object whose values are all 64-bit integers.
+    It is null unless the payload is just one JSON object whose values are all 64-bit integers.
     """
     parsed = evaluated_once(F.from_json("msg_value", "map<string,bigint>", _STRICT_JSON))
     all_numbers = F.forall(F.map_values("counts"), lambda count: count.isNotNull())
+    is_readable = all_numbers & is_one_flat_object("msg_value")
     return (
         messages.where(F.col("msg_key") == COUNT_MESSAGE_KEY)
         .withColumn("counts", parsed)
-        .withColumn("counts", F.when(all_numbers, F.col("counts")))
+        .withColumn("counts", F.when(is_readable, F.col("counts")))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickledger.functions import evaluated_once
 from clickledger.functions.events import is_type, sum_if, sums
 from clickledger.functions.numbers import usable_price
-from clickledger.functions.text import empty_if_null, is_filled
+from clickledger.functions.text import empty_if_null, is_filled, with_quoted_numbers
 from clickledger.functions.times import event_time_ms, floor_to
 from clickledger.operators.counting import having
 from clickledger.operators.export_lines import fields_by_position
@@ -86,10 +86,11 @@ def reconcile(lines: DataFrame, messages: DataFrame) -> DataFrame:
             F.lit(1 - exported).alias("received"),
         )
 
+    verbatim = messages.withColumn("msg_value", evaluated_once(with_quoted_numbers("msg_value")))
     matched = F.col("matched")
     return (
         identities(fields_by_position(lines), exported=1)
-        .unionByName(identities(accepted_events(messages, EVENT_IDENTITY), exported=0))
+        .unionByName(identities(accepted_events(verbatim, EVENT_IDENTITY), exported=0))
         .groupBy(*EVENT_IDENTITY)
         .agg(*sums("exported", "received"))
         .groupBy(F.substring("event_time", 1, 13).alias("hour_text"), "event_type")

@@ -9,7 +9,7 @@ SELECT *,
                 AS DOUBLE) AS price,
        try_cast(regexp_extract(payload ->> 'user_id', '^[+-]?\d+$') AS BIGINT) AS user_id,
        payload ->> 'user_session' AS user_session,
-       CASE WHEN regexp_matches(category_code, '[^\t-\r\x{85}\p{Z}]|[\x{A0}\x{2007}\x{202F}]')
+       CASE WHEN regexp_matches(category_code, '[^\t-\r\x1C-\x1F\p{Z}]|[\x{A0}\x{2007}\x{202F}]')
             THEN split_part(category_code, '.', 1) END AS category
 FROM parsed_messages
 WHERE event_type IS NOT NULL

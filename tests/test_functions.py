@@ -60,7 +60,18 @@ def test_time_keys(spark):
 
 def test_top_category(spark):
     named = {"a": "a", "a.": "a", "a.b.c": "a", " a.b": " a", ".a": "", ".": "", "\xa0": "\xa0"}
-    check(spark, text.top_category, named | dict.fromkeys([None, "", " \t", "　\n"]))
+    named |= {space: space for space in "\x85\u2007\u202f"}
+    blank = [None, "", " \t", "　\n", "\x1c\x1f\u1680\u2028\u205f"]
+    check(spark, text.top_category, named | dict.fromkeys(blank))
+
+
+def test_json_numbers_are_quoted_only_where_they_are_values(spark):
+    cases = {
+        '{"a":1.73E+18,"b":[-0, 1.50]}': '{"a":"1.73E+18","b":["-0", "1.50"]}',
+        '{"t":"00:12\\":3","n":null, "c" : 7 }': '{"t":"00:12\\":3","n":null, "c" : "7" }',
+        "{12:3}": "{12:3}",
+    }
+    check(spark, text.with_quoted_numbers, cases)
 
 
 def test_csv_fields(spark):
