@@ -2,7 +2,8 @@
 
 An `events` argument is a Parquet folder or a table written by this library. A topic is a folder
 or `kafka://host:port/name`. A streaming command keeps its progress under `folder` and runs until
-it is stopped; with `once`, it stops when it has caught up.
+it is stopped; with `once`, it stops when it has caught up. With `multiline`, quoted CSV values may
+hold line breaks.
 """
 
 from collections.abc import Sequence
@@ -19,11 +20,12 @@ from clickledger.plans.brand_report import (
     report_series,
 )
 from clickledger.plans.catalog import ProductCatalog
+from clickledger.plans.purge import invalid_sessions, purge_sessions
 from clickledger.registry import QUERIES
-from clickledger.schema import DEFAULT_BRANDS, WINDOW_MS
+from clickledger.schema import DEFAULT_BRANDS, REVIEW_SCHEMA, WINDOW_MS
 from clickledger.sources.cells import CellTable, HistoryTable
 from clickledger.sources.dataset import brand_list, read_events
-from clickledger.sources.exports import read_events_csv, stream_events_csv
+from clickledger.sources.exports import read_events_csv, stream_export_files
 from clickledger.sources.tables import Table
 from clickledger.sources.topics import open_topic
 from clickledger.streaming.brand_reports import IncrementalReport, ListedBrandReport
@@ -51,10 +53,14 @@ FOLLOWERS = {
 
 
 def run_chain(
-    spark: SparkSession, csv: str, folder: str, brands: Sequence[str] = DEFAULT_BRANDS
+    spark: SparkSession,
+    csv: str,
+    folder: str,
+    brands: Sequence[str] = DEFAULT_BRANDS,
+    multiline: bool = False,
 ) -> DataFrame:
     """Run every job from CSV files to the dashboard's data, starting from empty stores."""
-    return run_all(spark, csv, folder).panels(brand_list(spark, brands))
+    return run_all(spark, csv, folder, multiline=multiline).panels(brand_list(spark, brands))
 
 
 def brand_report(spark: SparkSession, csv: str, report: str, multiline: bool = False) -> None:
@@ -82,9 +88,9 @@ def extract(
     exports.extract_brands(read_events(spark, events), brand_list(spark, brands), csv)
 
 
-def validate(spark: SparkSession, csv: str) -> DataFrame:
+def validate(spark: SparkSession, csv: str, multiline: bool = False) -> DataFrame:
     """Check the header and count the faulty lines of each CSV file."""
-    return exports.validate_exports(spark, csv)
+    return exports.validate_exports(spark, csv, multiline)
 
 
 def load(spark: SparkSession, csv: str, table: str, multiline: bool = False) -> None:
@@ -98,9 +104,15 @@ def merge(spark: SparkSession, csv: str, table: str, multiline: bool = False) ->
     return event_log.merge_events(event_log.event_table(spark, table), offered)
 
 
-def publish(spark: SparkSession, csv: str, topic: str) -> None:
+def purge(spark: SparkSession, reviews: str, table: str, report: str) -> DataFrame:
+    """Delete sessions reviewed as scraping or fraud from an event table, and correct its report."""
+    invalid = invalid_sessions(spark.read.schema(REVIEW_SCHEMA).parquet(reviews))
+    return purge_sessions(event_log.event_table(spark, table), CellTable(spark, report), invalid)
+
+
+def publish(spark: SparkSession, csv: str, topic: str, multiline: bool = False) -> None:
     """Publish each row of CSV files as a JSON message."""
-    exports.publish_exports(spark, csv, open_topic(spark, topic))
+    exports.publish_exports(spark, csv, open_topic(spark, topic), multiline)
 
 
 def replay(spark: SparkSession, events: str, topic: str) -> None:
@@ -120,9 +132,11 @@ def catalog(spark: SparkSession, events: str, table: str) -> DataFrame:
     return products.read()
 
 
-def show_history(spark: SparkSession, table: str) -> DataFrame:
-    """Read the count history as a time series."""
-    return history.history_series(HistoryTable(spark, table).read()).orderBy("window_end_ms")
+def show_history(spark: SparkSession, table: str, first: str = "", last: str = "") -> DataFrame:
+    """Read the count history as a time series, from the first to the last day (yyyy-mm-dd)."""
+    days = [date.fromisoformat(day) if day else None for day in (first, last)]
+    cells = HistoryTable(spark, table).read_days(*days)
+    return history.history_series(cells).orderBy("window_end_ms")
 
 
 def recount_history(spark: SparkSession, topic: str, table: str) -> None:
@@ -139,7 +153,8 @@ def compact_history(spark: SparkSession, table: str) -> None:
 def backfill(spark: SparkSession, events: str, table: str, days: Sequence[str] = ()) -> None:
     """Build two-second counts on event time, for some days (yyyy-mm-dd) or all."""
     wanted = [date.fromisoformat(day) for day in days] or None
-    history.backfill(read_events(spark, events), history.backfill_table(spark, table), wanted)
+    target = history.backfill_table(spark, table)
+    history.backfill(read_events(spark, events, wanted), target, wanted)
 
 
 def sql(spark: SparkSession, events: str, text: str, view: str = adhoc.EVENTS_VIEW) -> DataFrame:
@@ -147,6 +162,13 @@ def sql(spark: SparkSession, events: str, text: str, view: str = adhoc.EVENTS_VI
     return adhoc.query_events(read_events(spark, events), text, view)
 
 
+def sql_csv(
+    spark: SparkSession, csv: str, text: str, view: str = adhoc.EVENTS_VIEW, multiline: bool = False
+) -> DataFrame:
+    """Run SQL text straight on CSV files, offered as a typed view."""
+    return adhoc.query_exports(spark, csv, [text], view, multiline)[0]
+
+
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run one of the named queries on a data folder."""
     return _choose(QUERIES, name)(spark, data_dir)
@@ -194,11 +216,16 @@ def live_brands(
 
 
 def watch_exports(
-    spark: SparkSession, csv: str, folder: str, report: str, once: bool = False
+    spark: SparkSession,
+    csv: str,
+    folder: str,
+    report: str,
+    multiline: bool = False,
+    once: bool = False,
 ) -> None:
     """Add each CSV file that lands in a folder to the brand report, exactly once."""
-    job = IncrementalReport(spark, folder, CellTable(spark, report))
-    _run(job, stream_events_csv(spark, csv), once)
+    job = IncrementalReport(spark, folder, CellTable(spark, report), multiline)
+    _run(job, stream_export_files(spark, csv), once)
 
 
 def follow(
@@ -247,6 +274,7 @@ COMMANDS = (
     validate,
     load,
     merge,
+    purge,
     publish,
     replay,
     quarantine,
@@ -256,6 +284,7 @@ COMMANDS = (
     compact_history,
     backfill,
     sql,
+    sql_csv,
     query,
     live_counts,
     live_brands,

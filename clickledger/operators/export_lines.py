@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from clickledger.functions import evaluated_once
 from clickledger.functions.events import parsed_numbers
-from clickledger.functions.text import csv_fields, empty_if_null, is_filled
+from clickledger.functions.text import csv_fields, empty_if_null, is_filled, null_if_empty
 from clickledger.functions.times import event_time_ms
 from clickledger.operators.messages import keyless
-from clickledger.operators.skew import lookup_table
-from clickledger.schema import CSV_DIALECT, EVENT_COLUMNS, SHOP_TYPES
+from clickledger.operators.skew import spread_join
+from clickledger.schema import EVENT_COLUMNS, SHOP_TYPES
+from clickledger.session import materialize
 
 
 def fields_by_position(lines: DataFrame) -> DataFrame:
     """The nine event columns of each data line as text; null where empty or missing."""
-    schema = ", ".join(f"{name} STRING" for name in EVENT_COLUMNS)
-    record = evaluated_once(F.from_csv("line_text", schema, CSV_DIALECT))
-    return lines.where(_is_data()).select(record.alias("record")).select("record.*")
+    return _with_columns(lines).select(*EVENT_COLUMNS)
 
 
 def events_by_position(lines: DataFrame) -> DataFrame:
@@ -24,6 +23,19 @@ def events_by_position(lines: DataFrame) -> DataFrame:
     return fields_by_position(lines).withColumns(parsed_numbers())
 
 
+def checked_events(lines: DataFrame) -> DataFrame:
+    """Like `events_by_position`, with each line's `file_id` and a `malformed` mark.
+
+    A line is malformed if it has not exactly nine fields, or if a number cannot be read.
+    """
+    numbers = parsed_numbers()
+    malformed = F.size("fields") != len(EVENT_COLUMNS)
+    for name, number in numbers.items():
+        malformed |= F.col(name).isNotNull() & number.isNull()
+    checked = _with_columns(lines).withColumns({"malformed": malformed, **numbers})
+    return checked.select("file_id", *EVENT_COLUMNS, "malformed")
+
+
 def messages_by_header(lines: DataFrame) -> DataFrame:
     """One event message per data line, with members named by the file's own header.
 
@@ -31,7 +43,7 @@ def messages_by_header(lines: DataFrame) -> DataFrame:
     empty or repeated name, gives nothing. The header `file_id` tells where a message came from.
     """
     names = F.col("names")
-    usable_headers = lookup_table(
+    usable_headers = materialize(
         lines.where("is_header")
         .select("file_id", csv_fields("line_text").alias("names"))
         .where(~F.array_contains(names, "") & (F.array_distinct(names) == names))
@@ -39,11 +51,8 @@ def messages_by_header(lines: DataFrame) -> DataFrame:
     padding = F.array_repeat(F.lit(None).cast("string"), F.size(names))
     values = F.slice(F.concat(csv_fields("line_text"), padding), 1, F.size(names))
     origin = F.create_map(F.lit("file_id"), F.col("file_id").cast("string"))
-    return (
-        lines.where(_is_data())
-        .join(usable_headers, "file_id")
-        .select(*keyless(F.map_from_arrays(names, values)), origin.alias("headers"))
-    )
+    named = spread_join(lines.where(_is_data()), usable_headers, ["file_id"])
+    return named.select(*keyless(F.map_from_arrays(names, values)), origin.alias("headers"))
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -77,5 +86,10 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", evaluated_once(csv_fields("line_text")))
 
 
+def _with_columns(lines: DataFrame) -> DataFrame:
+    columns = {name: null_if_empty(_field(name)) for name in EVENT_COLUMNS}
+    return _with_fields(lines.where(_is_data())).withColumns(columns)
+
+
 def _field(name: str) -> Column:
     return F.get("fields", EVENT_COLUMNS.index(name))

@@ -1,8 +1,11 @@
 """SQL text over the typed events."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.schema import LEADERBOARD_SIZE, SHOP_TYPES
+from clickledger.sources.exports import read_events_csv
 from clickledger.sources.tables import Table
 
 EVENTS_VIEW = "shop_events"
@@ -29,6 +32,18 @@ def query_events(events: DataFrame, text: str, view: str = EVENTS_VIEW, **parame
     return events.sparkSession.sql(text, args=parameters)
 
 
+def query_exports(
+    spark: SparkSession,
+    csv_path: str,
+    statements: Sequence[str],
+    view: str = EVENTS_VIEW,
+    multiline: bool = False,
+) -> list[DataFrame]:
+    """Offer CSV files as a typed `view`, without loading them, and run each statement on it."""
+    events = read_events_csv(spark, csv_path, multiline)
+    return [query_events(events, text, view) for text in statements]
+
+
 def show_or_store(result: DataFrame, path: str | None, rows: int = LEADERBOARD_SIZE) -> DataFrame:
     """Replace the table at `path` with `result`, or print its first `rows` if there is no path."""
     if path is None:

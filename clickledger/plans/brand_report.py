@@ -23,7 +23,7 @@ def refresh_report(
     show: bool = True,
     multiline: bool = False,
 ) -> int:
-    """Rebuild the report from the CSV files under `csv_path`, which are scanned once.
+    """Rebuild the report from the CSV files under `csv_path`, which are parsed once.
 
     The table is emptied and its three counts are stored in one step, so readers see the old
     report or the new one. With `show`, the input schema and each count's top brands are printed.
@@ -52,6 +52,20 @@ def refresh_column(events: DataFrame, report: CellTable, event_type: str) -> int
     return _count_unbranded(counts)
 
 
+def align_report(events: DataFrame, report: CellTable) -> None:
+    """Recount `events`, and upsert just the counts that the report has wrong, zeros included."""
+    counts = count_by_brand(events.where(is_filled("brand")))
+    stored = report_series(read_report(report.read())).withColumnRenamed("event_count", "stored")
+    wrong = materialize(
+        report_series(counts)
+        .join(stored, ["brand", "metric"], "full")
+        .fillna(0, ["event_count", "stored"])
+        .where(F.col("event_count") != F.col("stored"))
+    )
+    if not wrong.isEmpty():
+        report.upsert(count_cells(wrong, "brand", REPORT_FAMILY, "metric", "event_count"))
+
+
 def report_cells(counts: DataFrame) -> DataFrame:
     """Rows of `count_by_brand` as cells. Zeros and rows without a brand get none."""
     long = report_series(counts.where(is_filled("brand"))).where(F.col("event_count") > 0)

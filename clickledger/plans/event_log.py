@@ -25,6 +25,11 @@ def append_events(table: Table, events: DataFrame) -> None:
     table.append(_dated(events).hint("rebalance", "event_date"))
 
 
+def replace_events(table: Table, events: DataFrame) -> None:
+    """Swap the content of an `event_table` for rows that were read from it."""
+    table.replace(events.hint("rebalance", "event_date"))
+
+
 def _dated(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date(event_time_ms()))
 

@@ -1,24 +1,27 @@
 """Jobs that make, load and publish CSV exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickledger.operators.counting import for_brands
 from clickledger.operators.export_lines import messages_by_header, validate_lines
-from clickledger.sources.exports import csv_event_table, read_checked_events_csv, read_export_lines
+from clickledger.plans.brand_report import refresh_report
+from clickledger.session import run_together
+from clickledger.sources.cells import CellTable
+from clickledger.sources.exports import read_checked_events_csv, read_export_lines, write_events_csv
 from clickledger.sources.tables import Table
 from clickledger.sources.topics import Topic
 
 
 def extract_brands(events: DataFrame, listed: DataFrame, path: str) -> Table:
     """Write the events of the listed brands as CSV files, replacing an earlier extract."""
-    extract = csv_event_table(events.sparkSession, path)
-    extract.replace(for_brands(events, listed))
-    return extract
+    return write_events_csv(for_brands(events, listed), path)
 
 
-def validate_exports(spark: SparkSession, csv_path: str) -> DataFrame:
+def validate_exports(spark: SparkSession, csv_path: str, multiline: bool = False) -> DataFrame:
     """One row of findings per file. Loading binds by position and would hide a wrong header."""
-    return validate_lines(read_export_lines(spark, csv_path))
+    return validate_lines(read_export_lines(spark, csv_path, multiline))
 
 
 def load_exports(spark: SparkSession, csv_path: str, table: Table, multiline: bool = False) -> None:
@@ -26,6 +29,24 @@ def load_exports(spark: SparkSession, csv_path: str, table: Table, multiline: bo
     table.replace(read_checked_events_csv(spark, csv_path, multiline))
 
 
-def publish_exports(spark: SparkSession, csv_path: str, topic: Topic) -> None:
+def publish_exports(
+    spark: SparkSession, csv_path: str, topic: Topic, multiline: bool = False
+) -> None:
     """Publish each row of the files as a keyless JSON message, named by its file's header."""
-    topic.publish(messages_by_header(read_export_lines(spark, csv_path)))
+    topic.publish(messages_by_header(read_export_lines(spark, csv_path, multiline)))
+
+
+def report_and_publish(
+    spark: SparkSession,
+    csv_path: str,
+    report: CellTable,
+    topic: Topic,
+    show: bool = True,
+    multiline: bool = False,
+) -> None:
+    """Rebuild the brand report from the files and publish their rows, side by side."""
+    jobs = [
+        partial(refresh_report, spark, csv_path, report, show, multiline),
+        partial(publish_exports, spark, csv_path, topic, multiline),
+    ]
+    run_together(spark, jobs)

@@ -7,9 +7,10 @@ keeps a table works on a new one in the session's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickledger.operators.counting import count_by_brand
 from clickledger.operators.export_lines import events_by_position, validate_lines
 from clickledger.operators.messages import count_points, decode_events, encode_events
-from clickledger.plans import adhoc, brand_report, event_log, exports, history, quality
+from clickledger.plans import adhoc, brand_report, event_log, exports, history, purge, quality
 from clickledger.plans.catalog import ProductCatalog
 from clickledger.schema import PURCHASE, VIEW
 from clickledger.session import scratch_folder
@@ -53,6 +54,18 @@ def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def purge_invalid_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete scraping and fraud from a copy of both event logs, and correct their brand report."""
+    data = ShopData(spark, data_dir)
+    events = data.events().unionByName(data.app_events())
+    log = event_log.event_table(spark, scratch_folder(spark, "events"))
+    report = CellTable(spark, scratch_folder(spark, "report"))
+    event_log.append_events(log, events)
+    report.replace(brand_report.report_cells(count_by_brand(events)))
+    removed = purge.purge_sessions(log, report, purge.invalid_sessions(data.session_reviews()))
+    return brand_report.read_report(report.read()).join(removed, "brand", "left").fillna(0)
+
+
 def product_catalog_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product table from two loads that overlap in time: views, then everything else."""
     events = ShopData(spark, data_dir).events()

@@ -32,9 +32,6 @@ ID_COLUMNS = ("product_id", "category_id", "user_id")
 NUMBER_COLUMNS = (*ID_COLUMNS, "price")
 TEXT_COLUMNS = tuple(name for name in EVENT_COLUMNS if name not in NUMBER_COLUMNS)
 
-# RFC 4180 quoting. A line with more fields than `maxColumns` stops a job, so that is set high.
-CSV_DIALECT = {"escape": '"', "maxColumns": "100000"}
-
 MESSAGE_SCHEMA = _record(
     msg_partition=LongType(),
     msg_offset=LongType(),
@@ -54,10 +51,15 @@ CELL_SCHEMA = _record(
 )
 CELL_KEY = ("row_key", "family", "qualifier")
 
+REVIEW_SCHEMA = _record(review_id=LongType(), user_session=StringType(), verdict=StringType())
+
 # The documented event types in funnel order, and the column that counts each.
 VIEW, CART, PURCHASE = SHOP_TYPES = ("view", "cart", "purchase")
 COUNT_COLUMNS = tuple(f"{event_type}_count" for event_type in SHOP_TYPES)
 
+# The verdicts by which staff mark a session as abuse.
+INVALID_VERDICTS = ("scraping", "fraud")
+
 # Names that consumers of the outputs rely on: the count message key and the column families.
 COUNT_MESSAGE_KEY = "event_type_agg"
 HISTORY_FAMILY = "events"

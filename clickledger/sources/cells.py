@@ -6,6 +6,7 @@ and harmless retries. Counts are stored as decimal text.
 """
 
 import time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,13 @@ class HistoryTable(CellTable):
     another form. `rows_dropped` is set on the cells that a compaction wrote.
     """
 
+    def read_days(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """All versions of the cells from the day `first` to `last`. No other day is opened."""
+        cells, day = self.read(), F.col("history_date")
+        if first:
+            cells = cells.where(day >= first)
+        return cells.where(day <= last) if last else cells
+
     def _open(self, spark: SparkSession, path: str) -> Table:
         schema = f"{CELL_SCHEMA.toDDL()}, history_date DATE, rows_dropped BIGINT"
         return Table(spark, path, schema, partition_by="history_date")

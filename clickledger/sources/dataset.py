@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickledger.schema import CELL_SCHEMA, DEFAULT_BRANDS, EVENT_SCHEMA
+from clickledger.schema import CELL_SCHEMA, DEFAULT_BRANDS, EVENT_SCHEMA, REVIEW_SCHEMA
 from clickledger.sources.folders import Folder, current_files
 from clickledger.sources.topics import FolderTopic
 
@@ -23,6 +24,14 @@ class ShopData:
         """The typed event log. It has no event id, and every column can be null."""
         return self._read("shop_events", EVENT_SCHEMA)
 
+    def app_events(self) -> DataFrame:
+        """The event log of the shop's app, with the same columns and sessions of its own."""
+        return self._read("app_events", EVENT_SCHEMA)
+
+    def session_reviews(self) -> DataFrame:
+        """The staff's verdicts on some sessions. A higher `review_id` is later."""
+        return self._read("session_reviews", REVIEW_SCHEMA)
+
     def export_lines(self) -> DataFrame:
         """The archived CSV exports, one row per line of a file."""
         lines = self._read("export_lines", "file_id BIGINT, line_no BIGINT, line_text STRING")
@@ -61,9 +70,14 @@ class ShopData:
         return f"{self.folder}/{name}.parquet"
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """The nine event columns of Parquet files, or of a table written by this library."""
+def read_events(spark: SparkSession, path: str, days: Sequence[date] | None = None) -> DataFrame:
+    """The nine event columns of Parquet files, or of a table written by this library.
+
+    Of a table laid out by `event_date`, only the given `days` are opened.
+    """
     stored = spark.read.schema(EVENT_SCHEMA).parquet(current_files(spark, path))
+    if days and "event_date" in stored.columns:
+        stored = stored.where(F.col("event_date").isin(*days))
     return stored.select(EVENT_SCHEMA.names)
 
 

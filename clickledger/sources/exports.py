@@ -1,121 +1,151 @@
 """The shop's CSV exports: files with a header line and RFC 4180 quoting."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from clickledger.functions.events import parsed_numbers
+from clickledger.operators.export_lines import checked_events, events_by_position
 from clickledger.operators.fan_out import explode_range
-from clickledger.schema import CSV_DIALECT, EVENT_COLUMNS, EVENT_SCHEMA
+from clickledger.operators.skew import lookup_table
+from clickledger.schema import EVENT_SCHEMA
 from clickledger.session import materialize
 from clickledger.sources.folders import current_files
 from clickledger.sources.tables import Table
 
-_RAGGED = "_ragged_line"
-_TEXT_SCHEMA = ", ".join(f"{name} STRING" for name in (*EVENT_COLUMNS, _RAGGED))
-
+# A table of CSV files with this tag is always read as multi-line.
+_MULTILINE_TAG = "multiline"
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 _CSV_OPTIONS = {
-    **CSV_DIALECT,
+    "escape": '"',
     "header": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
+    "multiLine": True,
 }
 
 
-def read_events_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The events in the CSV files under `path`, typed by the fixed schema.
+def read_events_csv(
+    spark: SparkSession, path: str | Sequence[str], multiline: bool = False
+) -> DataFrame:
+    """The events in CSV files, typed by the fixed schema. See `read_export_lines`.
 
     Fields bind by position, whatever the header says. An empty, missing or unparsable field is
-    null, surplus fields are ignored, and blank lines are skipped. A large file is read by many
-    tasks, unless `multiline` allows line breaks inside quoted values.
+    null, any number of surplus fields is ignored, and empty lines are skipped.
     """
-    return _typed(_read_text_fields(spark.read, current_files(spark, path), multiline))
+    return events_by_position(read_export_lines(spark, path, multiline))
 
 
-def stream_events_csv(
+def read_checked_events_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Like `read_events_csv`, with each line's `source_file` and a `malformed` mark."""
+    events = checked_events(read_export_lines(spark, path, multiline))
+    return events.withColumnRenamed("file_id", "source_file")
+
+
+def read_export_lines(
+    spark: SparkSession, path: str | Sequence[str], multiline: bool = False
+) -> DataFrame:
+    """Every line of the files in a folder or list, unparsed: `file_id`, `is_header`, `line_text`.
+
+    The file id is the file's path, and the header is its first line, whatever that holds. With
+    `multiline`, a line goes on over the line breaks inside its quoted values; files from
+    `write_events_csv` are always read so. Either way, a large file is read by many tasks.
+    """
+    if isinstance(path, str):
+        multiline = multiline or Table(spark, path).has_tag(_MULTILINE_TAG)
+        paths = [current_files(spark, path)]
+    else:
+        paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in path]
+    return (_joined_lines if multiline else _single_lines)(spark, paths)
+
+
+def stream_export_files(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like `read_events_csv`, but as a stream of the files that land under `path`."""
-    reader = spark.readStream
+    """The `path` of each file that lands under a folder, as a stream. No file is opened."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _typed(_read_text_fields(reader, path, multiline=False))
+    return reader.load(path, recursiveFileLookup=True).select("path")
 
 
-def read_checked_events_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Like `read_events_csv`, with each line's `source_file` and a `malformed` mark.
+def write_events_csv(events: DataFrame, path: str) -> Table:
+    """Replace the CSV files at `path`. Every value survives, but empty text turns null."""
+    table = Table(events.sparkSession, path, EVENT_SCHEMA, file_format="csv", options=_CSV_OPTIONS)
+    table.replace(events, _MULTILINE_TAG)
+    return table
 
-    A line is malformed if it has not exactly nine fields, or if a number cannot be read.
-    """
-    numbers = parsed_numbers()
-    malformed = F.col(_RAGGED).isNotNull()
-    for name, number in numbers.items():
-        malformed |= F.col(name).isNotNull() & number.isNull()
-    # A parser that skips unused fields could not tell how many a line has.
-    reader = spark.read.option("columnPruning", False)
-    return (
-        _read_text_fields(reader, current_files(spark, path), multiline)
-        .withColumns(
-            {"source_file": F.col("_metadata.file_path"), "malformed": malformed, **numbers}
-        )
-        .select("source_file", *EVENT_COLUMNS, "malformed")
-    )
 
+def _file_id() -> Column:
+    return F.col("_metadata.file_path").alias("file_id")
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files under `path`, unparsed: `file_id`, `is_header` and `line_text`.
 
-    The file id is the file's path. As in `read_events_csv`, a line of only white space counts as
-    empty, the header is the first other line, and a large file is read by many tasks.
-    """
-    path = current_files(spark, path)
-    file_id, text = F.col("_metadata.file_path").alias("file_id"), F.col("value")
+def _text_lines(spark: SparkSession, paths: list[str], line_end: str | None = None) -> DataFrame:
+    """Lines in the order of `split`, a byte offset in their file, and then of `position`."""
+    return spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True).select(
+        _file_id(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
 
-    def lines(rows: DataFrame, is_header: bool, line_text: Column) -> DataFrame:
-        return rows.select("file_id", F.lit(is_header), line_text)
 
+def _single_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines without a shuffle: those that the CSV reader gives, and those that it skips."""
     # With no quoting and a separator that no line contains, the CSV reader gives whole lines.
-    data = spark.read.csv(
-        path, "value STRING", sep="\r", quote="", header=True, recursiveFileLookup=True
-    ).select(file_id, text)
-
-    # It skips the header and the blank lines, so a second scan sums those up per file.
-    is_blank = ~text.rlike(r"[^\x00-\x20]")
-    in_first_split = F.col("_metadata.file_block_start") == 0
-    files = materialize(
-        spark.read.text(path, recursiveFileLookup=True)
+    given = spark.read.csv(
+        paths, "line_text STRING", sep="\r", quote="", header=True, recursiveFileLookup=True
+    ).select(_file_id(), F.lit(False).alias("is_header"), "line_text")
+
+    # It skips the blank lines and the first other one. A second scan sums those up per file.
+    text, is_blank = F.col("line_text"), F.col("blank").isNotNull()
+    early = F.when(F.col("split") == 0, F.col("position"))
+    skipped = (
+        _text_lines(spark, paths)
+        .groupBy("file_id", F.when(~text.rlike(r"[^\x00-\x20]"), text).alias("blank"))
+        .agg(F.count("*").alias("lines"), F.min(early).alias("at"), F.min_by(text, early).alias("first"))
         .select(
-            file_id,
-            text,
-            F.when(in_first_split & ~is_blank, F.monotonically_increasing_id()).alias("position"),
+            "file_id",
+            F.coalesce("blank", "first").alias("line_text"),
+            F.when(is_blank, F.col("lines")).when(F.isnotnull("at"), 1).alias("copies"),
+            (F.col("at") == F.min("at").over(Window.partitionBy("file_id"))).alias("leads"),
         )
-        .groupBy("file_id")
-        .agg(F.min_by(text, "position").alias("header"), F.count_if(is_blank).alias("blanks"))
-    )
-    return (
-        lines(data, False, text)
-        .union(lines(files.where(F.isnotnull("header")), True, F.col("header")))
-        .union(lines(explode_range(files, "blank", F.lit(1), "blanks"), False, F.lit("")))
-        .toDF("file_id", "is_header", "line_text")
     )
+    is_header = F.col("leads").eqNullSafe(True) & (F.col("copy") == 1)
+    restored = explode_range(skipped, "copy", F.lit(1), "copies")
+    return given.union(materialize(restored.select("file_id", is_header.alias("is_header"), text)))
 
 
-def csv_event_table(spark: SparkSession, path: str) -> Table:
-    """Events stored as CSV files with headers. Every value survives, but empty text turns null."""
-    options = {**_CSV_OPTIONS, "multiLine": True, "lineSep": "\n"}
-    return Table(spark, path, EVENT_SCHEMA, file_format="csv", options=options)
-
+def _joined_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines joined where a quoted value spans them.
 
-def _read_text_fields(
-    reader: DataFrameReader | DataStreamReader, path: str, multiline: bool
-) -> DataFrame:
-    return reader.options(
-        **_CSV_OPTIONS,
-        multiLine=multiline,
-        columnNameOfCorruptRecord=_RAGGED,
-        recursiveFileLookup=True,
-    ).csv(path, schema=_TEXT_SCHEMA)
-
-
-def _typed(fields: DataFrame) -> DataFrame:
-    return fields.withColumns(parsed_numbers()).select(*EVENT_COLUMNS)
+    A line with an odd number of quotes opens or closes such a value. So a running count of these
+    lines tells every split of a file whether it begins inside one.
+    """
+    text, turns = F.col("line_text"), F.col("turns")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    split = ["file_id", "split"]
+    in_split = Window.partitionBy(split).orderBy("position")
+    lines = materialize(
+        _text_lines(spark, paths, "\n")
+        .withColumn("turns", quotes % 2)
+        .withColumn("turns_here", F.sum(turns).over(in_split))
+        .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
+    )
+    splits = lines.groupBy(split).agg(F.sum(turns).alias("turns"))
+    before = F.sum(turns).over(Window.partitionBy("file_id").orderBy("split")) - turns
+    lines = lines.join(lookup_table(splits.select(*split, before.alias("turns_before"))), split)
+
+    so_far = F.col("turns_before") + F.col("turns_here")
+    is_whole = (turns == 0) & (so_far % 2 == 0)
+    parts = F.sort_array(F.collect_list(F.struct("split", "position", text)))["line_text"]
+    joined = (
+        lines.where(~is_whole)
+        .groupBy("file_id", F.floor((so_far - 1) / 2))
+        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(parts, "\n").alias("line_text"))
+    )
+    columns = ["file_id", "is_header", F.regexp_replace(text, r"\r\z", "").alias("line_text")]
+    return lines.where(is_whole).select(columns).union(joined.select(columns))

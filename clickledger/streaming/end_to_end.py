@@ -1,15 +1,13 @@
 """The whole chain in one call: from CSV files to the data behind the dashboard."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickledger.plans.brand_report import lookup_report, refresh_report
-from clickledger.plans.exports import publish_exports
+from clickledger.plans.brand_report import lookup_report
+from clickledger.plans.exports import report_and_publish
 from clickledger.schema import COUNT_COLUMNS
-from clickledger.session import run_together
 from clickledger.sources.cells import CellTable, HistoryTable
 from clickledger.sources.folders import Folder, Generations
 from clickledger.sources.topics import FolderTopic
@@ -34,7 +32,9 @@ class Dashboard:
         return brands.unionByName(live)
 
 
-def run_all(spark: SparkSession, csv_path: str, folder: str, show: bool = True) -> Dashboard:
+def run_all(
+    spark: SparkSession, csv_path: str, folder: str, show: bool = True, multiline: bool = False
+) -> Dashboard:
     """Run every job over the CSV files, starting from empty stores under `folder`.
 
     The files are counted into the brand report and published as event messages. The live job
@@ -46,11 +46,7 @@ def run_all(spark: SparkSession, csv_path: str, folder: str, show: bool = True)
     events = FolderTopic(spark, f"{run}/event-topic")
     counts = FolderTopic(spark, f"{run}/count-topic")
 
-    batch_jobs = [
-        partial(refresh_report, spark, csv_path, report, show),
-        partial(publish_exports, spark, csv_path, events),
-    ]
-    run_together(spark, batch_jobs)
+    report_and_publish(spark, csv_path, report, events, show, multiline)
     LiveCounts(spark, f"{run}/live", history, counts, show=show).catch_up(events.stream())
     activity = RecentActivity(spark, f"{run}/activity").catch_up(counts.stream())
     return Dashboard(report, history, activity)

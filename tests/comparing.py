@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 TABLES = (
     "shop_events",
+    "app_events",
+    "session_reviews",
     "export_lines",
     "event_messages",
     "count_messages",

@@ -35,6 +35,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """Ten weeks of an invented shop, about 24,000 events."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 1)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

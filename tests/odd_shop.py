@@ -45,6 +45,8 @@ _BAD_PAYLOADS += ['{"Event_Type":"view"}', '{"inner":{"event_type":"view"}}', '{
 _BAD_COUNTS = [None, "", "{}", '[{"view":1}]', '{"view":2.5}', '{"view":"3"}', '{"view":null}']
 _BAD_COUNTS += ['{"view":1,"cart":', '{"view":9223372036854775808}', '{"cart":-4,"":2}']
 _CELL_VALUES = ["1", "2", "3", "17", "007", "0", "", "n/a", "2.5", "-1", "+1", " 1", "9" * 20, "٣"]
+_VERDICTS = ["scraping", "fraud", "ordinary", None, "Fraud", "fraud ", "unclear"]
+_SCRAPED_ONLY = (None, "view", 1, 1, "a", "only scraped", 1.0, 1, "scraper")
 
 
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -61,6 +63,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "history_cells": _history_cells(rng),
         "report_cells": _report_cells(rng),
         "listed_brands": LISTED,
+        "app_events": [_event(rng) for _ in range(200)] + [_SCRAPED_ONLY],
+        "session_reviews": _reviews(rng),
     }
 
 
@@ -101,6 +105,12 @@ def _rush() -> list[tuple]:
     ]
 
 
+def _reviews(rng: random.Random) -> list[tuple]:
+    reviews = [(_event(rng)[-1], rng.choice(_VERDICTS)) for _ in range(120)]
+    reviews += [("scraper", "scraping"), ("", "fraud"), (None, "fraud"), ("unknown", "fraud")]
+    return [(number, *review) for number, review in enumerate(reviews, start=-5)]
+
+
 def _texts(rng: random.Random, row: tuple) -> list[str]:
     texts = ["" if value is None else str(value).replace("\n", "") for value in row]
     if rng.random() < 0.2:

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickledger.schema import CELL_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_SCHEMA
+from clickledger.schema import (
+    CELL_SCHEMA,
+    EVENT_COLUMNS,
+    EVENT_SCHEMA,
+    MESSAGE_SCHEMA,
+    REVIEW_SCHEMA,
+)
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 START_MS = 1_704_067_200_000
@@ -20,6 +26,8 @@ HEADER = ",".join(EVENT_COLUMNS)
 
 _SCHEMAS = {
     "shop_events": to_arrow_schema(EVENT_SCHEMA),
+    "app_events": to_arrow_schema(EVENT_SCHEMA),
+    "session_reviews": to_arrow_schema(REVIEW_SCHEMA),
     "export_lines": pa.schema({"file_id": "int64", "line_no": "int64", "line_text": "string"}),
     "event_messages": to_arrow_schema(MESSAGE_SCHEMA[:5]),
     "count_messages": to_arrow_schema(MESSAGE_SCHEMA[:5]),

@@ -1,20 +1,31 @@
 """What the batch jobs do to stored tables, above all when they run again."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickledger.plans import brand_report, event_log, exports, history, quality
+from clickledger.plans import brand_report, event_log, exports, history, purge, quality
 from clickledger.plans.catalog import ProductCatalog
 from clickledger.sources.cells import CellTable, HistoryTable, current_values
-from clickledger.sources.dataset import ShopData, brand_list
+from clickledger.sources.dataset import ShopData, brand_list, read_events
 from clickledger.sources.exports import read_events_csv
 from clickledger.sources.tables import Table
 from clickledger.sources.topics import FolderTopic
 from tests import small_export
 from tests.comparing import assert_rows
-from tests.samples import DAY, event, events_frame, message, messages_frame, ms, payload, write_csv
+from tests.samples import (
+    DAY,
+    event,
+    events_frame,
+    frame,
+    message,
+    messages_frame,
+    ms,
+    payload,
+    write_csv,
+)
 
 
 @pytest.fixture
@@ -128,3 +139,40 @@ def test_strict_quarantine_fails_after_storing_the_culprits(spark, tmp_path):
     with pytest.raises(quality.RejectedMessagesError):
         quality.quarantine_messages(mixed, table, strict=True)
     assert_rows(table.read(), [(0, 1, "not_object", "{")])
+
+
+def test_some_days_of_the_log_or_the_history_open_only_their_folders(spark, tmp_path, capsys):
+    events, day = events_frame(spark, [event(0), event(DAY), event(2 * DAY)]), date(2024, 1, 2)
+    event_log.append_events(event_log.event_table(spark, tmp_path / "log"), events)
+    stored = HistoryTable(spark, tmp_path / "history")
+    history.recount_messages(messages_frame(spark, [message(n, n * DAY, payload()) for n in range(3)]), stored)
+    for rows in (read_events(spark, str(tmp_path / "log"), [day]), stored.read_days(day, day)):
+        rows.explain("formatted")
+        assert re.search(r"PartitionFilters: \[.*_date.*2024-01-02", capsys.readouterr().out)
+        assert rows.count() == 1
+
+
+def test_an_unquoted_number_matches_the_same_text_in_an_export(spark):
+    lines = frame(spark, [(False, "t,view,1.73E+18,,,,,-0,1.50")], "is_header boolean, line_text string")
+    sent = '{"event_time":"t","event_type":"view","product_id":1.73E+18,"user_id":-0,"user_session":1.50}'
+    compared = quality.reconcile(lines, messages_frame(spark, [message(0, 0, sent)]))
+    assert_rows(compared, [("t", "view", 1, 1, 1, 0, 0)])
+
+
+def test_a_purge_repairs_a_stale_report_and_then_changes_nothing(spark, report, tmp_path):
+    kept = [event(0, brand="a"), event(event_time="soon", brand="a", user_session="good")]
+    abuse = [event(DAY, kind, brand=brand, user_session="bad") for kind, brand in ["xa", ("cart", "b")]]
+    log = event_log.event_table(spark, tmp_path / "log")
+    sessions = frame(spark, [("bad",)], "user_session string")
+    with pytest.raises(FileNotFoundError):
+        purge.purge_sessions(log, report, sessions)
+    event_log.append_events(log, events_frame(spark, kept + abuse))
+
+    for removed in ([("a", 1), ("b", 1)], []):
+        brand_report.align_report(events_frame(spark, kept + abuse), report)
+        assert_rows(purge.purge_sessions(log, report, sessions), removed)
+        assert_rows(log.read().drop("event_date"), kept)
+        assert_rows(brand_report.read_report(report.read()), [("a", 2, 0, 0), ("b", 0, 0, 0)])
+    written = sorted(tmp_path.rglob("*"))
+    purge.purge_sessions(log, report, sessions)
+    assert sorted(tmp_path.rglob("*")) == written

@@ -7,7 +7,7 @@ from clickledger.plans.history import backfill_table
 from clickledger.sources.tables import Table
 from tests import small_export
 from tests.comparing import assert_rows
-from tests.samples import write_csv
+from tests.samples import event, write_csv, write_rows
 
 
 @pytest.fixture
@@ -41,6 +41,8 @@ def test_from_csv_files_to_a_served_report(run, spark, tmp_path):
     assert run("catalog @events @products --output @out").first().brand == "sony"
     run("backfill @events @past --days 2024-01-01")
     assert backfill_table(spark, str(tmp_path / "past")).read().count() == 9
+    write_rows(tmp_path / "reviews.parquet", "session_reviews", [(1, "s1", "fraud")])
+    assert ("samsung", 4) in run("purge @reviews.parquet @events @report --output @out").collect()
 
 
 def test_from_csv_files_through_both_topics(run):
@@ -68,6 +70,21 @@ def test_loaded_events_can_be_queried_and_replayed(run):
     assert_rows(run("serve-report @report --output @out --brands msi"), [(1, "msi", 1, 1, 0)])
 
 
+def test_sql_runs_straight_on_csv_files(run):
+    text = "SELECT event_type, count(price) AS n FROM shop_events GROUP BY event_type"
+    assert_rows(run("sql-csv --output @out @csv", text), small_export.TYPE_TOTALS.items())
+
+
+def test_an_extract_with_line_breaks_runs_through_the_chain(run, tmp_path):
+    codes = {"view": "a\nb", "cart": 'c\r\n"d",\n', "purchase": "e"}
+    rows = [event(0, kind, category_code=code, brand="hp") for kind, code in codes.items()]
+    write_rows(tmp_path / "log" / "day.parquet", "shop_events", rows)
+    run("extract @log @listed")
+    panels = run("run-chain @listed @stores --output @out --brands hp")
+    assert_rows(panels, [("brand", "hp", 1, 1, 1), ("live", "all", 1, 1, 1)])
+    assert run("validate @listed --output @out").first().data_lines == 3
+
+
 def test_a_named_query_is_printed(run, shop_dir, capsys):
     run("query event_type_totals", shop_dir)
     assert "|purchase" in capsys.readouterr().out

@@ -5,6 +5,8 @@ import io
 import json
 import random
 
+import pytest
+
 from clickledger.functions.text import csv_fields
 from clickledger.operators.export_lines import fields_by_position
 from clickledger.operators.messages import decode_counts, inspect_events
@@ -15,7 +17,7 @@ from tests.samples import HEADER, frame, message, messages_frame, write_csv
 
 def random_records(count):
     rng = random.Random(8)
-    records = [["x"] * 30_000]
+    records = [["x"] * 150_000]
     for _ in range(count):
         lengths = rng.choices(range(4), k=rng.randint(2, 11))
         records.append(["".join(rng.choices('a",\\ \t#\'é😀', k=length)) for length in lengths])
@@ -67,6 +69,20 @@ def test_csv_files(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_in_a_file_of_many_splits(spark, tmp_path, line_end):
+    rng = random.Random(3)
+    records = [["".join(rng.choices('a",\n\r ', k=rng.randrange(6))) for _ in range(3)] for _ in range(300)]
+    records.insert(100, ["longer than a split\n" * 80, "x"])
+    with open(tmp_path / "broken.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([["two\nlines", "b"], *records, [" "]])
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    lines = read_export_lines(small_splits, str(tmp_path), multiline=True)
+    assert_rows(lines.where("is_header").select("line_text"), [('"two\nlines",b',)])
+    assert_rows(fields_by_position(lines), map(by_position, [*records, [" "]]))
+
+
 def test_event_payloads(spark):
     texts = list(mutations('{"n": [1, {"x": -2.5e3}], "event_type": "vi\\"ew", "b": null}', 5000))
     inspected = inspect_events(messages_frame(spark, [message(0, 0, text) for text in texts]))
@@ -76,11 +92,15 @@ def test_event_payloads(spark):
 
 def test_count_payloads(spark):
     texts = list(mutations('{"view": 170, "cart": -2, "other": 3}', 5000))
+    texts += ['{"view":1}}', '{"view":1} x', '{"view":1}{"view":2}', ' {"}{\\"":1}\r\n']
     messages = messages_frame(spark, [message(0, 0, text, "event_type_agg") for text in texts])
 
     def counts(text):
-        found = leading_object(text)
-        return found if all(type(value) is int for value in (found or {}).values()) else None
+        try:
+            found = json.loads(text)
+        except ValueError:
+            return None
+        return found if all(type(value) is int for value in found.values()) else None
 
     decoded = dict(decode_counts(messages).select("msg_value", "counts").collect())
     assert decoded == {text: counts(text) for text in texts}

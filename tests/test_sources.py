@@ -165,13 +165,22 @@ def test_only_the_first_line_of_a_split_file_is_its_header(spark, tmp_path):
     assert_rows(lines.groupBy("is_header", "line_text").count(), headers + data)
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_lines_of_white_space_are_data_or_headers_like_any_other(spark, tmp_path, multiline):
+    files = {"a": [HEADER, " ", "row", "\t", " ", ""], "b": [" ", "row", " "], "c": ["", "", "row"]}
+    for name, lines in files.items():
+        write_csv(tmp_path / name, *lines)
+    found = exports.read_export_lines(spark, str(tmp_path), multiline)
+    wanted = [(name, n == 0, line) for name, lines in files.items() for n, line in enumerate(lines)]
+    assert_rows(found.withColumn("file_id", F.right("file_id", F.lit(1))), wanted)
+
+
 def test_any_text_survives_a_csv_table(spark, tmp_path):
     texts = ["a\r\nb", "\r", "\n", " a ", "\t", '"', '""', "a\\", '\\"']
     texts += ["#a", "null", "a,b", "\x00"]
     rows = [(text, text, 2**63 - 1, None, text, text, 0.1 + 0.2, -1, text) for text in texts]
-    table = exports.csv_event_table(spark, tmp_path)
-    table.replace(events_frame(spark, rows))
-    assert_rows(table.read(), rows)
+    assert_rows(exports.write_events_csv(events_frame(spark, rows), str(tmp_path)).read(), rows)
+    assert_rows(exports.read_events_csv(spark, str(tmp_path)), rows)
 
 
 def test_the_default_brand_list_is_numbered_in_order(spark):

@@ -14,7 +14,7 @@ from clickledger.plans.history import stored_counts
 from clickledger.portable_sql import load_sql
 from clickledger.sources.cells import CellTable, HistoryTable, current_counts
 from clickledger.sources.dataset import ShopData
-from clickledger.sources.exports import stream_events_csv
+from clickledger.sources.exports import stream_export_files
 from clickledger.sources.topics import FolderTopic
 from clickledger.streaming import queries
 from clickledger.streaming.brand_reports import IncrementalReport, ListedBrandReport
@@ -247,8 +247,8 @@ def test_the_watermark_drops_an_event_for_a_closed_window(spark, feed):
 
 def test_no_file_is_added_to_the_report_twice(spark, feed, tmp_path):
     report = CellTable(spark, tmp_path / "report")
-    for name, lines in [("one.csv", small_export.LINES), ("two.csv", [HEADER, ",cart,,,,acme"])]:
-        files = stream_events_csv(spark, write_csv(tmp_path / "in" / name, *lines))
+    for name, lines in [("one.csv", small_export.LINES), ("a [2].csv", [" ", ",cart,,,,acme"])]:
+        files = stream_export_files(spark, write_csv(tmp_path / "in" / name, *lines))
         lose_last_commit(IncrementalReport(spark, feed.job_folder, report).catch_up(files))
     assert_rows(read_report(report.read()), [*small_export.REPORT[:3], ("acme", 0, 1, 1)])
 
