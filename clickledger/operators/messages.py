@@ -92,10 +92,14 @@ def encode_counts(counts: DataFrame, version: int = 0) -> DataFrame:
     )
 
 
+def count_header(name: str) -> Column:
+    """The header `window_end_ms` or `version` of a count message; null if it has none."""
+    return F.col("headers")[name].try_cast("long")
+
+
 def last_count_messages(messages: DataFrame) -> DataFrame:
     """The last message that `encode_counts` made for each `window_end_ms`."""
-    window_end_ms = F.col("headers")["window_end_ms"].try_cast("long")
-    version = F.col("headers")["version"].try_cast("long")
+    window_end_ms, version = count_header("window_end_ms"), count_header("version")
     return (
         messages.where((F.col("msg_key") == COUNT_MESSAGE_KEY) & window_end_ms.isNotNull())
         .groupBy(window_end_ms.alias("window_end_ms"), "msg_key")

@@ -16,7 +16,8 @@ from clickledger.functions.times import HOUR_MS, floor_to
 from clickledger.session import cached
 from clickledger.sources.tables import Table, no_rows
 
-_BOOKKEEPING = ("batch_id", "present", "slot")
+_BOOKKEEPING = ("batch_id", "slot")
+_FEW_SLOTS = 64
 
 
 class KeyedTable:
@@ -31,10 +32,10 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        time: str | None = None,
+        time: str,
         slot_length: int = HOUR_MS,
     ):
-        stored = f"{schema}, batch_id BIGINT, present BOOLEAN, slot BIGINT"
+        stored = f"{schema}, batch_id BIGINT, slot BIGINT"
         self._table = Table(spark, path, stored, partition_by="slot")
         self._columns = [name for name in self._table.schema.names if name not in _BOOKKEEPING]
         self._keys = list(keys)
@@ -53,40 +54,31 @@ class KeyedTable:
         """Cache `rows` for a merge, which uses them several times unless the table is new."""
         return nullcontext(rows) if self.is_new() else cached(rows)
 
-    def upsert(self, rows: DataFrame, batch_id: int, replacing: DataFrame | None = None) -> None:
-        """Store `rows`. Keys of `replacing` that are not among them are removed."""
-        changes = rows.select(*self._columns, F.lit(True).alias("present"))
-        if replacing is not None:
-            removals = replacing.select(*self._keys, F.lit(False).alias("present"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._table.append(self._stamped(changes, batch_id))
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store `rows` as the current ones of their keys."""
+        self._table.append(self._stamped(rows, batch_id))
 
-    def near(self, rows: DataFrame, batch_id: int, reach: int = 0) -> DataFrame:
-        """The slots within `reach` of the times in `rows`, as they were before this batch."""
+    def near(
+        self, rows: DataFrame, batch_id: int, matching: Sequence[str], reach: int = 0
+    ) -> DataFrame:
+        """What was stored before this batch in the slots within `reach` of the times in `rows`.
+
+        Only rows that equal one of `rows` in the key columns `matching` have their versions resolved.
+        """
         if self.is_new():
             return self._no_rows()
-        touched = [row.slot for row in rows.select(self._slot()).distinct().collect()]
-        margin = math.ceil(reach / self._slot_length) * self._slot_length
-        steps = range(-margin, margin + 1, self._slot_length)
-        slots = {slot + step for slot in touched for step in steps}
-        return self._before(batch_id, self._table.read_partitions(slots))
-
-    def since(self, rows: DataFrame, earliest: Column, batch_id: int) -> DataFrame:
-        """The rows from the least `earliest` of `rows` onwards, as they were before this batch."""
-        start = None if self.is_new() else rows.agg(F.min(earliest)).first()[0]
-        if start is None:
-            return self._no_rows()
-        return self._before(batch_id, self._stored_from(start))
+        stored = self._table.read_partitions(self._slots_near(rows, reach))
+        return self._before(batch_id, stored.join(rows, list(matching), "left_semi"))
 
-    def totals_with(self, partial: DataFrame, batch_id: int, merge: Sequence[Column]) -> DataFrame:
-        """All rows of the times in `partial`, with `partial` merged into what was stored."""
-        stored = self.near(partial, batch_id).join(partial, self._time, "left_semi")
-        return partial.unionByName(stored).groupBy(*self._keys).agg(*merge)
+    def since(self, start: int, batch_id: int) -> DataFrame:
+        """The rows from the time `start` on, as they were before this batch."""
+        return self._no_rows() if self.is_new() else self._before(batch_id, self._stored_from(start))
 
     def add(self, partial: DataFrame, batch_id: int, merge: Sequence[Column]) -> None:
         """Merge a batch's `partial` aggregates into the stored ones."""
         with self.holding(partial):
-            self.upsert(self.totals_with(partial, batch_id, merge), batch_id)
+            both = partial.unionByName(self.near(partial, batch_id, self._keys))
+            self.upsert(both.groupBy(*self._keys).agg(*merge), batch_id)
 
     def compact(self) -> None:
         """Rewrite the table without superseded rows, while its job is stopped.
@@ -96,16 +88,25 @@ class KeyedTable:
         stored = self._table.read()
         last = stored.agg(F.max("batch_id")).first()[0]
         if last is not None:
-            settled = self._current(stored.where(F.col("batch_id") < last))
-            settled = self._stamped(settled.withColumn("present", F.lit(True)), last - 1)
+            settled = self._stamped(self._before(last, stored), last - 1)
             kept = settled.unionByName(stored.where(F.col("batch_id") == last))
             self._table.replace(kept.hint("rebalance", "slot"))
 
     def _slot(self) -> Column:
-        return (floor_to(self._time, self._slot_length) if self._time else F.lit(0)).alias("slot")
+        return floor_to(self._time, self._slot_length).alias("slot")
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select("*", F.lit(batch_id).alias("batch_id"), self._slot())
+        return rows.select(*self._columns, F.lit(batch_id).alias("batch_id"), self._slot())
+
+    def _slots_near(self, rows: DataFrame, reach: int) -> list[int]:
+        """Wrong clocks can touch any number of slots. Then only the stored ones are collected."""
+        margin = math.ceil(reach / self._slot_length) * self._slot_length
+        around = F.sequence(F.col("slot") - margin, F.col("slot") + margin, F.lit(self._slot_length))
+        slots = rows.select(self._slot()).select(F.explode(around).alias("slot")).distinct()
+        found = slots.head(_FEW_SLOTS + 1)
+        if len(found) > _FEW_SLOTS:
+            found = slots.where(F.col("slot").isin(*map(int, self._table.partitions()))).collect()
+        return [row.slot for row in found]
 
     def _no_rows(self) -> DataFrame:
         return no_rows(self._table.spark, self._table.schema).select(self._columns)
@@ -120,10 +121,9 @@ class KeyedTable:
 
     def _current(self, stored: DataFrame) -> DataFrame:
         values = [name for name in self._columns if name not in self._keys]
-        newest = F.max_by(F.struct("present", *values), F.struct("batch_id", "present"))
+        newest = F.max_by(F.struct(*values), "batch_id")
         return (
             stored.groupBy(*self._keys)
             .agg(newest.alias("newest"))
-            .where("newest.present")
             .select([name if name in self._keys else f"newest.{name}" for name in self._columns])
         )

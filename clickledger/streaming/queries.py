@@ -72,7 +72,18 @@ def live_counts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the count topic, and return the newest 15 points of the live chart."""
     job = RecentActivity(spark, scratch_folder(spark, "activity"))
-    return job.catch_up(ShopData(spark, data_dir).count_topic().stream()).series()
+    job.catch_up(ShopData(spark, data_dir).count_topic().stream())
+    return job.series().drop("window_end_ms")
+
+
+def live_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the event topic through the count topic to the chart's newest 15 windows."""
+    folder = scratch_folder(spark, "chart")
+    topic = FolderTopic(spark, f"{folder}/count-topic")
+    live = LiveCounts(spark, f"{folder}/live", topic=topic, show=False)
+    live.catch_up(_event_stream(spark, data_dir))
+    chart = RecentActivity(spark, f"{folder}/chart").catch_up(topic.stream())
+    return chart.series().drop("received_ms")
 
 
 def land_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +106,7 @@ def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_watermarked_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per type in two-second windows of event time, kept open until a watermark passes."""
+    """Counts per type in two-second windows of event time, in state that a watermark clears."""
     job = WatermarkedCounts(spark, scratch_folder(spark, "watermarked"))
     return job.catch_up(_event_stream(spark, data_dir)).counts()
 

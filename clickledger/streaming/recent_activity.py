@@ -4,25 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.operators.counting import having
-from clickledger.operators.messages import decode_counts, dense_counts
+from clickledger.operators.messages import count_header, decode_counts, dense_counts
 from clickledger.schema import COUNT_COLUMNS, MESSAGE_ID, RECENT_POINTS
-from clickledger.session import cached
+from clickledger.session import cached, run_together
 from clickledger.sources.tables import Table
 from clickledger.streaming.job import MicroBatchJob
 from clickledger.streaming.keyed_table import KeyedTable
 
-_ORDER = ("arrived_at", *MESSAGE_ID)
+_POINT_KEY = ("time_ms", "point_id")
+_ARRIVAL = ("arrived_at", *MESSAGE_ID)
+_CHART_ORDER = ("time_ms", *_ARRIVAL)
 _POINT_SCHEMA = """
-    point_id STRING, arrived_at TIMESTAMP, msg_partition BIGINT, msg_offset BIGINT,
-    view_count BIGINT, cart_count BIGINT, purchase_count BIGINT
+    time_ms BIGINT, point_id STRING, version BIGINT,
+    arrived_at TIMESTAMP, msg_partition BIGINT, msg_offset BIGINT,
+    window_end_ms BIGINT, view_count BIGINT, cart_count BIGINT, purchase_count BIGINT
 """
 
 
 class RecentActivity(MicroBatchJob):
     """Turns count messages into chart points, and keeps the newest `size` of them ready to serve.
 
-    Foreign and unreadable messages are skipped. A message whose headers name its window
-    replaces the earlier point of that window; any other message is a point of its own.
+    A message whose headers name its window is the point at that window's end, whenever it came,
+    and its highest version holds. Any other count message is a point of its own, at its arrival.
+    Foreign and unreadable messages are skipped.
     """
 
     def __init__(
@@ -31,45 +35,55 @@ class RecentActivity(MicroBatchJob):
         super().__init__(spark, folder, fresh)
         self._size = size
         self._newest = Table(spark, self.path("newest"), _POINT_SCHEMA)
-        self.points = KeyedTable(spark, self.path("points"), _POINT_SCHEMA, ["point_id"])
+        self.points = KeyedTable(spark, self.path("points"), _POINT_SCHEMA, _POINT_KEY, "time_ms")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        point_id = F.coalesce(F.col("headers")["window_end_ms"], F.concat_ws("/", *MESSAGE_ID))
-        readable = having(decode_counts(stream), "counts")
-        return readable.select(point_id.alias("point_id"), *_ORDER, *dense_counts())
+        window = count_header("window_end_ms")
+        return having(decode_counts(stream), "counts").select(
+            F.coalesce(window, F.unix_millis("arrived_at")).alias("time_ms"),
+            F.when(window.isNull(), F.concat_ws("/", *MESSAGE_ID)).alias("point_id"),
+            count_header("version").alias("version"),
+            *_ARRIVAL,
+            window.alias("window_end_ms"),
+            *dense_counts(),
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(_last_per_point(batch)) as points:
             if points.isEmpty():
                 return
-            self.points.upsert(points, batch_id)
-            contenders = self._take_newest(points).unionByName(self._newest.read())
-            self._newest.replace(self._take_newest(_last_per_point(contenders)))
+            contenders = self._take_newest(points).unionByName(self._newest.read()).coalesce(1)
+            writes = [
+                lambda: self.points.upsert(points, batch_id),
+                lambda: self._newest.replace(self._take_newest(_last_per_point(contenders))),
+            ]
+            run_together(batch.sparkSession, writes)
 
     def series(self) -> DataFrame:
-        """The newest points, numbered from 1 for the oldest of them."""
-        in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, *COUNT_COLUMNS)))
+        """The newest points, numbered from 1 for the oldest. `window_end_ms` may be unknown."""
+        point = F.struct(*_CHART_ORDER, "window_end_ms", *COUNT_COLUMNS)
         return (
             self._newest.read()
-            .agg(in_order.alias("points"))
+            .agg(F.sort_array(F.collect_list(point)).alias("points"))
             .select(F.posexplode("points").alias("index", "point"))
             .select(
                 (F.col("index") + 1).alias("point_no"),
+                "point.window_end_ms",
                 F.unix_millis("point.arrived_at").alias("received_ms"),
                 *[f"point.{name}" for name in COUNT_COLUMNS],
             )
         )
 
-    def totals(self) -> DataFrame:
+    def totals(self, since_ms: int | None = None) -> DataFrame:
         """One row with the three counts summed over all points consumed so far."""
-        return self.points.read().agg(
+        return self.points.read(since_ms).agg(
             *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNT_COLUMNS]
         )
 
     def _take_newest(self, points: DataFrame) -> DataFrame:
-        return points.orderBy(*map(F.desc, _ORDER)).limit(self._size)
+        return points.orderBy(*map(F.desc, _CHART_ORDER)).limit(self._size)
 
 
 def _last_per_point(points: DataFrame) -> DataFrame:
-    last = F.max(F.struct(*_ORDER, *COUNT_COLUMNS))
-    return points.groupBy("point_id").agg(last.alias("last")).select("point_id", "last.*")
+    last = F.max(F.struct("version", *_ARRIVAL, "window_end_ms", *COUNT_COLUMNS))
+    return points.groupBy(*_POINT_KEY).agg(last.alias("last")).select(*_POINT_KEY, "last.*")

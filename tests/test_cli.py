@@ -55,7 +55,7 @@ def test_from_csv_files_through_both_topics(run):
     run("follow recent-activity @counts @chart --once")
     run("compact-job recent-activity @chart")
     chart = run("result recent-activity @chart --output @out")
-    assert_rows(chart.drop("received_ms"), [(1, 5, 2, 2)])
+    assert_rows(chart.drop("window_end_ms", "received_ms"), [(1, 5, 2, 2)])
 
 
 def test_loaded_events_can_be_queried_and_replayed(run):

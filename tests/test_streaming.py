@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from clickledger.portable_sql import load_sql
 from clickledger.sources.cells import CellTable, HistoryTable, current_counts
 from clickledger.sources.dataset import ShopData
 from clickledger.sources.exports import stream_export_files
+from clickledger.sources.tables import Table
 from clickledger.sources.topics import FolderTopic
 from clickledger.streaming import queries
 from clickledger.streaming.brand_reports import IncrementalReport, ListedBrandReport
@@ -28,7 +30,7 @@ from clickledger.streaming.sessions import ResendFilter, UserVisits
 from clickledger.streaming.traffic import ActiveUsers, TrendingCategories
 from tests import odd_shop, small_export
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
-from tests.samples import HEADER, frame, message, ms, payload, write_csv, write_rows
+from tests.samples import DAY, frame, message, ms, payload, write_csv, write_rows
 
 REJECTED = load_sql("clickledger.plans", "quarantine_event_messages")
 
@@ -87,6 +89,20 @@ def counts(spark, tmp_path):
     return FolderTopic(spark, tmp_path / "counts")
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The files behind each read of a table."""
+    reads, load = [], Table._load
+
+    def recording_load(*args, **options):
+        rows = load(*args, **options)
+        reads.append(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "_load", recording_load)
+    return reads
+
+
 @pytest.mark.parametrize(
     ("job", "result", "table", "name"),
     [
@@ -94,7 +110,6 @@ def counts(spark, tmp_path):
         (ResendFilter, "kept", "event_messages", "stream_drop_resends"),
         (UserVisits, "visits", "event_messages", "stream_user_visits"),
         (CartConversion, "carts", "event_messages", "stream_cart_conversion"),
-        (RecentActivity, "series", "count_messages", "recent_activity_job"),
     ],
 )
 def test_order_batching_and_retries_do_not_matter(spark, feed, odd_dir, job, result, table, name):
@@ -102,6 +117,12 @@ def test_order_batching_and_retries_do_not_matter(spark, feed, odd_dir, job, res
     assert_matches_sql(getattr(finished, result)(), odd_dir, statement(name))
 
 
+def test_points_without_a_window_follow_their_arrival(spark, feed, odd_dir):
+    rows = odd_shop.tables()["count_messages"]
+    series = feed.in_disorder(lambda folder: RecentActivity(spark, folder), rows).series()
+    assert_matches_sql(series.drop("window_end_ms"), odd_dir, statement("recent_activity_job"))
+
+
 def test_a_late_event_unites_two_visits_also_after_compaction(spark, feed):
     job = UserVisits(spark, feed.job_folder)
     for seconds in ([0, 5400, 20_000], [1800], [3600]):
@@ -109,6 +130,32 @@ def test_a_late_event_unites_two_visits_also_after_compaction(spark, feed):
         lose_last_commit(job.catch_up(feed.stream()))
         job.compact()
     assert_rows(job.visits(), [(7, ms(0), ms(5400), 4, 0), (7, ms(20_000), ms(20_000), 1, 0)])
+    assert_rows(job.visits(since_ms=ms(5400)), job.visits().collect())
+
+
+def test_a_very_old_event_opens_only_its_own_slot(spark, feed, opened):
+    job, old = UserVisits(spark, feed.job_folder), -400 * DAY
+    for seconds in ([old, *range(0, DAY, 3600)], [old + 1]):
+        feed.deliver([message(second, 0, payload(second, user_id=7)) for second in seconds])
+        job.catch_up(feed.stream())
+    assert {Path(file).parent.name for files in opened for file in files} == {f"slot={ms(old)}"}
+    assert min(job.visits().collect()) == (7, ms(old), ms(old + 1), 2, 0)
+
+
+@pytest.mark.parametrize("make_job", [partial(LiveCounts, show=False), EventTimeCounts])
+def test_a_batch_reads_one_file_however_full_its_slot_is(spark, feed, opened, make_job):
+    for second in range(7):
+        feed.deliver([message(second, second, payload(second) if second != 3 else "unreadable")])
+    job = make_job(spark, feed.job_folder).catch_up(feed.stream())
+    assert list(map(len, opened)) == [1] * 5
+    # A window from before the copy, twice, and then a recent one again.
+    for second in (-DAY, -DAY, 7):
+        feed.deliver([message(second, second, payload(second)), message(9, 7, payload(7, "cart"))])
+    totals = vars(job.catch_up(feed.stream())).get("totals") or job.windows
+    assert_rows(
+        totals.read().where("event_type = 'view'").select("window_end_ms", "event_count"),
+        [(ms(2 - DAY), 2), (ms(2), 2), (ms(4), 1), (ms(6), 2), (ms(8), 2)],
+    )
 
 
 def test_all_live_outputs_survive_disorder(spark, feed, odd_dir, history, counts):
@@ -121,7 +168,7 @@ def test_all_live_outputs_survive_disorder(spark, feed, odd_dir, history, counts
     published = last_count_messages(counts.read())
     assert_matches_sql(published, odd_dir, statement("live_count_messages"))
     assert_matches_sql(job.category_views(), odd_dir, statement("live_category_views"))
-    assert_matches_sql(job.rejected.read(), odd_dir, REJECTED)
+    assert_matches_sql(job.rejected.read().drop("batch_ms"), odd_dir, REJECTED)
 
 
 def test_no_message_lands_twice(spark, feed, odd_dir):
@@ -142,6 +189,7 @@ def test_brand_counts_survive_restarts(spark, feed, odd_dir):
     listed, rows = ShopData(spark, odd_dir).listed_brands(), odd_shop.tables()["event_messages"]
     job = feed.in_disorder(lambda folder: ListedBrandReport(spark, folder, listed), rows)
     assert_matches_sql(job.report(), odd_dir, statement("stream_listed_brand_report"))
+    assert len(job.counts.read().inputFiles()) == 1
 
 
 def test_active_users_are_estimated_across_batches(spark, feed):
@@ -237,12 +285,30 @@ def test_a_republished_window_replaces_its_point(spark, feed, counts):
     assert_rows(job.totals(), [(6, 0, 0)])
 
 
-def test_the_watermark_drops_an_event_for_a_closed_window(spark, feed):
-    job = WatermarkedCounts(spark, feed.job_folder, delay="4 seconds")
-    for seconds in ([0, 1], [30], [1, 27, 31]):
+def test_the_chart_shows_the_newest_windows_of_a_backlog(spark, feed, counts, tmp_path):
+    live = LiveCounts(spark, feed.job_folder, topic=counts, show=False)
+    chart = RecentActivity(spark, str(tmp_path / "chart"))
+    backlog = [window for window in range(1, 61) for _ in range(window)]
+    for windows, extra in [(backlog, {}), ([3, 50], {50: 1})]:
+        feed.deliver([(n % 4, *message(n, 2 * w - 1, payload())[1:]) for n, w in enumerate(windows)])
+        live.catch_up(feed.stream())
+        served = chart.catch_up(counts.stream()).series()
+        assert served.select("point_no", "window_end_ms", "view_count").collect() == [
+            (window - 45, ms(2 * window), window + extra.get(window, 0)) for window in range(46, 61)
+        ]
+
+
+def test_no_clock_makes_the_watermark_drop_an_event(spark, feed):
+    job = WatermarkedCounts(spark, feed.job_folder, period="1 millisecond")
+    for seconds in ([0, 1], [30, 365 * DAY], [1, 27, 31]):
         feed.deliver([message(second, 0, payload(second)) for second in seconds])
-        job.catch_up(feed.stream())
-    assert_rows(job.counts(), [(ms(2), "view", 2), (ms(28), "view", 1), (ms(32), "view", 2)])
+    query = job.start(feed.stream(), every="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    wanted = [(ms(2), 3), (ms(28), 1), (ms(32), 2), (ms(365 * DAY + 2), 1)]
+    assert_rows(job.counts().drop("event_type"), wanted)
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert sum(state.numRowsRemoved for state in states) >= 3
 
 
 def test_no_file_is_added_to_the_report_twice(spark, feed, tmp_path):
@@ -259,13 +325,18 @@ def test_a_keyed_table_reads_back_only_nearby_slots_and_compacts_safely(spark, t
 
     table = KeyedTable(spark, tmp_path, "at BIGINT, n BIGINT", ["at"], time="at", slot_length=10)
     table.upsert(rows((-5, 1), (5, 1), (6, 1), (15, 1), (95, 1)), 0)
-    table.upsert(rows((5, 2)), 1, replacing=rows((5, 1), (6, 1)))
+    table.upsert(rows((5, 2)), 1)
     table.upsert(rows((5, 3)), 2)
     table.compact()
-    assert_rows(table.read(), [(-5, 1), (5, 3), (15, 1), (95, 1)])
+    assert_rows(table.read(), [(-5, 1), (5, 3), (6, 1), (15, 1), (95, 1)])
     assert_rows(table.read(start=16), [(95, 1)])
-    nearby = table.near(rows((7, 0)), batch_id=2)
+    nearby = table.near(rows((5, 0), (7, 0)), batch_id=2, matching=["at"])
     assert_rows(nearby, [(5, 2)])
     assert all("/slot=0/" in file for file in nearby.inputFiles())
-    assert_rows(table.near(rows((7, 0)), batch_id=3, reach=1), [(-5, 1), (5, 3), (15, 1)])
-    assert_rows(table.since(rows((15, 0)), F.col("at"), batch_id=3), [(15, 1), (95, 1)])
+    plan = nearby._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+    wider = table.near(rows((5, 0)), batch_id=3, matching=["at"], reach=1).inputFiles()
+    assert {Path(file).parent.name for file in wider} == {"slot=-10", "slot=0", "slot=10"}
+    scattered = rows(*[(at, 0) for at in range(15, 2000, 10)])
+    assert_rows(table.near(scattered, batch_id=3, matching=["at"]), [(15, 1), (95, 1)])
+    assert_rows(table.since(15, batch_id=3), [(15, 1), (95, 1)])
