@@ -2,6 +2,10 @@
 
 A single series is too sparse to show its own rhythm. So the trend, the weekday pattern and the
 hours of the day are learned from all series together, and each series gets its usual share.
+
+Every day that has events takes part, with its counts unchanged. Its weight falls with its age,
+and with its distance from what is usual on its weekday, so that a sale or a wrong clock is hardly
+learned. The trend and the weekday pattern start out flat, and follow the data as these grow.
 """
 
 from datetime import date
@@ -9,41 +13,44 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickledger.functions.events import is_type, sum_if, sums
+from clickledger.functions.events import is_type, sum_if
 from clickledger.functions.times import HOUR_MS, midnight_ms
 from clickledger.operators.counting import count_event_types, for_brands, timed
-from clickledger.operators.fan_out import explode_range
 from clickledger.schema import SHOP_TYPES
 from clickledger.session import materialize
 
-# An hour counts for at most this many times its series' median, so a promotion is not learned.
-SPIKE_FACTOR = 5
-# A day this far above its weekday's median counts as that median. The allowance is for chance.
-SALE_DAY_FACTOR = 1.25
-_SALE_DAY_ALLOWANCE = 20
-# The level and its trend follow the last eight weeks, which also keeps a wrong clock out of them.
-LEVEL_DAYS = 56
-# A trend needs this many days of history, and a weekday pattern two weeks.
-_TREND_DAYS = 21
-_WEEKDAY_DAYS = 14
+# A day may differ from the usual by so many events through chance alone.
+_CHANCE_EVENTS = 20
+# The evidence for "no pattern" that the data must outweigh: in days, and in squared days.
+_WEEKDAY_PRIOR = 0.25
+_TREND_PRIOR = 25.0
+_LEAST_WEIGHT = 1e-100
 _SERIES = ["brand", "event_type"]
 
 
 def forecast_hours(
-    events: DataFrame, listed: DataFrame, cutoff: date, hours: int = 336
+    events: DataFrame,
+    listed: DataFrame,
+    cutoff: date,
+    hours: int = 336,
+    half_life_days: float = 56.0,
+    usual_deviation: float = 0.4,
 ) -> DataFrame:
-    """The `forecast` for each of the `hours` from `cutoff` on, beside the `actual_count`."""
+    """The `forecast` for each of the `hours` from `cutoff` on, beside the `actual_count`.
+
+    A day's weight halves with every `half_life_days` of age. It falls to a half again if the day
+    is off its weekday's median by the share `usual_deviation`, and quickly beyond that.
+    """
     start_ms = midnight_ms(cutoff)
     hour = F.floor((F.col("time_ms") - start_ms) / HOUR_MS).alias("hour")
     shopping = timed(for_brands(events.where(is_type(*SHOP_TYPES)), listed))
     hourly = materialize(count_event_types(shopping, "brand", hour))
 
-    ceiling = SPIKE_FACTOR * F.median("event_count").over(Window.partitionBy(*_SERIES))
-    past = materialize(
-        hourly.where(F.col("hour") < 0).withColumn("volume", F.least("event_count", ceiling))
-    )
-    all_volume = past.agg(F.sum("volume")).scalar()
-    shares = past.groupBy(*_SERIES).agg((F.sum("volume") / all_volume).alias("share"))
+    past = hourly.where(F.col("hour") < 0).withColumn("day", _day())
+    days = materialize(_weighted_days(past, half_life_days, usual_deviation))
+    past = past.join(days, "day").withColumn("weighted", F.col("weight") * F.col("event_count"))
+    everything = past.agg(F.sum("weighted")).scalar()
+    shares = past.groupBy(*_SERIES).agg((F.sum("weighted") / everything).alias("share"))
     return (
         listed.select("brand", F.explode(F.lit(list(SHOP_TYPES))).alias("event_type"))
         .join(shares, _SERIES, "left")
@@ -53,7 +60,7 @@ def forecast_hours(
             *_SERIES,
             (start_ms + F.col("hour") * HOUR_MS).alias("hour_start_ms"),
             F.zeroifnull("event_count").alias("actual_count"),
-            F.zeroifnull(F.col("share") * _day_volume(past) * _hour_share(past)).alias("forecast"),
+            F.zeroifnull(F.col("share") * _day_volume(days) * _hour_share(past)).alias("forecast"),
         )
     )
 
@@ -62,38 +69,38 @@ def _day() -> Column:
     return F.floor(F.col("hour") / 24)
 
 
-def _day_volume(past: DataFrame) -> Column:
+def _weighted_days(past: DataFrame, half_life_days: float, usual_deviation: float) -> DataFrame:
+    """Each `day` with its `volume` of events and its `weight`."""
+    usual = F.median("volume").over(Window.partitionBy(F.pmod("day", 7)))
+    oddness = (F.col("volume") - usual) / (usual_deviation * usual + _CHANCE_EVENTS)
+    weight = F.pow(2.0, F.col("day") / half_life_days) / (1 + oddness**4)
+    daily = past.groupBy("day").agg(F.sum("event_count").alias("volume"))
+    return daily.withColumn("weight", weight + _LEAST_WEIGHT)
+
+
+def _day_volume(days: DataFrame) -> Column:
     """The expected events of all series on the day of `hour`: a line times a weekday factor."""
-    daily = past.where(_day() >= -LEVEL_DAYS).groupBy(_day().alias("day")).agg(*sums("volume"))
-    every_day = explode_range(daily.agg(F.min("day").alias("first")), "day", "first", F.lit(-1))
-    volume, day = F.col("volume"), F.col("day")
-    usual = F.median(volume).over(Window.partitionBy(F.pmod(day, 7)))
-    is_sale = volume > SALE_DAY_FACTOR * usual + _SALE_DAY_ALLOWANCE
-    days, mean, middle, slope, *by_weekday = (
-        every_day.join(daily, "day", "left")
-        .fillna(0, ["volume"])
-        .withColumn("volume", F.when(is_sale, usual).otherwise(volume))
-        .agg(
-            F.count("*"),
-            F.avg(volume),
-            F.avg(day),
-            F.regr_slope(volume, 7 * F.floor(day / 7)),
-            *[F.avg(F.when(F.pmod(day, 7) == weekday, volume)) for weekday in range(7)],
-        )
-        .first()
-    )
-    expected = F.lit(mean or 0.0)
-    if days >= _TREND_DAYS:
-        expected = F.greatest(expected + slope * (_day() - middle), F.lit(0.0))
-    if days >= _WEEKDAY_DAYS:
-        expected *= _pick(by_weekday, _day()) / mean
-    return expected
+    weight, volume = F.col("weight"), F.col("volume")
+    # Days stand at the middle of their week, so the weekday pattern cannot pass for a trend.
+    week = 7 * F.floor(F.col("day") / 7) + 3
+    terms = [F.lit(1), volume, week, week * week, week * volume]
+    sums = [F.sum(weight * term) for term in terms]
+    weekdays = dict(days.groupBy(F.pmod("day", 7)).agg(F.array(*sums)).collect())
+    if not weekdays:
+        return F.lit(0.0)
+    total, *others = map(sum, zip(*weekdays.values(), strict=True))
+    mean, middle, square, product = (value / total for value in others)
+    slope = (product - middle * mean) / (square - middle**2 + _TREND_PRIOR)
+    factors = [1.0] * 7
+    for weekday, (own_weight, own_volume, *_) in weekdays.items():
+        factors[weekday] = (own_volume / mean + _WEEKDAY_PRIOR) / (own_weight + _WEEKDAY_PRIOR)
+    return F.greatest(mean + slope * (_day() - middle), F.lit(0.0)) * _pick(factors, _day())
 
 
 def _hour_share(past: DataFrame) -> Column:
     """The share of a day's events that falls in `hour`."""
     of_day = F.pmod("hour", 24)
-    volumes = past.agg(*[sum_if(of_day == hour, "volume") + 1 for hour in range(24)]).first()
+    volumes = past.agg(*[sum_if(of_day == hour, "weighted") + 1 for hour in range(24)]).first()
     return _pick(list(volumes), F.col("hour")) / sum(volumes)
 
 

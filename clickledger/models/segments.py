@@ -21,7 +21,6 @@ from clickledger.session import materialize
 Centres = list[list[float]]
 
 _AXES = range(len(COUNT_COLUMNS))
-_MAX_ITERATIONS = 200
 
 
 class _Step(NamedTuple):
@@ -32,10 +31,13 @@ class _Step(NamedTuple):
     all_used: bool
 
 
-def segment_shoppers(events: DataFrame, segments: int = 5, tolerance: float = 0.005) -> DataFrame:
+def segment_shoppers(
+    events: DataFrame, segments: int = 5, tolerance: float = 0.005, max_iterations: int = 1000
+) -> DataFrame:
     """Each user's counts and `segment`, numbered from 0.
 
     Iterating stops once at most `tolerance` of the users are nearer to another segment's mean.
+    If that takes over `max_iterations`, it raises instead of returning unsettled segments.
     """
     users = materialize(having(events, "user_id").groupBy("user_id").agg(*type_counts()))
     points = materialize(users.groupBy(*COUNT_COLUMNS).agg(F.count("*").alias("users")))
@@ -46,12 +48,14 @@ def segment_shoppers(events: DataFrame, segments: int = 5, tolerance: float = 0.
     located = points.withColumn("point", _point())
     segment = _nearest(_equal_groups(located, segments))
     step = _improve(located, segment, segment, segments)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         next_segment = _nearest(step.means)
         next_step = _improve(located, next_segment, segment, segments)
         if step.all_used and next_step.moved <= tolerance:
             break
         segment, step = next_segment, next_step
+    else:
+        raise RuntimeError(f"The segments have not settled in {max_iterations} iterations")
     number = segment["number"].alias("segment")
     return users.withColumn("point", _point()).select(*users.columns, number)
 
