@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import is_type
@@ -12,15 +12,12 @@ from clickledger.functions.text import is_filled
 from clickledger.operators.counting import having
 from clickledger.operators.fan_out import shared_groups, shared_small_groups
 from clickledger.operators.ordered import top_k
-from clickledger.operators.skew import (
-    BROADCAST_ROWS,
-    broadcast_if_small,
-    lookup_table,
-    split_huge_keys,
-)
+from clickledger.operators.skew import split_huge_keys, spread_join
 from clickledger.schema import CART, PURCHASE, VIEW
 from clickledger.session import materialize, shuffle_partitions
 
+_HEADS_PER_SHARE = 32
+
 
 def session_products(events: DataFrame, *event_types: str) -> DataFrame:
     """Each session's set of products among the events of these types."""
@@ -32,16 +29,12 @@ def purchase_pairs(events: DataFrame) -> DataFrame:
     """The pairs of products bought in one session, and their `lift` over chance."""
     baskets = session_products(events, PURCHASE)
     all_baskets = baskets.agg(F.count_distinct("user_session")).scalar()
-    per_product = lookup_table(baskets.groupBy("product_id").count())
+    per_product = materialize(baskets.groupBy("product_id").count())
     pairs = shared_groups(baskets, "user_session", "product_id")
     lift = (F.col("pair_baskets") / F.col("baskets_a")) * (all_baskets / F.col("baskets_b"))
-    return (
-        pairs.toDF("product_a", "product_b", "pair_baskets")
-        .join(per_product.toDF("product_a", "baskets_a"), "product_a")
-        .join(per_product.toDF("product_b", "baskets_b"), "product_b")
-        .select(
-            "product_a", "product_b", "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift")
-        )
+    pairs = pairs.toDF("product_a", "product_b", "pair_baskets")
+    return _with_both_sides(pairs, per_product.toDF("product", "baskets")).select(
+        "product_a", "product_b", "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift")
     )
 
 
@@ -54,34 +47,42 @@ def similar_products(
     amount per view. Longer sessions count in full, by way of `_with_long_sessions`.
     """
     views = session_products(events, VIEW)
-    reach = lookup_table(
+    reach = materialize(
         views.groupBy("product_id")
         .agg(F.count("*").alias("sessions"))
         .where(F.col("sessions") >= min_shared)
     )
     short_views, long_views = split_huge_keys(
-        views.join(reach, "product_id", "left_semi"), "user_session", long_session
+        spread_join(views, reach, ["product_id"], "left_semi"), "user_session", long_session
     )
     pairs = _both_ways(shared_small_groups(short_views, "user_session", "product_id"))
     if long_views is not None:
-        pairs = _with_long_sessions(pairs, materialize(long_views), reach, places, min_shared)
-
-    shared = F.col("shared")
-    scored = (
-        pairs.where(shared >= min_shared)
-        .join(reach.toDF("item_a", "sessions_a"), "item_a")
-        .join(reach.toDF("item_b", "sessions_b"), "item_b")
-        .withColumn("similarity", shared / (F.col("sessions_a") + F.col("sessions_b") - shared))
-    )
-    return top_k(scored, ["item_a"], [F.desc("similarity"), "item_b"], places).select(
+        pairs, long_views = materialize(pairs), materialize(long_views)
+        pairs = _with_long_sessions(pairs, long_views, reach, places, min_shared)
+    return _most_alike(pairs.where(F.col("shared") >= min_shared), reach, places).select(
         F.col("item_a").alias("product_id"),
         "place",
         F.col("item_b").alias("other_product_id"),
-        shared.alias("shared_sessions"),
+        F.col("shared").alias("shared_sessions"),
         "similarity",
     )
 
 
+def _with_both_sides(pairs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
+    """Join `stored` by its first column to each side of `pairs`, with names ending in _a and _b."""
+    for side in "ab":
+        names = [f"{name}_{side}" for name in stored.columns]
+        pairs = spread_join(pairs, stored.toDF(*names), names[:1], how)
+    return pairs
+
+
+def _most_alike(pairs: DataFrame, reach: DataFrame, places: int) -> DataFrame:
+    similarity = F.col("shared") / (F.col("sessions_a") + F.col("sessions_b") - F.col("shared"))
+    scored = _with_both_sides(pairs, reach.toDF("item", "sessions"))
+    order = [F.desc("similarity"), "item_b"]
+    return top_k(scored.withColumn("similarity", similarity), ["item_a"], order, places)
+
+
 def _with_long_sessions(
     short_pairs: DataFrame, long_views: DataFrame, reach: DataFrame, places: int, min_shared: int
 ) -> DataFrame:
@@ -89,9 +90,9 @@ def _with_long_sessions(
 
     Products in exactly the same long sessions form a class, and only classes are paired: a
     session that viewed the whole catalog makes one class, not a pair for every two products.
-    The overlap of two classes completes the count of each short pair between them. Of the other
-    products that overlap equally with a class, those in the fewest sessions are the most alike,
-    so no more than `places` of them, besides the product itself, can reach its list.
+    The short pairs are completed first. They set each product a similarity to beat, and classes
+    that cannot beat it are not paired. Of the products that overlap equally with a class, those in
+    the fewest sessions are the most alike, so only `places` of them can reach a list.
     """
     # 128 bits that identify a set of sessions, whatever their order.
     signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "user_session")) for seed in (1, 2)])
@@ -100,36 +101,70 @@ def _with_long_sessions(
         .agg(signature.alias("class"), F.count("*").alias("long_sessions"))
         .join(reach, "product_id")
     )
-    classes = broadcast_if_small(products.select("product_id", "class"))
-    class_views = long_views.join(classes, "product_id").select("user_session", "class").distinct()
-    overlaps = materialize(
-        _both_ways(shared_groups(materialize(class_views), "user_session", "class"))
-        .union(products.select("class", "class", "long_sessions").distinct())
-        .toDF("class_a", "class_b", "overlap")
-    )
-    side_a, side_b = classes.toDF("item_a", "class_a"), classes.toDF("item_b", "class_b")
-    completed = (
-        short_pairs.join(side_a, "item_a", "left")
-        .join(side_b, "item_b", "left")
-        .join(broadcast_if_small(overlaps), ["class_a", "class_b"], "left")
-        .select("item_a", "item_b", (F.col("shared") + F.zeroifnull("overlap")).alias("shared"))
-    )
+    classes = products.select(F.col("product_id").alias("item"), "class", "long_sessions")
+    class_views = spread_join(long_views, products, ["product_id"]).select("user_session", "class")
+    class_views = materialize(class_views.distinct())
+    completed = _completed(_with_both_sides(short_pairs, classes, "left"), class_views)
+    completed = materialize(completed.where(F.col("shared") >= min_shared))
+
+    last = _most_alike(completed, reach, places).where(F.col("place") == places)
+    to_beat = last.select(F.col("item_a").alias("product_id"), "similarity")
+    seekers = products.join(to_beat, "product_id", "left").fillna(0, ["similarity"])
+    close = _close_classes(seekers, class_views, min_shared)
 
     rarest_first = ["sessions", "product_id"]
     rarest = top_k(products, ["class"], rarest_first, places + 1)
-    close = overlaps.where(F.col("overlap") >= min_shared)
     offers = close.join(rarest.withColumnRenamed("class", "class_b"), "class_b")
-    contenders = top_k(offers, ["class_a", "overlap"], rarest_first, places + 1)
+    contenders = materialize(top_k(offers, ["class_a", "overlap"], rarest_first, places + 1))
     long_only = (
-        side_a.join(contenders, "class_a")
-        .where(F.col("item_a") != F.col("product_id"))
-        .select("item_a", "product_id", "overlap")
+        spread_join(classes.select("item", F.col("class").alias("class_a")), contenders, ["class_a"])
+        .where(F.col("item") != F.col("product_id"))
+        .select("item", "product_id", "overlap")
+    )
+    both = completed.union(long_only)
+    return both.groupBy("item_a", "item_b").agg(F.max("shared").alias("shared"))
+
+
+def _completed(pairs: DataFrame, class_views: DataFrame) -> DataFrame:
+    """Add to each pair the long sessions of its two classes, looked up from the rarer one."""
+    sides = [F.struct(F.col(f"long_sessions_{s}").alias("n"), F.col(f"class_{s}").alias("id")) for s in "ab"]
+    keyed = pairs.withColumns({"rarer": F.least(*sides)["id"], "commoner": F.greatest(*sides)["id"]})
+    key = ["rarer", "commoner"]
+    tried = spread_join(keyed.select(key).distinct(), class_views.toDF("session", "rarer"), key[:1])
+    found = spread_join(tried, class_views.toDF("session", "commoner"), ["session", "commoner"])
+    overlaps = materialize(found.groupBy(key).count())
+    return spread_join(keyed, overlaps, key, "left").select(
+        "item_a", "item_b", (F.col("shared") + F.zeroifnull("count")).alias("shared")
+    )
+
+
+def _close_classes(seekers: DataFrame, class_views: DataFrame, min_shared: int) -> DataFrame:
+    """The `overlap` of the classes whose products might reach each other's `similarity`.
+
+    Two products share no more long sessions than either has, and their union is at least as large
+    as either's sessions. So min(long sessions) / max(sessions) bounds what a pair of classes gives.
+    """
+    limits = materialize(
+        seekers.where(F.col("long_sessions") >= min_shared)
+        .groupBy("class", "long_sessions")
+        .agg(F.min("sessions").alias("sessions"), F.min("similarity").alias("similarity"))
     )
+
+    def of_both(name: str) -> list[Column]:
+        return [F.col(f"item_{side}.{name}") for side in "ab"]
+
+    union = F.greatest(*of_both("sessions"))
+    might_reach = F.least(*of_both("long_sessions")) / union >= F.least(*of_both("similarity"))
+    members = spread_join(class_views, limits, ["class"])
+    members = materialize(members.select("user_session", F.struct(limits.columns).alias("limits")))
+    shared = F.col("shared")
+    best_case = shared / (sum(of_both("sessions")) - shared)
     return (
-        completed.where(F.col("shared") >= min_shared)
-        .union(long_only)
-        .groupBy("item_a", "item_b")
-        .agg(F.max("shared").alias("shared"))
+        _both_ways(shared_groups(members, "user_session", "limits", wanted=might_reach))
+        .where((shared >= min_shared) & (best_case >= F.col("item_a.similarity")))
+        .select(*of_both("class"), shared)
+        .toDF("class_a", "class_b", "overlap")
+        .union(limits.select("class", "class", "long_sessions"))
     )
 
 
@@ -161,12 +196,9 @@ def frequent_sets(
         )
         found.append(frequent)
         # A frequent set of n products needs n frequent subsets with one product less.
-        count, next_size = frequent.count(), len(found) + 1
-        if count < next_size:
+        if frequent.count() <= len(found):
             break
-        if count * next_size <= BROADCAST_ROWS:
-            frequent = F.broadcast(frequent)
-        candidates = _extensions(candidates.join(frequent, ["prefix", "product_id"]))
+        candidates = _extensions(spread_join(candidates, frequent, ["prefix", "product_id"]))
 
     product_ids = F.sort_array(F.array_append("prefix", F.col("product_id")))
     return (
@@ -180,17 +212,23 @@ def frequent_sets(
 def _extensions(occurrences: DataFrame) -> DataFrame:
     """Within a basket, extend each frequent set by the more frequent of its siblings.
 
-    The sibling lists hold frequent products only, whose number the minimum share bounds.
+    The sibling lists hold frequent products only, whose number the minimum share bounds. A long
+    list is first copied to several tasks, and each extends its own share of the sets.
     """
+    tasks = shuffle_partitions(occurrences.sparkSession)
     siblings = F.sort_array(F.collect_list(F.struct("basket_count", "product_id")))["product_id"]
-    later = F.slice("siblings", F.col("index") + 2, F.size("siblings"))
-    heads = materialize(
-        occurrences.groupBy("user_session", "prefix")
-        .agg(siblings.alias("siblings"))
-        .select("*", F.posexplode("siblings").alias("index", "head"))
-        .where(F.col("index") + 1 < F.size("siblings"))
-        .withColumn("prefix", F.array_append("prefix", F.col("head")))
-        .select("user_session", "prefix", later.alias("later"))
-        .repartition(shuffle_partitions(occurrences.sparkSession), "user_session", "prefix")
+    heads = F.size("siblings") - 1
+    lists = occurrences.groupBy("user_session", "prefix").agg(siblings.alias("siblings"))
+    shares = F.least(F.ceil(heads / _HEADS_PER_SHARE).cast("int"), F.lit(tasks))
+    return (
+        materialize(lists.where(heads > 0))
+        .withColumn("share", F.explode(F.sequence(F.lit(1), shares)))
+        .repartition(tasks, "user_session", "prefix", "share")
+        .withColumn("head", F.explode(F.sequence("share", heads, shares)))
+        .select(
+            "user_session",
+            F.array_append("prefix", F.element_at("siblings", F.col("head"))).alias("prefix"),
+            F.slice("siblings", F.col("head") + 1, heads).alias("later"),
+        )
+        .select("user_session", "prefix", F.explode("later").alias("product_id"))
     )
-    return heads.select("user_session", "prefix", F.explode("later").alias("product_id"))

@@ -105,15 +105,9 @@ def audience_overlap(events: DataFrame, listed: DataFrame) -> DataFrame:
         .groupBy("list_position", "brand")
         .agg(set_sketch("user_id").alias("users"))
     )
-    pairs = (
-        listed.agg(F.collect_list("list_position").alias("positions"))
-        .withColumn("list_position_a", F.explode("positions"))
-        .select("list_position_a", F.explode("positions").alias("list_position_b"))
-        .where(F.col("list_position_a") < F.col("list_position_b"))
-    )
-    for side in "ab":
-        named = audiences.toDF(*[f"{name}_{side}" for name in audiences.columns])
-        pairs = pairs.join(named, f"list_position_{side}")
+    first, second = (audiences.toDF(*[f"{c}_{side}" for c in audiences.columns]) for side in "ab")
+    in_order = F.col("list_position_a") < F.col("list_position_b")
+    pairs = first.join(broadcast_if_small(second), in_order)
     either = union_size("users_a", "users_b")
     return pairs.select(
         "brand_a",

@@ -8,7 +8,7 @@ from clickledger.functions.numbers import usable_price
 from clickledger.functions.times import DAY_MS, SECOND_MS, WEEK_MS
 from clickledger.operators.counting import having, timed
 from clickledger.operators.ordered import look_back, with_previous
-from clickledger.operators.skew import fits_broadcast
+from clickledger.operators.skew import spread_join
 from clickledger.schema import CART, PURCHASE, VIEW
 from clickledger.session import materialize
 
@@ -61,11 +61,10 @@ def attribute_purchases(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame
     """
     bought = materialize(events.where(is_type(PURCHASE)).select(*_PAIR).distinct())
     relevant = having(events, *_PAIR).where(is_type(VIEW, PURCHASE))
-    if fits_broadcast(bought):
-        # Most views lead to no purchase, and this drops them before any shuffle.
-        relevant = relevant.join(F.broadcast(bought), list(_PAIR), "left_semi")
+    relevant = relevant.select(*_PAIR, "event_time", "event_type")
+    # Most views lead to no purchase, and the join drops them before they are counted and sorted.
     seconds = (
-        timed(relevant)
+        timed(spread_join(relevant, bought, _PAIR, "left_semi"))
         .groupBy(*_PAIR, "time_ms")
         .agg(
             F.count_if(is_type(VIEW)).alias("views"),
@@ -77,7 +76,7 @@ def attribute_purchases(events: DataFrame, reach_ms: int = WEEK_MS) -> DataFrame
         keys=_PAIR,
         position="time_ms",
         reach=reach_ms,
-        block_length=reach_ms,
+        block_length=4 * reach_ms,
         sums={"view_count": "views"},
         latest={"last_view_ms": F.col("views") > 0},
     )

@@ -8,22 +8,30 @@ from clickledger.functions.text import is_filled
 from clickledger.functions.times import MINUTE_MS
 from clickledger.operators.counting import having, timed
 from clickledger.operators.spans import merge_spans, span_pieces
-from clickledger.schema import PURCHASE
+from clickledger.schema import COUNT_COLUMNS, PURCHASE
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """One row per session token: when it ran, what happened in it and what it earned."""
     return (
         timed(events.where(is_filled("user_session")))
-        .groupBy("user_session")
+        # Two distinct counts triple their input, so it is reduced first.
+        .groupBy("user_session", "user_id", "product_id")
         .agg(
             F.min("time_ms").alias("start_ms"),
             F.max("time_ms").alias("end_ms"),
             F.count("*").alias("event_count"),
             *type_counts(),
+            revenue(),
+        )
+        .groupBy("user_session")
+        .agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            *sums("event_count", *COUNT_COLUMNS),
             F.count_distinct("user_id").alias("user_count"),
             F.count_distinct("product_id").alias("product_count"),
-            revenue(),
+            *sums("revenue"),
         )
     )
 

@@ -11,7 +11,7 @@ from clickledger.functions.times import HOUR_MS, MINUTE_MS, event_time_ms, utc_d
 from clickledger.operators.counting import having, timed
 from clickledger.operators.graphs import connected_components
 from clickledger.operators.ordered import exact_quantiles, look_back
-from clickledger.operators.skew import lookup_table
+from clickledger.operators.skew import spread_join
 from clickledger.schema import CART, PURCHASE, VIEW
 from clickledger.session import materialize
 
@@ -117,14 +117,15 @@ def score_buyers(events: DataFrame) -> DataFrame:
 def find_crawlers(events: DataFrame, min_peak: int = 20, within_ms: int = MINUTE_MS) -> DataFrame:
     """The users who make `min_peak` views inside `within_ms`, and never use the cart or buy."""
     shops = is_type(CART, PURCHASE) & event_time_ms().isNotNull()
-    suspects = lookup_table(
+    suspects = materialize(
         having(events, "user_id")
         .groupBy("user_id")
         .agg(F.count_if(is_type(VIEW)).alias("views"), F.count_if(shops).alias("shopping"))
         .where((F.col("views") >= min_peak) & (F.col("shopping") == 0))
         .select("user_id")
     )
-    suspect_views = timed(events.where(is_type(VIEW)).join(suspects, "user_id", "left_semi"))
+    all_views = events.where(is_type(VIEW))
+    suspect_views = timed(spread_join(all_views, suspects, ["user_id"], "left_semi"))
     views = materialize(suspect_views.select("user_id", "time_ms", "product_id", "user_session"))
     bursts = look_back(
         views.groupBy("user_id", "time_ms").agg(F.count("*").alias("view_count")),
@@ -145,21 +146,23 @@ def find_crawlers(events: DataFrame, min_peak: int = 20, within_ms: int = MINUTE
 def link_identities(events: DataFrame) -> DataFrame:
     """Group the user ids that share sessions, directly or through others, under the smallest."""
     users = having(events, "user_id")
-    in_sessions = users.where(is_filled("user_session"))
-    shared = lookup_table(
+    in_sessions = users.where(is_filled("user_session")).select("user_session", "user_id")
+    shared = materialize(
         in_sessions.groupBy("user_session")
         .agg(F.min("user_id").alias("smallest"), F.max("user_id").alias("largest"))
         .where(F.col("smallest") < F.col("largest"))
     )
     # Linking each id to its session's smallest connects as much as linking all pairs would.
-    links = in_sessions.join(shared, "user_session").select("user_id", "smallest")
-    roots = connected_components(links.toDF("a", "b")).toDF("user_id", "visitor_id")
-    sizes = lookup_table(roots.groupBy("visitor_id").agg((F.count("*") + 1).alias("group_size")))
-    return (
+    links = spread_join(in_sessions.distinct(), shared, ["user_session"])
+    links = links.select(F.col("user_id").alias("a"), F.col("smallest").alias("b"))
+    roots = connected_components(links).toDF("user_id", "visitor_id")
+    sizes = materialize(roots.groupBy("visitor_id").agg((F.count("*") + 1).alias("group_size")))
+    visitors = (
         users.select("user_id", F.col("user_id").alias("visitor_id"))
         .unionByName(roots)
         .groupBy("user_id")
         .agg(F.min("visitor_id").alias("visitor_id"))
-        .join(sizes, "visitor_id", "left")
-        .select("user_id", "visitor_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    )
+    return spread_join(visitors, sizes, ["visitor_id"], "left").select(
+        "user_id", "visitor_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )

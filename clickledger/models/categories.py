@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickledger.functions.numbers import usable_price
 from clickledger.functions.text import null_if_empty, top_category
 from clickledger.operators.counting import having
-from clickledger.operators.skew import broadcast_if_small, lookup_table
+from clickledger.operators.skew import spread_join
 from clickledger.session import materialize
 
 # Per kind of context, how many products it takes to outweigh the overall shares of categories.
@@ -24,17 +24,16 @@ def infer_categories(events: DataFrame) -> DataFrame:
     events = having(events, "product_id")
     products = materialize(known_categories(events))
     sizes = materialize(_per_category(products).withColumnRenamed("products", "category_size"))
-    contexts = materialize(_contexts(events).join(broadcast_if_small(products), "product_id"))
-    company = lookup_table(_per_category(contexts, "context"))
+    contexts = materialize(spread_join(_contexts(events), products, ["product_id"]))
+    company = materialize(spread_join(_per_category(contexts, "context"), sizes, ["category"]))
 
     own = F.col("known_category").eqNullSafe(F.col("category")).cast("int")
     all_known = sizes.agg(F.sum("category_size")).scalar()
     others_known = all_known - F.isnotnull("known_category").cast("int")
     prior = (F.col("category_size") - own + 1) / (others_known + 1)
     evidence = (
-        contexts.join(company, "context")
+        spread_join(contexts, company, ["context"])
         .where(F.col("products") > own)
-        .join(broadcast_if_small(sizes), "category")
         .select(
             "product_id",
             "category",

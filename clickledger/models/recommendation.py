@@ -19,13 +19,13 @@ from clickledger.functions.times import midnight_ms
 from clickledger.operators.counting import having, timed
 from clickledger.operators.fan_out import explode_range
 from clickledger.operators.ordered import top_k, with_running_sum
-from clickledger.operators.skew import broadcast_if_small, lookup_table
+from clickledger.operators.skew import spread_join
 from clickledger.schema import SHOP_TYPES
 from clickledger.session import materialize
 
 # Every user's taste for the whole shop, which fills lists with what is popular.
 SHOP_TASTE = 0.3
-_TIE_SPREAD = 64
+_TIE_SPREAD = 1024
 
 
 def recommend(events: DataFrame, cutoff: date | None = None, places: int = 10) -> DataFrame:
@@ -36,8 +36,8 @@ def recommend(events: DataFrame, cutoff: date | None = None, places: int = 10) -
             F.count("*").alias("users"), F.max("category_id").alias("category_id")
         )
     )
-    known = interests.drop("category_id").join(broadcast_if_small(products), "product_id")
-    candidates = _candidates(_tastes(known), lookup_table(_shelves(products)), places)
+    known = spread_join(interests.drop("category_id"), products, ["product_id"])
+    candidates = _candidates(materialize(_tastes(known)), materialize(_shelves(products)), places)
     new = (
         candidates.groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))
@@ -54,20 +54,16 @@ def _candidates(tastes: DataFrame, shelves: DataFrame, places: int) -> DataFrame
     as its last. Nothing below the best such guarantee has to be shuffled.
     """
     score = F.col("taste") * F.col("appeal")
-    depths = (
-        tastes.withColumn("rank", F.col("known") + places)
-        .join(shelves, ["shelf", "rank"], "left")
-        .select(
-            "user_id",
-            "shelf",
-            "taste",
-            F.col("rank").alias("depth"),
-            F.zeroifnull(F.max(score).over(Window.partitionBy("user_id"))).alias("guaranteed"),
-        )
+    deepest = tastes.withColumn("rank", F.col("known") + places)
+    depths = spread_join(deepest, shelves, ["shelf", "rank"], "left").select(
+        "user_id",
+        "shelf",
+        "taste",
+        F.col("rank").alias("depth"),
+        F.zeroifnull(F.max(score).over(Window.partitionBy("user_id"))).alias("guaranteed"),
     )
     return (
-        explode_range(depths, "rank", F.lit(1), "depth")
-        .join(shelves, ["shelf", "rank"])
+        spread_join(explode_range(depths, "rank", F.lit(1), "depth"), shelves, ["shelf", "rank"])
         .where(score >= F.col("guaranteed"))
         .select("user_id", "product_id", score.alias("score"))
     )
@@ -117,8 +113,8 @@ def _shelves(products: DataFrame) -> DataFrame:
     ranked = with_running_sum(
         shelved, "one", keys=["shelf"], position=position, then_by=["product_id"], block_length=1
     )
-    totals = lookup_table(shelved.groupBy("shelf").agg(F.sum("users").alias("shelf_users")))
-    return ranked.join(totals, "shelf").select(
+    totals = materialize(shelved.groupBy("shelf").agg(F.sum("users").alias("shelf_users")))
+    return spread_join(ranked, totals, ["shelf"]).select(
         "shelf",
         F.col("running").alias("rank"),
         "product_id",

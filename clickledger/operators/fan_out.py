@@ -1,11 +1,11 @@
 """Steps whose output is much larger than their input, spread over tasks before it is made."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions import ColumnOrName, as_column
-from clickledger.operators.skew import lookup_table, split_huge_keys
-from clickledger.session import shuffle_partitions
+from clickledger.operators.skew import split_huge_keys, spread_join
+from clickledger.session import materialize, shuffle_partitions
 
 
 def explode_range(
@@ -27,17 +27,20 @@ def explode_range(
     )
 
 
-def shared_groups(members: DataFrame, group: str, item: str, tile: int = 256) -> DataFrame:
+def shared_groups(
+    members: DataFrame, group: str, item: str, tile: int = 256, wanted: Column | None = None
+) -> DataFrame:
     """How many groups each two items share: `item_a` below `item_b`, and `shared`.
 
     `members` has each (`group`, `item`) once. A group's work is quadratic in its size, so one of
     over `tile` items is cut into tiles, and each two tiles meet under a shuffle key of their own.
+    Pairs that fail the condition `wanted` are dropped as they are formed, before any shuffle.
     """
     small, large = split_huge_keys(members, group, tile)
     pairs = _pairs_in_groups(small, group, item)
     if large is not None:
         pairs = pairs.union(_pairs_in_tiles(large, group, item, tile))
-    return _counted(pairs)
+    return _counted(pairs if wanted is None else pairs.where(wanted))
 
 
 def shared_small_groups(members: DataFrame, group: str, item: str) -> DataFrame:
@@ -55,8 +58,8 @@ def _pairs_in_groups(members: DataFrame, group: str, item: str) -> DataFrame:
 
 
 def _pairs_in_tiles(members: DataFrame, group: str, item: str, tile: int) -> DataFrame:
-    tiles = lookup_table(members.groupBy(group).agg(F.ceil(F.count("*") / tile).alias("tiles")))
-    copies = members.join(tiles, group).select(
+    tiles = materialize(members.groupBy(group).agg(F.ceil(F.count("*") / tile).alias("tiles")))
+    copies = spread_join(members, tiles, [group]).select(
         group,
         F.pmod(F.xxhash64(item), F.col("tiles")),
         F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)),

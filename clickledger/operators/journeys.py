@@ -8,7 +8,8 @@ from clickledger.functions.text import is_filled
 from clickledger.functions.times import MINUTE_MS
 from clickledger.operators.counting import timed
 from clickledger.operators.ordered import with_previous
-from clickledger.operators.skew import HUGE_KEY_ROWS, lookup_table, split_huge_keys
+from clickledger.operators.skew import HUGE_KEY_ROWS, split_huge_keys, spread_join
+from clickledger.session import materialize
 
 _BLOCK_MS = 5 * MINUTE_MS
 
@@ -21,8 +22,8 @@ def with_session_start(events: DataFrame, huge_session: int = HUGE_KEY_ROWS) ->
     started = timed(ordinary).withColumn("start_ms", start.over(Window.partitionBy("user_session")))
     if huge is None:
         return started
-    starts = lookup_table(timed(huge).groupBy("user_session").agg(start.alias("start_ms")))
-    return started.unionByName(timed(huge).join(starts, "user_session"))
+    starts = materialize(timed(huge).groupBy("user_session").agg(start.alias("start_ms")))
+    return started.unionByName(spread_join(timed(huge), starts, ["user_session"]))
 
 
 def session_steps(

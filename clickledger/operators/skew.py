@@ -13,7 +13,7 @@ HUGE_KEY_ROWS = 20_000
 BROADCAST_BYTES = 32 << 20
 BROADCAST_ROWS = 500_000
 _ROW_OVERHEAD_BYTES = 48
-_SHARES_PER_TASK = 8
+_SHARES_PER_TASK = 32
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -55,8 +55,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals the hot keys of `rows` over many tasks.
 
-    The keys are counted first. One that exceeds an eighth of a task's load is cut into shares of
-    that size, and its rows of `side` are copied to each. A row's share follows from its content,
+    The keys are counted first. One that exceeds a small share of a task's load is cut into shares
+    of that size, and its rows of `side` are copied to each. A row's share follows from its content,
     so a retried task deals alike; rows that repeat very often should be aggregated beforehand.
     """
     hashed = F.xxhash64(*keys)
