@@ -38,7 +38,7 @@ def judge_documents(
     which ignores the share `1 - support` of outlying rows. A document is rejected if normal data
     would reach its Mahalanobis `distance` with a chance below `false_alarm`.
 
-    A source with fewer than `min_rows` fitted documents in a language is judged by the estimate
+    A source with fewer than `min_rows` distinct vectors in a language is judged by the estimate
     of the whole language, and a language that small by that of the corpus. In a corpus that small
     `distance` is null, and the base rules decide alone. A null `lang` or `source` is a value of
     its own, and a null text has no words. Every row gives one row, also a repeated one.
@@ -48,9 +48,10 @@ def judge_documents(
     measured = counts.withColumns(
         {"base_failed": (F.col("n_words") < MIN_WORDS) | too_repetitive, **_features()}
     )
-    vectors = measured.where(~F.col("base_failed")).select(
-        "doc_id", *SPREAD_FLOORS, F.explode(_strata()).alias("stratum")
-    )
+    # Copies count once, so that no much copied document can pass for the norm.
+    fitted = measured.where(~F.col("base_failed")).select("lang", "source", *SPREAD_FLOORS)
+    vectors = materialize(fitted.distinct().select(*SPREAD_FLOORS, _strata().alias("strata")))
+    vectors = vectors.select(*SPREAD_FLOORS, F.explode("strata").alias("stratum"))
     estimates = fit_estimates(vectors, SPREAD_FLOORS, support, min_rows)
 
     own = _strata()[0].alias("own")

@@ -131,10 +131,12 @@ def _estimate(
         covariance = factor * (moments[1:, 1:] - np.outer(center, center))
         root = np.linalg.cholesky(covariance + np.diag(floors**2))
         log_det = 2 * np.log(np.diag(root)).sum()
+        # Only a new lowest determinant is a gain. The floors bound it, so the steps must end.
+        lowest = shells["log_det"][0].as_py()
         yield {
             "stratum": shells["stratum"][:1],
             "center": [center],
             "whitening": [np.linalg.inv(root).ravel()],
-            "log_det": [log_det],
-            "gain": [shells["log_det"][0].as_py() - log_det],
+            "log_det": [min(log_det, lowest)],
+            "gain": [lowest - log_det],
         }

@@ -43,9 +43,8 @@ def test_a_small_odd_corpus_is_judged_by_the_base_rules(odd_documents):
 
 def test_a_cluster_of_outliers_does_not_move_the_estimate(spark):
     chance, covariance = np.random.default_rng(0), np.array([[1, 0.8], [0.8, 1]])
-    points = np.vstack(
-        [chance.multivariate_normal([1, 2], covariance, 2100), chance.normal([6, -3], 0.3, (900, 2))]
-    )
+    ordinary = chance.multivariate_normal([1, 2], covariance, 2100)
+    points = np.vstack([ordinary, chance.normal([6, -3], 0.3, (900, 2))])
     rows = [("large", *point) for point in points.tolist()] + [("small", 0.0, 0.0)]
     vectors = frame(spark, rows, "stratum STRING, x DOUBLE, y DOUBLE")
     (estimate,) = fit_estimates(vectors, {"x": 0.01, "y": 0.01}).collect()
@@ -63,6 +62,7 @@ def test_what_is_odd_depends_on_the_source(spark):
     rows += [(300, prose(300, 20_000), "en", "new"), (301, prose(301, 100), "rare", "new")]
     junk = [(400, table(400), "en", None), (401, prose(401, 200).upper(), "en", "new")]
     junk += [(402, prose(402, 200).replace(" ", "!!! "), None, None)]
+    junk += [(n, prose(403, 50).upper(), "en", None) for n in range(500, 1000)]
     rejected = judge_documents(frame(spark, rows + junk)).where("NOT kept")
     assert_rows(rejected.select("doc_id", "base_failed"), [(row[0], False) for row in junk])
 
