@@ -93,16 +93,16 @@ def near_duplicate_vectors(
     found = materialize(found)
 
     links = found.groupBy("content").agg(F.sum("links").alias("links"))
-    roots = connected_components(found).toDF("first_id", "root")
-    classes = distinct.join(links, "content", "left").join(roots, "first_id", "left")
-    classes = classes.select(
-        "content",
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("root", "first_id").alias("component_id"),
-    )
-    linked = materialize(classes.where(F.col("n_links") > 0))
-    component = F.coalesce("component_id", "vec_id")
-    return spread_join(rows.select("vec_id", "content"), linked, ["content"], "left").select(
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    classes = distinct.join(links, "content", "left").where(n_links > 0)
+    classes = materialize(classes.select("content", "first_id", n_links.alias("n_links")))
+    members = spread_join(rows.select("vec_id", "content"), classes, ["content"], "left")
+    members = materialize(members.drop("content"))
+
+    edges = found.select("a", "b").union(members.select("vec_id", "first_id"))
+    roots = connected_components(edges).toDF("vec_id", "root")
+    component = F.coalesce("root", "vec_id")
+    return spread_join(members, roots, ["vec_id"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -149,7 +149,7 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
 def _linked_pairs(
     units: np.ndarray, side: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked rows across the two tiles of a meeting, or within its only tile, strip by strip."""
+    """The linked rows across a meeting's two tiles, or within its only one, strip by strip."""
     lefts, rights = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     right_codes = Quantized.of(units[rights])
     for at in range(0, len(lefts), _STRIP_ROWS):
@@ -159,6 +159,7 @@ def _linked_pairs(
             is_possible &= strip[:, None] < rights
         for row in np.flatnonzero(is_possible.any(axis=1)):
             candidates = np.flatnonzero(is_possible[row])
-            is_possible[row, candidates] = units[rights[candidates]] @ units[strip[row]] >= threshold
+            cosines = units[rights[candidates]] @ units[strip[row]]
+            is_possible[row, candidates] = cosines >= threshold
         rows, columns = np.nonzero(is_possible)
         yield strip[rows], rights[columns]

@@ -39,9 +39,9 @@ def test_links_at_the_threshold_are_exact(spark, tile_rows):
     # Within each cloud, cosines scatter around the threshold.
     centers = chance.normal(size=(4, 24))
     vectors = list(np.repeat(centers, 40, axis=0) + chance.normal(0, 0.32, (160, 24)))
-    for miss in (-1e-6, 1e-6):
+    for cosine in (0.93 - 1e-6, 0.93 + 1e-6):
         along, across = np.linalg.qr(chance.normal(size=(24, 2)))[0].T
-        vectors += [along, 50 * ((0.93 + miss) * along + math.sqrt(1 - (0.93 + miss) ** 2) * across)]
+        vectors += [along, 50 * (cosine * along + math.sqrt(1 - cosine ** 2) * across)]
     vectors += [vectors[0]] * 80
     rows = [(n, np.float32(vector).tolist(), int(n % 5 == 4)) for n, vector in enumerate(vectors)]
     result = near_duplicate_vectors(frame(spark, rows, VECTORS), tile_rows=tile_rows)
@@ -53,13 +53,20 @@ def test_odd_rows(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
     alone = [(n, 0, n, True) for n, _, _ in rows]
-    rows += [(30, [1.0, 0.0], 1), (31, [1.0, -0.0], 1), (32, [3e38, 1e37], 1), (33, [1e-44, 0.0], 1)]
+    rows += [(30, [1.0, 0.0], 1), (31, [1.0, -0.0], 1)]
+    rows += [(32, [3e38, 1e37], 1), (33, [1e-44, 0.0], 1)]
     rows += [(40, [0.0, 1.0], 1), (40, [0.0, 1.0], 1), (None, [0.0, 1.0], 1)]
     linked = [(n, 3, 30, n == 30) for n in range(30, 34)] + [(40, 1, 40, True)] * 2
     result = near_duplicate_vectors(with_clashes(frame(spark, rows, VECTORS)))
     assert_rows(result, [*alone, *linked, (None, 0, None, False)])
 
 
+def test_vectors_under_one_id_share_a_component(spark):
+    rows = [(1, [1.0, 0.0], 1), (5, [1.0, 0.0], 1), (5, [0.0, 1.0], 1), (7, [0.1, 1.0], 1)]
+    result = near_duplicate_vectors(frame(spark, rows, VECTORS))
+    assert_rows(result, [(n, 1, 1, n == 1) for n, _, _ in rows])
+
+
 def test_no_task_holds_more_than_two_tiles_of_a_hot_group(spark):
     members = spark.range(2000).withColumn("label", F.lit(1))
     sizes = tiles.meetings(members, ["label"], "id", F.lit(2000), 200).groupBy("meeting").count()
