@@ -121,7 +121,8 @@ def _with_context(conversations: DataFrame, history_turns: int, section_bits: in
         F.col("conv_id").cast("long"),
         F.shiftright(position, section_bits).alias("section"),
         position.alias("position"),
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+        tasks.text_of("role"),
+        tasks.text_of("text"),
     )
     size, is_system = 1 << section_bits, F.col("role") == SYSTEM
     history = turns.where(~is_system & (F.pmod("position", F.lit(size)) >= size - history_turns))
@@ -129,8 +130,8 @@ def _with_context(conversations: DataFrame, history_turns: int, section_bits: in
 
     first = F.min(F.struct("section", "position", "role", "text")).alias("first")
     systems = turns.where(is_system).groupBy(F.col("conv_id").alias("owner")).agg(first)
-    is_later = F.col("conv_id").eqNullSafe(F.col("owner")) & (F.col("section") > F.col("first.section"))
-    retained = turns.select("conv_id", "section").distinct().join(systems, is_later)
+    sections = turns.select("conv_id", "section").distinct()
+    retained = sections.join(systems, F.expr("conv_id <=> owner AND section > first.section"))
     retained = retained.select("conv_id", "section", "first.position", "first.role", "first.text")
 
     context = history.unionByName(retained).withColumn("is_context", F.lit(True))

@@ -194,9 +194,9 @@ def _label(texts: pa.Array, profiles: LanguageProfiles, penalty: float) -> Colum
     is_first, is_last = np.diff(owners, prepend=-1) > 0, np.diff(owners, append=len(texts)) > 0
     starts = np.where(is_first, 0, words.starts[lettered[edges[:-1]]] - text_offsets[owners])
     ends = np.where(is_last, np.diff(text_offsets)[owners], np.roll(starts, -1))
-    spans = pa.StructArray.from_arrays([starts, ends, names.take(span_labels)], ["start", "end", "lang"])
+    spans = pa.record_batch({"start": starts, "end": ends, "lang": names.take(span_labels)})
     return {
         "lang_pred": names.take(np.where(amounts.any(axis=1), main, len(names) - 1)),
         "score": certainty * amounts.max(axis=1) / np.maximum(amounts.sum(axis=1), 1),
-        "spans": pa.ListArray.from_arrays(span_offsets, spans),
+        "spans": pa.ListArray.from_arrays(span_offsets, spans.to_struct_array()),
     }

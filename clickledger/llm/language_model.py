@@ -120,7 +120,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     no `doc_id`.
     """
     kernel = partial(_score_batch, model.lexicon, model.network)
-    partly = tasks.map_texts(tasks.texts_of(documents), kernel, _PARTLY_SCORED, _TEXT_BYTES_PER_BATCH)
+    texts = tasks.texts_of(documents)
+    partly = tasks.map_texts(texts, kernel, _PARTLY_SCORED, _TEXT_BYTES_PER_BATCH)
     # Once written, the row numbers are stable. They tell apart even repeated rows.
     partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
 
@@ -165,7 +166,8 @@ def _build_lexicon(counts: DataFrame, common: DataFrame, shape: Shape) -> Lexico
     ending_counts = np.zeros(1 << 16)
     ending_counts[list(by_ending)] = list(by_ending.values())
     classes = np.ones(1 << 16, np.int64)
-    classes[np.argsort(-ending_counts, kind="stable")[: shape.classes - 2]] = range(2, shape.classes)
+    commonest = np.argsort(-ending_counts, kind="stable")[: shape.classes - 2]
+    classes[commonest] = range(2, shape.classes)
     shared_symbols = (classes + 1) * shape.slots - 1
 
     table = common.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
@@ -215,5 +217,6 @@ def _tally(words: ragged.Words, chosen: np.ndarray) -> pa.Array:
     numbers, distinct = ragged.factorize(words.values.take(chosen))
     owners = np.searchsorted(words.offsets, chosen, side="right") - 1
     keys, times = np.unique(owners << 32 | numbers, return_counts=True)
-    entries = pa.StructArray.from_arrays([distinct.take(keys & 0xFFFF_FFFF), times], ["token", "times"])
-    return pa.ListArray.from_arrays(np.searchsorted(keys, np.arange(len(words.offsets)) << 32), entries)
+    entries = pa.record_batch({"token": distinct.take(keys & 0xFFFF_FFFF), "times": times})
+    offsets = np.searchsorted(keys, np.arange(len(words.offsets)) << 32)
+    return pa.ListArray.from_arrays(offsets, entries.to_struct_array())

@@ -26,12 +26,12 @@ LICENSE_NAMES = (
 
 _GNU_NOTICE = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the {} as published by the Free Software Foundation"
+    "the {} License as published by the Free Software Foundation"
 )
 _GNU_LICENSES = {
-    "gpl": "GNU General Public License",
-    "lgpl": "GNU Lesser General Public License",
-    "agpl": "GNU Affero General Public License",
+    "gpl": "GNU General Public",
+    "lgpl": "GNU Lesser General Public",
+    "agpl": "GNU Affero General Public",
 }
 # The Creative Commons licences: their short codes, and the terms that these spell out.
 _COMMONS_TERMS = {
@@ -91,7 +91,7 @@ _NOTICES = (
         ("unencumbered", "public domain"),
     ),
     *(
-        Template(f"{label} notice", label, _GNU_NOTICE.format(name), (name.removesuffix("License"),))
+        Template(f"{label} notice", label, _GNU_NOTICE.format(name), (name,))
         for label, name in _GNU_LICENSES.items()
     ),
 )

@@ -21,7 +21,8 @@ from clickledger.llm import ragged, tasks
 from clickledger.llm.license_notices import DEFAULT_TEMPLATES, Template
 from clickledger.llm.tasks import Batches, Columns
 
-_WORD_BYTES = ragged.byte_set((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
+_ASCII_WORD_BYTES = (string.ascii_lowercase + string.digits).encode()
+_WORD_BYTES = ragged.byte_set(_ASCII_WORD_BYTES + bytes(range(0x80, 0x100)))
 # A word may stand this far from its place: one word for every so many of the template.
 _WORDS_PER_SHIFT = 10
 _SCANNED = (
@@ -72,7 +73,9 @@ class _Positions:
 
 
 def build_index(
-    documents: DataFrame, templates: Sequence[Template] = DEFAULT_TEMPLATES, min_coverage: float = 0.8
+    documents: DataFrame,
+    templates: Sequence[Template] = DEFAULT_TEMPLATES,
+    min_coverage: float = 0.8,
 ) -> LicenseIndex:
     """Index `templates`, weighing their words by how few of all `documents` hold them.
 

@@ -4,7 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +22,7 @@ SEQUENCE_TOKENS = 2048
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, tokens BINARY"
 _PLACES = "node BIGINT, item BIGINT, bin BIGINT, offset BIGINT, filled BIGINT, passed_on BOOLEAN"
 _TEXT_BYTES_PER_BATCH = 4 << 20
+_ITEMS_IN_MEMORY = 1 << 18
 
 
 def cut_pieces(
@@ -73,8 +74,8 @@ def pack_pieces(
     its emptiest bins as keep the parent's load bounded, and emits the rest as they are.
 
     `pieces` needs `doc_id`, `piece` and a `length` from 1 to `capacity`; any other length raises.
-    Other columns are carried along, but stay out of the tree. Ties go by a hash of the piece, so
-    the sequences do not depend on how the input is partitioned.
+    Other columns are carried along, but stay out of the tree. Ties go by a hash of `doc_id` and
+    `piece`, so the sequences do not depend on how the input is partitioned.
     """
     if fan_in < 2:
         raise ValueError("A node must merge at least two others")
@@ -89,14 +90,15 @@ def pack_pieces(
         raise ValueError(f"{total - fitting} pieces are not 1 to {capacity} tokens long")
 
     nodes = max(1, math.ceil(total / items_per_task))
-    tie = F.xxhash64("piece")
+    tie = F.xxhash64(F.coalesce("piece.doc_id", "item"), "piece.piece")
     items = stored.select(F.pmod(tie, F.lit(nodes)).alias("node"), "item", length, tie.alias("tie"))
     levels = []
     while True:
         most_passed = max(1, items_per_task // fan_in) if nodes > 1 else 0
         kernel = partial(_pack_nodes, capacity, math.ceil(nearly_full * capacity), most_passed)
-        dealt = items.repartition(nodes, "node").sortWithinPartitions("node", -F.col("length"), "tie")
-        levels.append(materialize(tasks.map_partitions(dealt.drop("tie"), kernel, _PLACES)))
+        dealt = items.repartition(nodes, "node")
+        ordered = dealt.sortWithinPartitions("node", F.desc("length"), "tie").drop("tie")
+        levels.append(materialize(tasks.map_partitions(ordered, kernel, _PLACES)))
         if nodes == 1:
             return stored.join(_resolve(levels), "item").select("piece.*", "sequence_id", "offset")
         items, nodes = _bins_as_items(levels[-1], fan_in), math.ceil(nodes / fan_in)
@@ -142,20 +144,26 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray,
     return np.array(bins), np.array(offsets), np.array(fills)
 
 
-def _pack_nodes(capacity: int, enough: int, most_passed: int, batches: Batches) -> Iterator[Columns]:
-    for node, rows in groupby(tasks.as_tuples(batches), itemgetter(0)):
-        nodes, items, lengths = map(list, zip(*rows, strict=True))
-        bins, offsets, fills = best_fit(lengths, capacity)
-        passed_on = fills < enough
-        passed_on[np.argsort(fills, kind="stable")[most_passed:]] = False
-        yield {
-            "node": nodes,
-            "item": items,
-            "bin": node << 24 | bins,
-            "offset": offsets,
-            "filled": fills[bins],
-            "passed_on": passed_on[bins],
-        }
+def _pack_nodes(
+    capacity: int, enough: int, most_passed: int, batches: Batches
+) -> Iterator[Columns]:
+    for node, all_rows in groupby(tasks.as_tuples(batches), itemgetter(0)):
+        first_bin = node << 32
+        # A node has several loads only if one row is repeated very many times.
+        for rows in batched(all_rows, _ITEMS_IN_MEMORY):
+            nodes, items, lengths = map(list, zip(*rows, strict=True))
+            bins, offsets, fills = best_fit(lengths, capacity)
+            passed_on = fills < enough
+            passed_on[np.argsort(fills, kind="stable")[most_passed:]] = False
+            yield {
+                "node": nodes,
+                "item": items,
+                "bin": first_bin + bins,
+                "offset": offsets,
+                "filled": fills[bins],
+                "passed_on": passed_on[bins],
+            }
+            first_bin += len(fills)
 
 
 def _bins_as_items(places: DataFrame, fan_in: int) -> DataFrame:

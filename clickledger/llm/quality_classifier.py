@@ -75,7 +75,9 @@ def train_classifier(
 
     labelled = tasks.texts_of(documents).join(lookup_table(known), "doc_id")
     schema = "doc_id BIGINT, quality INT, features BINARY"
-    examples = materialize(tasks.map_texts(labelled, featurize, schema))
+    examples = tasks.map_texts(labelled, featurize, schema)
+    # Once written, the row numbers are stable. They tell apart even repeated rows.
+    examples = materialize(examples.withColumn("row", F.monotonically_increasing_id()))
     count = partial(_count_by_class, 1 << feature_bits)
     counts = tasks.sum_arrays(tasks.map_partitions(examples, count, tasks.ARRAY_SEGMENTS))
     if len(counts) < 2:
@@ -164,7 +166,7 @@ def dual_coordinate_descent(
 def _count_by_class(dimensions: int, batches: Batches) -> Iterator[Columns]:
     """For each class that a task sees, the number of its documents that hold each n-gram."""
     counts: dict[int, np.ndarray] = {}
-    for _, quality, features in tasks.as_tuples(batches):
+    for _, quality, features, _ in tasks.as_tuples(batches):
         if quality not in counts:
             counts[quality] = np.zeros(dimensions, np.int32)
         counts[quality][np.frombuffer(features, np.int32)] += 1
@@ -176,13 +178,13 @@ def _sample(
     examples: DataFrame, max_rows: int, max_entries: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """The n-grams and classes of the documents with the lowest hashes, within both bounds."""
-    order = [F.xxhash64("doc_id"), "doc_id"]
+    draw, order = F.xxhash64("doc_id").alias("draw"), ["draw", "row"]
     entries = F.octet_length("features") / np.dtype(np.int32).itemsize
-    first = examples.select("doc_id", entries.alias("entries")).orderBy(order).limit(max_rows)
-    so_far = F.sum(F.col("entries") + 1).over(Window.orderBy(order))
+    first = examples.select(draw, "row", entries.alias("entries")).orderBy(order).limit(max_rows)
+    so_far = F.sum("entries").over(Window.orderBy(order))
     chosen = first.withColumn("so_far", so_far).where(F.col("so_far") <= max_entries)
-    sample = examples.join(F.broadcast(chosen), "doc_id", "left_semi")
-    rows = sorted(sample.select(order[0], "quality", "features").toLocalIterator())
+    sample = examples.join(F.broadcast(chosen), "row", "left_semi")
+    rows = sorted(sample.select(draw, "quality", "features").toLocalIterator())
     features = [np.frombuffer(row["features"], np.int32) for row in rows]
     return features, np.array([row["quality"] for row in rows], np.int64)
 

@@ -26,8 +26,9 @@ END_OF_DOCUMENT = 0
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document scored for quality, learned from the labels of three quarters of them."""
     corpus, held_out = Corpus(spark, data_dir), in_fold(2, 4)
-    model = quality_classifier.train_classifier(corpus.documents(), corpus.labels().where(~held_out))
-    scored = quality_classifier.score_documents(corpus.documents(), model)
+    documents = corpus.documents()
+    model = quality_classifier.train_classifier(documents, corpus.labels().where(~held_out))
+    scored = quality_classifier.score_documents(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

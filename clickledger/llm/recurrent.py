@@ -136,7 +136,7 @@ class Network:
         return self.embedding @ self.from_input + self.gate_bias
 
     def _step(self, gates: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The next state, and what the old one offered the candidate. Activates `gates` in place."""
+        """The next state, and the old one's part in the candidate. Activates `gates` in place."""
         recalled = state @ self.from_state
         switches, candidate = gates[:2], gates[2]
         switches += recalled[:2]
@@ -152,7 +152,8 @@ class Network:
     ) -> np.ndarray:
         """The log-probability of each target.
 
-        With `slopes`, the output layer's gradient goes there, and each state is replaced by its own.
+        With `slopes`, the output layer's gradient goes there, and each state is overwritten
+        with the gradient of the loss by that state.
         """
         order = np.argsort(targets.astype(np.uint16), kind="stable")
         classes, slots = np.divmod(targets[order], self.shape.slots)
@@ -211,7 +212,7 @@ class Trainer:
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray, to_gradient: bool) -> np.ndarray:
-    """The log-probability of each row's chosen column. It uses up `logits`, or leaves their slope."""
+    """The log-probability of each row's chosen column. `logits` may become their own gradient."""
     places = np.arange(len(chosen)) * logits.shape[1] + chosen
     if logits.max() > _LARGEST_LOGIT:
         logits -= logits.max(axis=1, keepdims=True)

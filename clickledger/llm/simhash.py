@@ -140,7 +140,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     votes = np.zeros((len(texts), 64), np.int64)
     for at in range(0, len(firsts), _SHINGLES_PER_STEP):
         first, owner = firsts[at : at + _SHINGLES_PER_STEP], owners[at : at + _SHINGLES_PER_STEP]
-        spans = zip(starts[first].tolist(), (starts[first + widths[owner]] - 1).tolist(), strict=True)
+        ends = starts[first + widths[owner]] - 1
+        spans = zip(starts[first].tolist(), ends.tolist(), strict=True)
         hashes = [xxhash.xxh64_intdigest(joined[start:end], HASH_SEED) for start, end in spans]
         hashes = np.array(hashes, np.uint64)
         voters, begins = np.unique(owner, return_index=True)

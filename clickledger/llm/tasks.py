@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -109,11 +109,15 @@ def by_key(batches: Batches, key: str) -> Batches:
         yield pa.concat_batches([part for _, part in parts])
 
 
+def text_of(name: str) -> Column:
+    """A column as text that is never null. Bytes that are not valid UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name)
+
+
 def texts_of(documents: DataFrame, *others: str) -> DataFrame:
-    """`doc_id`, `text` with null read as empty, and the named other columns as text."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    as_text = [F.col(name).cast("string") for name in others]
-    return documents.select(F.col("doc_id").cast("long"), text, *as_text)
+    """`doc_id`, the `text_of` the column `text`, and the named other columns as strings."""
+    as_strings = [F.col(name).cast("string") for name in others]
+    return documents.select(F.col("doc_id").cast("long"), text_of("text"), *as_strings)
 
 
 def array_segments(name: str, values: np.ndarray) -> Columns:

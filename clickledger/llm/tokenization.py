@@ -7,7 +7,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.llm import tasks
@@ -82,9 +82,11 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     # One regular expression walks the text once; `substring` would restart for every chunk.
     parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}"), 0)
     cut = texts.select("doc_id", F.sha2("text", 256).alias("digest"), parts.alias("parts"))
-    extended = F.transform(
-        "parts", lambda part, n: F.concat_ws("", part, F.left(F.get("parts", n + 1), F.lit(overlap)))
-    )
+
+    def with_overlap(part: Column, number: Column) -> Column:
+        return F.concat_ws("", part, F.left(F.get("parts", number + 1), F.lit(overlap)))
+
+    extended = F.transform("parts", with_overlap)
     return cut.select("doc_id", "digest", F.posexplode(extended).alias("chunk", "text"))
 
 

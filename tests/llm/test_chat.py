@@ -70,7 +70,7 @@ def test_windows_of_a_long_conversation(spark, vocabulary, section_bits):
 def test_odd_conversations(spark, vocabulary):
     numbered = {
         1: [(n, "assistant", text) for n, text in enumerate(ODD_TEXTS)],
-        2: [(-5, None, "no role"), (0, "system", "late"), (0, "tool[TEXT]", "tie"), (None, "user", "")],
+        2: [(-5, None, "a"), (0, "system", "late"), (0, "tool[TEXT]", "tie"), (None, "user", "")],
         3: [(7, "assistant", "again")] * 5000,
         None: [(0, "system", "a"), (1023, "system", "b"), (2**63 - 1, "assistant", "c")],
     }
@@ -78,8 +78,8 @@ def test_odd_conversations(spark, vocabulary):
     formatted = format_conversations(with_clashes(rows), vocabulary, Budget())
     expected = [digests(own, [turn[1:] for turn in turns]) for own, turns in numbered.items()]
     assert_rows(audit(formatted), expected)
-    too_long = formatted.where("over_budget").collect()
-    assert [read_turns(row.text) for row in too_long] == [[("assistant", t)] for t in ODD_TEXTS[-2:]]
+    too_long = [read_turns(row.text) for row in formatted.where("over_budget").collect()]
+    assert too_long == [[("assistant", text)] for text in ODD_TEXTS[-2:]]
 
 
 def test_no_turns_give_no_windows(spark, vocabulary):

@@ -62,14 +62,16 @@ def test_odd_documents(spark, profiles):
 
 def test_empty_input_and_too_many_languages(spark, no_documents, profiles):
     assert identify_languages(no_documents, profiles).isEmpty()
-    untrained = identify_languages(frame(spark, [(1, "word"), (2, "")]), train_profiles(no_documents))
+    texts = frame(spark, [(1, "word"), (2, "")])
+    untrained = identify_languages(texts, train_profiles(no_documents))
     assert_rows(untrained.select("lang_pred"), [("und",), ("und",)])
     with pytest.raises(ValueError, match="more than 1"):
         train_profiles(frame(spark, [(1, "a", "en"), (2, "b", "de")]), max_languages=1)
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, corpus):
-    rows = queries.document_languages(spark, corpus.folder).join(corpus.documents(), "doc_id").collect()
+    labelled = queries.document_languages(spark, corpus.folder)
+    rows = labelled.join(corpus.documents(), "doc_id").collect()
     assert len(rows) == corpus.documents().count()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.98

@@ -72,8 +72,8 @@ def test_backpropagation_agrees_with_finite_differences():
         moved = Network(SMALL, network.values + step)
         return -sum(plain_log_likelihood(moved, own) for stream in streams for own in stream)
 
-    steps = 1e-3 * np.eye(len(gradient))
-    assert np.allclose(gradient, [(loss(s) - loss(-s)) / 2e-3 / targets.size for s in steps], atol=1e-4)
+    slopes = [(loss(step) - loss(-step)) / 2e-3 for step in 1e-3 * np.eye(len(gradient))]
+    assert np.allclose(gradient, np.divide(slopes, targets.size), atol=1e-4)
 
 
 def test_word_order_is_learned(spark):
@@ -97,7 +97,8 @@ def test_the_next_token_probabilities_add_up_to_one(spark):
     endings = ("aa", "ab", "ba", "bb", "zz")
     unseen = {classes[int.from_bytes(ending.encode())]: f"new{ending}" for ending in endings}
     words = ["", *set(words_of(text)), *unseen.values()]
-    end, *others = (row.score for row in sorted(score_documents(frame(spark, enumerate(words)), model).collect()))
+    scored = score_documents(frame(spark, enumerate(words)), model)
+    end, *others = (row.score for row in sorted(scored.collect()))
     assert 10**end + sum(10 ** (score - end) for score in others) == pytest.approx(1, abs=1e-4)
 
 
@@ -123,6 +124,7 @@ def test_the_query_beats_token_counts_on_held_out_documents(spark, corpus):
     rows = corpus.documents().select("doc_id", "text").collect()
     training = [text for doc_id, text in rows if zlib.crc32(b"%d" % doc_id) % 5 != 1]
     result = queries.language_model_scores(spark, corpus.folder)
-    tokens, held_out = assert_base_scores(result, rows, training), result.where("held_out").collect()
+    tokens = assert_base_scores(result, rows, training)
+    held_out = result.where("held_out").collect()
     assert len(held_out) == len(rows) - len(training) and held_out[0].train_tokens == tokens
     assert np.mean([row.score > row.base_score for row in held_out]) > 0.9

@@ -40,7 +40,7 @@ def test_an_edited_notice_matches_unless_a_key_phrase_is_gone(spark):
     edited, commented, for_a_fee, scrambled, lesser = scan(
         spark,
         [
-            "Intro. " + mit.replace("any person", "any natural or legal person").replace("merge,", ""),
+            "Intro. " + mit.replace("any ", "any natural or legal ").replace("merge,", ""),
             mit.upper().replace(", ", ",\n * ").removeprefix("PERMISSION"),
             mit.replace("free of charge", "for a fee"),
             " ".join(sorted(mit.split())) + " is hereby granted free of charge without restriction",
@@ -62,8 +62,9 @@ def test_the_index_starts_from_the_words_that_are_rare_in_the_corpus(spark):
 
 
 def test_odd_documents(spark, tmp_path):
-    texts = ["MIT-License, mit_license MIT\nLICENSE", "ends with mit", "license starts", "mit licensé"]
-    texts += ["the mit apache license and General  Public (License)", "submit license", "mit\u00a0license"]
+    texts = ["MIT-License, mit_license MIT\nLICENSE", "ends with mit", "license starts"]
+    texts += ["the mit apache license and General  Public (License)"]
+    texts += ["mit licensé", "submit license", "mit\u00a0license"]
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
     with_clashes(frame(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
     result = queries.license_labels(spark, str(tmp_path))

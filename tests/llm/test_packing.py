@@ -13,7 +13,7 @@ from clickledger.llm.packing import assemble_sequences, best_fit, cut_pieces, pa
 from tests.comparing import assert_rows
 from tests.llm.samples import ODD_ROWS, frame
 
-LENGTHS = "doc_id BIGINT, length BIGINT"
+LENGTHS = "doc_id BIGINT, length BIGINT, piece INT"
 
 
 @pytest.fixture(scope="module")
@@ -81,9 +81,8 @@ def test_bins_that_cannot_merge_are_all_emitted(spark):
 
 def test_sequences_do_not_depend_on_the_partitioning(spark):
     pieces = frame(spark, [(n, 1 + n * 7 % 40) for n in range(400)], LENGTHS)
-    first, second = (
-        pack_pieces(rows, capacity=64, items_per_task=100) for rows in (pieces, pieces.repartition(5))
-    )
+    first = pack_pieces(pieces, capacity=64, items_per_task=100)
+    second = pack_pieces(pieces.repartition(5), capacity=64, items_per_task=100)
     assert_rows(first, second.collect())
 
 

@@ -12,7 +12,7 @@ from tests.llm.samples import ODD_ROWS, frame, with_clashes
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     good = corpus.documents().join(corpus.labels().where("quality = 1"), "doc_id", "left_semi")
-    texts = [row.text for row in good.where("n_chars > 3000").select("text").distinct().sort("text").collect()]
+    texts = sorted({row.text for row in good.where("length(text) > 3000").collect()})
     clean = [(100 + n, text) for n, text in enumerate(texts[::10])]
     # Deliberately spoiled and copied texts, and the odd rows that are too short to stay.
     symbols = cycle(["$$$", "###", "&&&", "***", "%%%"])
@@ -40,14 +40,14 @@ def test_every_stage_takes_an_empty_table(spark, corpus, no_documents):
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 25])
 def test_decisions_by_id(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
-    rows = frame(spark, [(1, "b"), (1, "a"), (2, None), (2, None), (None, "c"), (None, "d"), (3, "e")])
-    rows = rows.select("doc_id", "text")
+    texts = [(1, "b"), (1, "a"), (2, None), (2, None), (None, "c"), (None, "d"), (3, "e")]
+    rows = frame(spark, texts).select("doc_id", "text")
     assert_rows(one_row_per_id(rows), [(1, "a"), (2, None), (None, "c"), (3, "e")])
     assert_rows(without(rows, rows.where("text IN ('a', 'c')")), [(2, None), (2, None), (3, "e")])
 
 
 def test_a_whole_run_keeps_the_good_documents(spark, corpus):
-    kept = {row.doc_id for row in corpus_pipeline.run(spark, corpus.folder).select("doc_id").collect()}
+    kept = {row.doc_id for row in corpus_pipeline.run(spark, corpus.folder).collect()}
     documents = corpus.documents().join(corpus.labels(), "doc_id", "left").collect()
     texts = [row.text for row in documents if row.doc_id in kept]
     good = {row.text for row in documents if row.quality == 1 and len(row.text.split()) >= 20}

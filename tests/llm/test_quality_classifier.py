@@ -48,10 +48,11 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
     weights, bias = dual_coordinate_descent(rows, signs, 4, cost=0.1, tolerance=1e-4)
 
     def loss(line):
-        return line @ line / 2 + 0.1 * np.maximum(0, 1 - signs * (points @ line[:4] + line[4])).sum()
+        margins = signs * (points @ line[:4] + line[4])
+        return line @ line / 2 + 0.1 * np.maximum(0, 1 - margins).sum()
 
     found = np.append(weights, bias)
-    assert all(loss(found) <= loss(found + step) + 1e-4 for step in chance.normal(0, 0.02, (500, 5)))
+    assert loss(found) <= min(map(loss, found + chance.normal(0, 0.02, (500, 5)))) + 1e-4
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -85,5 +86,5 @@ def test_the_query_is_accurate_on_held_out_labels(spark, corpus):
     assert len(rows) == corpus.documents().count()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     for quality in (0, 1):
-        tested = [row.predicted == quality for row in rows if row.held_out and row.quality == quality]
-        assert np.mean(tested) >= 0.9
+        tested = [row.predicted for row in rows if row.held_out and row.quality == quality]
+        assert tested.count(quality) >= 0.9 * len(tested) > 0

@@ -15,8 +15,8 @@ from tests.llm.samples import ODD_ROWS, components, frame, lowered, words_of
 def simhash(text, width=3):
     words = words_of(lowered(text))
     starts = range(max(len(words) - width + 1, bool(words)))
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
-    hashes = np.array(hashes, np.uint64)
+    shingles = [" ".join(words[at : at + width]).encode() for at in starts]
+    hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -56,7 +56,8 @@ def test_the_grid_loses_no_link(spark, max_bits, tile_rows):
     values += [values[-1] ^ chance.getrandbits(9) for _ in range(60)] + [values[7]] * 120
     rows = frame(spark, enumerate(map(signed, values)), "doc_id BIGINT, bits BIGINT")
     grouped = group_fingerprints(rows, max_bits, tile_rows).select("doc_id", "component_id")
-    assert_rows(grouped, [(n, root) for n, _, root in brute_force(list(enumerate(values)), max_bits)])
+    expected = brute_force(list(enumerate(values)), max_bits)
+    assert_rows(grouped, [(doc_id, component) for doc_id, _, component in expected])
 
 
 def test_a_forest_unites_what_links_reach():

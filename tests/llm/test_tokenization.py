@@ -63,6 +63,11 @@ def test_decoding_keeps_part_of_a_character(spark, vocabulary, expected_ids):
     assert b"".join(parts) == "😀".encode() and all(parts[:2]) and parts[2] == b""
 
 
+def test_invalid_bytes_are_read_as_replacement_characters(spark, vocabulary, expected_ids):
+    corrupted = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert_rows(encode_documents(corrupted, vocabulary), [(1, expected_ids("a\ufffdb"))])
+
+
 def test_unknown_ids_and_other_models_are_refused(vocabulary):
     with pytest.raises(IndexError):
         vocabulary.decode(pa.array([[60_000]]))
@@ -78,8 +83,9 @@ def test_the_query_digests_every_document(spark, corpus, expected_ids):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    encoded = [(row, expected_ids(row.text)) for row in corpus.documents().collect()]
-    assert_rows(
-        queries.token_round_trip(spark, corpus.folder),
-        [(r.doc_id, len(ids), digest(" ".join(map(str, ids))), digest(r.text)) for r, ids in encoded],
-    )
+    def digests(doc_id, text):
+        ids = expected_ids(text)
+        return doc_id, len(ids), digest(" ".join(map(str, ids))), digest(text)
+
+    expected = [digests(row.doc_id, row.text) for row in corpus.documents().collect()]
+    assert_rows(queries.token_round_trip(spark, corpus.folder), expected)
