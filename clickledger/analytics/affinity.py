@@ -116,8 +116,9 @@ def _with_long_sessions(
     rarest = top_k(products, ["class"], rarest_first, places + 1)
     offers = close.join(rarest.withColumnRenamed("class", "class_b"), "class_b")
     contenders = materialize(top_k(offers, ["class_a", "overlap"], rarest_first, places + 1))
+    members = classes.select("item", F.col("class").alias("class_a"))
     long_only = (
-        spread_join(classes.select("item", F.col("class").alias("class_a")), contenders, ["class_a"])
+        spread_join(members, contenders, ["class_a"])
         .where(F.col("item") != F.col("product_id"))
         .select("item", "product_id", "overlap")
     )
@@ -127,8 +128,8 @@ def _with_long_sessions(
 
 def _completed(pairs: DataFrame, class_views: DataFrame) -> DataFrame:
     """Add to each pair the long sessions of its two classes, looked up from the rarer one."""
-    sides = [F.struct(F.col(f"long_sessions_{s}").alias("n"), F.col(f"class_{s}").alias("id")) for s in "ab"]
-    keyed = pairs.withColumns({"rarer": F.least(*sides)["id"], "commoner": F.greatest(*sides)["id"]})
+    sides = [F.expr(f"struct(long_sessions_{side} AS size, class_{side} AS id)") for side in "ab"]
+    keyed = pairs.withColumns({"rarer": F.least(*sides).id, "commoner": F.greatest(*sides).id})
     key = ["rarer", "commoner"]
     tried = spread_join(keyed.select(key).distinct(), class_views.toDF("session", "rarer"), key[:1])
     found = spread_join(tried, class_views.toDF("session", "commoner"), ["session", "commoner"])

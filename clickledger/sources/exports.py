@@ -106,7 +106,11 @@ def _single_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     skipped = (
         _text_lines(spark, paths)
         .groupBy("file_id", F.when(~text.rlike(r"[^\x00-\x20]"), text).alias("blank"))
-        .agg(F.count("*").alias("lines"), F.min(early).alias("at"), F.min_by(text, early).alias("first"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.min(early).alias("at"),
+            F.min_by(text, early).alias("first"),
+        )
         .select(
             "file_id",
             F.coalesce("blank", "first").alias("line_text"),
@@ -145,7 +149,8 @@ def _joined_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     joined = (
         lines.where(~is_whole)
         .groupBy("file_id", F.floor((so_far - 1) / 2))
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(parts, "\n").alias("line_text"))
+        .agg(F.bool_or("is_header").alias("is_header"), parts.alias("parts"))
+        .withColumn("line_text", F.array_join("parts", "\n"))
     )
     columns = ["file_id", "is_header", F.regexp_replace(text, r"\r\z", "").alias("line_text")]
     return lines.where(is_whole).select(columns).union(joined.select(columns))

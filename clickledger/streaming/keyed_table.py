@@ -63,7 +63,7 @@ class KeyedTable:
     ) -> DataFrame:
         """What was stored before this batch in the slots within `reach` of the times in `rows`.
 
-        Only rows that equal one of `rows` in the key columns `matching` have their versions resolved.
+        Versions are resolved only for what equals one of `rows` in the key columns `matching`.
         """
         if self.is_new():
             return self._no_rows()
@@ -72,7 +72,9 @@ class KeyedTable:
 
     def since(self, start: int, batch_id: int) -> DataFrame:
         """The rows from the time `start` on, as they were before this batch."""
-        return self._no_rows() if self.is_new() else self._before(batch_id, self._stored_from(start))
+        if self.is_new():
+            return self._no_rows()
+        return self._before(batch_id, self._stored_from(start))
 
     def add(self, partial: DataFrame, batch_id: int, merge: Sequence[Column]) -> None:
         """Merge a batch's `partial` aggregates into the stored ones."""
@@ -101,8 +103,8 @@ class KeyedTable:
     def _slots_near(self, rows: DataFrame, reach: int) -> list[int]:
         """Wrong clocks can touch any number of slots. Then only the stored ones are collected."""
         margin = math.ceil(reach / self._slot_length) * self._slot_length
-        around = F.sequence(F.col("slot") - margin, F.col("slot") + margin, F.lit(self._slot_length))
-        slots = rows.select(self._slot()).select(F.explode(around).alias("slot")).distinct()
+        around = F.sequence(self._slot() - margin, self._slot() + margin, F.lit(self._slot_length))
+        slots = rows.select(F.explode(around).alias("slot")).distinct()
         found = slots.head(_FEW_SLOTS + 1)
         if len(found) > _FEW_SLOTS:
             found = slots.where(F.col("slot").isin(*map(int, self._table.partitions()))).collect()

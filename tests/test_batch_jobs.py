@@ -145,7 +145,8 @@ def test_some_days_of_the_log_or_the_history_open_only_their_folders(spark, tmp_
     events, day = events_frame(spark, [event(0), event(DAY), event(2 * DAY)]), date(2024, 1, 2)
     event_log.append_events(event_log.event_table(spark, tmp_path / "log"), events)
     stored = HistoryTable(spark, tmp_path / "history")
-    history.recount_messages(messages_frame(spark, [message(n, n * DAY, payload()) for n in range(3)]), stored)
+    daily = [message(n, n * DAY, payload()) for n in range(3)]
+    history.recount_messages(messages_frame(spark, daily), stored)
     for rows in (read_events(spark, str(tmp_path / "log"), [day]), stored.read_days(day, day)):
         rows.explain("formatted")
         assert re.search(r"PartitionFilters: \[.*_date.*2024-01-02", capsys.readouterr().out)
@@ -153,15 +154,18 @@ def test_some_days_of_the_log_or_the_history_open_only_their_folders(spark, tmp_
 
 
 def test_an_unquoted_number_matches_the_same_text_in_an_export(spark):
-    lines = frame(spark, [(False, "t,view,1.73E+18,,,,,-0,1.50")], "is_header boolean, line_text string")
-    sent = '{"event_time":"t","event_type":"view","product_id":1.73E+18,"user_id":-0,"user_session":1.50}'
+    exported = [(False, "t,view,1.73E+18,,,,,-0,1.50")]
+    lines = frame(spark, exported, "is_header boolean, line_text string")
+    sent = """{"event_time": "t", "event_type": "view",
+               "product_id": 1.73E+18, "user_id": -0, "user_session": 1.50}"""
     compared = quality.reconcile(lines, messages_frame(spark, [message(0, 0, sent)]))
     assert_rows(compared, [("t", "view", 1, 1, 1, 0, 0)])
 
 
 def test_a_purge_repairs_a_stale_report_and_then_changes_nothing(spark, report, tmp_path):
     kept = [event(0, brand="a"), event(event_time="soon", brand="a", user_session="good")]
-    abuse = [event(DAY, kind, brand=brand, user_session="bad") for kind, brand in ["xa", ("cart", "b")]]
+    kinds = {"a": "wishlist", "b": "cart"}
+    abuse = [event(DAY, kind, brand=brand, user_session="bad") for brand, kind in kinds.items()]
     log = event_log.event_table(spark, tmp_path / "log")
     sessions = frame(spark, [("bad",)], "user_session string")
     with pytest.raises(FileNotFoundError):

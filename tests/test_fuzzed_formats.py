@@ -72,7 +72,8 @@ def test_csv_files(spark, tmp_path):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_quoted_line_breaks_in_a_file_of_many_splits(spark, tmp_path, line_end):
     rng = random.Random(3)
-    records = [["".join(rng.choices('a",\n\r ', k=rng.randrange(6))) for _ in range(3)] for _ in range(300)]
+    fields = ["".join(rng.choices('a",\n\r ', k=rng.randrange(6))) for _ in range(900)]
+    records = [fields[at : at + 3] for at in range(0, len(fields), 3)]
     records.insert(100, ["longer than a split\n" * 80, "x"])
     with open(tmp_path / "broken.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=line_end).writerows([["two\nlines", "b"], *records, [" "]])

@@ -27,7 +27,7 @@ def unaided(spark):
 
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory):
-    """Every user views the product 0, in one session that all share, and one product of their own."""
+    """Every user views the product 0 in a session that all share, and a product of their own."""
     rows = [
         event(user, kind, user_id=user, product_id=product, user_session=session, **details)
         for user in range(1, 1501)
@@ -100,7 +100,8 @@ def test_the_hub_of_a_component_is_spread(unaided, monkeypatch):
 
 def test_a_large_basket_is_spread_before_it_is_sliced(unaided):
     schema = "user_session string, prefix array<long>, product_id long, basket_count long"
-    counts = task_rows(affinity._extensions(frame(unaided, [("s", [], n, 3) for n in range(600)], schema)))
+    basket = frame(unaided, [("s", [], n, 3) for n in range(600)], schema)
+    counts = task_rows(affinity._extensions(basket))
     assert sum(counts) == 600 * 599 // 2 and max(counts) <= sum(counts) / 3
 
 
@@ -108,7 +109,11 @@ def test_unrelated_long_sessions_are_pruned_and_tiled(unaided, tmp_path, monkeyp
     rng, catalog = random.Random(5), range(600)
     sessions = [[p for p in catalog if rng.random() < (p % 100 + 10) / 130] for _ in range(20)]
     sessions += [catalog[first::100] for first in range(100)] * 12
-    rows = [event(product_id=p, user_session=f"s{n}") for n, own in enumerate(sessions) for p in own]
+    rows = [
+        event(product_id=product, user_session=f"s{number}")
+        for number, own in enumerate(sessions)
+        for product in own
+    ]
     data_dir = write_data_folder(tmp_path, {"shop_events": rows})
 
     counted, formed = fan_out._counted, []

@@ -30,7 +30,7 @@ from clickledger.streaming.sessions import ResendFilter, UserVisits
 from clickledger.streaming.traffic import ActiveUsers, TrendingCategories
 from tests import odd_shop, small_export
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
-from tests.samples import DAY, frame, message, ms, payload, write_csv, write_rows
+from tests.samples import DAY, at, frame, message, ms, payload, write_csv, write_rows
 
 REJECTED = load_sql("clickledger.plans", "quarantine_event_messages")
 
@@ -290,7 +290,7 @@ def test_the_chart_shows_the_newest_windows_of_a_backlog(spark, feed, counts, tm
     chart = RecentActivity(spark, str(tmp_path / "chart"))
     backlog = [window for window in range(1, 61) for _ in range(window)]
     for windows, extra in [(backlog, {}), ([3, 50], {50: 1})]:
-        feed.deliver([(n % 4, *message(n, 2 * w - 1, payload())[1:]) for n, w in enumerate(windows)])
+        feed.deliver([(n % 4, n, at(2 * w - 1), None, payload()) for n, w in enumerate(windows)])
         live.catch_up(feed.stream())
         served = chart.catch_up(counts.stream()).series()
         assert served.select("point_no", "window_end_ms", "view_count").collect() == [
@@ -337,6 +337,6 @@ def test_a_keyed_table_reads_back_only_nearby_slots_and_compacts_safely(spark, t
     assert plan.index("Aggregate") < plan.index("LeftSemi")
     wider = table.near(rows((5, 0)), batch_id=3, matching=["at"], reach=1).inputFiles()
     assert {Path(file).parent.name for file in wider} == {"slot=-10", "slot=0", "slot=10"}
-    scattered = rows(*[(at, 0) for at in range(15, 2000, 10)])
+    scattered = rows(*[(time, 0) for time in range(15, 2000, 10)])
     assert_rows(table.near(scattered, batch_id=3, matching=["at"]), [(15, 1), (95, 1)])
     assert_rows(table.since(15, batch_id=3), [(15, 1), (95, 1)])
