@@ -1,36 +1,18 @@
 """Jobs give the same results when they lose what an executor held."""
 
-import time
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from clickledger.portable_sql import load_sql
 from clickledger.registry import QUERIES
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows
-
-# Spark gives up on a stage after four failures in a row.
-LOSSES = 3
+from tests.losses import losing_executors
 
 
 @pytest.fixture
 def losing_executor(spark):
-    """A second apart, forget all shuffle output and cached blocks, as a lost executor would."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-
-    def lose_everything():
-        for _ in range(LOSSES):
-            time.sleep(1)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached_id in context.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(cached_id, False)
-
-    with ThreadPoolExecutor() as pool:
-        losses = pool.submit(lose_everything)
+    with losing_executors(spark):
         yield
-        losses.result()
 
 
 @pytest.mark.parametrize(
