@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.llm import (
+    chat,
     embedding_dedup,
     language_id,
     language_model,
@@ -85,6 +86,13 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(Corpus(spark, data_dir).embeddings())
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training windows of up to 2,048 tokens, with their loss masks."""
+    vocabulary = BytePairs.from_ranks(tokenizer_file(RANKS_FILE))
+    conversations = Corpus(spark, data_dir).conversations()
+    return chat.format_conversations(conversations, vocabulary, chat.Budget())
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens, with a checksum."""
     vocabulary = BytePairs.from_json(tokenizer_file(MODEL_FILE))
