@@ -119,9 +119,12 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is just its end. Every row gives one row, also if it is repeated or has
     no `doc_id`.
     """
-    kernel = partial(_score_batch, model.lexicon, model.network)
-    texts = tasks.texts_of(documents)
-    partly = tasks.map_texts(texts, kernel, _PARTLY_SCORED, _TEXT_BYTES_PER_BATCH)
+    score = partial(_score_batch, model.lexicon, model.network)
+    partly = tasks.map_partitions(
+        tasks.texts_of(documents),
+        lambda batches: map(score, tasks.by_length(batches, _TEXT_BYTES_PER_BATCH)),
+        _PARTLY_SCORED,
+    )
     # Once written, the row numbers are stable. They tell apart even repeated rows.
     partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickledger.llm import ragged, tasks
 from clickledger.llm.byte_pairs import BytePairs
 from clickledger.llm.tasks import Batches, Columns
+from clickledger.operators.skew import lookup_table
 from clickledger.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -100,7 +101,8 @@ def pack_pieces(
         ordered = dealt.sortWithinPartitions("node", F.desc("length"), "tie").drop("tie")
         levels.append(materialize(tasks.map_partitions(ordered, kernel, _PLACES)))
         if nodes == 1:
-            return stored.join(_resolve(levels), "item").select("piece.*", "sequence_id", "offset")
+            placed = stored.join(lookup_table(_resolve(levels)), "item")
+            return placed.select("piece.*", "sequence_id", "offset")
         items, nodes = _bins_as_items(levels[-1], fan_in), math.ceil(nodes / fan_in)
 
 

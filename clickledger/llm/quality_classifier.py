@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clickledger.llm import ragged, tasks
 from clickledger.llm.tasks import Batches, Columns
 from clickledger.operators.skew import lookup_table
-from clickledger.session import materialize
+from clickledger.session import materialize, scratch_space
 
 KEEP_SCORE = 0.7
 
@@ -65,25 +65,14 @@ def train_classifier(
     Null ids and other labels are ignored, and of several labels for one id the lowest counts.
     Without a bad example every text scores 1, and with only bad ones every text scores 0.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").cast("long"))
-    known = known.agg(F.min("quality").cast("int")).toDF("doc_id", "quality")
-
-    def featurize(batch: pa.RecordBatch) -> Columns:
-        features, offsets = ngram_indicators(batch["text"], feature_bits)
-        packed = ragged.binary_array(features, features.itemsize * offsets)
-        return {"doc_id": batch["doc_id"], "quality": batch["quality"], "features": packed}
-
-    labelled = tasks.texts_of(documents).join(lookup_table(known), "doc_id")
-    schema = "doc_id BIGINT, quality INT, features BINARY"
-    examples = tasks.map_texts(labelled, featurize, schema)
-    # Once written, the row numbers are stable. They tell apart even repeated rows.
-    examples = materialize(examples.withColumn("row", F.monotonically_increasing_id()))
-    count = partial(_count_by_class, 1 << feature_bits)
-    counts = tasks.sum_arrays(tasks.map_partitions(examples, count, tasks.ARRAY_SEGMENTS))
-    if len(counts) < 2:
-        zeros = np.zeros(1 << feature_bits, np.float32)
-        return QualityModel(zeros, zeros, -np.inf if "0" in counts else np.inf)
-    rows, classes = _sample(examples, max_rows, max_entries)
+    with scratch_space(documents.sparkSession):
+        examples = _examples(documents, labels, feature_bits)
+        count = partial(_count_by_class, 1 << feature_bits)
+        counts = tasks.sum_arrays(tasks.map_partitions(examples, count, tasks.ARRAY_SEGMENTS))
+        if len(counts) < 2:
+            zeros = np.zeros(1 << feature_bits, np.float32)
+            return QualityModel(zeros, zeros, -np.inf if "0" in counts else np.inf)
+        rows, classes = _sample(examples, max_rows, max_entries)
     return _fit(np.stack([counts["0"], counts["1"]]), rows, classes, cost)
 
 
@@ -163,6 +152,23 @@ def dual_coordinate_descent(
     return weights, bias
 
 
+def _examples(documents: DataFrame, labels: DataFrame, feature_bits: int) -> DataFrame:
+    """The stored n-grams and class of each labelled document."""
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").cast("long"))
+    known = known.agg(F.min("quality").cast("int")).toDF("doc_id", "quality")
+
+    def featurize(batch: pa.RecordBatch) -> Columns:
+        features, offsets = ngram_indicators(batch["text"], feature_bits)
+        packed = ragged.binary_array(features, features.itemsize * offsets)
+        return {"doc_id": batch["doc_id"], "quality": batch["quality"], "features": packed}
+
+    labelled = tasks.texts_of(documents).join(lookup_table(known), "doc_id")
+    schema = "doc_id BIGINT, quality INT, features BINARY"
+    examples = tasks.map_texts(labelled, featurize, schema)
+    # Once written, the row numbers are stable. They tell apart even repeated rows.
+    return materialize(examples.withColumn("row", F.monotonically_increasing_id()))
+
+
 def _count_by_class(dimensions: int, batches: Batches) -> Iterator[Columns]:
     """For each class that a task sees, the number of its documents that hold each n-gram."""
     counts: dict[int, np.ndarray] = {}

@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, starmap
 from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
@@ -41,8 +41,11 @@ def map_partitions(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
+        # With one allocator, Arrow and numpy reuse each other's memory. Workers outlive a task.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in kernel(batches):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -65,9 +68,16 @@ def by_size(batches: Batches, limit: int = TEXT_BYTES_PER_BATCH, column: str = "
             sizes = values.value_lengths().to_numpy() * np.int64(values.type.value_type.byte_width)
         else:
             sizes = pc.binary_length(values).to_numpy()
-        parts = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
-        _, starts, lengths = np.unique(parts, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, lengths)
+        yield from starmap(batch.slice, _parts(sizes, limit))
+
+
+def by_length(batches: Batches, limit: int) -> Batches:
+    """Like `by_size`, but texts of a similar length go together, as `ragged.lockstep` likes it."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        order = np.argsort(sizes, kind="stable")
+        for start, length in _parts(sizes[order], limit):
+            yield batch.take(order[start : start + length])
 
 
 def as_tuples(batches: Batches) -> Iterator[tuple]:
@@ -144,6 +154,12 @@ def sum_arrays(segments: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
+def _parts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    parts = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
+    _, starts, lengths = np.unique(parts, return_index=True, return_counts=True)
+    return zip(starts, lengths, strict=True)
+
+
 def _add_segments(batches: Batches) -> Iterator[Columns]:
     for (name, segment), rows in groupby(as_tuples(batches), itemgetter(0, 1)):
         total = sum(np.frombuffer(values) for _, _, values in rows)

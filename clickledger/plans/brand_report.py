@@ -9,7 +9,7 @@ from clickledger.functions.events import is_type, sum_if
 from clickledger.functions.text import empty_if_null, is_filled
 from clickledger.operators.counting import count_by_brand, ranked_brands
 from clickledger.schema import COUNT_COLUMNS, LEADERBOARD_SIZE, REPORT_FAMILY, SHOP_TYPES
-from clickledger.session import materialize
+from clickledger.session import materialize, run_together
 from clickledger.sources.cells import CellTable, count_cells, current_counts
 from clickledger.sources.exports import read_events_csv
 
@@ -31,11 +31,14 @@ def refresh_report(
     """
     events = read_events_csv(spark, csv_path, multiline)
     counts = materialize(count_by_brand(events))
-    report.replace(report_cells(counts))
-    if show:
-        events.printSchema()
-        for column in COUNT_COLUMNS:
-            ranked_brands(counts, column).show(LEADERBOARD_SIZE)
+
+    def preview() -> None:
+        if show:
+            events.printSchema()
+            for column in COUNT_COLUMNS:
+                ranked_brands(counts, column).show(LEADERBOARD_SIZE)
+
+    run_together(spark, [lambda: report.replace(report_cells(counts)), preview])
     return _count_unbranded(counts)
 
 

@@ -96,6 +96,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings inside a `with` block, in a session that no other thread is using."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Submit independent actions at once. A failure is raised when all of them have ended."""
     with ThreadPoolExecutor() as pool:

@@ -105,7 +105,9 @@ def _single_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     early = F.when(F.col("split") == 0, F.col("position"))
     skipped = (
         _text_lines(spark, paths)
-        .groupBy("file_id", F.when(~text.rlike(r"[^\x00-\x20]"), text).alias("blank"))
+        .withColumn("blank", F.when(~text.rlike(r"[^\x00-\x20]"), text))
+        .where(is_blank | early.isNotNull())
+        .groupBy("file_id", "blank")
         .agg(
             F.count("*").alias("lines"),
             F.min(early).alias("at"),
@@ -120,7 +122,7 @@ def _single_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
     is_header = F.col("leads").eqNullSafe(True) & (F.col("copy") == 1)
     restored = explode_range(skipped, "copy", F.lit(1), "copies")
-    return given.union(materialize(restored.select("file_id", is_header.alias("is_header"), text)))
+    return given.union(restored.select("file_id", is_header, text))
 
 
 def _joined_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

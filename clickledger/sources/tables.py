@@ -25,10 +25,15 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds `rows` to a folder, and nothing else.
 
     Writes to a folder normally share one staging area, so a commit would also publish whatever
-    a crashed write left there. A new attempt id gives this write an area of its own.
+    a crashed write left there. A new attempt id gives this write an area of its own. It leaves
+    no success marker, which says nothing about a folder that keeps growing.
     """
     attempt = secrets.randbelow(2**31 - 1) + 1
-    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    return (
+        rows.write.mode("append")
+        .option("mapreduce.job.application.attempt.id", attempt)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    )
 
 
 class _FileTable:
@@ -100,17 +105,18 @@ class Table(_FileTable):
         """Add rows, creating the table if need be."""
         self._write(rows, self._generations.current() or self._generations.start_empty())
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
+    def replace(self, rows: DataFrame, tag: str | None = None, keep: int | None = None) -> None:
         """Swap the content for `rows` in one step. They may be computed from the table itself.
 
-        A `tag` is stored together with the rows, so that a retry can ask `has_tag`.
+        A `tag` is stored together with the rows, so that a retry can ask `has_tag`. Of its own
+        versions, this object leaves `keep`, by default `KEPT_GENERATIONS`.
         """
         generation = self._generations.begin()
         self._write(rows, generation)
         if tag:
             generation.mark(f"_TAG-{tag}")
         self._generations.publish(generation)
-        self._generations.prune_own(KEPT_GENERATIONS)
+        self._generations.prune_own(keep or KEPT_GENERATIONS)
 
     def has_tag(self, tag: str) -> bool:
         """Whether the current content was written under this tag."""

@@ -23,7 +23,8 @@ _FEW_SLOTS = 64
 class KeyedTable:
     """Rows by key. Each batch appends what it changed, and a key's latest batch wins.
 
-    `time` is the key column by which rows are laid out, in slots of `slot_length` of its units.
+    `time` is the column by which rows are laid out, in slots of `slot_length` of its units. It
+    must be one of the keys if batches read the table back.
     """
 
     def __init__(

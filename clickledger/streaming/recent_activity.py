@@ -35,7 +35,8 @@ class RecentActivity(MicroBatchJob):
         super().__init__(spark, folder, fresh)
         self._size = size
         self._newest = Table(spark, self.path("newest"), _POINT_SCHEMA)
-        self.points = KeyedTable(spark, self.path("points"), _POINT_SCHEMA, _POINT_KEY, "time_ms")
+        stamped = f"{_POINT_SCHEMA}, stored_ms BIGINT"
+        self.points = KeyedTable(spark, self.path("points"), stamped, _POINT_KEY, time="stored_ms")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         window = count_header("window_end_ms")
@@ -53,8 +54,9 @@ class RecentActivity(MicroBatchJob):
             if points.isEmpty():
                 return
             contenders = self._take_newest(points).unionByName(self._newest.read()).coalesce(1)
+            stamped = points.withColumn("stored_ms", F.unix_millis(F.current_timestamp()))
             writes = [
-                lambda: self.points.upsert(points, batch_id),
+                lambda: self.points.upsert(stamped, batch_id),
                 lambda: self._newest.replace(self._take_newest(_last_per_point(contenders))),
             ]
             run_together(batch.sparkSession, writes)
@@ -75,7 +77,7 @@ class RecentActivity(MicroBatchJob):
         )
 
     def totals(self, since_ms: int | None = None) -> DataFrame:
-        """One row with the three counts summed over all points consumed so far."""
+        """One row with the three counts summed over all points, or those stored since a time."""
         return self.points.read(since_ms).agg(
             *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNT_COLUMNS]
         )

@@ -4,18 +4,24 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import sums
 from clickledger.functions.times import MINUTE_MS
-from clickledger.session import run_together
+from clickledger.session import changed_settings, run_together
 from clickledger.sources.tables import Table
 from clickledger.streaming.keyed_table import KeyedTable
 
 _WINDOW = "window_end_ms"
 # So few counts are merged in one task, which spares every output its shuffles.
 _COUNTS_PER_TASK = 5_000
+# Replanning and compiling would take longer than that task does.
+_FOR_ONE_TASK = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.shuffle.partitions": "1",
+}
 
 
 class Extent(NamedTuple):
@@ -45,7 +51,8 @@ class RunningTotals(KeyedTable):
         fields = [f"{_WINDOW} BIGINT", *(f"{name} STRING" for name in keys)]
         schema = ", ".join(fields + [f"{name} BIGINT" for name in counts])
         super().__init__(spark, path, schema, [_WINDOW, *keys], _WINDOW, 15 * MINUTE_MS)
-        self._counts, self._horizon_ms = counts, horizon_ms
+        self._sums = [*sums(*counts), F.max("own").alias("own")]
+        self._horizon_ms = horizon_ms
         self._copy = Table(spark, f"{path}-newest", schema)
         self._copy_start_ms, self._copy_serves = 0, None
 
@@ -69,20 +76,21 @@ class RunningTotals(KeyedTable):
                 stored = stored.unionByName(self.near(older, batch_id, matching=[_WINDOW]))
             self._copy_start_ms = max(start, self._copy_start_ms)
 
-            merged = self._merged(counts, stored, extent)
+            is_small = extent.counts <= _COUNTS_PER_TASK
+            merged = self._merged(counts, stored, is_small)
             changed = merged.where("changed")
             writes = [partial(output, changed) for output in outputs]
             writes.append(partial(self.upsert, changed, batch_id))
             newest = merged.where(F.col(_WINDOW) >= self._copy_start_ms)
-            run_together(counts.sparkSession, [*writes, partial(self._copy.replace, newest)])
+            # The other writes may still be reading the copy before this one.
+            writes.append(partial(self._copy.replace, newest, keep=2))
+            with changed_settings(counts.sparkSession, _FOR_ONE_TASK if is_small else {}):
+                run_together(counts.sparkSession, writes)
         if has_copy or extent.counts:
             self._copy_serves = batch_id + 1
 
-    def _merged(self, counts: DataFrame, stored: DataFrame, extent: Extent) -> DataFrame:
-        rows = counts.select(*stored.columns, F.lit(True).alias("changed")).union(
-            stored.select("*", F.lit(False))
-        )
-        if extent.counts <= _COUNTS_PER_TASK:
-            rows = rows.coalesce(1)
-        totals = rows.groupBy(self._keys).agg(*sums(*self._counts), F.max("changed").alias("own"))
-        return totals.withColumn("changed", F.max("own").over(Window.partitionBy(_WINDOW)))
+    def _merged(self, counts: DataFrame, stored: DataFrame, is_small: bool) -> DataFrame:
+        rows = counts.selectExpr(*self._columns, "true AS own")
+        rows = rows.union(stored.selectExpr(*self._columns, "false"))
+        totals = (rows.coalesce(1) if is_small else rows).groupBy(self._keys).agg(*self._sums)
+        return totals.selectExpr("*", f"max(own) OVER (PARTITION BY {_WINDOW}) AS changed")
