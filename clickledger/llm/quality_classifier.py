@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.llm import ragged, tasks
@@ -84,15 +84,19 @@ def score_documents(
     Only the whole text enters a score. A null or empty one has no n-grams, and gets the score of
     the bias. Every row gives one row, also if it is repeated or has no `doc_id`.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    feature_bits = len(model.ratios).bit_length() - 1
+    score = _score(documents.sparkSession, model)
+    scored = documents.select(F.col("doc_id").cast("long"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= keep_score).cast("int"))
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        margins = shared.value.margins(*ngram_indicators(batch["text"], feature_bits))
-        return {"doc_id": batch["doc_id"], "score": _logistic(margins)}
 
-    scored = tasks.map_texts(tasks.texts_of(documents), score, "doc_id BIGINT, score DOUBLE")
-    return scored.withColumn("predicted", (F.col("score") >= keep_score).cast("int"))
+def keep_good(
+    documents: DataFrame, model: QualityModel, keep_score: float = KEEP_SCORE
+) -> DataFrame:
+    """The rows that `score_documents` predicts to be good, with every column unchanged.
+
+    Each row is decided where it is read, by its own text, so nothing is joined or shuffled.
+    """
+    return documents.where(_score(documents.sparkSession, model) >= keep_score)
 
 
 def ngram_indicators(texts: pa.Array, feature_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,6 +156,16 @@ def dual_coordinate_descent(
     return weights, bias
 
 
+def _score(spark: SparkSession, model: QualityModel) -> Column:
+    shared = spark.sparkContext.broadcast(model)
+    feature_bits = len(model.ratios).bit_length() - 1
+
+    def score(texts: pa.Array) -> np.ndarray:
+        return _logistic(shared.value.margins(*ngram_indicators(texts, feature_bits)))
+
+    return tasks.text_score(spark, score)
+
+
 def _examples(documents: DataFrame, labels: DataFrame, feature_bits: int) -> DataFrame:
     """The stored n-grams and class of each labelled document."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").cast("long"))

@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import groupby, pairwise, starmap
 from operator import itemgetter
 from pathlib import Path
@@ -41,11 +42,9 @@ def map_partitions(
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        # With one allocator, Arrow and numpy reuse each other's memory. Workers outlive a task.
-        pa.set_memory_pool(pa.system_memory_pool())
-        for columns in kernel(batches):
-            yield pa.RecordBatch.from_pydict(columns, layout)
-        pa.default_memory_pool().release_unused()
+        with _lean_memory():
+            for columns in kernel(batches):
+                yield pa.RecordBatch.from_pydict(columns, layout)
 
     return rows.mapInArrow(run, schema)
 
@@ -60,6 +59,19 @@ def map_texts(
     return map_partitions(rows, lambda batches: map(kernel, by_size(batches, text_bytes)), schema)
 
 
+def text_score(spark: SparkSession, kernel: Callable[[pa.Array], np.ndarray]) -> Column:
+    """The number that `kernel` gives each `text_of("text")`. Other columns stay in the JVM."""
+    _ship_package(spark)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        with _lean_memory():
+            parts = by_size([pa.record_batch({"text": texts})])
+            return pa.array(np.concatenate([[], *(kernel(part["text"]) for part in parts)]))
+
+    return score(text_of("text"))
+
+
 def by_size(batches: Batches, limit: int = TEXT_BYTES_PER_BATCH, column: str = "text") -> Batches:
     """Cut batches to `limit` bytes of a text or list column, plus at most one whole row."""
     for batch in batches:
@@ -154,6 +166,14 @@ def sum_arrays(segments: DataFrame) -> dict[str, np.ndarray]:
     }
 
 
+@contextmanager
+def _lean_memory() -> Iterator[None]:
+    """With one allocator, Arrow and numpy reuse each other's memory. Workers outlive a task."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def _parts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     parts = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
     _, starts, lengths = np.unique(parts, return_index=True, return_counts=True)

@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences: rules, a classifier, near copies, packing.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder. All but the last
-return the rows of `docs` that they keep, with every column unchanged. They decide by `doc_id`: rows
-that share one go together if any of them is rejected, and rows without one count as sharing one.
+return the rows of `docs` that they keep, with every column unchanged. An empty table stays empty.
+The classifier decides row by row. The rules and SimHash decide by `doc_id`: rows that share one go
+together if any of them is rejected, and rows without one count as sharing one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from clickledger.session import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove short and repetitive documents, and outliers within their language and source."""
+    """Remove short and repetitive documents, and outliers within their language and source.
+
+    A null or empty text is too short. A null `lang` or `source` is a group of its own.
+    """
     return without(docs, quality_rules.judge_documents(docs).where(~F.col("kept")))
 
 
@@ -25,22 +29,28 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Remove the documents that the classifier takes for bad.
 
     It learns from the corpus as it was labelled, since the rules leave few bad examples in `docs`.
+    A null text is scored as an empty one.
     """
     corpus = Corpus(spark, sf_dir)
     model = quality_classifier.train_classifier(corpus.documents(), corpus.labels())
-    scored = quality_classifier.score_documents(docs, model)
-    return without(docs, scored.where(F.col("predicted") == 0))
+    return quality_classifier.keep_good(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep one row of the smallest `doc_id`."""
+    """Of each group of copies and near copies, keep one row of the smallest `doc_id`.
+
+    Null and blank texts are one group. Of rows with the same id, the least `text` stays.
+    """
     groups = simhash.near_duplicates(docs)
     copies = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
     return one_row_per_id(without(docs, copies))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and place each piece, with its tokens, in a training sequence."""
+    """Tokenise the documents, and place each piece, with its tokens, in a training sequence.
+
+    A null or empty text is just its end token, and a text too long for a sequence is cut.
+    """
     vocabulary = BytePairs.from_json(tokenizer_file(MODEL_FILE))
     packed = packing.pack_pieces(packing.cut_pieces(docs, vocabulary, END_OF_DOCUMENT))
     return packed.withColumn("ids_crc32", F.crc32("tokens"))

@@ -7,6 +7,7 @@ import pytest
 from clickledger.llm import queries
 from clickledger.llm.quality_classifier import (
     dual_coordinate_descent,
+    keep_good,
     ngram_indicators,
     score_documents,
     train_classifier,
@@ -60,6 +61,17 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert np.mean([row.predicted == 1 - row.doc_id % 2 for row in scored.collect()]) >= 0.97
 
 
+def test_good_rows_are_kept_in_place_by_their_own_text(spark, model):
+    rows = [(n // 2, made_up_text(n)) for n in range(500, 540)] + ODD_ROWS
+    documents = with_clashes(frame(spark, rows))
+    verdicts = zip(documents.collect(), score_documents(documents, model).collect(), strict=True)
+    expected = [row for row, scored in verdicts if scored.predicted]
+    kept = keep_good(documents, model)
+    assert 0 < len(expected) < len(rows)
+    assert_rows(kept, expected)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_the_ratios_cover_all_rows_however_small_the_sample(labelled, model):
     bounded = train_classifier(*labelled, feature_bits=16, max_rows=40, max_entries=3000)
     assert np.array_equal(bounded.ratios, model.ratios)
