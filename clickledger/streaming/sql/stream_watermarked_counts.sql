@@ -1,5 +1,5 @@
--- An archive is one batch, and within the first batch the watermark stands at the epoch.
-SELECT (time_ms // 2000 + 1) * 2000 AS window_end_ms, event_type, count(*) AS event_count
+SELECT (floor(time_ms / 2000)::BIGINT + 1) * 2000 AS window_end_ms, event_type,
+  count(*) AS event_count
 FROM accepted_messages
-WHERE time_ms >= 0
+WHERE time_ms IS NOT NULL
 GROUP BY ALL
