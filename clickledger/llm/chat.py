@@ -4,7 +4,7 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby, pairwise
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
@@ -19,14 +19,14 @@ from clickledger.llm.tasks import Batches, Columns
 
 _LAST_POSITION = (1 << 63) - 1
 _TURNS_IN_MEMORY = 4096
-_WINDOWS = (
-    "conv_id BIGINT, section BIGINT, part BIGINT, text STRING, n_tokens BIGINT, "
-    "repeated_turns INT, loss_spans ARRAY<STRUCT<start: INT, end: INT>>, over_budget BOOLEAN"
-)
+_PLACE = "conv_id BIGINT, section BIGINT, part BIGINT"
+_MASK = "repeated_turns INT, loss_spans ARRAY<STRUCT<start: INT, end: INT>>"
+_WINDOWS = f"{_PLACE}, text STRING, n_tokens BIGINT, {_MASK}, over_budget BOOLEAN, is_whole BOOLEAN"
 _DIGESTS = (
     "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, "
     "formatted_chars BIGINT, n_windows BIGINT"
 )
+_PARTLY_DIGESTED = f"{_PLACE}, window STRUCT<text STRING, {_MASK}>, digest STRUCT<{_DIGESTS}>"
 
 
 @dataclass(frozen=True)
@@ -41,6 +41,7 @@ class Budget:
 class _Turn(NamedTuple):
     conv_id: int | None
     section: int
+    position: int | None
     is_context: bool
     role: str
     escaped: str
@@ -56,6 +57,7 @@ def format_conversations(
     the conversation's first system turn, and as much history as the budget allows. `loss_spans`
     are the code points of `text` that hold new assistant texts, so each is learned once. A turn is
     never cut: if it does not fit beside the system turn, its window is marked `over_budget`.
+    `is_whole` marks a window that is the only one of its conversation.
 
     A conversation is dealt to tasks in sections of `2 ** section_bits` turn numbers, and a window
     also ends where a section does. Turns go by `turn`, with null last and ties by role and text. A
@@ -101,21 +103,27 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Parse formatted windows, and digest each conversation to audit them against their source.
 
     `turns_sha256` covers the role and text of each new turn, each followed by a line feed.
-    `loss_sha256` and `loss_chars` cover the unescaped text under the mask. A digest is sequential,
-    so one task streams a conversation's windows, holding a few at a time.
+    `loss_sha256` and `loss_chars` cover the unescaped text under the mask.
+
+    Windows may come in any order. A whole conversation is digested where its window lies, so only
+    the texts of longer ones are shuffled. A digest is sequential, so one task streams the windows
+    of such a conversation, holding a few at a time.
     """
 
-    def digest(batches: Batches) -> Iterator[Columns]:
-        rows = (_digest(*group) for group in groupby(tasks.as_tuples(batches), itemgetter(0)))
-        return map(tasks.as_columns, batched(rows, _TURNS_IN_MEMORY))
+    def finish(batches: Batches) -> Iterator[Columns]:
+        return map(tasks.as_columns, batched(_digest_rest(batches), _TURNS_IN_MEMORY))
 
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    needed = in_order.select("conv_id", "text", "repeated_turns", "loss_spans")
-    return tasks.map_partitions(needed, digest, _DIGESTS)
+    partly = tasks.map_texts(windows, _digest_whole, _PARTLY_DIGESTED)
+    in_order = partly.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return tasks.map_partitions(in_order.select("conv_id", "window", "digest"), finish, _DIGESTS)
 
 
 def _with_context(conversations: DataFrame, history_turns: int, section_bits: int) -> DataFrame:
-    """Each section's turns, and copies of the earlier ones that its first window may repeat."""
+    """Each section's turns, and copies of the earlier ones that its first window may repeat.
+
+    A section has such context exactly if its conversation has several: where there is no system
+    turn to retain, it gets a stand-in without a `position`.
+    """
     position = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_POSITION))
     turns = conversations.select(
         F.col("conv_id").cast("long"),
@@ -131,8 +139,13 @@ def _with_context(conversations: DataFrame, history_turns: int, section_bits: in
     first = F.min(F.struct("section", "position", "role", "text")).alias("first")
     systems = turns.where(is_system).groupBy(F.col("conv_id").alias("owner")).agg(first)
     sections = turns.select("conv_id", "section").distinct()
-    retained = sections.join(systems, F.expr("conv_id <=> owner AND section > first.section"))
-    retained = retained.select("conv_id", "section", "first.position", "first.role", "first.text")
+    split = sections.groupBy(F.col("conv_id").alias("owner")).count().where(F.col("count") > 1)
+    retained = (
+        sections.join(split, F.expr("conv_id <=> owner"), "left_semi")
+        .join(systems, F.expr("conv_id <=> owner AND section > first.section"), "left")
+        .select("conv_id", "section", "first.position", "first.role", "first.text")
+        .fillna("")
+    )
 
     context = history.unionByName(retained).withColumn("is_context", F.lit(True))
     return turns.withColumn("is_context", F.lit(False)).unionByName(context)
@@ -144,11 +157,19 @@ def _measured(vocabulary: BytePairs, batches: Batches) -> Iterator[_Turn]:
         escaped = list(map(chat_template.escape, rows["text"]))
         lengths = vocabulary.encode(pa.array(escaped, pa.large_string())).value_lengths()
         tokens = lengths.to_numpy() + list(map(chat_template.marker_tokens, rows["role"]))
-        keys = itemgetter("conv_id", "section", "is_context", "role")(rows)
+        keys = itemgetter("conv_id", "section", "position", "is_context", "role")(rows)
         yield from map(_Turn, *keys, escaped, tokens.tolist())
 
 
-def _windows(section: Iterable[_Turn], budget: Budget) -> Iterator[dict]:
+def _windows(section: Iterator[_Turn], budget: Budget) -> Iterator[dict]:
+    first = next(section)
+    turns = (turn for turn in chain([first], section) if turn.position is not None)
+    for window, following in pairwise(chain(_cut(turns, budget), [None])):
+        is_whole = not first.is_context and window["part"] == 0 and following is None
+        yield window | {"is_whole": is_whole}
+
+
+def _cut(section: Iterable[_Turn], budget: Budget) -> Iterator[dict]:
     carried, part = [], 0
     # A section is longer than one batch only if many turns share a number.
     for batch in batched(section, _TURNS_IN_MEMORY):
@@ -184,10 +205,29 @@ def _render(turns: list[_Turn], repeated: int, part: int, budget: Budget) -> dic
     }
 
 
-def _digest(conv_id: int | None, windows: Iterable[tuple]) -> dict:
+def _digest_whole(batch: pa.RecordBatch) -> Columns:
+    """Each row's place, with the `digest` of a whole conversation or else the `window` itself."""
+    rows = batch.select(["conv_id", "section", "part"]).to_pylist()
+    windows = batch.select(["text", "repeated_turns", "loss_spans"]).to_pylist()
+    for row, window, is_whole in zip(rows, windows, batch["is_whole"].to_pylist(), strict=True):
+        row["window"] = None if is_whole else window
+        row["digest"] = _digest(row["conv_id"], [window]) if is_whole else None
+    return tasks.as_columns(rows)
+
+
+def _digest_rest(batches: Batches) -> Iterator[dict]:
+    runs = groupby(tasks.as_tuples(batches), lambda row: (row[0], row[1] is None))
+    for (conv_id, is_digested), rows in runs:
+        if is_digested:
+            yield from (digest for _, _, digest in rows)
+        else:
+            yield _digest(conv_id, (window for _, window, _ in rows))
+
+
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
-    for _, text, repeated, spans in windows:
+    for text, repeated, spans in map(itemgetter("text", "repeated_turns", "loss_spans"), windows):
         for role, said in chat_template.read_turns(text)[repeated:]:
             turns.update(f"{role}\n{said}\n".encode())
             counts["n_turns"] += 1

@@ -6,9 +6,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clickledger.llm.chat import Budget, format_conversations, plan_windows, read_back
 from clickledger.llm.chat_template import CONTROL_STRINGS, escape, markers, read_turns, unescape
+from clickledger.session import materialize
 from tests.comparing import assert_rows
 from tests.llm.samples import ODD_TEXTS, frame, prose, with_clashes
 
@@ -82,5 +84,22 @@ def test_odd_conversations(spark, vocabulary):
     assert too_long == [[("assistant", text)] for text in ODD_TEXTS[-2:]]
 
 
+def test_whole_and_cut_conversations_are_read_back_in_any_order(spark, vocabulary):
+    numbered = {
+        1: [(0, "system", "s"), (1, "user", "u"), (7, "assistant", "one window")],
+        2: [(40, "assistant", "one window in a late section")],
+        3: [(0, "user", prose(1, 30)), (1, "assistant", prose(2, 30))],
+        4: [(0, "user", "two sections"), (40, "assistant", "with nothing to repeat")],
+        5: [(0, "assistant", "two sections"), (40, "system", "late")],
+        None: [(0, "assistant", "a"), (8, "assistant", "b")],
+    }
+    rows = frame(spark, [(own, *turn) for own, turns in numbered.items() for turn in turns], TURNS)
+    stored = materialize(format_conversations(rows, vocabulary, Budget(40), section_bits=3))
+    cut = [(conv_id, False) for conv_id in (3, 4, 5, None)]
+    assert_rows(stored.select("conv_id", "is_whole"), [(1, True), (2, True), *cut, *cut])
+    expected = [digests(own, [turn[1:] for turn in turns]) for own, turns in numbered.items()]
+    assert_rows(audit(stored.orderBy(F.desc("section"), F.desc("part"))), expected)
+
+
 def test_no_turns_give_no_windows(spark, vocabulary):
     assert read_back(format_conversations(frame(spark, [], TURNS), vocabulary, Budget())).isEmpty()
