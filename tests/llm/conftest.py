@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +8,9 @@ from tests.llm.samples import ODD_ROWS, frame, with_clashes
 
 
 @pytest.fixture(scope="session")
-def corpus(spark: SparkSession) -> Corpus:
+def corpus(spark: SparkSession, shop_dir: str) -> Corpus:
     """A thousand invented documents in four languages, with copies, junk and licence lines."""
-    return Corpus(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
+    return Corpus(spark, shop_dir)
 
 
 @pytest.fixture(scope="session")
