@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a join side whose partitions all prove this small, so that the other need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of each column slows plans that are built once per batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
