@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from clickledger.llm.selection import one_row_per_id, without
 from clickledger.operators import skew
-from clickledger.session import materialize
+from clickledger.session import changed_settings, materialize
 from tests.comparing import assert_rows
 from tests.llm.samples import ODD_ROWS, frame, with_clashes
 
@@ -46,6 +46,18 @@ def test_decisions_by_id(spark, monkeypatch, broadcast_bytes):
     assert_rows(without(rows, rows.where("text IN ('a', 'c')")), [(2, None), (2, None), (3, "e")])
 
 
+def test_texts_are_not_sorted_when_the_rejected_ids_are_too_many_to_broadcast(
+    spark, corpus, monkeypatch
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    documents = corpus.documents()
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = without(documents, documents.where("length(text) < 500"))
+        assert_rows(kept, documents.where("length(text) >= 500").collect())
+    final_plan = kept._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "ShuffledHashJoin" in final_plan and "Sort" not in final_plan
+
+
 def test_a_whole_run_keeps_the_good_documents(spark, corpus):
     kept = {row.doc_id for row in corpus_pipeline.run(spark, corpus.folder).collect()}
     documents = corpus.documents().join(corpus.labels(), "doc_id", "left").collect()
