@@ -1,18 +1,20 @@
 """The shop's CSV exports: files with a header line and RFC 4180 quoting."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickledger.operators.export_lines import checked_events, events_by_position
 from clickledger.operators.fan_out import explode_range
-from clickledger.operators.skew import lookup_table
 from clickledger.schema import EVENT_SCHEMA
-from clickledger.session import materialize
+from clickledger.session import materialize, with_fixed_splits
 from clickledger.sources.folders import current_files
-from clickledger.sources.tables import Table
+from clickledger.sources.tables import Table, no_rows
 
 # A table of CSV files with this tag is always read as multi-line.
 _MULTILINE_TAG = "multiline"
@@ -129,30 +131,71 @@ def _joined_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines joined where a quoted value spans them.
 
     A line with an odd number of quotes opens or closes such a value. So a running count of these
-    lines tells every split of a file whether it begins inside one.
+    lines tells every split of a file whether it begins or ends inside one. Only the records that
+    cross the edge of a split are shuffled and stored; the others are joined where they are read.
     """
-    text, turns = F.col("line_text"), F.col("turns")
+    text, position = F.col("line_text"), F.col("position")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    split = ["file_id", "split"]
-    in_split = Window.partitionBy(split).orderBy("position")
-    lines = materialize(
-        _text_lines(spark, paths, "\n")
-        .withColumn("turns", quotes % 2)
-        .withColumn("turns_here", F.sum(turns).over(in_split))
-        .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
+    lines = _text_lines(with_fixed_splits(spark), paths, "\n").withColumn("turns", quotes % 2)
+    # One row per split, a list that Spark holds anyway. A broadcast leaves the lines in order.
+    splits = F.broadcast(materialize(_split_turns(lines)))
+
+    before, after = F.col("turns_before"), F.col("turns_after")
+    in_head = (before % 2 == 1) & (position <= F.coalesce("first_turn", position))
+    in_tail = (after % 2 == 1) & (position >= F.col("last_turn"))
+    lines = lines.join(splits, ["file_id", "split"]).withColumns(
+        {
+            "is_header": (F.col("split") == 0) & (position == F.col("start")),
+            "crossing": F.when(in_head, before).when(in_tail, after),
+        }
     )
-    splits = lines.groupBy(split).agg(F.sum(turns).alias("turns"))
-    before = F.sum(turns).over(Window.partitionBy("file_id").orderBy("split")) - turns
-    lines = lines.join(lookup_table(splits.select(*split, before.alias("turns_before"))), split)
-
-    so_far = F.col("turns_before") + F.col("turns_here")
-    is_whole = (turns == 0) & (so_far % 2 == 0)
-    parts = F.sort_array(F.collect_list(F.struct("split", "position", text)))["line_text"]
-    joined = (
-        lines.where(~is_whole)
-        .groupBy("file_id", F.floor((so_far - 1) / 2))
+    parts = F.sort_array(F.collect_list(F.struct("split", position, text)))["line_text"]
+    crossing = materialize(
+        lines.where(F.isnotnull("crossing"))
+        .groupBy("file_id", "crossing")
         .agg(F.bool_or("is_header").alias("is_header"), parts.alias("parts"))
-        .withColumn("line_text", F.array_join("parts", "\n"))
+        .select("file_id", "is_header", F.array_join("parts", "\n").alias("line_text"))
+    )
+    inner = _joined_in_place(lines.where(F.isnull("crossing")))
+    inner = inner.join(splits.select("start", "file_id"), "start").select(crossing.columns)
+    # The empty frame hands the result back to the caller's session.
+    records = no_rows(spark, crossing.schema).union(crossing).union(inner)
+    return records.withColumn("line_text", F.regexp_replace(text, r"\r\z", ""))
+
+
+def _split_turns(lines: DataFrame) -> DataFrame:
+    """Per split: the positions of its `start` and outermost turns, and the file's turns so far."""
+    turn = F.when(F.col("turns") == 1, F.col("position"))
+    so_far = F.sum("turns").over(Window.partitionBy("file_id").orderBy("split"))
+    return (
+        lines.groupBy("file_id", "split")
+        .agg(
+            F.sum("turns").alias("turns"),
+            F.min("position").alias("start"),
+            F.min(turn).alias("first_turn"),
+            F.max(turn).alias("last_turn"),
+        )
+        .withColumns({"turns_before": so_far - F.col("turns"), "turns_after": so_far})
+        .drop("turns")
+    )
+
+
+def _joined_in_place(lines: DataFrame) -> DataFrame:
+    """Join the lines of records that lie whole and in order in a task. A window would shuffle."""
+
+    # Nested, so that it travels by value and executors need not import this package.
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for received in batches:
+            batch = pa.concat_batches([*unfinished, received])
+            ends = np.flatnonzero(np.cumsum(batch["turns"].to_numpy()) % 2 == 0) + 1
+            bounds = np.concatenate([[0], ends]).astype(np.int32)
+            parts = pa.ListArray.from_arrays(bounds, batch["line_text"])
+            texts = pc.binary_join(parts, pa.scalar("\n", batch["line_text"].type))
+            firsts = batch.select(["start", "is_header"]).take(bounds[:-1])
+            yield firsts.append_column("line_text", texts)
+            unfinished = [batch.slice(bounds[-1])]
+
+    return lines.select("start", "is_header", "turns", "line_text").mapInArrow(
+        join, "start BIGINT, is_header BOOLEAN, line_text STRING"
     )
-    columns = ["file_id", "is_header", F.regexp_replace(text, r"\r\z", "").alias("line_text")]
-    return lines.where(is_whole).select(columns).union(joined.select(columns))

@@ -1,6 +1,7 @@
 """Tables, topics and CSV files."""
 
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from clickledger.sources.cells import CellTable, current_values
 from clickledger.sources.dataset import ShopData, brand_list
 from clickledger.sources.folders import Folder
 from tests.comparing import assert_rows
+from tests.measuring import moved_rows
 from tests.samples import HEADER, events_frame, frame, write_csv
 
 
@@ -175,6 +177,47 @@ def test_lines_of_white_space_are_data_or_headers_like_any_other(spark, tmp_path
     assert_rows(found.withColumn("file_id", F.right("file_id", F.lit(1))), wanted)
 
 
+@pytest.fixture
+def broken_records(tmp_path):
+    """A file of made-up records that span three lines each, and the lines it should give."""
+    records = [f'{n},"{sha256(bytes(n)).hexdigest()}\n""\r\nend",x' for n in range(3000)]
+    folder = write_csv(tmp_path / "broken.csv", HEADER, *records)
+    return folder, [(True, HEADER), *[(False, record) for record in records]]
+
+
+def test_records_within_a_split_are_neither_shuffled_nor_stored(spark, broken_records):
+    folder, wanted = broken_records
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "30000")
+    small_splits.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    with moved_rows(spark) as moved:
+        lines = exports.read_export_lines(small_splits, folder, multiline=True)
+        assert_rows(lines.drop("file_id"), wanted)
+    assert 0 < sum(moved) < len(wanted) / 10
+    assert lines.sparkSession is small_splits
+    assert lines.rdd.getNumPartitions() >= 8
+
+
+def test_records_stay_whole_when_the_split_size_changes_between_scans(spark, broken_records):
+    folder, wanted = broken_records
+    changing = spark.newSession()
+    changing.conf.set("spark.sql.files.maxPartitionBytes", "30000")
+    lines = exports.read_export_lines(changing, folder, multiline=True)
+    changing.conf.set("spark.sql.files.maxPartitionBytes", "17000")
+    assert_rows(lines.drop("file_id"), wanted)
+
+
+def test_an_unclosed_quote_ends_with_its_file(spark, tmp_path):
+    files = {"a": ["h", '"open\nrest'], "b": ['"h\ni"', "row"], "c": ['"h\nrest']}
+    for name, lines in files.items():
+        write_csv(tmp_path / name, *lines)
+    one_task = spark.newSession()
+    one_task.conf.set("spark.sql.files.minPartitionNum", "1")
+    found = exports.read_export_lines(one_task, str(tmp_path), multiline=True)
+    wanted = [(name, n == 0, line) for name, lines in files.items() for n, line in enumerate(lines)]
+    assert_rows(found.withColumn("file_id", F.right("file_id", F.lit(1))), wanted)
+
+
 def test_any_text_survives_a_csv_table(spark, tmp_path):
     texts = ["a\r\nb", "\r", "\n", " a ", "\t", '"', '""', "a\\", '\\"']
     texts += ["#a", "null", "a,b", "\x00"]
