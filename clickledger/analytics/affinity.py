@@ -17,6 +17,8 @@ from clickledger.schema import CART, PURCHASE, VIEW
 from clickledger.session import materialize, shuffle_partitions
 
 _HEADS_PER_SHARE = 32
+# So many of the most viewed products leave the counting of their pairs to the rarer partner.
+_POPULAR_PRODUCTS = 50_000
 
 
 def session_products(events: DataFrame, *event_types: str) -> DataFrame:
@@ -30,7 +32,7 @@ def purchase_pairs(events: DataFrame) -> DataFrame:
     baskets = session_products(events, PURCHASE)
     all_baskets = baskets.agg(F.count_distinct("user_session")).scalar()
     per_product = materialize(baskets.groupBy("product_id").count())
-    pairs = shared_groups(baskets, "user_session", "product_id")
+    pairs = materialize(shared_groups(baskets, "user_session", "product_id"))
     lift = (F.col("pair_baskets") / F.col("baskets_a")) * (all_baskets / F.col("baskets_b"))
     pairs = pairs.toDF("product_a", "product_b", "pair_baskets")
     return _with_both_sides(pairs, per_product.toDF("product", "baskets")).select(
@@ -52,14 +54,17 @@ def similar_products(
         .agg(F.count("*").alias("sessions"))
         .where(F.col("sessions") >= min_shared)
     )
-    short_views, long_views = split_huge_keys(
-        spread_join(views, reach, ["product_id"], "left_semi"), "user_session", long_session
-    )
-    pairs = _both_ways(shared_small_groups(short_views, "user_session", "product_id"))
-    if long_views is not None:
+    popular = reach.orderBy(F.desc("sessions"), "product_id").limit(_POPULAR_PRODUCTS)
+    short_views, long_views = split_huge_keys(views, "user_session", long_session)
+    short_views = short_views.join(F.broadcast(popular), "product_id", "left")
+    pairs = shared_small_groups(short_views, "user_session", "product_id", "sessions")
+    if long_views is None:
+        pairs = _both_ways(pairs)
+    else:
         pairs, long_views = materialize(pairs), materialize(long_views)
         pairs = _with_long_sessions(pairs, long_views, reach, places, min_shared)
-    return _most_alike(pairs.where(F.col("shared") >= min_shared), reach, places).select(
+    candidates = materialize(pairs.where(F.col("shared") >= min_shared))
+    return _most_alike(candidates, reach, places).select(
         F.col("item_a").alias("product_id"),
         "place",
         F.col("item_b").alias("other_product_id"),
@@ -69,7 +74,10 @@ def similar_products(
 
 
 def _with_both_sides(pairs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
-    """Join `stored` by its first column to each side of `pairs`, with names ending in _a and _b."""
+    """Join `stored` by its first column to each side of `pairs`, with names ending in _a and _b.
+
+    Salted joins read `pairs` three times, so they should be stored as well.
+    """
     for side in "ab":
         names = [f"{name}_{side}" for name in stored.columns]
         pairs = spread_join(pairs, stored.toDF(*names), names[:1], how)
@@ -105,7 +113,7 @@ def _with_long_sessions(
     class_views = spread_join(long_views, products, ["product_id"]).select("user_session", "class")
     class_views = materialize(class_views.distinct())
     completed = _completed(_with_both_sides(short_pairs, classes, "left"), class_views)
-    completed = materialize(completed.where(F.col("shared") >= min_shared))
+    completed = _both_ways(materialize(completed.where(F.col("shared") >= min_shared)))
 
     last = _most_alike(completed, reach, places).where(F.col("place") == places)
     to_beat = last.select(F.col("item_a").alias("product_id"), "similarity")

@@ -1,12 +1,19 @@
 """Steps whose output is much larger than their input, spread over tasks before it is made."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickledger.functions import ColumnOrName, as_column
 from clickledger.operators.skew import split_huge_keys, spread_join
 from clickledger.session import materialize, shuffle_partitions
 
+_ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for each to group its share of so many narrow rows in memory."""
+    return max(shuffle_partitions(spark), rows // _ROWS_PER_TASK + 1)
+
 
 def explode_range(
     rows: DataFrame, name: str, first: ColumnOrName, last: ColumnOrName, chunk: int = 10_000
@@ -43,9 +50,26 @@ def shared_groups(
     return _counted(pairs if wanted is None else pairs.where(wanted))
 
 
-def shared_small_groups(members: DataFrame, group: str, item: str) -> DataFrame:
-    """`shared_groups` for groups that the caller has found to be small."""
-    return _counted(_pairs_in_groups(members, group, item))
+def shared_small_groups(members: DataFrame, group: str, item: str, weight: str) -> DataFrame:
+    """`shared_groups` for groups known to be small. Each pair comes once, in either order.
+
+    No pair is shuffled. A member takes the list of its group's later items to its own item's task,
+    where the pairs are formed and counted in full. Items are ordered by their `weight`, nulls
+    first. Any weight per item gives the same counts; a high one keeps a common item's lists short.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(weight, item)))[item]
+    size = F.size("items")
+    lists = materialize(members.groupBy(group).agg(in_order.alias("items")).drop(group))
+    pairs = lists.agg(F.sum(size.cast("long") * (size - 1))).first()[0] or 0
+    return (
+        lists.select("items", F.posexplode("items").alias("index", "item_a"))
+        .where(F.col("index") < size - 1)
+        .select("item_a", F.slice("items", F.col("index") + 2, size).alias("later"))
+        .repartition(tasks_for(members.sparkSession, pairs // 2), "item_a")
+        .select("item_a", F.explode("later").alias("item_b"))
+        .groupBy("item_a", "item_b")
+        .agg(F.count("*").alias("shared"))
+    )
 
 
 def _counted(pairs: DataFrame) -> DataFrame:

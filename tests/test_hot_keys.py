@@ -11,6 +11,7 @@ from clickledger.operators import fan_out, graphs, skew
 from clickledger.portable_sql import load_sql
 from clickledger.sources.dataset import ShopData
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.measuring import moved_rows
 from tests.samples import event, frame, write_data_folder
 
 TASKS = 12
@@ -123,3 +124,28 @@ def test_unrelated_long_sessions_are_pruned_and_tiled(unaided, tmp_path, monkeyp
     all_pairs = sum(len(own) ** 2 for own in sessions[:20])
     counts = task_rows(formed[-1])
     assert sum(counts) < all_pairs / 4 and max(counts, default=0) < all_pairs / 16
+
+
+def test_pairs_seen_in_one_session_only_are_never_shuffled(unaided, tmp_path, monkeypatch):
+    rng, sessions, length = random.Random(6), 40, 300
+    rows = [
+        event(product_id=product, user_session=f"s{number}")
+        for number in range(sessions)
+        for product in rng.sample(range(12_000), length)
+    ]
+    data_dir = write_data_folder(tmp_path, {"shop_events": rows})
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    statement = load_sql("clickledger.analytics", "also_viewed_products")
+    with moved_rows(unaided) as moved:
+        result = affinity.similar_products(ShopData(unaided, data_dir).events())
+        assert_matches_sql(result, data_dir, statement)
+    all_pairs = sessions * length * (length - 1) / 2
+    assert 0 < sum(moved) < all_pairs / 4
+
+
+def test_the_pairs_of_a_common_item_are_counted_by_its_partners(unaided):
+    rows = [row for n in range(1, 1201) for row in [(n, 0, 1200), (n, n, None)]]
+    members = frame(unaided, rows, "group long, item long, weight long")
+    pairs = fan_out.shared_small_groups(members, "group", "item", "weight")
+    assert_rows(pairs, [(n, 0, 1) for n in range(1, 1201)])
+    assert_spread(pairs)
