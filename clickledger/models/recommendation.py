@@ -17,58 +17,110 @@ from pyspark.sql import functions as F
 from clickledger.functions.events import is_type, sums
 from clickledger.functions.times import midnight_ms
 from clickledger.operators.counting import having, timed
-from clickledger.operators.fan_out import explode_range
+from clickledger.operators.fan_out import explode_range, tasks_for
 from clickledger.operators.ordered import top_k, with_running_sum
-from clickledger.operators.skew import spread_join
+from clickledger.operators.skew import split_huge_keys, spread_join
 from clickledger.schema import SHOP_TYPES
 from clickledger.session import materialize
 
 # Every user's taste for the whole shop, which fills lists with what is popular.
 SHOP_TASTE = 0.3
 _TIE_SPREAD = 1024
+# A rough figure, which only sets the number of tasks.
+_CANDIDATES_PER_INTEREST = 4
 
 
-def recommend(events: DataFrame, cutoff: date | None = None, places: int = 10) -> DataFrame:
-    """For each user, the best `places` products that they had no event of before `cutoff`."""
+def recommend(
+    events: DataFrame, cutoff: date | None = None, places: int = 10, long_history: int = 256
+) -> DataFrame:
+    """For each user, the best `places` products that they had no event of before `cutoff`.
+
+    The list of a user who knows up to `long_history` products is made within one task. Longer
+    histories are spread over many, with the same result.
+    """
     interests = materialize(_interests(events, cutoff))
     products = materialize(
         interests.groupBy("product_id").agg(
             F.count("*").alias("users"), F.max("category_id").alias("category_id")
         )
     )
-    known = spread_join(interests.drop("category_id"), products, ["product_id"])
-    candidates = _candidates(materialize(_tastes(known)), materialize(_shelves(products)), places)
-    new = (
-        candidates.groupBy("user_id", "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(interests, ["user_id", "product_id"], "left_anti")
-    )
-    ranked = top_k(new, ["user_id"], [F.desc("score"), _tie_breaker(), "product_id"], places)
+    shelves = materialize(_shelves(products))
+    short, long = split_huge_keys(interests.drop("category_id"), "user_id", long_history)
+    tasks = tasks_for(events.sparkSession, interests.count() * _CANDIDATES_PER_INTEREST)
+    by_user = spread_join(short, products, ["product_id"]).repartition(tasks, "user_id")
+    lists = _best(_new_for_short_histories(by_user, shelves, places, long_history), places)
+    if long is None:
+        return lists
+    new = _new_for_long_histories(materialize(long), products, shelves, places)
+    return lists.union(_best(new, places))
+
+
+def _best(new: DataFrame, places: int) -> DataFrame:
+    """Each user's list, from products that may have a score on each of their shelves."""
+    scored = new.groupBy("user_id", "product_id").agg(F.max("score").alias("score"))
+    ranked = top_k(scored, ["user_id"], [F.desc("score"), _tie_breaker(), "product_id"], places)
     return ranked.select("user_id", "place", "product_id", "score")
 
 
-def _candidates(tastes: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
-    """The scored products that can make a user's list, including some they already know.
+def _new_for_short_histories(
+    known: DataFrame, shelves: DataFrame, places: int, longest: int
+) -> DataFrame:
+    """The scored new products that can make the list of a user who knows at most `longest`.
 
-    A shelf that reaches the needed depth has `places` new products that score at least as well
-    as its last. Nothing below the best such guarantee has to be shuffled.
+    Such users reach only the front of a shelf, which comes to them as one row. So their candidates
+    arise in the task that holds the user, and are never shuffled.
     """
-    score = F.col("taste") * F.col("appeal")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "product_id", "appeal")))
+    fronts = materialize(
+        shelves.where(F.col("rank") <= longest + places)
+        .groupBy("shelf")
+        .agg(in_order["product_id"].alias("offers"), in_order["appeal"].alias("appeals"))
+    )
+    tastes = _tastes(known, F.sort_array(F.collect_list("product_id")).alias("known_ids"))
+    depth = (F.col("known") + places).cast("int")
+    score = F.col("taste") * F.get("appeals", "index")
+    return (
+        spread_join(tastes, fronts, ["shelf"])
+        .withColumns({name: F.slice(name, 1, depth) for name in ("offers", "appeals")})
+        .withColumn("guaranteed", _guaranteed(F.get("appeals", depth - 1)))
+        .select("*", F.posexplode("offers").alias("index", "product_id"))
+        .where((score >= F.col("guaranteed")) & ~F.array_contains("known_ids", F.col("product_id")))
+        .select("user_id", "product_id", score.alias("score"))
+    )
+
+
+def _new_for_long_histories(
+    interests: DataFrame, products: DataFrame, shelves: DataFrame, places: int
+) -> DataFrame:
+    """The scored new products that can make a user's list, however deep in a shelf they stand."""
+    tastes = materialize(_tastes(spread_join(interests, products, ["product_id"])))
     deepest = tastes.withColumn("rank", F.col("known") + places)
     depths = spread_join(deepest, shelves, ["shelf", "rank"], "left").select(
         "user_id",
         "shelf",
         "taste",
         F.col("rank").alias("depth"),
-        F.zeroifnull(F.max(score).over(Window.partitionBy("user_id"))).alias("guaranteed"),
+        _guaranteed(F.col("appeal")).alias("guaranteed"),
     )
+    ranks = explode_range(materialize(depths), "rank", F.lit(1), "depth")
+    score = F.col("taste") * F.col("appeal")
     return (
-        spread_join(explode_range(depths, "rank", F.lit(1), "depth"), shelves, ["shelf", "rank"])
+        spread_join(ranks, shelves, ["shelf", "rank"])
         .where(score >= F.col("guaranteed"))
         .select("user_id", "product_id", score.alias("score"))
+        .join(interests, ["user_id", "product_id"], "left_anti")
     )
 
 
+def _guaranteed(last_appeal: Column) -> Column:
+    """The score below which nothing can make a user's list.
+
+    A shelf that reaches the needed depth has enough new products that score at least as well as
+    its last. For a shorter shelf, `last_appeal` is null.
+    """
+    return F.zeroifnull(F.max(F.col("taste") * last_appeal).over(Window.partitionBy("user_id")))
+
+
 def _interests(events: DataFrame, cutoff: date | None) -> DataFrame:
     """Per user and product, how far it got: 1 for a view, 2 for the cart, 3 for a purchase."""
     shopping = timed(having(events, "user_id", "product_id").where(is_type(*SHOP_TYPES)))
@@ -94,15 +146,16 @@ def _tie_breaker() -> Column:
     return F.pmod(F.xxhash64("product_id"), _TIE_SPREAD)
 
 
-def _tastes(known: DataFrame) -> DataFrame:
-    """Per user and shelf, their `taste` for it and how many of its products they know."""
+def _tastes(known: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per user and shelf: their `taste`, how many of its products they know, and `aggregates`."""
     overall = F.max("interest").over(Window.partitionBy("user_id"))
     taste = F.when(_is_shop(), SHOP_TASTE).otherwise(F.col("interest") / overall)
     return (
         _on_shelves(known)
         .groupBy("user_id", "shelf")
-        .agg(*sums("interest"), F.count("*").alias("known"))
-        .select("user_id", "shelf", "known", taste.alias("taste"))
+        .agg(*sums("interest"), F.count("*").alias("known"), *aggregates)
+        .withColumn("taste", taste)
+        .drop("interest")
     )
 
 
