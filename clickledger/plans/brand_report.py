Find multi-line CSV records once for the report and the publisher

Symptom: multiline_csv_run scanned its CSV files seven times, reading 46,170,850 rows for 2,421,360 events.
Evidence: The report and the publisher each made the same two scans to find record bounds, and the publisher joined all 5,903,597 lines once more to keep 5 headers.
Fix: Both jobs take their lines from one read_export_lines call, which stores one-line headers with the records that cross a split. A header that holds a line break still costs its own scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2042 -> 1501 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 27.28 -> 16.36 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 10660 -> 7707 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 164.78 -> 98.79 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1838 -> 1603 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 27.26 -> 16.34 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -11,14 +11,14 @@ from clickledger.operators.counting import count_by_brand, ranked_brands
 from clickledger.schema import COUNT_COLUMNS, LEADERBOARD_SIZE, REPORT_FAMILY, SHOP_TYPES
 from clickledger.session import materialize, run_together
 from clickledger.sources.cells import CellTable, count_cells, current_counts
-from clickledger.sources.exports import read_events_csv
+from clickledger.sources.exports import ExportSource, read_events_csv
 
 logger = logging.getLogger(__name__)
 
 
 def refresh_report(
     spark: SparkSession,
-    csv_path: str,
+    csv_path: ExportSource,
     report: CellTable,
     show: bool = True,
     multiline: bool = False,

@@ -9,7 +9,12 @@ from clickledger.operators.export_lines import messages_by_header, validate_line
 from clickledger.plans.brand_report import refresh_report
 from clickledger.session import run_together
 from clickledger.sources.cells import CellTable
-from clickledger.sources.exports import read_checked_events_csv, read_export_lines, write_events_csv
+from clickledger.sources.exports import (
+    ExportSource,
+    read_checked_events_csv,
+    read_export_lines,
+    write_events_csv,
+)
 from clickledger.sources.tables import Table
 from clickledger.sources.topics import Topic
 
@@ -30,7 +35,7 @@ def load_exports(spark: SparkSession, csv_path: str, table: Table, multiline: bo
 
 
 def publish_exports(
-    spark: SparkSession, csv_path: str, topic: Topic, multiline: bool = False
+    spark: SparkSession, csv_path: ExportSource, topic: Topic, multiline: bool = False
 ) -> None:
     """Publish each row of the files as a keyless JSON message, named by its file's header."""
     topic.publish(messages_by_header(read_export_lines(spark, csv_path, multiline)))
@@ -44,9 +49,13 @@ def report_and_publish(
     show: bool = True,
     multiline: bool = False,
 ) -> None:
-    """Rebuild the brand report from the files and publish their rows, side by side."""
+    """Rebuild the brand report from the files and publish their rows, side by side.
+
+    The files are listed, and the bounds of their records found, once for both jobs.
+    """
+    lines = read_export_lines(spark, csv_path, multiline)
     jobs = [
-        partial(refresh_report, spark, csv_path, report, show, multiline),
-        partial(publish_exports, spark, csv_path, topic, multiline),
+        partial(refresh_report, spark, lines, report, show),
+        partial(publish_exports, spark, lines, topic),
     ]
     run_together(spark, jobs)

@@ -16,6 +16,9 @@ from clickledger.session import materialize, with_fixed_splits
 from clickledger.sources.folders import current_files
 from clickledger.sources.tables import Table, no_rows
 
+# A folder, a list of files, or the lines that `read_export_lines` gave for either.
+ExportSource = str | Sequence[str] | DataFrame
+
 # A table of CSV files with this tag is always read as multi-line.
 _MULTILINE_TAG = "multiline"
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -30,9 +33,7 @@ _CSV_OPTIONS = {
 }
 
 
-def read_events_csv(
-    spark: SparkSession, path: str | Sequence[str], multiline: bool = False
-) -> DataFrame:
+def read_events_csv(spark: SparkSession, path: ExportSource, multiline: bool = False) -> DataFrame:
     """The events in CSV files, typed by the fixed schema. See `read_export_lines`.
 
     Fields bind by position, whatever the header says. An empty, missing or unparsable field is
@@ -48,14 +49,18 @@ def read_checked_events_csv(spark: SparkSession, path: str, multiline: bool = Fa
 
 
 def read_export_lines(
-    spark: SparkSession, path: str | Sequence[str], multiline: bool = False
+    spark: SparkSession, path: ExportSource, multiline: bool = False
 ) -> DataFrame:
     """Every line of the files in a folder or list, unparsed: `file_id`, `is_header`, `line_text`.
 
     The file id is the file's path, and the header is its first line, whatever that holds. With
     `multiline`, a line goes on over the line breaks inside its quoted values; files from
     `write_events_csv` are always read so. Either way, a large file is read by many tasks.
+
+    Lines from an earlier call come back as they are, so that several jobs can share them.
     """
+    if isinstance(path, DataFrame):
+        return path
     if isinstance(path, str):
         multiline = multiline or Table(spark, path).has_tag(_MULTILINE_TAG)
         paths = [current_files(spark, path)]
@@ -131,35 +136,42 @@ def _joined_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines joined where a quoted value spans them.
 
     A line with an odd number of quotes opens or closes such a value. So a running count of these
-    lines tells every split of a file whether it begins or ends inside one. Only the records that
-    cross the edge of a split are shuffled and stored; the others are joined where they are read.
+    lines tells every split of a file whether it begins or ends inside one. Only one-line headers
+    and the records that cross the edge of a split are shuffled and stored; the others are joined
+    where they are read.
     """
     text, position = F.col("line_text"), F.col("position")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     lines = _text_lines(with_fixed_splits(spark), paths, "\n").withColumn("turns", quotes % 2)
+    turns = materialize(_split_turns(lines))
     # One row per split, a list that Spark holds anyway. A broadcast leaves the lines in order.
-    splits = F.broadcast(materialize(_split_turns(lines)))
+    splits = F.broadcast(turns)
 
     before, after = F.col("turns_before"), F.col("turns_after")
     in_head = (before % 2 == 1) & (position <= F.coalesce("first_turn", position))
     in_tail = (after % 2 == 1) & (position >= F.col("last_turn"))
+    is_first_split = F.col("split") == 0
+    is_header = is_first_split & (position == F.col("start"))
+    starts_with_turn = F.col("first_turn").eqNullSafe(F.col("start"))
+    # A stored record is known by the number of the turn that opens it. A one-line header has none.
+    edge = F.when(in_head, before).when(in_tail, after).when(is_header & ~starts_with_turn, 0)
     lines = lines.join(splits, ["file_id", "split"]).withColumns(
-        {
-            "is_header": (F.col("split") == 0) & (position == F.col("start")),
-            "crossing": F.when(in_head, before).when(in_tail, after),
-        }
+        {"is_header": is_header, "edge": edge}
     )
     parts = F.sort_array(F.collect_list(F.struct("split", position, text)))["line_text"]
-    crossing = materialize(
-        lines.where(F.isnotnull("crossing"))
-        .groupBy("file_id", "crossing")
+    edges = materialize(
+        lines.where(F.isnotnull("edge"))
+        .groupBy("file_id", "edge")
         .agg(F.bool_or("is_header").alias("is_header"), parts.alias("parts"))
         .select("file_id", "is_header", F.array_join("parts", "\n").alias("line_text"))
     )
-    inner = _joined_in_place(lines.where(F.isnull("crossing")))
-    inner = inner.join(splits.select("start", "file_id"), "start").select(crossing.columns)
+    inner = _joined_in_place(lines.where(F.isnull("edge")))
+    inner = inner.join(splits.select("start", "file_id"), "start").select(edges.columns)
+    if turns.where(is_first_split & starts_with_turn).isEmpty():
+        # All headers are stored, so a filter for them need not open the files again.
+        inner = inner.withColumn("is_header", F.lit(False))
     # The empty frame hands the result back to the caller's session.
-    records = no_rows(spark, crossing.schema).union(crossing).union(inner)
+    records = no_rows(spark, edges.schema).union(edges).union(inner)
     return records.withColumn("line_text", F.regexp_replace(text, r"\r\z", ""))
 
 

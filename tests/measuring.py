@@ -1,19 +1,28 @@
-"""Counting the rows that jobs put on disk."""
+"""Counting the rows that jobs read and put on disk."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def moved_rows(spark: SparkSession) -> Iterator[list[int]]:
+def moved_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that holds, after the `with` block, how many rows each stage shuffled or wrote."""
-    context, group, moved = spark.sparkContext, uuid.uuid4().hex, []
+    return _per_stage(spark, lambda stage: stage.shuffleWriteRecords() + stage.outputRecords())
+
+
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """A list that holds, after the `with` block, how many rows each stage read from files."""
+    return _per_stage(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, count: Callable[..., int]) -> Iterator[list[int]]:
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield moved
+        yield counts
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
@@ -21,5 +30,4 @@ def moved_rows(spark: SparkSession) -> Iterator[list[int]]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     # Spark forgets skipped stages first, and those moved nothing.
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    for stage in map(store.lastStageAttempt, stages):
-        moved.append(stage.shuffleWriteRecords() + stage.outputRecords())
+    counts.extend(map(count, map(store.lastStageAttempt, stages)))

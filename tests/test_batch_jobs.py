@@ -1,5 +1,6 @@
 """What the batch jobs do to stored tables, above all when they run again."""
 
+import json
 import re
 from datetime import date
 
@@ -15,8 +16,10 @@ from clickledger.sources.tables import Table
 from clickledger.sources.topics import FolderTopic
 from tests import small_export
 from tests.comparing import assert_rows
+from tests.measuring import scanned_rows
 from tests.samples import (
     DAY,
+    HEADER,
     event,
     events_frame,
     frame,
@@ -68,6 +71,38 @@ def test_an_extract_replaces_the_last_and_feeds_the_csv_jobs(spark, csv_path, tm
     assert_rows(read_events_csv(spark, path).groupBy("brand").count(), [("msi", 2), ("apple", 1)])
 
 
+def test_the_report_and_the_publisher_find_multiline_records_once(spark, tmp_path, report):
+    records = ['t,view,1,2,"a\nb",msi,3,4,s'] * 2000
+    folder = write_csv(tmp_path / "in" / "day.csv", HEADER, *records)
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    topic = FolderTopic(spark, tmp_path / "topic")
+    with scanned_rows(spark) as scanned:
+        exports.report_and_publish(small_splits, folder, report, topic, show=False, multiline=True)
+    # Two scans find the records, and each job makes one of its own.
+    assert sum(scanned) // (2 * len(records)) == 4
+    assert_rows(brand_report.read_report(report.read()), [("msi", len(records), 0, 0)])
+    assert topic.read().count() == len(records)
+
+
+@pytest.mark.parametrize("name", ["b", "b\nc", "b\n" * 40])
+def test_odd_multiline_records_reach_the_report_and_the_topic(spark, tmp_path, report, name):
+    # The mangled files are made up for this test.
+    row = '"x\r\ny",view,,,,msi'
+    write_csv(tmp_path / "in" / "odd.csv", f'a,"{name}"\r', row, row, "", " ", ",cart")
+    write_csv(tmp_path / "in" / "no header.csv", "", row)
+    write_csv(tmp_path / "in" / "only a header.csv", "a,view,c,d,e,msi")
+    write_csv(tmp_path / "in" / "empty.csv")
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "30")
+    folder, topic = str(tmp_path / "in"), FolderTopic(spark, tmp_path / "topic")
+    exports.report_and_publish(small_splits, folder, report, topic, show=False, multiline=True)
+    assert_rows(brand_report.read_report(report.read()), [("msi", 3, 0, 0)])
+    sent = [("x\r\ny", "view"), ("x\r\ny", "view"), (" ", None), ("", "cart")]
+    values = [(json.dumps({"a": a, name: b}, separators=(",", ":")),) for a, b in sent]
+    assert_rows(topic.read().select("msg_value"), values)
+
+
 def test_each_file_is_published_under_its_own_header(spark, tmp_path):
     write_csv(tmp_path / "in" / "one.csv", "a,b", '1," x,""y"""', "", "2", ",", "3,4,5", "a,b")
     write_csv(tmp_path / "in" / "two.csv", '"b",a,c', "6,7,8")
