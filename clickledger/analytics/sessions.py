Summarize an ordinary session after a single shuffle

Symptom: session_summary wrote and read 452 MB of shuffle for 0.04 GB of input.
Evidence: Its two distinct counts made Spark expand 1,751,258 rows to 4,636,072 and shuffle three times: 104, 225 and 123 MB.
Fix: Ordinary sessions are shuffled once by token, and count their users and products in that task. Sessions of over 20,000 events are found first and keep the spread plan, so no task or set grows with a hot session.
Effect: at 1 GB of input CPU 476 -> 372 s, shuffle 5.02 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.85 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 772 -> 72 MB; at 6 GB of input CPU 1855 -> 1023 s, shuffle 31.71 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 5.09 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 388 -> 342 s, shuffle 5.44 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.85 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 772 -> 72 MB.

@@ -1,22 +1,46 @@
 """Sessions by their tokens, and visits by the pauses between a user's events."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickledger.functions.events import is_type, revenue, sums, type_counts
 from clickledger.functions.text import is_filled
 from clickledger.functions.times import MINUTE_MS
 from clickledger.operators.counting import having, timed
+from clickledger.operators.skew import HUGE_KEY_ROWS, split_huge_keys
 from clickledger.operators.spans import merge_spans, span_pieces
 from clickledger.schema import COUNT_COLUMNS, PURCHASE
+from clickledger.session import shuffle_partitions
+
+
+def summarize_sessions(events: DataFrame, huge_session: int = HUGE_KEY_ROWS) -> DataFrame:
+    """One row per session token: when it ran, what happened in it and what it earned.
+
+    An ordinary session is shuffled once, to a task that counts its users and products in sets.
+    One of over `huge_session` events is spread over tasks by those ids, which takes three shuffles.
+    """
+    in_sessions = events.where(is_filled("user_session"))
+    # Only a purchase needs to take its price through the shuffle.
+    in_sessions = in_sessions.withColumn("price", F.when(is_type(PURCHASE), F.col("price")))
+    ordinary, huge = split_huge_keys(in_sessions, "user_session", huge_session)
+    # Tasks are not merged, as the compressed shuffle understates the memory that grouping takes.
+    tasks = shuffle_partitions(events.sparkSession)
+    summary = _summarize(timed(ordinary).repartition(tasks, "user_session"), _set_size)
+    if huge is None:
+        return summary
+    return summary.unionByName(_summarize(timed(huge), F.count_distinct))
+
+
+def _set_size(name: str) -> Column:
+    return F.size(F.collect_set(name)).cast("long")
 
 
-def summarize_sessions(events: DataFrame) -> DataFrame:
-    """One row per session token: when it ran, what happened in it and what it earned."""
+def _summarize(events: DataFrame, count_distinct: Callable[[str], Column]) -> DataFrame:
     return (
-        timed(events.where(is_filled("user_session")))
-        # Two distinct counts triple their input, so it is reduced first.
-        .groupBy("user_session", "user_id", "product_id")
+        # Distinct counts are costly per row, so their input is reduced first.
+        events.groupBy("user_session", "user_id", "product_id")
         .agg(
             F.min("time_ms").alias("start_ms"),
             F.max("time_ms").alias("end_ms"),
@@ -29,8 +53,8 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
             F.min("start_ms").alias("start_ms"),
             F.max("end_ms").alias("end_ms"),
             *sums("event_count", *COUNT_COLUMNS),
-            F.count_distinct("user_id").alias("user_count"),
-            F.count_distinct("product_id").alias("product_count"),
+            count_distinct("user_id").alias("user_count"),
+            count_distinct("product_id").alias("product_count"),
             *sums("revenue"),
         )
     )

@@ -5,12 +5,14 @@ import random
 import pytest
 
 from clickledger.analytics import affinity, queries
+from clickledger.analytics.sessions import summarize_sessions
 from clickledger.operators import skew
 from clickledger.portable_sql import load_sql
 from clickledger.sources.dataset import ShopData
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.samples import event, write_data_folder
+from tests.measuring import moved_rows
+from tests.samples import event, events_frame, ms, write_data_folder
 
 BRUTE_FORCE = {
     queries.link_user_identities: brute_force.visitors,
@@ -76,6 +78,53 @@ def test_results_hold_when_no_side_is_small_enough_to_broadcast(spark, odd_dir,
     assert_matches_sql(query(shuffling, odd_dir), odd_dir, statement)
 
 
+@pytest.mark.parametrize("huge_session", [0, 2, 100])
+def test_session_summaries_do_not_depend_on_which_sessions_are_huge(spark, huge_session):
+    # The faulty events are made up for this test.
+    rows = [event(1, "purchase", user_session="a", user_id=1, product_id=7, price=2.5)] * 2
+    rows += [
+        event(2, "view", user_session="a", user_id=2, product_id=7, price=9.0),
+        event(3, "cart", user_session="a", product_id=8),
+        event(4, "purchase", user_session="a", user_id=2, price=float("nan")),
+        event(5, None, user_session=" "),
+        event(user_session="a", user_id=3, event_time="noon"),
+        event(user_session="untimed", event_time=None),
+        event(user_session=""),
+        event(user_session=None),
+    ]
+    summary = summarize_sessions(events_frame(spark, rows), huge_session)
+    assert_rows(
+        summary,
+        [("a", ms(1), ms(4), 5, 1, 1, 3, 2, 2, 5.0), (" ", ms(5), ms(5), 1, 0, 0, 0, 0, 0, 0.0)],
+    )
+    assert [kind for _, kind in summary.dtypes] == ["string", *["bigint"] * 8, "double"]
+    assert_rows(summarize_sessions(events_frame(spark, []), huge_session), [])
+
+
+def test_the_events_of_ordinary_sessions_are_shuffled_once(spark):
+    rows = [event(n, user_session=f"s{n // 50}", user_id=1, product_id=n) for n in range(2000)]
+    with moved_rows(spark) as moved:
+        summary = summarize_sessions(events_frame(spark, rows)).collect()
+    assert [(row.user_count, row.product_count) for row in summary] == [(1, 50)] * 40
+    assert sum(moved) < 1.5 * len(rows)
+
+
+@pytest.mark.parametrize("tasks", [3, 11])
+def test_ordinary_sessions_are_not_merged_into_fewer_tasks(spark, tasks):
+    sized = spark.newSession()
+    sized.conf.set("spark.sql.shuffle.partitions", tasks)
+    events = events_frame(sized, [event(user_session=f"s{n}") for n in range(100)])
+    assert summarize_sessions(events).rdd.getNumPartitions() == tasks
+
+
+def test_a_huge_session_is_reduced_before_it_is_shuffled(spark):
+    rows = [event(n, user_session="bot", user_id=n % 2, product_id=n % 3) for n in range(6000)]
+    with moved_rows(spark) as moved:
+        summary = summarize_sessions(events_frame(spark, rows), huge_session=100)
+        assert_rows(summary, [("bot", ms(0), ms(5999), 6000, 6000, 0, 0, 2, 3, 0.0)])
+    assert sum(moved) < len(rows) / 2
+
+
 def test_brands_come_most_viewed_first(spark, shop_dir):
     for query in (queries.brand_event_counts, queries.views_per_brand):
         views = [row.view_count for row in query(spark, shop_dir).collect()]
