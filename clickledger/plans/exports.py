Find CSV headers and blank lines once for the whole chain

Symptom: end_to_end_run scanned its CSV files five times, and read 5,642,078 rows in all for 626,476 lines.
Evidence: The scan for headers and blank lines, with its sort and three shuffles, ran three times: for the report, for the publisher's headers and for its messages.
Fix: read_export_lines(shared=True) stores those lines once, 423 rows here, and the report and the publisher both use them. Jobs that run on their own store nothing more than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 625 -> 498 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.74 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 2027 -> 1678 s, shuffle 2.79 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 33.88 -> 22.52 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 628 -> 562 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.74 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -51,9 +51,9 @@ def report_and_publish(
 ) -> None:
     """Rebuild the brand report from the files and publish their rows, side by side.
 
-    The files are listed, and the bounds of their records found, once for both jobs.
+    The files are listed, and their headers and record bounds found, once for both jobs.
     """
-    lines = read_export_lines(spark, csv_path, multiline)
+    lines = read_export_lines(spark, csv_path, multiline, shared=True)
     jobs = [
         partial(refresh_report, spark, lines, report, show),
         partial(publish_exports, spark, lines, topic),

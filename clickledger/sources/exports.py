@@ -49,7 +49,7 @@ def read_checked_events_csv(spark: SparkSession, path: str, multiline: bool = Fa
 
 
 def read_export_lines(
-    spark: SparkSession, path: ExportSource, multiline: bool = False
+    spark: SparkSession, path: ExportSource, multiline: bool = False, *, shared: bool = False
 ) -> DataFrame:
     """Every line of the files in a folder or list, unparsed: `file_id`, `is_header`, `line_text`.
 
@@ -57,7 +57,8 @@ def read_export_lines(
     `multiline`, a line goes on over the line breaks inside its quoted values; files from
     `write_events_csv` are always read so. Either way, a large file is read by many tasks.
 
-    Lines from an earlier call come back as they are, so that several jobs can share them.
+    Lines from an earlier call come back as they are, so that several jobs can share them. With
+    `shared`, headers and blank lines are found now and stored, which spares each action a scan.
     """
     if isinstance(path, DataFrame):
         return path
@@ -66,7 +67,7 @@ def read_export_lines(
         paths = [current_files(spark, path)]
     else:
         paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in path]
-    return (_joined_lines if multiline else _single_lines)(spark, paths)
+    return _joined_lines(spark, paths) if multiline else _single_lines(spark, paths, shared)
 
 
 def stream_export_files(
@@ -100,7 +101,7 @@ def _text_lines(spark: SparkSession, paths: list[str], line_end: str | None = No
     )
 
 
-def _single_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _single_lines(spark: SparkSession, paths: list[str], shared: bool) -> DataFrame:
     """Lines without a shuffle: those that the CSV reader gives, and those that it skips."""
     # With no quoting and a separator that no line contains, the CSV reader gives whole lines.
     given = spark.read.csv(
@@ -129,7 +130,8 @@ def _single_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
     is_header = F.col("leads").eqNullSafe(True) & (F.col("copy") == 1)
     restored = explode_range(skipped, "copy", F.lit(1), "copies")
-    return given.union(restored.select("file_id", is_header, text))
+    restored = restored.select("file_id", is_header.alias("is_header"), text)
+    return given.union(materialize(restored) if shared else restored)
 
 
 def _joined_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

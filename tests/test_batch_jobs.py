@@ -71,6 +71,42 @@ def test_an_extract_replaces_the_last_and_feeds_the_csv_jobs(spark, csv_path, tm
     assert_rows(read_events_csv(spark, path).groupBy("brand").count(), [("msi", 2), ("apple", 1)])
 
 
+def test_the_report_and_the_publisher_find_the_headers_once(spark, tmp_path, report):
+    records = ["t,view,1,2,a,msi,3,4,s"] * 2000
+    folder = write_csv(tmp_path / "in" / "day.csv", HEADER, *records)
+    topic = FolderTopic(spark, tmp_path / "topic")
+    with scanned_rows(spark) as scanned:
+        exports.report_and_publish(spark, folder, report, topic, show=False)
+    # One scan finds the headers, and each job makes one of its own.
+    assert sum(scanned) // len(records) == 3
+    assert_rows(brand_report.read_report(report.read()), [("msi", len(records), 0, 0)])
+    assert topic.read().count() == len(records)
+
+
+def test_odd_lines_reach_the_report_and_the_topic(spark, tmp_path, report):
+    # The mangled files are made up for this test.
+    row = "x,view,,,,msi"
+    write_csv(tmp_path / "in" / "odd.csv", "a,b", row, row, "", " ", " ", "a,b", ",cart")
+    write_csv(tmp_path / "in" / "no header.csv", "", row)
+    write_csv(tmp_path / "in" / "blank header.csv", " ", row)
+    write_csv(tmp_path / "in" / "only a header.csv", "a,view,c,d,e,msi")
+    write_csv(tmp_path / "in" / "empty.csv")
+    topic = FolderTopic(spark, tmp_path / "topic")
+    exports.report_and_publish(spark, str(tmp_path / "in"), report, topic, show=False)
+    assert_rows(brand_report.read_report(report.read()), [("msi", 4, 0, 0)])
+    values = ['{"a":"x","b":"view"}', '{"a":" ","b":null}'] * 2
+    values += ['{"a":"a","b":"b"}', '{"a":"","b":"cart"}', '{" ":"x"}']
+    assert_rows(topic.read().select("msg_value"), [(value,) for value in values])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_an_empty_file_reports_and_publishes_nothing(spark, tmp_path, report, multiline):
+    folder, topic = write_csv(tmp_path / "in" / "empty.csv"), FolderTopic(spark, tmp_path / "topic")
+    exports.report_and_publish(spark, folder, report, topic, show=False, multiline=multiline)
+    assert_rows(report.read(), [])
+    assert_rows(topic.read(), [])
+
+
 def test_the_report_and_the_publisher_find_multiline_records_once(spark, tmp_path, report):
     records = ['t,view,1,2,"a\nb",msi,3,4,s'] * 2000
     folder = write_csv(tmp_path / "in" / "day.csv", HEADER, *records)
